@@ -1,0 +1,77 @@
+"""Moving between sale lines and a star schema, in both directions.
+
+None of these joins carries a broadcast hint, since dimensions grow with the data. Spark broadcasts a dimension
+whose files are small, and otherwise shuffles and splits the partitions of hot members.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import EPOCH, timestamp
+from tillhouse.schema import FACT_VALUES, SALES_STAR, Dimension, Star
+from tillhouse.operators.joins import join_on
+from tillhouse.sources.warehouse import Snapshot
+
+
+@dataclass(frozen=True)
+class StarTables:
+    """The facts of a star, and the members of each of its dimensions."""
+
+    facts: DataFrame
+    members: Mapping[Dimension, DataFrame]
+
+    @classmethod
+    def read(cls, tables: Snapshot, star: Star = SALES_STAR, facts_after: int = 0) -> StarTables:
+        """The star in a snapshot, optionally with only the facts added after a revision."""
+        members = {dimension: tables.read(dimension.table) for dimension in star.dimensions}
+        return cls(tables.read(star.facts, after=facts_after), members)
+
+    def joined(self, *dimensions: Dimension, how: str = "left") -> DataFrame:
+        """The facts with the columns of the given dimensions. An ``inner`` join leaves out their orphans."""
+        rows = self.facts
+        for dimension in dimensions:
+            rows = rows.join(self.members[dimension], dimension.surrogate_key, how)
+        return rows
+
+    def flattened(self) -> DataFrame:
+        """Each fact with its keys, the columns of all its members, and its values."""
+        keys = [name for name in self.facts.columns if name not in ("row_id", *FACT_VALUES)]
+        described = [name for dimension in self.members for name in (*dimension.natural_key, *dimension.attributes)]
+        return self.joined(*self.members).select("row_id", *keys, *described, *FACT_VALUES)
+
+
+def new_members(lines: DataFrame, stored: DataFrame, dimension: Dimension, first_load_wins: bool = False) -> DataFrame:
+    """One row for each natural key in ``lines`` that ``stored`` lacks.
+
+    Where a key's lines disagree, each attribute takes its greatest value. With ``first_load_wins`` only the lines
+    of the key's earliest ``_processed_at`` compete, as if each Silver load had been merged by itself.
+    """
+    required = [name for name in dimension.natural_key if name not in dimension.optional]
+    keyed = lines.dropna(subset=required)
+    if dimension.attributes:
+        chosen = (_attribute(name, first_load_wins).alias(name) for name in dimension.attributes)
+        members = keyed.groupBy(*dimension.natural_key).agg(*chosen)
+    else:
+        members = keyed.select(*dimension.natural_key).distinct()
+    known = stored.select(*dimension.natural_key)
+    return join_on(members, known, dimension.natural_key, "left_anti", dimension.optional)
+
+
+def with_surrogate_keys(lines: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Look up each line's surrogate keys. A missing member gives a null key rather than a lost sale."""
+    for dimension, stored in members.items():
+        keys = stored.select(dimension.surrogate_key, *dimension.natural_key)
+        lines = join_on(lines, keys, dimension.natural_key, "left", dimension.optional)
+    return lines
+
+
+def _attribute(name: str, first_load_wins: bool) -> Column:
+    if not first_load_wins:
+        return F.max(name)
+    earliness = timestamp(EPOCH) - F.col("_processed_at")
+    return F.max(F.struct(earliness, name))[name]

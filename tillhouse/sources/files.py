@@ -1,0 +1,82 @@
+"""Small metadata files on whatever file system Spark reads: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through Hadoop's file system API. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark.sparkContext._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        location = self._path_class(str(path))
+        self._system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path: str = self._system.makeQualified(location).toString()
+
+    def _child(self, name: str):
+        return self._path_class(f"{self.path}/{name}")
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of this name."""
+        return self._system.exists(self._child(name))
+
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside."""
+        entries = self._system.listStatus(self._path_class(self.path))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def read(self, name: str) -> str:
+        """The text of a file."""
+        stream = self._system.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str) -> bool:
+        """Write a file that appears whole or not at all. Returns false, changing nothing, if the name is taken."""
+        draft, target = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        try:
+            return self._claim(draft, target)
+        finally:
+            self._system.delete(draft, False)
+
+    def _claim(self, draft, target) -> bool:
+        if not self.path.startswith("file:"):
+            return self._system.rename(draft, target)
+        # A POSIX rename would replace a rival's file; a hard link refuses to.
+        try:
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+        except FileExistsError:
+            return False
+        return True
+
+
+class Staging(Folder):
+    """Hands out unused folders, and can take back exactly those."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._issued: list[str] = []
+
+    def new_folder(self, parent: str) -> str:
+        """The full path of an unused folder inside ``parent``."""
+        name = f"{parent}/{uuid.uuid4().hex}"
+        self._issued.append(name)
+        return f"{self.path}/{name}"
+
+    def discard(self, keep: frozenset[str] = frozenset()) -> None:
+        """Remove the folders handed out, except those whose full paths are in ``keep``."""
+        for name in self._issued:
+            if f"{self.path}/{name}" not in keep:
+                self._system.delete(self._child(name), True)

@@ -1,0 +1,42 @@
+"""Intermediate results whose size is known."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tillhouse.session import scratch_folder
+
+
+class Counted(NamedTuple):
+    """A DataFrame together with its number of rows."""
+
+    frame: DataFrame
+    rows: int
+
+
+def materialize(frame: DataFrame) -> Counted:
+    """Write a DataFrame to the shared scratch folder and read it back.
+
+    This cuts its lineage in a way that survives the loss of executors. It also shows Spark the true size, so
+    that a later join broadcasts the rows only if they are few, and can otherwise split skewed partitions.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "rows")
+    written = Observation()
+    frame.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    return Counted(spark.read.schema(frame.schema).parquet(path), written.get["rows"])
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a DataFrame on the executors during a block. Lost partitions are computed again from its lineage."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
