@@ -17,11 +17,17 @@ class ConstraintError(RuntimeError):
 
 @dataclass(frozen=True)
 class Key:
-    """``columns`` must be unique in ``rows``, and each of their values in ``referrers`` must occur in ``rows``."""
+    """A unique key, and optionally the foreign key that points at it.
+
+    The ``columns`` of each of ``rows`` must differ from those of all other ``rows`` and ``stored`` rows. Repeats
+    among the ``stored`` rows alone are not the fault of a load and do not count. The ``columns`` of each of the
+    ``referrers`` must occur in one of the two.
+    """
 
     name: str
     rows: DataFrame
     columns: Sequence[str]
+    stored: DataFrame | None = None
     referrers: DataFrame | None = None
 
 
@@ -46,23 +52,24 @@ def key_faults(keys: Sequence[Key]) -> DataFrame:
 
     Nulls count as equal. Of the rows that share a value, all but one are repeated rows.
     """
-    uses = [_key_values(index, key.rows, key.columns, owner=True) for index, key in enumerate(keys)]
-    uses += [
-        _key_values(index, key.referrers, key.columns, owner=False)
+    uses = (
+        _key_values(frame, key.columns).withColumns({"index": F.lit(index), "role": F.lit(role)})
         for index, key in enumerate(keys)
-        if key.referrers is not None
-    ]
+        for role, frame in enumerate((key.rows, key.stored, key.referrers))
+        if frame is not None
+    )
+    rows, stored, referrers = (F.count_if(F.col("role") == role) for role in range(3))
     names = F.array(*(F.lit(key.name) for key in keys))
     return (
         stack(uses)
         .groupBy("index", "number", "text")
-        .agg(F.count_if("owner").alias("owners"), F.count("*").alias("uses"))
-        .where(F.col("owners") != 1)
-        .groupBy(names[F.col("index")].alias("key"))
         .agg(
-            F.sum(F.greatest(F.col("owners") - 1, F.lit(0))).alias("repeated_rows"),
-            F.sum(F.when(F.col("owners") == 0, F.col("uses")).otherwise(0)).alias("orphan_rows"),
+            F.when(stored > 0, rows).otherwise(F.greatest(rows - 1, F.lit(0))).alias("repeated_rows"),
+            F.when(rows + stored == 0, referrers).otherwise(0).alias("orphan_rows"),
         )
+        .where("repeated_rows > 0 OR orphan_rows > 0")
+        .groupBy(names[F.col("index")].alias("key"))
+        .agg(F.sum("repeated_rows").alias("repeated_rows"), F.sum("orphan_rows").alias("orphan_rows"))
     )
 
 
@@ -73,13 +80,11 @@ def enforce_keys(*keys: Key) -> None:
     require(not faults, "; ".join(sorted(problems)))
 
 
-def _key_values(index: int, rows: DataFrame, columns: Sequence[str], owner: bool) -> DataFrame:
+def _key_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Key values in one shape for all keys: a bigint stays a number, anything else becomes JSON text."""
     number, text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
     if [kind for name, kind in rows.dtypes if name in columns] == ["bigint"]:
         number = F.col(columns[0])
     else:
         text = F.to_json(F.struct(*columns))
-    return rows.select(
-        F.lit(index).alias("index"), number.alias("number"), text.alias("text"), F.lit(owner).alias("owner")
-    )
+    return rows.select(number.alias("number"), text.alias("text"))

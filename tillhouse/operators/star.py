@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import EPOCH, timestamp
 from tillhouse.schema import FACT_VALUES, SALES_STAR, Dimension, Star
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.joins import join_grouped, join_on
 from tillhouse.sources.warehouse import Snapshot
 
 
@@ -63,10 +63,13 @@ def new_members(lines: DataFrame, stored: DataFrame, dimension: Dimension, first
 
 
 def with_surrogate_keys(lines: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Look up each line's surrogate keys. A missing member gives a null key rather than a lost sale."""
+    """Look up each line's surrogate keys, neither losing nor repeating a line.
+
+    A missing member gives a null key. If a dimension loaded elsewhere repeats a natural key, the oldest member counts.
+    """
     for dimension, stored in members.items():
-        keys = stored.select(dimension.surrogate_key, *dimension.natural_key)
-        lines = join_on(lines, keys, dimension.natural_key, "left", dimension.optional)
+        oldest = F.min(dimension.surrogate_key).alias(dimension.surrogate_key)
+        lines = join_grouped(lines, stored.groupBy(*dimension.natural_key).agg(oldest), dimension.natural_key, "left")
     return lines
 
 

@@ -70,11 +70,12 @@ def _extend_dimension(tx: Transaction, lines: Counted, dimension: Dimension, fir
     stored = narrow_to_batch(tx.counted(table), lines, dimension.natural_key)
     members = new_members(lines.frame, stored, dimension, first_load_wins)
     keys = issue_keys(members, dimension.natural_key, after=tx.highest(table))
-    if keys.issued:
-        stored = stored.union(tx.append(table, members.withColumn(dimension.surrogate_key, keys.column)).frame)
+    if not keys.issued:
+        return []
+    added = tx.append(table, members.withColumn(dimension.surrogate_key, keys.column)).frame
     return [
-        Key(f"{table.name} natural key", stored, dimension.natural_key),
-        Key(dimension.surrogate_key, stored, [dimension.surrogate_key]),
+        Key(f"{table.name} natural key", added, dimension.natural_key, stored),
+        Key(dimension.surrogate_key, added, [dimension.surrogate_key], stored),
     ]
 
 
@@ -100,8 +101,8 @@ def _extend_facts(tx: Transaction, lines: Counted, star: Star) -> int:
     added = tx.append(star.facts, with_surrogate_keys(fresh, members).withColumn("fact_sk", keys.column))
     require_balance("new sales", keys.issued, facts=added.rows)
     enforce_keys(
-        Key("fact row id", added.frame.select("row_id").union(known_ids), ["row_id"]),
+        Key("fact row id", added.frame, ["row_id"], known_ids),
         Key("fact_sk", added.frame, ["fact_sk"]),
-        *(Key(one.surrogate_key, rows, [one.surrogate_key], added.frame) for one, rows in members.items()),
+        *(Key(one.surrogate_key, rows, [one.surrogate_key], referrers=added.frame) for one, rows in members.items()),
     )
     return added.rows

@@ -105,7 +105,7 @@ def _insert(tx: Transaction, batch: Counted, choose: _Choice, rules: SilverRules
         lambda: tx.append(SILVER, lines),
         lambda: tx.append(QUARANTINE, quarantined_rows(batch.frame, rules)).rows,
     )
-    enforce_keys(Key("Silver row id", added.frame.select("row_id").union(known_ids), ["row_id"]))
+    enforce_keys(Key("Silver row id", added.frame, ["row_id"], known_ids.toDF("row_id")))
     return _counts(tx, batch.rows, quarantined, added.rows)
 
 

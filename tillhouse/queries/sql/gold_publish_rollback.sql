@@ -1,8 +1,11 @@
 WITH $merged_members,
 pairs AS (
     SELECT order_date, ship_date FROM dim_date
-    UNION
-    SELECT order_date, ship_date FROM silver_lines WHERE order_date IS NOT NULL
+    UNION ALL (
+        SELECT order_date, ship_date FROM silver_lines WHERE order_date IS NOT NULL
+        EXCEPT
+        SELECT order_date, ship_date FROM dim_date
+    )
 ),
 ids AS (SELECT row_id FROM fact_sales UNION SELECT row_id FROM silver_lines WHERE order_date IS NOT NULL),
 sizes (table_name, old_rows, new_rows) AS (

@@ -116,7 +116,7 @@ def key_check(star: StarTables) -> DataFrame:
     """For every natural and surrogate key of the star: its repeated rows, and the facts that miss it."""
     keys = [Key("fact_sk", star.facts, ["fact_sk"]), Key("row_id", star.facts, ["row_id"])]
     for dimension, members in star.members.items():
-        keys.append(Key(dimension.surrogate_key, members, [dimension.surrogate_key], star.facts))
+        keys.append(Key(dimension.surrogate_key, members, [dimension.surrogate_key], referrers=star.facts))
         keys.append(Key(", ".join(dimension.natural_key), members, dimension.natural_key))
     return (
         with_placeholders(key_faults(keys), "key", (key.name for key in keys))
