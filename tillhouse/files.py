@@ -21,6 +21,10 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def make(self) -> None:
+        """Create the folder unless it exists."""
+        self._system.mkdirs(self._path_class(self.path))
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._system.exists(self._child(name))

@@ -1,4 +1,4 @@
-"""Fingerprints of whole sets of rows."""
+"""Compact stand-ins for whole sets of rows or keys."""
 
 from __future__ import annotations
 
@@ -13,3 +13,8 @@ def content_digest(columns: Iterable[str]) -> Column:
     # xxhash64 passes over nulls, so without the flags ('a', null) and (null, 'a') would hash alike.
     parts = [part for name in columns for part in (F.isnull(name), name)]
     return F.sum(F.xxhash64(*parts).cast("decimal(28,0)"))
+
+
+def single_bit(place: Column) -> Column:
+    """A 64-bit word in which only the bit at ``place`` modulo 64 is set; ``bit_or`` gathers such words into a set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))

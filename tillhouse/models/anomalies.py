@@ -78,7 +78,8 @@ def score_loads(run_log: DataFrame, profiles: DataFrame, alert_score: float = AL
 
 def _loads(run_log: DataFrame) -> DataFrame:
     loaded = run_log.where("step = 'bronze' AND status = 'ok' AND rows_read IS NOT NULL")
-    return attempts(loaded, "feed", "load_id", "scheduled_at", "rows_read", "rows_rejected", duration().alias("seconds"))
+    seconds = duration().alias("seconds")
+    return attempts(loaded, "feed", "load_id", "scheduled_at", "rows_read", "rows_rejected", seconds)
 
 
 def _usual(value: Column) -> Column:

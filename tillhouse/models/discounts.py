@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
-from tillhouse.operators.star import StarTables
 from tillhouse.schema import PRODUCT
+from tillhouse.sources.star import StarTables
 
 # Coefficients closer to zero than this are floating-point noise.
 NEGLIGIBLE = 1e-6

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import money_or_zero
-from tillhouse.operators.star import StarTables
 from tillhouse.schema import DATE_PAIR, PRODUCT
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
+from tillhouse.sources.star import StarTables
 
 YEAR = 12
 # The numbers of sale lines at which a measured deviation is believed by half: that of all sales from a flat
@@ -44,7 +44,8 @@ def outlook(star: StarTables) -> DataFrame:
 
 def _fitted(star: StarTables, months_ahead: int) -> DataFrame:
     series = _monthly_series(star, months_ahead)
-    together = series.groupBy("order_month", "age", "known").agg(F.sum("seen").alias("seen"), F.sum("lines").alias("lines"))
+    sums = (F.sum(name).alias(name) for name in ("seen", "lines"))
+    together = series.groupBy("order_month", "age", "known").agg(*sums)
     common = _refine(together.withColumn("expected", F.lit(1.0)), [], COMMON_EVIDENCE).select("order_month", "expected")
     fitted = _refine(series.join(common, "order_month"), ["category"], CATEGORY_EVIDENCE)
     return fitted.withColumn("forecast_sales", F.round("expected", 2))

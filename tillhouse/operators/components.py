@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_grouped
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import stack
+from tillhouse.functions.digests import single_bit
 
 
 class ConstraintError(RuntimeError):
@@ -48,43 +49,48 @@ def lacks_any(columns: Iterable[str]) -> Column:
 
 
 def key_faults(keys: Sequence[Key]) -> DataFrame:
-    """``key, repeated_rows, orphan_rows`` for each key that is broken. All keys share one shuffle.
+    """``key, repeated_rows, orphan_keys`` for each key that is broken. All keys share one shuffle.
 
-    Nulls count as equal. Of the rows that share a value, all but one are repeated rows.
+    Nulls count as equal. Of the rows that share a value, all but one are repeated rows. Orphan keys are the distinct
+    values that are referred to but missing.
     """
     uses = (
-        _key_values(frame, key.columns).withColumns({"index": F.lit(index), "role": F.lit(role)})
+        frame.selectExpr(f"{index} AS index", f"{role} AS role", *_key_value(frame, key.columns))
         for index, key in enumerate(keys)
         for role, frame in enumerate((key.rows, key.stored, key.referrers))
         if frame is not None
     )
-    rows, stored, referrers = (F.count_if(F.col("role") == role) for role in range(3))
-    names = F.array(*(F.lit(key.name) for key in keys))
+    # Ids and surrogate keys are dense, so 64 consecutive numbers are gathered in one bitmap before the shuffle.
+    # A text has a bitmap to itself.
+    role, bit = F.col("role"), single_bit(F.zeroifnull("number"))
+    own, stored, referred = (F.bit_or(F.when(role == number, bit).otherwise(0)) for number in range(3))
     return (
-        stack(uses)
-        .groupBy("index", "number", "text")
+        reduce(DataFrame.union, uses)
+        .groupBy("index", F.shiftright("number", 6), "text")
         .agg(
-            F.when(stored > 0, rows).otherwise(F.greatest(rows - 1, F.lit(0))).alias("repeated_rows"),
-            F.when(rows + stored == 0, referrers).otherwise(0).alias("orphan_rows"),
+            (F.count_if(role == 0) - _count_without(own, stored)).alias("repeated_rows"),
+            _count_without(referred, own.bitwiseOR(stored)).alias("orphan_keys"),
         )
-        .where("repeated_rows > 0 OR orphan_rows > 0")
-        .groupBy(names[F.col("index")].alias("key"))
-        .agg(F.sum("repeated_rows").alias("repeated_rows"), F.sum("orphan_rows").alias("orphan_rows"))
+        .where("repeated_rows > 0 OR orphan_keys > 0")
+        .groupBy(F.lit([key.name for key in keys])[F.col("index")].alias("key"))
+        .agg(F.sum("repeated_rows").alias("repeated_rows"), F.sum("orphan_keys").alias("orphan_keys"))
     )
 
 
 def enforce_keys(*keys: Key) -> None:
     """Raise a ``ConstraintError`` that names every broken key."""
     faults = key_faults(keys).collect() if keys else []
-    problems = (f"{row.key}: {row.repeated_rows} repeated and {row.orphan_rows} orphan rows" for row in faults)
+    problems = (f"{row.key}: {row.repeated_rows} repeated rows and {row.orphan_keys} orphan keys" for row in faults)
     require(not faults, "; ".join(sorted(problems)))
 
 
-def _key_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Key values in one shape for all keys: a bigint stays a number, anything else becomes JSON text."""
-    number, text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+def _key_value(rows: DataFrame, columns: Sequence[str]) -> tuple[str, str]:
+    """Selects a key in one shape for all keys: a bigint stays a ``number``, anything else becomes JSON ``text``."""
+    names = ", ".join(f"`{name}`" for name in columns)
     if [kind for name, kind in rows.dtypes if name in columns] == ["bigint"]:
-        number = F.col(columns[0])
-    else:
-        text = F.to_json(F.struct(*columns))
-    return rows.select(number.alias("number"), text.alias("text"))
+        return f"{names} AS number", "CAST(NULL AS string) AS text"
+    return "CAST(NULL AS bigint) AS number", f"to_json(struct({names})) AS text"
+
+
+def _count_without(bitmap: Column, other: Column) -> Column:
+    return F.bit_count(bitmap.bitwiseAND(F.bitwise_not(other)))

@@ -6,19 +6,29 @@ Ties are broken by content, never by the order in which Spark happens to read, s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.convert import to_integer
-from tillhouse.schema import FEED_COLUMNS, SALE_KEY
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.screening import split_contested
+from tillhouse.schema import FEED_COLUMNS, SALE_KEY
+from tillhouse.scratch import Counted
 
 # The row id as a number, carried beside the raw `row_id` text.
 ID = "_id"
 
 
+class Known(NamedTuple):
+    """What earlier loads have brought: the raw keys of their ``sales``, and the ``ids`` that are stored."""
+
+    sales: DataFrame
+    ids: DataFrame
+
+
 def with_ids(bronze: DataFrame) -> DataFrame:
     """Add the numeric id, which is null where the raw row id is no bigint."""
     return bronze.withColumn(ID, to_integer("row_id"))
@@ -29,6 +39,12 @@ def with_valid_ids(bronze: DataFrame) -> DataFrame:
     return with_ids(bronze).where(F.col(ID).isNotNull())
 
 
+def split_duplicates(rows: Counted, known: Known | None = None) -> tuple[DataFrame, Counted]:
+    """The rows that are alone with their sale and their id, which every rule here keeps, and all the others."""
+    sales, ids = known or (None, None)
+    return split_contested(rows, {SALE_KEY: sales, (ID,): ids})
+
+
 def keep_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], taken: DataFrame | None = None
 ) -> DataFrame:
@@ -42,28 +58,26 @@ def keep_first(
 
 
 def lowest_id_per_sale(
-    rows: DataFrame,
-    known_sales: DataFrame | None = None,
-    text_order: bool = False,
-    ties: Sequence[str] = FEED_COLUMNS,
+    rows: DataFrame, known: Known | None = None, text_order: bool = False, ties: Sequence[str] = FEED_COLUMNS
 ) -> DataFrame:
-    """For each sale not in ``known_sales`` the row with the lowest id, and of those one for each id.
+    """For each sale the row with the lowest id, and of those one for each id.
 
-    With ``text_order`` a sale's ids are compared as text. Among equal ids the earliest load wins, then the least
-    values in the ``ties`` columns.
+    A sale that is ``known``, or has any known id, is left out. With ``text_order`` a sale's ids are compared as
+    text. Among equal ids the earliest load wins, then the least values in the ``ties`` columns.
     """
+    taken = known.sales.union(rows.join(known.ids, ID, "left_semi").select(*SALE_KEY)) if known else None
     order = ["_ingested_at", *ties]
-    per_sale = keep_first(rows, SALE_KEY, ["row_id" if text_order else ID, *order], known_sales)
+    per_sale = keep_first(rows, SALE_KEY, ["row_id" if text_order else ID, *order], taken)
     return keep_first(per_sale, [ID], order)
 
 
-def first_arrival_per_sale(rows: DataFrame, arrival: str, known_sales: DataFrame, known_ids: DataFrame) -> DataFrame:
+def first_arrival_per_sale(rows: DataFrame, known: Known, arrival: str) -> DataFrame:
     """For each unknown sale the row that came first by ``arrival``, and of those the first for each unknown id.
 
     No later row can displace an earlier one, so the outcome does not depend on how a stream is cut into batches.
     """
     order = [arrival, ID, *FEED_COLUMNS]
-    return keep_first(keep_first(rows, SALE_KEY, order, known_sales), [ID], order, known_ids)
+    return keep_first(keep_first(rows, SALE_KEY, order, known.sales), [ID], order, known.ids)
 
 
 def dedup_counts(rows: DataFrame, text_order: bool = False) -> DataFrame:

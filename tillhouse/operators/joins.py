@@ -1,45 +1,12 @@
-"""Joins that stay cheap when a table dwarfs the batch, and even when a key is hot."""
+"""Joins on equally named keys that may be null, repeated or hot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import Counted, materialize
-
-# Narrowing costs a pass of its own, which pays only for a large table and a much smaller batch.
-NARROW_FROM_ROWS = 5_000_000
-NARROW_FROM_RATIO = 8
-
-# The filter is broadcast, so its size is capped: 2^22 rows of two longs. A batch with more keys per word
-# than this would set nearly all bits, and is joined with the whole table instead.
-FILTER_WORDS = 1 << 22
-FILTER_KEYS_PER_WORD = 24
-
-
-def narrow_to_batch(stored: Counted, batch: Counted, keys: Sequence[str]) -> DataFrame:
-    """A part of ``stored`` that includes every row whose ``keys`` occur in ``batch``, nulls counting as equal.
-
-    An hourly load should not shuffle years of history to look up its keys. The batch's keys are folded into a
-    Bloom filter, and history is scanned once, in place, against it. A few other rows pass too, so the caller
-    still joins exactly. The keys must have the same types on both sides.
-    """
-    too_small = stored.rows < max(NARROW_FROM_ROWS, NARROW_FROM_RATIO * batch.rows)
-    if too_small or batch.rows > FILTER_WORDS * FILTER_KEYS_PER_WORD:
-        return stored.frame
-    word, bits = _filter_position(keys)
-    words = batch.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return materialize(stored.frame.join(F.broadcast(words), may_match, "left_semi")).frame
-
-
-def stored_keys(stored: Counted, batch: Counted, keys: Sequence[str]) -> DataFrame:
-    """``narrow_to_batch`` for a caller that needs nothing but the key columns."""
-    return narrow_to_batch(Counted(stored.frame.select(*keys), stored.rows), batch, keys)
-
 
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: Sequence[str] = ()

@@ -21,16 +21,19 @@ class NewKeys(NamedTuple):
     issued: int
 
 
-def issue_keys(rows: DataFrame, natural_key: Sequence[str], after: int = 0) -> NewKeys:
+def issue_keys(rows: DataFrame, natural_key: Sequence[str], after: int = 0, together: Column | None = None) -> NewKeys:
     """Number rows with distinct natural keys from ``after + 1`` on.
 
     Rows are hashed into buckets. One pass counts the buckets, which gives each its own range of numbers, and a
     window numbers the rows within their bucket. A row's key depends only on the set of natural keys, so a task
     that is repeated after the loss of an executor issues the same keys again. For the same reason the column is
     valid on any DataFrame with the same natural keys, such as ``rows`` after further lookups.
+
+    Rows with the same value of ``together``, a function of the natural key that only few rows share, take one bucket.
     """
     buckets = BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*natural_key), F.lit(buckets)).cast("int")
+    hashed = F.xxhash64(*natural_key) if together is None else F.xxhash64(together)
+    bucket = F.pmod(hashed, F.lit(buckets)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(buckets)), initial=after))
     # As JSON the list reaches the JVM in one call; Spark folds it into a literal.

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 STRETCH = "_stretch"
 

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp, utc_now
-from tillhouse.schema import BRONZE, FACTS, QUARANTINE, SILVER, Table
 from tillhouse.operators.constraints import require, require_balance
 from tillhouse.operators.routing import ROUTES, route_rows
-from tillhouse.operators.star import StarTables
 from tillhouse.plans.runs import Counts
 from tillhouse.plans.updates import publish, upsert
 from tillhouse.reports import integrity, lineage, loads, monitoring, quality
+from tillhouse.schema import BRONZE, FACTS, QUARANTINE, SILVER, Table
+from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.star import StarTables
 from tillhouse.sources.warehouse import Transaction
 
 
@@ -45,7 +45,7 @@ def route_bronze(tx: Transaction) -> Counts:
 def record_load_indicators(tx: Transaction) -> Counts:
     """Append each load's Silver indicators to ``load_indicators``, with when and how long this run measured."""
     measured_at, began = utc_now(), time.monotonic()
-    indicators = materialize(quality.load_indicators(tx.read(BRONZE))).frame
+    indicators = materialize(quality.load_indicators(tx.counted(BRONZE))).frame
     rows = indicators.withColumns(
         {
             "measured_by": F.lit(tx.load_id),

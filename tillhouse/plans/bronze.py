@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp
-from tillhouse.schema import BRONZE, EVIDENCE, UNREADABLE_LINES, Table
 from tillhouse.operators.constraints import require_balance
-from tillhouse.operators.joins import absent_from, stored_keys
+from tillhouse.operators.joins import absent_from
+from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
+from tillhouse.schema import BRONZE, EVIDENCE, UNREADABLE_LINES, Table
+from tillhouse.scratch import Counted
 from tillhouse.session import in_parallel
 from tillhouse.sources import api, erp, landing
-from tillhouse.sources.scratch import Counted
+from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.warehouse import Transaction
 
 # Row ids issued to an origin that has none start here, far above those the stores number themselves.
@@ -22,23 +24,23 @@ FIRST_ISSUED_ROW_ID = 10**15
 _LAST_ISSUED_ROW_ID = "last issued row id"
 
 
-def load_files(tx: Transaction, folder: str, only_new: bool = False, line_end: str | None = landing.CRLF) -> Counts:
-    """Append the CSV files under a folder to Bronze, and set their unreadable lines aside.
+def load_files(tx: Transaction, folder: LandingFolder, only_new: bool = False) -> Counts:
+    """Append a folder's CSV files to Bronze, and set their unreadable lines aside.
 
     With ``only_new``, a line is skipped if Bronze already holds its exact row id text.
     """
-    return load_text(tx, landing.read_text(tx.spark.read, folder, line_end), only_new)
+    return load_text(tx, folder.read(tx.spark.read), only_new)
 
 
 def load_text(tx: Transaction, text: DataFrame, only_new: bool = False) -> Counts:
-    """``load_files`` for files that ``landing.read_text`` has read, such as one batch of a stream."""
+    """``load_files`` for files that ``LandingFolder.read`` has read, such as one batch of a stream."""
     with landing.numbered_lines(text, skip=1) as lines:
         return _load_parsed(tx, Counted(landing.parse_lines(lines.frame), lines.rows), only_new)
 
 
 def load_documents(tx: Transaction, folder: str, layout: Mapping[str, str] = api.SALE_DOCUMENT) -> Counts:
-    """Append the JSON-lines files under a folder to Bronze, and set their unreadable lines aside."""
-    with landing.numbered_lines(landing.read_text(tx.spark.read, folder, line_end=None)) as lines:
+    """Append a folder's JSON-lines files to Bronze, and set their unreadable lines aside."""
+    with landing.numbered_lines(LandingFolder(folder, line_end=None).read(tx.spark.read)) as lines:
         return _load_parsed(tx, Counted(api.parse_documents(lines.frame, layout), lines.rows), only_new=False)
 
 
@@ -66,13 +68,10 @@ def _load_parsed(tx: Transaction, lines: Counted, only_new: bool) -> Counts:
     stamped = lines.frame.withColumnRenamed("source_file", "_source_file").withColumns(_load_metadata(tx, BRONZE))
     wanted = stamped.where("readable")
     if only_new:
-        known = stored_keys(tx.counted(BRONZE), Counted(wanted, lines.rows), ["row_id"])
-        wanted = absent_from(wanted, known, ["row_id"])
-    inserted, unreadable = in_parallel(
-        tx.spark,
-        lambda: tx.append(BRONZE, wanted).rows,
-        lambda: tx.append(UNREADABLE_LINES, stamped.where("NOT readable")).rows,
-    )
+        known = narrow_to_batch(tx.counted(BRONZE).select("row_id"), Counted(wanted, lines.rows), ["row_id"])
+        wanted = absent_from(wanted, known.frame, ["row_id"])
+    inserted = tx.append(BRONZE, wanted).rows
+    unreadable = tx.append(UNREADABLE_LINES, stamped.where("NOT readable")).rows if inserted < lines.rows else 0
     skipped = lines.rows - inserted - unreadable if only_new else 0
     require_balance("lines", lines.rows, inserted=inserted, unreadable=unreadable, skipped=skipped)
     return {"rows_read": lines.rows, "rows_rejected": unreadable, "inserted": inserted, "skipped": skipped}

@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from tillhouse.schema import SALES_STAR, SILVER, Dimension, Star
 from tillhouse.operators.constraints import Key, enforce_keys, require_balance
-from tillhouse.operators.joins import narrow_to_batch, stored_keys
 from tillhouse.operators.keys import issue_keys
-from tillhouse.operators.star import new_members, with_surrogate_keys
+from tillhouse.operators.members import new_members, with_surrogate_keys
+from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
+from tillhouse.schema import SALES_STAR, SILVER, Dimension, Star
+from tillhouse.scratch import Counted
 from tillhouse.session import in_parallel
-from tillhouse.sources.scratch import Counted
 from tillhouse.sources.warehouse import Transaction
 
 
@@ -45,7 +45,7 @@ def merge_lines(tx: Transaction, lines: Counted, star: Star = SALES_STAR, first_
 
 def reload_facts(tx: Transaction, star: Star = SALES_STAR) -> Counts:
     """Replace the facts with those of all of Silver, after its rows were repaired. Members keep their keys."""
-    tx.set_segments(star.facts, [])
+    tx.clear(star.facts)
     tx.set_mark(_consumed(star, "facts"), 0)
     return merge(tx, star)
 
@@ -59,24 +59,22 @@ def _insert_members(tx: Transaction, lines: Counted, star: Star, first_load_wins
     for dimension in star.dimensions:
         tx.create(dimension.table)
     if lines.rows:
-        tasks = (partial(_extend_dimension, tx, lines, dimension, first_load_wins) for dimension in star.dimensions)
-        enforce_keys(*(key for keys in in_parallel(tx.spark, *tasks) for key in keys))
+        in_parallel(tx.spark, *(partial(_extend_dimension, tx, lines, one, first_load_wins) for one in star.dimensions))
     return {"rows_read": lines.rows} | {one.table.name: tx.count(one.table) for one in star.dimensions}
 
 
-def _extend_dimension(tx: Transaction, lines: Counted, dimension: Dimension, first_load_wins: bool) -> list[Key]:
-    """Insert the missing members, and return the keys that must hold afterwards."""
+def _extend_dimension(tx: Transaction, lines: Counted, dimension: Dimension, first_load_wins: bool) -> None:
+    """Insert the missing members, and check that both keys stay unique."""
     table = dimension.table
-    stored = narrow_to_batch(tx.counted(table), lines, dimension.natural_key)
+    stored = narrow_to_batch(tx.counted(table), lines, dimension.natural_key).frame
     members = new_members(lines.frame, stored, dimension, first_load_wins)
     keys = issue_keys(members, dimension.natural_key, after=tx.highest(table))
-    if not keys.issued:
-        return []
-    added = tx.append(table, members.withColumn(dimension.surrogate_key, keys.column)).frame
-    return [
-        Key(f"{table.name} natural key", added, dimension.natural_key, stored),
-        Key(dimension.surrogate_key, added, [dimension.surrogate_key], stored),
-    ]
+    if keys.issued:
+        added = tx.append(table, members.withColumn(dimension.surrogate_key, keys.column)).frame
+        enforce_keys(
+            Key(f"{table.name} natural key", added, dimension.natural_key, stored),
+            Key(dimension.surrogate_key, added, [dimension.surrogate_key], stored),
+        )
 
 
 def _insert_facts(tx: Transaction, lines: Counted, star: Star) -> Counts:
@@ -92,12 +90,13 @@ def _insert_facts(tx: Transaction, lines: Counted, star: Star) -> Counts:
 
 def _extend_facts(tx: Transaction, lines: Counted, star: Star) -> int:
     """Insert a fact for each dated line that has none, check the result, and return how many there were."""
-    known_ids = stored_keys(tx.counted(star.facts), lines, ["row_id"])
+    known_ids = narrow_to_batch(tx.counted(star.facts).select("row_id"), lines, ["row_id"]).frame
     fresh = lines.frame.where(F.col("order_date").isNotNull()).join(known_ids, "row_id", "left_anti")
-    keys = issue_keys(fresh, ["row_id"], after=tx.highest(star.facts))
+    # Neighbouring ids stay together: the lines of one order share their keys, so the files come out smaller.
+    keys = issue_keys(fresh, ["row_id"], after=tx.highest(star.facts), together=F.shiftright("row_id", 8))
     if not keys.issued:
         return 0
-    members = {one: narrow_to_batch(tx.counted(one.table), lines, one.natural_key) for one in star.dimensions}
+    members = {one: narrow_to_batch(tx.counted(one.table), lines, one.natural_key).frame for one in star.dimensions}
     added = tx.append(star.facts, with_surrogate_keys(fresh, members).withColumn("fact_sk", keys.column))
     require_balance("new sales", keys.issued, facts=added.rows)
     enforce_keys(

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tillhouse.schema import SILVER
-from tillhouse.operators.star import StarTables
 from tillhouse.plans.runs import Counts
 from tillhouse.plans.updates import publish
 from tillhouse.reports import dashboard, dimensions
+from tillhouse.schema import SILVER
+from tillhouse.sources.star import StarTables
 from tillhouse.sources.warehouse import Transaction
 
 # No member has a null attribute, so the facts under a visual's null label are the orphans of its dimension.

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from tillhouse.schema import FACTS, SILVER
 from tillhouse.operators.cleaning import DEFAULT_RULES, SilverRules
 from tillhouse.operators.constraints import require_balance
 from tillhouse.plans import bronze, gold, silver
 from tillhouse.plans.runs import Counts, Run
+from tillhouse.schema import FACTS, SILVER
+from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.warehouse import Transaction
 
 
-def full_refresh(run: Run, landing_folder: str, rules: SilverRules = DEFAULT_RULES) -> dict[str, Counts]:
+def full_refresh(run: Run, folder: LandingFolder, rules: SilverRules = DEFAULT_RULES) -> dict[str, Counts]:
     """Load the unseen landing rows into Bronze, then rebuild Silver and the facts from all of Bronze."""
     return {
-        "bronze": run.step("bronze", bronze.load_files, landing_folder, only_new=True),
+        "bronze": run.step("bronze", bronze.load_files, folder, only_new=True),
         "silver": run.step("silver", silver.rebuild, rules),
         "gold": run.step("gold", _rebuild_gold),
     }
 
 
-def hourly_increment(run: Run, landing_folder: str, rules: SilverRules = DEFAULT_RULES) -> dict[str, Counts]:
+def hourly_increment(run: Run, folder: LandingFolder, rules: SilverRules = DEFAULT_RULES) -> dict[str, Counts]:
     """Append the landing files to Bronze, then insert what is new into Silver and Gold. No stored row changes."""
     return {
-        "bronze": run.step("bronze", bronze.load_files, landing_folder),
+        "bronze": run.step("bronze", bronze.load_files, folder),
         "silver": run.step("silver", silver.merge, rules),
         "gold": run.step("gold", gold.merge),
     }

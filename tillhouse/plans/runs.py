@@ -15,9 +15,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tillhouse.files import Folder
 from tillhouse.functions.dates import utc_now
 from tillhouse.schema import RUN_LOG
-from tillhouse.sources.files import Folder
+from tillhouse.scratch import temporary_scratch
 from tillhouse.sources.warehouse import CommitConflict, Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,7 +62,7 @@ class Run:
             record["transformation"] = f"{work.__module__}.{getattr(work, '__name__', type(work).__name__)}"
             if self.on_step:
                 self.on_step(name)
-            with self.warehouse.transaction(self.load_id) as tx:
+            with temporary_scratch(self.warehouse.spark), self.warehouse.transaction(self.load_id) as tx:
                 counts = work(tx, *args, **kwargs)
             record.update(
                 rows_read=counts.get("rows_read"),

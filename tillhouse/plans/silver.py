@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schema import BRONZE, QUARANTINE, SALE_KEY, SILVER, Table
 from tillhouse.operators.cleaning import DEFAULT_RULES, SilverRules, accepted_rows, quarantined_rows, silver_columns
 from tillhouse.operators.constraints import Key, enforce_keys, require_balance
-from tillhouse.operators.dedup import ID, dedup_counts, first_arrival_per_sale, lowest_id_per_sale
-from tillhouse.operators.joins import stored_keys
+from tillhouse.operators.dedup import (
+    ID,
+    Known,
+    dedup_counts,
+    first_arrival_per_sale,
+    lowest_id_per_sale,
+    split_duplicates,
+)
+from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
+from tillhouse.schema import BRONZE, QUARANTINE, SALE_KEY, SILVER, Table
+from tillhouse.scratch import Counted
 from tillhouse.session import in_parallel
-from tillhouse.sources.scratch import Counted
 from tillhouse.sources.warehouse import Transaction
 
 # The mark for the Bronze revision up to which Silver is complete.
@@ -25,30 +33,34 @@ EDITION = "silver edition"
 # Raw keys of sales that were streamed in from elsewhere; for all others, Bronze itself is the record.
 STREAMED_SALES = Table("silver", "streamed_sales", dict.fromkeys(SALE_KEY, "string"))
 
+# Picks the rows to insert from a batch's accepted rows, given what was known before the batch.
+_Choice = Callable[[DataFrame, Known], DataFrame]
+
 
 def rebuild(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     """Replace Silver and its quarantine with what all of Bronze gives, and account for every Bronze row."""
-    bronze = tx.read(BRONZE)
-    accepted = accepted_rows(bronze, rules)
-    kept = lowest_id_per_sale(accepted, text_order=rules.text_order)
+    bronze = tx.counted(BRONZE)
+    alone, contested = split_duplicates(Counted(accepted_rows(bronze.frame, rules), bronze.rows))
+    kept = alone.unionByName(lowest_id_per_sale(contested.frame, text_order=rules.text_order))
     lines = kept.select(*silver_columns(tx.next_time(SILVER), rules))
-    stored, quarantined, received, expected = in_parallel(
+    stored, quarantined, expected = in_parallel(
         tx.spark,
         lambda: tx.replace(SILVER, lines),
-        lambda: tx.replace(QUARANTINE, quarantined_rows(bronze, rules)).rows,
-        lambda: tx.count(BRONZE),
-        dedup_counts(accepted, rules.text_order).first,
+        lambda: tx.replace(QUARANTINE, quarantined_rows(bronze.frame, rules)).rows,
+        dedup_counts(contested.frame, rules.text_order).first,
     )
     duplicated = expected.surplus_rows + expected.id_clash_rows
-    require_balance("Bronze rows", received, silver=stored.rows, duplicated=duplicated, quarantined=quarantined)
+    require_balance("Bronze rows", bronze.rows, silver=stored.rows, duplicated=duplicated, quarantined=quarantined)
     undated, _ = in_parallel(
         tx.spark,
         stored.frame.where(F.col("order_date").isNull()).count,
         lambda: enforce_keys(Key("Silver row id", stored.frame, ["row_id"])),
     )
+    if tx.count(STREAMED_SALES):
+        tx.clear(STREAMED_SALES)
     tx.set_mark(BRONZE_CONSUMED, tx.revision(BRONZE))
     tx.set_mark(EDITION, tx.mark(EDITION) + 1)
-    return _counts(tx, received, quarantined, stored.rows) | {"null_order_dates": undated}
+    return _counts(tx, bronze.rows, quarantined, stored.rows) | {"null_order_dates": undated}
 
 
 def merge(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
@@ -57,34 +69,21 @@ def merge(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     A sale is skipped if an earlier load brought it or if any of its row ids is in Silver. Testing only each row's
     own id would let the duplicates dropped by one run slip in with the next.
     """
-
-    def choose(rows: DataFrame, known_sales: DataFrame, known_ids: DataFrame) -> DataFrame:
-        stored_sales = rows.join(known_ids, ID, "left_semi").select(*SALE_KEY)
-        return lowest_id_per_sale(rows, known_sales.union(stored_sales), rules.text_order)
-
-    return _consume_bronze(tx, choose, rules)
+    return _consume_bronze(tx, partial(lowest_id_per_sale, text_order=rules.text_order), rules)
 
 
 def merge_files(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     """Like ``merge``, but the first file by name wins, however the files are grouped into loads."""
-    return _consume_bronze(tx, _first_arrival("_source_file"), rules)
+    return _consume_bronze(tx, partial(first_arrival_per_sale, arrival="_source_file"), rules)
 
 
 def merge_streamed(tx: Transaction, batch: Counted, rules: SilverRules = DEFAULT_RULES) -> Counts:
     """Insert the new sales of Bronze rows kept outside this warehouse. The first row by load time wins."""
-    counts = _insert(tx, batch, _first_arrival("_ingested_at"), rules)
-    tx.append(STREAMED_SALES, accepted_rows(batch.frame, rules).select(*SALE_KEY).distinct())
+    counts = _insert(tx, batch, partial(first_arrival_per_sale, arrival="_ingested_at"), rules)
+    tx.append(STREAMED_SALES, accepted_rows(batch.frame, rules))
     return counts
 
 
-# Picks the rows to insert from a batch's accepted rows, given the sales and the row ids known before it.
-_Choice = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
-
-
-def _first_arrival(arrival: str) -> _Choice:
-    return lambda rows, known_sales, known_ids: first_arrival_per_sale(rows, arrival, known_sales, known_ids)
-
-
 def _consume_bronze(tx: Transaction, choose: _Choice, rules: SilverRules) -> Counts:
     counts = _insert(tx, tx.counted(BRONZE, after=tx.mark(BRONZE_CONSUMED)), choose, rules)
     tx.set_mark(BRONZE_CONSUMED, tx.revision(BRONZE))
@@ -95,18 +94,24 @@ def _insert(tx: Transaction, batch: Counted, choose: _Choice, rules: SilverRules
     tx.create(SILVER)
     if not batch.rows:
         return _counts(tx, 0, 0, 0)
-    accepted = Counted(accepted_rows(batch.frame, rules), batch.rows)
-    silver_ids = Counted(tx.read(SILVER).select(F.col("row_id").alias(ID)), tx.count(SILVER))
-    known_ids = stored_keys(silver_ids, accepted, [ID])
-    known_sales = stored_keys(_consumed_sales(tx, rules), accepted, SALE_KEY)
-    lines = choose(accepted.frame, known_sales, known_ids).select(*silver_columns(tx.next_time(SILVER), rules))
-    added, quarantined = in_parallel(
+    inserted, quarantined = in_parallel(
         tx.spark,
-        lambda: tx.append(SILVER, lines),
+        lambda: _insert_accepted(tx, Counted(accepted_rows(batch.frame, rules), batch.rows), choose, rules),
         lambda: tx.append(QUARANTINE, quarantined_rows(batch.frame, rules)).rows,
     )
-    enforce_keys(Key("Silver row id", added.frame, ["row_id"], known_ids.toDF("row_id")))
-    return _counts(tx, batch.rows, quarantined, added.rows)
+    return _counts(tx, batch.rows, quarantined, inserted)
+
+
+def _insert_accepted(tx: Transaction, batch: Counted, choose: _Choice, rules: SilverRules) -> int:
+    """History is cut down twice before anything is joined: to the batch's keys, then to its contested ones."""
+    sales = narrow_to_batch(_consumed_sales(tx, rules), batch, SALE_KEY)
+    ids = narrow_to_batch(tx.counted(SILVER).select(F.col("row_id").alias(ID)), batch, [ID])
+    alone, contested = split_duplicates(batch, Known(sales.frame, ids.frame))
+    known = Known(narrow_to_batch(sales, contested, SALE_KEY).frame, narrow_to_batch(ids, contested, [ID]).frame)
+    kept = alone.unionByName(choose(contested.frame, known))
+    added = tx.append(SILVER, kept.select(*silver_columns(tx.next_time(SILVER), rules)))
+    enforce_keys(Key("Silver row id", added.frame, ["row_id"], ids.frame.toDF("row_id")))
+    return added.rows
 
 
 def _consumed_sales(tx: Transaction, rules: SilverRules) -> Counted:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import EPOCH, MICROSECOND, month_start, timestamp
 from tillhouse.functions.measures import money_sum
-from tillhouse.schema import SILVER, TOTAL, Table
 from tillhouse.plans import silver
 from tillhouse.plans.runs import Counts
 from tillhouse.plans.updates import replace_partitions
-from tillhouse.sources.scratch import cached
+from tillhouse.schema import SILVER, TOTAL, Table
+from tillhouse.scratch import cached
 from tillhouse.sources.warehouse import Transaction
 
 _GRAIN = {"order_month": "date", "region": "string"}
@@ -39,7 +39,7 @@ def update(tx: Transaction, processed_before: datetime | None = None) -> Counts:
             return {"rewritten": 0}
         lines = lines.where(F.col("_processed_at") >= timestamp(EPOCH + start * MICROSECOND))
     else:
-        tx.set_segments(MONTHLY_SUMMARY, [])
+        tx.clear(MONTHLY_SUMMARY)
     additions = (
         lines.where(F.col("_processed_at") < timestamp(EPOCH + end * MICROSECOND))
         .groupBy(month_start("order_date").alias("order_month"), "region")

@@ -10,9 +10,9 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.files import Folder
 from tillhouse.schema import Table
-from tillhouse.sources.files import Folder
-from tillhouse.sources.scratch import Counted
+from tillhouse.scratch import Counted
 from tillhouse.sources.warehouse import Segment, Transaction
 
 

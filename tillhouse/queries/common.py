@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.star import StarTables
 from tillhouse.plans.runs import Run, read_run_log
 from tillhouse.schema import LANDING_LINES, RUN_LOG, Table
-from tillhouse.session import scratch_folder
-from tillhouse.sources import landing
+from tillhouse.scratch import scratch_folder
+from tillhouse.sources.archive import restore_files
+from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.star import StarTables
 from tillhouse.sources.warehouse import Warehouse, open_tables
 
 # The revision at which a trial warehouse holds the tables it was started from.
@@ -48,11 +49,9 @@ def trial_run(spark: SparkSession, data_dir: str, *tables: Table) -> Run:
     return Run(warehouse)
 
 
-def restore_landing_folder(spark: SparkSession, data_dir: str) -> str:
+def restore_landing_folder(spark: SparkSession, data_dir: str) -> LandingFolder:
     """Write the archived ``landing_lines`` out as the CSV files they came from, and return their folder."""
-    folder = scratch_folder(spark, "landing")
-    landing.write_files(read(spark, data_dir, LANDING_LINES), folder)
-    return folder
+    return restore_files(read(spark, data_dir, LANDING_LINES), scratch_folder(spark, "landing"))
 
 
 def flag_later_rows(run: Run, table: Table, flag: str, revision: int = STARTING_REVISION) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import money_sum
 from tillhouse.operators.frames import stack
-from tillhouse.operators.star import StarTables
 from tillhouse.plans import gold, medallion, silver
 from tillhouse.plans.runs import Counts, Run
 from tillhouse.queries.common import flag_later_rows, trial_run
 from tillhouse.reports.integrity import row_counts
 from tillhouse.schema import BRONZE, DATE_PAIR, SALES_STAR, SILVER
 from tillhouse.session import in_parallel
+from tillhouse.sources.star import StarTables
 from tillhouse.sources.warehouse import Transaction
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp
-from tillhouse.operators.star import StarTables
 from tillhouse.plans import gold, marts, summary
 from tillhouse.queries.common import STARTING_REVISION, flag_later_rows, read, read_all, trial_run
 from tillhouse.reports import dimensions
 from tillhouse.schema import CUSTOMER, DAILY_STAR, DATE_PAIR, LOCATION, PRODUCT, SALES_STAR, SILVER, Dimension, Star
-from tillhouse.sources.scratch import Counted
+from tillhouse.scratch import Counted
+from tillhouse.sources.star import StarTables
 
 
 def gold_initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,9 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return StarTables.read(run.warehouse.snapshot(), facts_after=STARTING_REVISION).flattened()
 
 
-def gold_daily_star_load(spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 1, 1)) -> DataFrame:
+def gold_daily_star_load(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 1, 1)
+) -> DataFrame:
     """Load the star with one date member a day twice: as Silver stood at ``first_run_at``, and as it stands now.
 
     Returns each fact with its members and the ``run``, 1 or 2, that inserted it.

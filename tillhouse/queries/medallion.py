@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.star import StarTables
 from tillhouse.plans import medallion
 from tillhouse.queries.common import STARTING_REVISION, restore_landing_folder, trial_run
 from tillhouse.schema import BRONZE, CUSTOMER, DATE_PAIR, PRODUCT, SALES_STAR, SILVER
+from tillhouse.sources.star import StarTables
 
 
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.star import StarTables
 from tillhouse.queries.common import read, read_star, trial_run
 from tillhouse.schema import BRONZE, DATE_PAIR, FEED_COLUMNS, LANDING_LINES, SILVER
+from tillhouse.sources.star import StarTables
 from tillhouse.streaming import loads, repeats, totals
 from tillhouse.streaming.replay import replay_files, replay_rows
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, month_start, order_date_attributes
 from tillhouse.functions.measures import TOTALS, margin, measures, money_sum, ratio, summed_totals, totals
-from tillhouse.schema import CUSTOMER, DATE_PAIR, FACT_VALUES, LOCATION, PRODUCT, Dimension
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ranking import top_per_group, top_rows
-from tillhouse.operators.star import StarTables
+from tillhouse.schema import CUSTOMER, DATE_PAIR, FACT_VALUES, LOCATION, PRODUCT, Dimension
+from tillhouse.sources.star import StarTables
 
 TOP_PRODUCTS = 10
 
@@ -172,9 +172,8 @@ def slicer_cube(star: StarTables) -> DataFrame:
 
 def wide_table(star: StarTables) -> DataFrame:
     """One row for each fact with its members' columns and the date attributes; ``order_month`` is 1 to 12."""
-    described = [name for dimension in star.members for name in (*dimension.natural_key, *dimension.attributes)]
     attributes = order_date_attributes() | {"order_month": F.month("order_date")}
-    return star.flattened().withColumns(attributes).select("row_id", *described, *attributes, *FACT_VALUES)
+    return star.flattened().withColumns(attributes).select("row_id", *star.member_columns, *attributes, *FACT_VALUES)
 
 
 def _by_sales() -> list[Column]:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import order_date_attributes
 from tillhouse.functions.measures import count_or_zero, money_or_zero, ratio
-from tillhouse.schema import DATE_PAIR, LOCATION
 from tillhouse.operators.calendars import date_range
-from tillhouse.operators.star import StarTables
 from tillhouse.reports.dashboard import member_totals
+from tillhouse.schema import DATE_PAIR, LOCATION
+from tillhouse.sources.star import StarTables
 
 
 def delivery_times(star: StarTables) -> DataFrame:
@@ -53,8 +53,8 @@ def backlog(star: StarTables) -> DataFrame:
     """
     lines, sales, zero = F.col("total_orders"), F.col("total_sales"), F.lit(0).cast("bigint")
 
-    def change(day: str, ordered: Column, shipped: Column, amount: Column) -> Column:
-        return F.struct(F.col(day).alias("day"), ordered.alias("entered"), shipped.alias("left"), amount.alias("amount"))
+    def change(day: str, entered: Column, left: Column, amount: Column) -> Column:
+        return F.struct(F.col(day).alias("day"), entered.alias("entered"), left.alias("left"), amount.alias("amount"))
 
     changes = (
         member_totals(star, DATE_PAIR, "inner")

@@ -12,9 +12,9 @@ from tillhouse.operators.constraints import Key, key_faults
 from tillhouse.operators.dedup import ID, with_ids, with_valid_ids
 from tillhouse.operators.frames import stack, with_placeholders
 from tillhouse.operators.routing import meets_any, reasons
-from tillhouse.operators.star import StarTables
 from tillhouse.schema import Table
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
+from tillhouse.sources.star import StarTables
 from tillhouse.sources.warehouse import Snapshot
 
 # The most characters that each text column of Silver is declared to hold.
@@ -38,7 +38,8 @@ LENGTH_LIMITS = {
 
 def row_counts(stored: Snapshot, tables: Sequence[Table]) -> DataFrame:
     """``table_name, row_count``, counted from the tables' files rather than from the commit's records."""
-    rows = stack(stored.read(table).select(F.lit(table.name).alias("table_name"), F.lit(1).alias("row")) for table in tables)
+    one = F.lit(1).alias("row")
+    rows = stack(stored.read(table).select(F.lit(table.name).alias("table_name"), one) for table in tables)
     named = with_placeholders(rows, "table_name", (table.name for table in tables))
     return named.groupBy("table_name").agg(F.count("row").alias("row_count"))
 
@@ -113,7 +114,7 @@ def orphan_facts(star: StarTables, unmatched: DataFrame) -> DataFrame:
 
 
 def key_check(star: StarTables) -> DataFrame:
-    """For every natural and surrogate key of the star: its repeated rows, and the facts that miss it."""
+    """For every natural and surrogate key of the star: its repeated rows, and the values that only facts have."""
     keys = [Key("fact_sk", star.facts, ["fact_sk"]), Key("row_id", star.facts, ["row_id"])]
     for dimension, members in star.members.items():
         keys.append(Key(dimension.surrogate_key, members, [dimension.surrogate_key], referrers=star.facts))
@@ -121,8 +122,8 @@ def key_check(star: StarTables) -> DataFrame:
     return (
         with_placeholders(key_faults(keys), "key", (key.name for key in keys))
         .groupBy(F.col("key").alias("key_columns"))
-        .agg(*(count_or_zero(F.sum(name)).alias(name) for name in ("repeated_rows", "orphan_rows")))
-        .withColumn("passed", F.col("repeated_rows") + F.col("orphan_rows") == 0)
+        .agg(*(count_or_zero(F.sum(name)).alias(name) for name in ("repeated_rows", "orphan_keys")))
+        .withColumn("passed", F.col("repeated_rows") + F.col("orphan_keys") == 0)
     )
 
 

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.digests import content_digest
-from tillhouse.functions.measures import count_or_zero
-from tillhouse.schema import BRONZE, FEED_COLUMNS
 from tillhouse.operators.dedup import ID, with_valid_ids
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import join_grouped
 from tillhouse.operators.sequences import greatest_before, in_even_stretches, over_earlier_rows, total_before
+from tillhouse.schema import BRONZE, FEED_COLUMNS
+from tillhouse.scratch import materialize
 from tillhouse.sources.landing import is_feed_header, is_readable
-from tillhouse.sources.scratch import materialize
 
 
 def file_integrity(lines: DataFrame, listing: DataFrame) -> DataFrame:

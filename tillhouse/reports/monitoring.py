@@ -161,7 +161,9 @@ def order_violations(run_log: DataFrame) -> DataFrame:
 
 def pending_loads(bronze: DataFrame, run_log: DataFrame) -> DataFrame:
     """The Bronze loads that Silver or Gold has not finished, with the attempts at their next step."""
-    loads = bronze.groupBy("_load_id").agg(F.count("*").alias("bronze_rows"), F.min("_ingested_at").alias("ingested_at"))
+    loads = bronze.groupBy("_load_id").agg(
+        F.count("*").alias("bronze_rows"), F.min("_ingested_at").alias("ingested_at")
+    )
 
     def progress(step: str) -> Column:
         of_step = F.col("step") == step
@@ -194,8 +196,8 @@ def pending_loads(bronze: DataFrame, run_log: DataFrame) -> DataFrame:
 
 def count_reconciliation(bronze: DataFrame, run_log: DataFrame) -> DataFrame:
     """For each load, the rows that its last successful Bronze attempt claims against the rows that are stored."""
-    accepted = F.col("rows_read") - F.zeroifnull("rows_rejected")
-    claims = run_log.where(_is("bronze", "ok")).groupBy("load_id").agg(F.max_by(accepted, "run_id").alias("logged_rows"))
+    last_claim = F.max_by(F.col("rows_read") - F.zeroifnull("rows_rejected"), "run_id")
+    claims = run_log.where(_is("bronze", "ok")).groupBy("load_id").agg(last_claim.alias("logged_rows"))
     holdings = bronze.groupBy(F.col("_load_id").alias("load_id")).agg(F.count("*").alias("stored_rows"))
     logged, stored = F.col("logged_rows"), F.col("stored_rows")
     status = (

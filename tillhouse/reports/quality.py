@@ -5,29 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money_or_zero, ratio
-from tillhouse.schema import BRONZE, FEED_COLUMNS
+from tillhouse.functions.measures import count_or_zero, money_or_zero, ratio
 from tillhouse.operators.cleaning import SilverRules, accepted_rows
-from tillhouse.operators.dedup import ID, keep_first, lowest_id_per_sale, with_valid_ids
+from tillhouse.operators.dedup import ID, keep_first, lowest_id_per_sale, split_duplicates, with_valid_ids
 from tillhouse.operators.frames import stack
 from tillhouse.operators.routing import faults, meets_any, reasons
+from tillhouse.schema import BRONZE, FEED_COLUMNS
+from tillhouse.scratch import Counted
 
 STRICT_RULES = SilverRules(business_rules=True)
 
 
-def load_indicators(bronze: DataFrame, rules: SilverRules = STRICT_RULES) -> DataFrame:
+def load_indicators(bronze: Counted, rules: SilverRules = STRICT_RULES) -> DataFrame:
     """How many rows of each load a Silver rebuild under ``rules`` rejects, drops as duplicates and transforms."""
-    received = bronze.select("_load_id", meets_any(rules.faults()).alias("faulty"))
-    kept = lowest_id_per_sale(accepted_rows(bronze, rules), text_order=rules.text_order, ties=list(BRONZE.columns))
+    received = bronze.frame.select("_load_id", meets_any(rules.faults()).alias("faulty"))
+    _, contested = split_duplicates(Counted(accepted_rows(bronze.frame, rules), bronze.rows))
+    winners = lowest_id_per_sale(contested.frame, text_order=rules.text_order, ties=list(BRONZE.columns))
+    # The duplicates of a load are its contested rows less its winners among them.
+    lost = (rows.select("_load_id", F.lit(sign).alias("lost")) for rows, sign in ((contested.frame, 1), (winners, -1)))
     return (
-        stack([received, kept.select("_load_id", F.lit(True).alias("kept"))])
+        stack([received, *lost])
         .groupBy("_load_id")
         .agg(
             F.count("faulty").alias("received"),
             F.count_if("faulty").alias("rejected"),
-            (F.count_if(~F.col("faulty")) - F.count("kept")).alias("duplicated"),
-            F.count("kept").alias("transformed"),
+            count_or_zero(F.sum("lost")).alias("duplicated"),
         )
+        .withColumn("transformed", F.expr("received - rejected - duplicated"))
     )
 
 

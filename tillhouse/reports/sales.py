@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_weekday, month_start
 from tillhouse.functions.measures import margin, money_or_zero, money_sum, ratio, summed_totals, totals
-from tillhouse.schema import AMOUNT, DATE_PAIR, LOCATION, PRODUCT, UNKNOWN
 from tillhouse.operators.calendars import date_range
 from tillhouse.operators.joins import join_grouped
-from tillhouse.operators.star import StarTables
 from tillhouse.reports.dashboard import totals_by
+from tillhouse.schema import AMOUNT, DATE_PAIR, LOCATION, PRODUCT, UNKNOWN
+from tillhouse.sources.star import StarTables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A KLL sketch of this size errs by about 0.15% in rank, and takes some 50 kB for each group.

@@ -1,11 +1,10 @@
-"""The Spark session, its shared scratch space, and running independent Spark jobs side by side."""
+"""The Spark session, and running independent Spark jobs side by side in it."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,28 +26,16 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with ``SESSION_DEFAULTS``, overridden by ``settings``."""
+    """Get or create a session with ``SESSION_DEFAULTS``, overridden by ``settings``. No result depends on them."""
     builder = SparkSession.builder.appName("tillhouse").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, which every executor can reach and which outlives them."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tillhouse/{label}-{uuid.uuid4().hex}"
-
-
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 
     An error is raised only after all tasks have ended, so nothing is still writing when the caller cleans up.
     """
     with ThreadPoolExecutor(len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]

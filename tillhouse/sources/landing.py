@@ -2,29 +2,57 @@
 
 Spark's CSV reader drops blank lines and quietly repairs bad quoting, but Bronze must account for every line.
 So files are read as text, split by split, and each line is tested against RFC 4180 before it is bound to the
-21 text columns. A very large file may also arrive as a folder ``file=<name>.parts`` of consecutive pieces.
+21 text columns.
+
+A very large file may arrive in pieces named ``<URL-escaped name>.after-<records before>.csv``, each with a header.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.schema import FEED_COLUMNS
-from tillhouse.sources.scratch import Counted, cached
+from tillhouse.scratch import Counted, cached, materialize
 
 CRLF = "\r\n"
+FEED_HEADER = ",".join(FEED_COLUMNS)
 FEED_SCHEMA = ", ".join(f"{name} string" for name in FEED_COLUMNS)
+PIECE_NAME = "{name}.after-{records}.csv"
+# Small files are gathered into tasks of about this many lines, so that they do not become as many small files again.
+LINES_PER_TASK = 1_000_000
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(FEED_COLUMNS) - 1}}}\z"
-_HEADER = rf"(?i)^\x{{FEFF}}?{','.join(FEED_COLUMNS)}\z"
-_PIECE = r"/file=([^/]*)\.parts/[^/]*$"
+_HEADER = rf"(?i)^\x{{FEFF}}?{FEED_HEADER}\z"
+_PIECE = r"^(.*)\.after-([0-9]{1,18})\.csv\z"
+
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """Where files are delivered, subfolders included, and how their text is written.
+
+    Attributes:
+        path: The folder, on any file system that Spark reads.
+        line_end: What ends a line; ``None`` for any of CR, LF and CRLF.
+        encoding: UTF-8, or ISO-8859-1 for the exports of older spreadsheets.
+    """
+
+    path: str
+    line_end: str | None = CRLF
+    encoding: str = "UTF-8"
+
+    def read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """Every line of every file, for ``numbered_lines``. Pass ``spark.read`` or ``spark.readStream``."""
+        text = reader.schema("line string").text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
+        line = F.col("line") if self.encoding == "UTF-8" else F.decode(F.col("line").cast("binary"), self.encoding)
+        return text.select(line, "_metadata.file_path", "_metadata.file_block_start").toDF("line", "_path", "_offset")
 
 
 def is_readable(line: Column) -> Column:
@@ -44,60 +72,42 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("readable", is_readable(F.col("line"))).select("*", F.inline(F.array(fields)))
 
 
-def read_text(reader: DataFrameReader | DataStreamReader, folder: str, line_end: str | None = CRLF) -> DataFrame:
-    """Every line of every file under a folder, for ``numbered_lines``.
-
-    Pass ``spark.read`` or ``spark.readStream``. With ``line_end=None``, any of CR, LF and CRLF ends a line.
-    """
-    text = reader.schema("line string").text(folder, lineSep=line_end, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    return text.select("line", path.alias("_path"), F.col("_metadata.file_block_start").alias("_offset"))
-
-
 @contextmanager
 def numbered_lines(text: DataFrame, skip: int = 0) -> Iterator[Counted]:
-    """Turn ``read_text`` rows into ``source_file, line_no, line``, without the first ``skip`` lines of each file.
+    """Turn a folder's text into ``source_file, line_no, line``, without the first ``skip`` lines of each file.
 
     No file is gathered in one task: each split counts its own lines, and only those counts are added up along
     the file. The text is cached during the block, which also fixes its splits for every pass over it.
     """
     with cached(text.withColumn("_position", F.monotonically_increasing_id())) as placed:
-        with cached(_splits(placed)) as splits:
-            wanted = F.greatest(F.least("_lines", F.col("_last_line") - skip), F.lit(0))
-            rows = splits.agg(F.sum(wanted)).first()[0] or 0
-            line_no = F.col("_last_line") - (F.col("_last_position") - F.col("_position"))
-            lines = placed.join(splits, ["_path", "_offset"]).select("source_file", line_no.alias("line_no"), "line")
-            yield Counted(lines.where(F.col("line_no") > skip), rows)
-
-
-def write_files(lines: DataFrame, folder: str) -> None:
-    """Restore CSV files from ``source_file, line_no, line`` rows into a new folder, large ones in pieces."""
-    is_first = F.col("line_no") == 1
-    # A file whose first line is lost still needs one, or its first record would be taken for the header.
-    headers = lines.groupBy("source_file").agg(
-        F.lit(1).alias("line_no"), F.max(F.when(is_first, F.col("line")).otherwise("")).alias("line")
-    )
-    (
-        headers.unionByName(lines.where(F.col("line_no") > 1))
-        .withColumn("file", F.concat("source_file", F.lit(".parts")))
-        .sort("file", "line_no")
-        .select("file", "line")
-        .write.partitionBy("file")
-        .text(folder, lineSep=CRLF)
-    )
+        splits = materialize(_splits(placed)).frame
+        wanted = F.greatest(F.least("_lines", F.col("_last_line") - skip), F.lit(0))
+        rows = splits.agg(F.sum(wanted)).first()[0] or 0
+        tasks = max(text.sparkSession.sparkContext.defaultParallelism, rows // LINES_PER_TASK)
+        in_file = F.col("_last_line") - (F.col("_last_position") - F.col("_position"))
+        lines = (
+            placed.coalesce(tasks)
+            .join(splits, ["_path", "_offset"])
+            .where(in_file > skip)
+            .select("source_file", (F.col("_records_before") + in_file).alias("line_no"), "line")
+        )
+        yield Counted(lines, rows)
 
 
 def _splits(placed: DataFrame) -> DataFrame:
-    path = F.col("_path")
-    along_file = Window.partitionBy(F.regexp_replace(path, _PIECE, "/file=$1")).orderBy("_path", "_offset")
-    # Paths are URIs, and a folder of pieces has its name escaped once more as a partition value.
-    name = F.when(path.rlike(_PIECE), _unescape(_unescape(F.regexp_extract(path, _PIECE, 1)))).otherwise(
-        _unescape(F.substring_index(path, "/", -1))
-    )
+    """One row for each split: its file's name, its number of lines, and where in the file its last line stands."""
+    name = _unescape(F.substring_index("_path", "/", -1))
+    is_piece = name.rlike(_PIECE)
     return (
         placed.groupBy("_path", "_offset")
         .agg(F.count("*").alias("_lines"), F.max("_position").alias("_last_position"))
-        .withColumns({"source_file": name, "_last_line": F.sum("_lines").over(along_file)})
+        .withColumns(
+            {
+                "source_file": F.when(is_piece, _unescape(F.regexp_extract(name, _PIECE, 1))).otherwise(name),
+                "_records_before": F.when(is_piece, F.regexp_extract(name, _PIECE, 2).cast("bigint")).otherwise(0),
+                "_last_line": F.sum("_lines").over(Window.partitionBy("_path").orderBy("_offset")),
+            }
+        )
     )
 
 

@@ -19,11 +19,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import Folder, Staging
 from tillhouse.functions.dates import EPOCH, MICROSECOND, epoch_micros, utc_now
-from tillhouse.schema import Table
 from tillhouse.operators.constraints import lacks_any, require
-from tillhouse.sources.files import Folder, Staging
-from tillhouse.sources.scratch import Counted
+from tillhouse.schema import Table
+from tillhouse.scratch import Counted
 
 
 class CommitConflict(RuntimeError):
@@ -167,7 +167,11 @@ class Transaction(Snapshot):
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
         if not self.revision(table):
-            self.set_segments(table, [])
+            self.clear(table)
+
+    def clear(self, table: Table) -> None:
+        """Make the table empty. Its files stay, for the readers of earlier versions."""
+        self.set_segments(table, [])
 
     def borrow(self, table: Table, source: Snapshot) -> None:
         """Add the table's rows from another warehouse or folder where they lie. Those files are only ever read."""

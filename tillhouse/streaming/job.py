@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.files import Folder
 from tillhouse.plans.runs import Counts, Run
-from tillhouse.sources.files import Folder
 from tillhouse.sources.warehouse import Transaction, Warehouse
 
 

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.cleaning import DEFAULT_RULES, SilverRules
 from tillhouse.plans import bronze, gold, silver
 from tillhouse.plans.runs import Counts
-from tillhouse.sources import landing
-from tillhouse.sources.scratch import Counted, cached
+from tillhouse.scratch import Counted, cached
+from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.warehouse import Transaction
 from tillhouse.streaming.job import StreamJob
 
 
-def bronze_ingest(spark: SparkSession, landing_folder: str) -> StreamJob:
+def bronze_ingest(spark: SparkSession, folder: LandingFolder) -> StreamJob:
     """Append each CSV file that appears under a folder to Bronze once, with one load id for each batch."""
-    return StreamJob("bronze", landing.read_text(spark.readStream, landing_folder), bronze.load_text)
+    return StreamJob("bronze", folder.read(spark.readStream), bronze.load_text)
 
 
 def silver_merge(bronze_rows: DataFrame, rules: SilverRules = DEFAULT_RULES) -> StreamJob:
@@ -25,7 +25,8 @@ def silver_merge(bronze_rows: DataFrame, rules: SilverRules = DEFAULT_RULES) ->
     """
 
     def step(tx: Transaction, batch: DataFrame) -> Counts:
-        return silver.merge_streamed(tx, Counted(batch, batch.count()), rules)
+        with cached(batch):
+            return silver.merge_streamed(tx, Counted(batch, batch.count()), rules)
 
     return StreamJob("silver", bronze_rows, step)
 
@@ -40,7 +41,7 @@ def gold_load(silver_rows: DataFrame) -> StreamJob:
     return StreamJob("gold", silver_rows, step)
 
 
-def medallion(spark: SparkSession, landing_folder: str, rules: SilverRules = DEFAULT_RULES) -> StreamJob:
+def medallion(spark: SparkSession, folder: LandingFolder, rules: SilverRules = DEFAULT_RULES) -> StreamJob:
     """Carry each CSV file that appears under a folder through all three layers, in one commit for each batch."""
 
     def step(tx: Transaction, text: DataFrame) -> Counts:
@@ -48,4 +49,4 @@ def medallion(spark: SparkSession, landing_folder: str, rules: SilverRules = DEF
         details = {f"{layer}.{name}": count for layer, counts in layers.items() for name, count in counts.items()}
         return {name: layers["bronze"][name] for name in ("rows_read", "rows_rejected")} | details
 
-    return StreamJob("medallion", landing.read_text(spark.readStream, landing_folder), step)
+    return StreamJob("medallion", folder.read(spark.readStream), step)

@@ -11,8 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import scratch_folder
-from tillhouse.sources import landing
+from tillhouse.scratch import scratch_folder
+from tillhouse.sources.archive import restore_files
+from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
@@ -31,13 +32,12 @@ def replay_rows(
 
 
 def replay_files(
-    warehouse: Warehouse, lines: DataFrame, job: Callable[[SparkSession, str], StreamJob], waves: int = WAVES
+    warehouse: Warehouse, lines: DataFrame, job: Callable[[SparkSession, LandingFolder], StreamJob], waves: int = WAVES
 ) -> None:
     """Deliver archived lines as whole CSV files, ascending by name, to the job made for their landing folder."""
     inbox = scratch_folder(warehouse.spark, "landing")
-    for number, wave in enumerate(in_waves(lines, "source_file", waves)):
-        landing.write_files(wave, f"{inbox}/wave-{number}")
-        job(warehouse.spark, inbox).drain(warehouse)
+    for wave in in_waves(lines, "source_file", waves):
+        job(warehouse.spark, restore_files(wave, inbox)).drain(warehouse)
 
 
 def in_waves(rows: DataFrame, order: str, count: int) -> list[DataFrame]:

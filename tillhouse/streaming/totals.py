@@ -12,10 +12,10 @@ from tillhouse.functions.dates import epoch_micros, hour_start, month_start
 from tillhouse.functions.measures import measures, summed_totals, totals
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.frames import stack
-from tillhouse.operators.star import StarTables
 from tillhouse.plans.runs import Counts
 from tillhouse.plans.updates import upsert
 from tillhouse.schema import DATE_PAIR, LOCATION, PRODUCT, TOTAL, Dimension, Table
+from tillhouse.sources.star import StarTables
 from tillhouse.sources.warehouse import Transaction
 from tillhouse.streaming.job import StreamJob
 
@@ -55,7 +55,8 @@ def dashboard_totals(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -
         updated = stack([added, tx.read(DASHBOARD_TOTALS)]).groupBy(*_GRAIN).agg(*summed_totals())
         return {"stored": tx.replace(DASHBOARD_TOTALS, updated.select(*_GRAIN, *measures())).rows}
 
-    return StreamJob(DASHBOARD_TOTALS.name, facts.select("date_sk", "location_sk", "product_sk", "sales", "profit"), step)
+    needed = facts.select("date_sk", "location_sk", "product_sk", "sales", "profit")
+    return StreamJob(DASHBOARD_TOTALS.name, needed, step)
 
 
 def load_monitor(bronze_rows: DataFrame, late_after_days: int = 7, watermark: str = "1 day") -> StreamJob:
