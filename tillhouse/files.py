@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Container
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +13,7 @@ class Folder:
     """A folder reached through Hadoop's file system API. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(str(path))
         self._system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._system.makeQualified(location).toString()
@@ -29,11 +29,6 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._system.exists(self._child(name))
 
-    def subfolders(self) -> list[str]:
-        """The names of the folders directly inside."""
-        entries = self._system.listStatus(self._path_class(self.path))
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
-
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._system.open(self._child(name))
@@ -79,7 +74,7 @@ class Staging(Folder):
         self._issued.append(name)
         return f"{self.path}/{name}"
 
-    def discard(self, keep: frozenset[str] = frozenset()) -> None:
+    def discard(self, keep: Container[str] = ()) -> None:
         """Remove the folders handed out, except those whose full paths are in ``keep``."""
         for name in self._issued:
             if f"{self.path}/{name}" not in keep:

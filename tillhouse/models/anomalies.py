@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
-from tillhouse.operators.joins import join_grouped
+from tillhouse.operators.joins import join_skewed
 from tillhouse.reports.monitoring import attempts, duration
 
 ALERT_SCORE = 3.5
@@ -57,7 +57,7 @@ def score_loads(run_log: DataFrame, profiles: DataFrame, alert_score: float = AL
     rejected, expected = (
         2 * F.sqrt(count + 3 / 8) for count in (F.col("rows_rejected"), F.col("rows_read") * F.col("usual_reject_rate"))
     )
-    scored = join_grouped(_loads(run_log), profiles, ["feed"], "left").select(
+    scored = join_skewed(_loads(run_log), profiles, ["feed"], "left").select(
         "run_id",
         "feed",
         "load_id",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_grouped
+from tillhouse.operators.joins import join_skewed
 from tillhouse.scratch import materialize
 
 
@@ -41,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
     least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-    return join_grouped(edges, least, [end], "left")
+    return join_skewed(edges, least, [end], "left")
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.convert import to_integer
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.operators.screening import split_contested
 from tillhouse.schema import FEED_COLUMNS, SALE_KEY
-from tillhouse.scratch import Counted
 
 # The row id as a number, carried beside the raw `row_id` text.
 ID = "_id"
@@ -39,12 +37,6 @@ def with_valid_ids(bronze: DataFrame) -> DataFrame:
     return with_ids(bronze).where(F.col(ID).isNotNull())
 
 
-def split_duplicates(rows: Counted, known: Known | None = None) -> tuple[DataFrame, Counted]:
-    """The rows that are alone with their sale and their id, which every rule here keeps, and all the others."""
-    sales, ids = known or (None, None)
-    return split_contested(rows, {SALE_KEY: sales, (ID,): ids})
-
-
 def keep_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], taken: DataFrame | None = None
 ) -> DataFrame:

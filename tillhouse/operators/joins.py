@@ -19,15 +19,15 @@ def join_on(
     return rows.join(other.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
 
 
-def join_grouped(rows: DataFrame, grouped: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows among which a key may be hot with a DataFrame just grouped by those keys. Nulls count as equal.
+def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows among which a key may be hot, next to a grouping by the same keys. Nulls count as equal.
 
-    A plain join would reuse the grouping's shuffle, and Spark splits a skewed partition only where both sides
-    come straight from one. The null-safe form of the keys gives the grouped side a shuffle of its own.
+    A plain join would share its shuffle with the grouping before or after it, and Spark does not split the skewed
+    partitions of a shared shuffle. The null-safe form of the keys gives the join a shuffle of its own.
     """
-    return join_on(rows, grouped, keys, how, null_safe=keys)
+    return join_on(rows, other, keys, how, null_safe=keys)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys ``stored`` lacks, where a key may repeat on both sides. A null key matches nothing."""
-    return join_grouped(rows, stored.select(*keys).dropna().distinct(), keys, "left_anti")
+    return join_skewed(rows, stored.select(*keys).dropna().distinct(), keys, "left_anti")

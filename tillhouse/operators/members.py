@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import EPOCH, timestamp
-from tillhouse.operators.joins import join_grouped, join_on
+from tillhouse.operators.joins import join_on, join_skewed
 from tillhouse.schema import Dimension
 
 
@@ -38,7 +38,7 @@ def with_surrogate_keys(lines: DataFrame, members: Mapping[Dimension, DataFrame]
     for dimension in sorted(members, key=lambda one: len(one.natural_key), reverse=True):
         oldest = F.min(dimension.surrogate_key).alias(dimension.surrogate_key)
         keys = members[dimension].groupBy(*dimension.natural_key).agg(oldest)
-        lines = join_grouped(lines, keys, dimension.natural_key, "left")
+        lines = join_skewed(lines, keys, dimension.natural_key, "left")
     return lines
 
 

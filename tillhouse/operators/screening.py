@@ -1,88 +1,44 @@
-"""Keeping rows out of a shuffle when their keys cannot meet any other.
-
-The keys that matter are folded into a Bloom filter, and rows are tested against it where they lie. The filter never
-misses a key but lets a few others through, so it only decides which rows an exact join or window has to see.
-"""
+"""Looking a small batch up in a very large table without shuffling the table."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.digests import single_bit
-from tillhouse.operators.frames import stack
 from tillhouse.scratch import Counted, materialize
 
-# Screening costs passes of its own. They pay from this many rows on, and only if the rest is this much smaller.
-SCREEN_FROM_ROWS = 750_000
-SCREEN_FROM_RATIO = 8
+# Narrowing costs a pass of its own, which pays only for a large table and a much smaller batch.
+NARROW_FROM_ROWS = 5_000_000
+NARROW_FROM_RATIO = 8
 
 # The filter is broadcast, so its size is fixed: at most this many rows of two longs, 64 MB. More keys than its
-# capacity would set nearly all bits, and then all rows are shuffled instead.
+# capacity would set most of its bits, so such a batch is joined with the whole table instead.
 FILTER_WORDS = 1 << 22
 FILTER_CAPACITY = 12 * FILTER_WORDS
 _BITS_PER_KEY = 4
 
 
-def narrow_to_batch(stored: Counted, batch: Counted, keys: Sequence[str]) -> Counted:
+def narrow_to_batch(stored: Counted, batch: Counted, keys: Sequence[str]) -> DataFrame:
     """A part of ``stored`` that includes every row whose ``keys`` occur in ``batch``, nulls counting as equal.
 
-    An hourly load should not shuffle years of history to look up its keys. The keys must have the same types on
-    both sides.
-    """
-    if stored.rows < max(SCREEN_FROM_ROWS, SCREEN_FROM_RATIO * batch.rows) or batch.rows > FILTER_CAPACITY:
-        return stored
-    hashes = batch.frame.select(F.xxhash64(*keys).alias("hash"))
-    return materialize(_screened(stored.frame, [keys], hashes).where("_passes").drop("_passes"))
-
-
-def split_contested(batch: Counted, keys: Mapping[Sequence[str], DataFrame | None]) -> tuple[DataFrame, Counted]:
-    """Split a batch into rows that certainly share none of the keys with any other row, and the contested rest.
-
-    ``keys`` maps each key's columns to the earlier rows that it must not be shared with either, if there are any.
-    Only hashes are shuffled to find the shared keys. Most rows of a feed are no duplicates, and so reach their
-    table without ever being shuffled or sorted.
+    An hourly load should not shuffle years of history to look up its keys. The batch's keys are folded into a
+    Bloom filter, and history is scanned once, in place, against it. A few other rows pass too, so the caller
+    still joins exactly. The keys must have the same types on both sides.
     """
-    if batch.rows >= SCREEN_FROM_ROWS:
-        shared = materialize(_shared_hashes(batch.frame, keys))
-        if shared.rows <= FILTER_CAPACITY:
-            rows = _screened(batch.frame, list(keys), shared.frame)
-            return rows.where("NOT _passes").drop("_passes"), materialize(rows.where("_passes").drop("_passes"))
-    return batch.frame.limit(0), batch
-
-
-def _shared_hashes(rows: DataFrame, keys: Mapping[Sequence[str], DataFrame | None]) -> DataFrame:
-    own = rows.select(F.explode(F.array(*(F.xxhash64(*key) for key in keys))).alias("hash"), F.lit(True).alias("own"))
-    earlier = (known.select(F.xxhash64(*key).alias("hash")) for key, known in keys.items() if known is not None)
-    uses = stack([own, *earlier]).groupBy("hash").agg((F.bool_or("own") & (F.count("*") > 1)).alias("shared"))
-    return uses.where("shared").select("hash")
-
-
-def _screened(rows: DataFrame, keys: Sequence[Sequence[str]], hashes: DataFrame) -> DataFrame:
-    """Add ``_passes``, which is true at least for every row that has a key among the ``hashes``."""
-    words = hashes.groupBy(_word(F.col("hash")).alias("_word")).agg(F.bit_or(_bits(F.col("hash"))).alias("_bits"))
-    rows = rows.withColumn("_passes", F.lit(False))
-    hashed = F.col("_hash")
-    found = _bits(hashed).bitwiseAND(F.bitwise_not("_bits")).eqNullSafe(0)
-    for key in keys:
-        rows = (
-            rows.withColumn("_hash", F.xxhash64(*key))
-            .join(F.broadcast(words), _word(hashed) == F.col("_word"), "left")
-            .withColumn("_passes", F.col("_passes") | found)
-            .drop("_hash", "_word", "_bits")
-        )
-    return rows
-
-
-def _word(hashed: Column) -> Column:
-    """The filter's word for a hash, taken from its low end."""
-    return hashed.bitwiseAND(FILTER_WORDS - 1)
+    if stored.rows < max(NARROW_FROM_ROWS, NARROW_FROM_RATIO * batch.rows) or batch.rows > FILTER_CAPACITY:
+        return stored.frame
+    word, bits = _place_in_filter(keys)
+    words = batch.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return materialize(stored.frame.join(F.broadcast(words), may_match, "left_semi")).frame
 
 
-def _bits(hashed: Column) -> Column:
-    """The bits that a hash sets in its word, each chosen by six bits from its high end."""
+def _place_in_filter(keys: Sequence[str]) -> tuple[Column, Column]:
+    """A key's word, from the low end of its hash, and its bits in that word, each from six bits of the high end."""
+    hashed = F.xxhash64(*keys)
     bits = (single_bit(F.shiftright(hashed, 58 - 6 * number)) for number in range(_BITS_PER_KEY))
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    return hashed.bitwiseAND(FILTER_WORDS - 1), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -12,7 +12,7 @@ from tillhouse.operators.constraints import require_balance
 from tillhouse.operators.joins import absent_from
 from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
-from tillhouse.schema import BRONZE, EVIDENCE, UNREADABLE_LINES, Table
+from tillhouse.schema import BRONZE, EVIDENCE, FEED_COLUMNS, UNREADABLE_LINES, Table
 from tillhouse.scratch import Counted
 from tillhouse.session import in_parallel
 from tillhouse.sources import api, erp, landing
@@ -29,6 +29,7 @@ def load_files(tx: Transaction, folder: LandingFolder, only_new: bool = False) -
 
     With ``only_new``, a line is skipped if Bronze already holds its exact row id text.
     """
+    tx.origins.add(folder.path)
     return load_text(tx, folder.read(tx.spark.read), only_new)
 
 
@@ -40,15 +41,23 @@ def load_text(tx: Transaction, text: DataFrame, only_new: bool = False) -> Count
 
 def load_documents(tx: Transaction, folder: str, layout: Mapping[str, str] = api.SALE_DOCUMENT) -> Counts:
     """Append a folder's JSON-lines files to Bronze, and set their unreadable lines aside."""
+    tx.origins.add(folder)
     with landing.numbered_lines(LandingFolder(folder, line_end=None).read(tx.spark.read)) as lines:
         return _load_parsed(tx, Counted(api.parse_documents(lines.frame, layout), lines.rows), only_new=False)
 
 
+def load_rows(tx: Transaction, rows: DataFrame, origin: str) -> Counts:
+    """Append rows from any other Spark source, such as a database table, that has the feed's columns as text."""
+    if wrong := [name for name in FEED_COLUMNS if (name, "string") not in rows.dtypes]:
+        raise ValueError(f"missing or not text: {', '.join(wrong)}")
+    inserted = _append_feed(tx, rows, origin).rows
+    return {"rows_read": inserted, "rows_rejected": 0, "inserted": inserted}
+
+
 def load_order_system(tx: Transaction, system: erp.OrderSystem, origin: str = "erp") -> Counts:
     """Append an order system's line items to Bronze, with row ids that no earlier extract has used."""
     feed = erp.flatten(system, first_row_id=max(FIRST_ISSUED_ROW_ID, tx.mark(_LAST_ISSUED_ROW_ID) + 1))
-    rows = feed.withColumns({**_load_metadata(tx, BRONZE), "_source_file": F.lit(origin)})
-    stored, received = in_parallel(tx.spark, lambda: tx.append(BRONZE, rows), system.lineitem.count)
+    stored, received = in_parallel(tx.spark, lambda: _append_feed(tx, feed, origin), system.lineitem.count)
     require_balance("line items", received, appended=stored.rows)
     if stored.rows:
         tx.set_mark(_LAST_ISSUED_ROW_ID, stored.frame.agg(F.max(F.col("row_id").cast("bigint"))).first()[0])
@@ -64,12 +73,17 @@ def preserve_lines(tx: Transaction, lines: DataFrame, listing: DataFrame) -> Cou
     return {"rows_read": received, "inserted": stored.rows}
 
 
+def _append_feed(tx: Transaction, feed: DataFrame, origin: str) -> Counted:
+    tx.origins.add(origin)
+    return tx.append(BRONZE, feed.withColumns({**_load_metadata(tx, BRONZE), "_source_file": F.lit(origin)}))
+
+
 def _load_parsed(tx: Transaction, lines: Counted, only_new: bool) -> Counts:
     stamped = lines.frame.withColumnRenamed("source_file", "_source_file").withColumns(_load_metadata(tx, BRONZE))
     wanted = stamped.where("readable")
     if only_new:
         known = narrow_to_batch(tx.counted(BRONZE).select("row_id"), Counted(wanted, lines.rows), ["row_id"])
-        wanted = absent_from(wanted, known.frame, ["row_id"])
+        wanted = absent_from(wanted, known, ["row_id"])
     inserted = tx.append(BRONZE, wanted).rows
     unreadable = tx.append(UNREADABLE_LINES, stamped.where("NOT readable")).rows if inserted < lines.rows else 0
     skipped = lines.rows - inserted - unreadable if only_new else 0

@@ -1,9 +1,14 @@
-"""Steps that merge the many small segments of hourly loads into few large files, changing no row."""
+"""Steps that merge the many small segments of hourly loads into few large, ordered files, changing no row.
+
+The order stands in for a database's indexes: Parquet records the range of values in each file, so a read by load
+time or by row id skips the other files, and an upsert of recent rows rewrites only recent files.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,33 +19,43 @@ from tillhouse.plans.runs import Counts
 from tillhouse.plans.silver import BRONZE_CONSUMED
 from tillhouse.schema import BRONZE, Table
 from tillhouse.session import in_parallel
-from tillhouse.sources.warehouse import Segment, Transaction
+from tillhouse.sources.manifest import Segment
+from tillhouse.sources.warehouse import Transaction
 
 # A segment of this many rows fills files of a good size by itself.
 LARGE_SEGMENT_ROWS = 20_000_000
 
 
-def compact_bronze(tx: Transaction) -> Counts:
-    """Rewrite the Bronze loads that are not compacted yet into folders by ingestion date."""
+def compact_all(tx: Transaction) -> Counts:
+    """Compact every table. Returns the rows rewritten in each."""
+    return {name: compact(tx, table)["rows_read"] for name, table in tx.tables.items()}
+
+
+def compact(tx: Transaction, table: Table) -> Counts:
+    """Merge a table's small unpartitioned segments in the order of its ``sort_by``; Bronze gets its daily folders."""
+    if table.name == BRONZE.name:
+        return compact_bronze(tx)
+    small = [one for one in tx.segments(table) if not one.partitioned and 0 < (one.rows or 0) < LARGE_SEGMENT_ROWS]
+    return {"rows_read": _rewrite(tx, table, small, partial(_in_order, table)) if len(small) > 1 else 0}
 
-    def by_day(rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small day one file, and spreads a very large day over several tasks.
-        dated = rows.withColumn("ingest_date", F.col("_ingested_at").cast("date")).hint("rebalance", "ingest_date")
-        return dated.sortWithinPartitions("ingest_date", "_ingested_at")
 
+def compact_bronze(tx: Transaction) -> Counts:
+    """Rewrite the Bronze loads that are not compacted yet into folders by ingestion date."""
     # Loads that Silver has consumed stay apart from those it has not, so that its bookmark remains true.
     consumed = tx.mark(BRONZE_CONSUMED)
     groups = (tx.segments(BRONZE, until=consumed), tx.segments(BRONZE, after=consumed))
     loose = ([segment for segment in group if not segment.partitioned] for group in groups)
-    return {"rows_read": sum(_rewrite(tx, BRONZE, group, by_day, ["ingest_date"]) for group in loose if group)}
+    return {"rows_read": sum(_rewrite(tx, BRONZE, group, _by_day, ["ingest_date"]) for group in loose if group)}
 
 
-def compact(tx: Transaction, table: Table) -> Counts:
-    """Merge the small unpartitioned segments of any table; Bronze gets its daily folders."""
-    if table.name == BRONZE.name:
-        return compact_bronze(tx)
-    small = [one for one in tx.segments(table) if not one.partitioned and 0 < (one.rows or 0) < LARGE_SEGMENT_ROWS]
-    return {"rows_read": _rewrite(tx, table, small, lambda rows: rows.hint("rebalance")) if len(small) > 1 else 0}
+def _in_order(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.orderBy(*table.sort_by) if table.sort_by else rows.hint("rebalance")
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    # Rebalancing gives a small day one file, and spreads a very large day over several tasks.
+    dated = rows.withColumn("ingest_date", F.col("_ingested_at").cast("date")).hint("rebalance", "ingest_date")
+    return dated.sortWithinPartitions("ingest_date", "_ingested_at")
 
 
 def _rewrite(
@@ -54,8 +69,10 @@ def _rewrite(
     written = tx.write(table, arrange(tx.scan(table, old)), partition_by)
     # The rows are not new, so they keep their place among the revisions.
     merged = replace(written, revision=max(segment.revision for segment in old))
-    contents = (tx.scan(table, part).agg(F.count("*"), content_digest(table.columns)) for part in (old, [merged]))
+    new = [merged] if merged.rows else []
+    contents = (tx.scan(table, part).agg(F.count("*"), content_digest(table.columns)) for part in (old, new))
     before, after = in_parallel(tx.spark, *(content.first for content in contents))
     require(before == after, f"{table.name}: the compacted rows differ from the original ones")
-    tx.set_segments(table, [*(segment for segment in tx.segments(table) if segment not in old), merged])
+    replaced = {segment.path for segment in old}
+    tx.set_segments(table, [*(segment for segment in tx.segments(table) if segment.path not in replaced), *new])
     return merged.rows

@@ -1,9 +1,10 @@
-"""Steps that turn Silver into a star: dimensions first, then facts, both insert-only."""
+"""Steps that turn Silver into a star: dimensions first, then facts. The regular loads only ever insert."""
 
 from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import Key, enforce_keys, require_balance
@@ -11,6 +12,7 @@ from tillhouse.operators.keys import issue_keys
 from tillhouse.operators.members import new_members, with_surrogate_keys
 from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
+from tillhouse.plans.updates import upsert
 from tillhouse.schema import SALES_STAR, SILVER, Dimension, Star
 from tillhouse.scratch import Counted
 from tillhouse.session import in_parallel
@@ -44,12 +46,38 @@ def merge_lines(tx: Transaction, lines: Counted, star: Star = SALES_STAR, first_
 
 
 def reload_facts(tx: Transaction, star: Star = SALES_STAR) -> Counts:
-    """Replace the facts with those of all of Silver, after its rows were repaired. Members keep their keys."""
+    """Replace the facts with those of all of Silver, after it was rebuilt. Members keep their keys."""
     tx.clear(star.facts)
     tx.set_mark(_consumed(star, "facts"), 0)
     return merge(tx, star)
 
 
+def apply_corrections(tx: Transaction, star: Star = SALES_STAR) -> Counts:
+    """Run ``merge``, then update the facts whose Silver row has been corrected since. Each keeps its ``fact_sk``.
+
+    ``merge`` alone never revisits a fact, so an order that has shipped in the meantime would stay open in Gold.
+    """
+    mark = _consumed(star, "corrections")
+    lines, earlier_facts = tx.counted(SILVER, after=tx.mark(mark)), tx.counted(star.facts)
+    counts, updated = merge(tx, star), 0
+    if lines.rows:
+        compared = [name for name in star.facts.columns if name not in ("fact_sk", "row_id")]
+        facts = narrow_to_batch(earlier_facts, lines, ["row_id"])
+        stored = facts.select("row_id", "fact_sk", F.struct(*compared).alias("_stored"))
+        current = with_surrogate_keys(_dated(lines).join(stored, "row_id"), _members_for(tx, lines, star))
+        updated = upsert(tx, star.facts, current.where(F.struct(*compared) != F.col("_stored")), ["fact_sk"]).rows
+    tx.set_mark(mark, tx.revision(SILVER))
+    return counts | {"updated": updated}
+
+
+def _dated(lines: Counted) -> DataFrame:
+    return lines.frame.where(F.col("order_date").isNotNull())
+
+
+def _members_for(tx: Transaction, lines: Counted, star: Star) -> dict[Dimension, DataFrame]:
+    return {one: narrow_to_batch(tx.counted(one.table), lines, one.natural_key) for one in star.dimensions}
+
+
 def _consumed(star: Star, part: str) -> str:
     """The mark for the Silver revision up to which a part of the star is complete."""
     return f"{star.name} {part} have consumed silver"
@@ -66,7 +94,7 @@ def _insert_members(tx: Transaction, lines: Counted, star: Star, first_load_wins
 def _extend_dimension(tx: Transaction, lines: Counted, dimension: Dimension, first_load_wins: bool) -> None:
     """Insert the missing members, and check that both keys stay unique."""
     table = dimension.table
-    stored = narrow_to_batch(tx.counted(table), lines, dimension.natural_key).frame
+    stored = narrow_to_batch(tx.counted(table), lines, dimension.natural_key)
     members = new_members(lines.frame, stored, dimension, first_load_wins)
     keys = issue_keys(members, dimension.natural_key, after=tx.highest(table))
     if keys.issued:
@@ -90,13 +118,13 @@ def _insert_facts(tx: Transaction, lines: Counted, star: Star) -> Counts:
 
 def _extend_facts(tx: Transaction, lines: Counted, star: Star) -> int:
     """Insert a fact for each dated line that has none, check the result, and return how many there were."""
-    known_ids = narrow_to_batch(tx.counted(star.facts).select("row_id"), lines, ["row_id"]).frame
-    fresh = lines.frame.where(F.col("order_date").isNotNull()).join(known_ids, "row_id", "left_anti")
+    known_ids = narrow_to_batch(tx.counted(star.facts).select("row_id"), lines, ["row_id"])
+    fresh = _dated(lines).join(known_ids, "row_id", "left_anti")
     # Neighbouring ids stay together: the lines of one order share their keys, so the files come out smaller.
     keys = issue_keys(fresh, ["row_id"], after=tx.highest(star.facts), together=F.shiftright("row_id", 8))
     if not keys.issued:
         return 0
-    members = {one: narrow_to_batch(tx.counted(one.table), lines, one.natural_key).frame for one in star.dimensions}
+    members = _members_for(tx, lines, star)
     added = tx.append(star.facts, with_surrogate_keys(fresh, members).withColumn("fact_sk", keys.column))
     require_balance("new sales", keys.issued, facts=added.rows)
     enforce_keys(

@@ -1,4 +1,4 @@
-"""Bringing an existing Silver table into a warehouse together with its past."""
+"""Bringing existing tables into a warehouse, as they stand or together with their past."""
 
 from __future__ import annotations
 
@@ -8,9 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp
+from tillhouse.operators.constraints import require
 from tillhouse.plans.runs import Counts, Run
-from tillhouse.schema import SILVER
-from tillhouse.sources.warehouse import Transaction
+from tillhouse.schema import LAYER_TABLES, SILVER
+from tillhouse.sources.warehouse import Snapshot, Transaction
+
+
+def adopt(tx: Transaction, source: Snapshot) -> Counts:
+    """Take over the Bronze, Silver and Gold tables of a folder where they lie. Returns the rows of each."""
+    tables = [table for table in LAYER_TABLES if table.name in source.tables]
+    for table in tables:
+        require(not tx.segments(table), f"the warehouse already holds {table.name}")
+        tx.borrow(table, source)
+    return {table.name: tx.count(table) for table in tables}
 
 
 def publish_by_year(run: Run, lines: DataFrame) -> dict[int, int]:

@@ -1,4 +1,4 @@
-"""Steps that correct stored Silver rows from Bronze. ``gold.reload_facts`` carries the corrections into Gold."""
+"""Steps that correct stored Silver rows from Bronze. ``gold.apply_corrections`` then carries them into the facts."""
 
 from __future__ import annotations
 
@@ -10,12 +10,11 @@ from tillhouse.functions.dates import timestamp
 from tillhouse.operators.cleaning import DEFAULT_RULES, SilverRules, silver_columns
 from tillhouse.operators.constraints import require_balance
 from tillhouse.operators.dedup import ID, keep_first, with_valid_ids
-from tillhouse.operators.screening import split_contested
+from tillhouse.operators.joins import join_skewed
 from tillhouse.plans.runs import Counts
 from tillhouse.plans.silver import EDITION
 from tillhouse.plans.updates import upsert
 from tillhouse.schema import BRONZE, FEED_COLUMNS, SILVER
-from tillhouse.scratch import Counted
 from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Transaction
 
@@ -47,11 +46,11 @@ def apply_latest_deliveries(tx: Transaction, rules: SilverRules = DEFAULT_RULES)
     A known row takes only the readable values of a delivery that is newer than the row itself.
     """
     stored, now = tx.read(SILVER), tx.next_time(SILVER)
+    deliveries, latest_first = with_valid_ids(tx.read(BRONZE)), [F.desc("_ingested_at"), *FEED_COLUMNS]
     stored_ids = stored.select(F.col("row_id").alias(ID))
-    alone, contested = split_contested(Counted(with_valid_ids(tx.read(BRONZE)), tx.count(BRONZE)), {(ID,): stored_ids})
-    latest = keep_first(contested.frame, [ID], [F.desc("_ingested_at"), *FEED_COLUMNS])
-    unknown = alone.unionByName(latest.join(stored_ids, ID, "left_anti"))
-    newer = _with_delivery(stored, latest, CORRECTABLE_COLUMNS, rules).where("_ingested_at > _processed_at")
+    unknown = keep_first(deliveries, [ID], latest_first, taken=stored_ids)
+    known = keep_first(join_skewed(deliveries, stored_ids, [ID], "left_semi"), [ID], latest_first)
+    newer = _with_delivery(stored, known, CORRECTABLE_COLUMNS, rules).where("_ingested_at > _processed_at")
     updated = _correct(tx, _changed(newer, CORRECTABLE_COLUMNS).withColumn("_processed_at", timestamp(now)))
     inserted = tx.append(SILVER, unknown.select(*silver_columns(now, rules))).rows
     return {"inserted": inserted, "updated": updated, SILVER.name: tx.count(SILVER)}

@@ -19,7 +19,8 @@ from tillhouse.files import Folder
 from tillhouse.functions.dates import utc_now
 from tillhouse.schema import RUN_LOG
 from tillhouse.scratch import temporary_scratch
-from tillhouse.sources.warehouse import CommitConflict, Warehouse
+from tillhouse.sources.manifest import CommitConflict
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -68,8 +69,8 @@ class Run:
                 rows_read=counts.get("rows_read"),
                 rows_rejected=counts.get("rows_rejected"),
                 counts=counts,
-                origin=sorted(tx.tables_read - tx.tables_written),
-                destination=sorted(tx.tables_written),
+                origin=sorted(tx.origins - tx.destinations),
+                destination=sorted(tx.destinations),
             )
         log.info("load %s, step %s: %s", self.load_id, name, counts)
         return counts

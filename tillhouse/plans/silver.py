@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import DEFAULT_RULES, SilverRules, accepted_rows, quarantined_rows, silver_columns
 from tillhouse.operators.constraints import Key, enforce_keys, require_balance
-from tillhouse.operators.dedup import (
-    ID,
-    Known,
-    dedup_counts,
-    first_arrival_per_sale,
-    lowest_id_per_sale,
-    split_duplicates,
-)
+from tillhouse.operators.dedup import ID, Known, dedup_counts, first_arrival_per_sale, lowest_id_per_sale
 from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
 from tillhouse.schema import BRONZE, QUARANTINE, SALE_KEY, SILVER, Table
@@ -40,14 +33,14 @@ _Choice = Callable[[DataFrame, Known], DataFrame]
 def rebuild(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     """Replace Silver and its quarantine with what all of Bronze gives, and account for every Bronze row."""
     bronze = tx.counted(BRONZE)
-    alone, contested = split_duplicates(Counted(accepted_rows(bronze.frame, rules), bronze.rows))
-    kept = alone.unionByName(lowest_id_per_sale(contested.frame, text_order=rules.text_order))
+    accepted = accepted_rows(bronze.frame, rules)
+    kept = lowest_id_per_sale(accepted, text_order=rules.text_order)
     lines = kept.select(*silver_columns(tx.next_time(SILVER), rules))
     stored, quarantined, expected = in_parallel(
         tx.spark,
         lambda: tx.replace(SILVER, lines),
         lambda: tx.replace(QUARANTINE, quarantined_rows(bronze.frame, rules)).rows,
-        dedup_counts(contested.frame, rules.text_order).first,
+        dedup_counts(accepted, rules.text_order).first,
     )
     duplicated = expected.surplus_rows + expected.id_clash_rows
     require_balance("Bronze rows", bronze.rows, silver=stored.rows, duplicated=duplicated, quarantined=quarantined)
@@ -103,14 +96,12 @@ def _insert(tx: Transaction, batch: Counted, choose: _Choice, rules: SilverRules
 
 
 def _insert_accepted(tx: Transaction, batch: Counted, choose: _Choice, rules: SilverRules) -> int:
-    """History is cut down twice before anything is joined: to the batch's keys, then to its contested ones."""
-    sales = narrow_to_batch(_consumed_sales(tx, rules), batch, SALE_KEY)
-    ids = narrow_to_batch(tx.counted(SILVER).select(F.col("row_id").alias(ID)), batch, [ID])
-    alone, contested = split_duplicates(batch, Known(sales.frame, ids.frame))
-    known = Known(narrow_to_batch(sales, contested, SALE_KEY).frame, narrow_to_batch(ids, contested, [ID]).frame)
-    kept = alone.unionByName(choose(contested.frame, known))
-    added = tx.append(SILVER, kept.select(*silver_columns(tx.next_time(SILVER), rules)))
-    enforce_keys(Key("Silver row id", added.frame, ["row_id"], ids.frame.toDF("row_id")))
+    known = Known(
+        sales=narrow_to_batch(_consumed_sales(tx, rules), batch, SALE_KEY),
+        ids=narrow_to_batch(tx.counted(SILVER).select(F.col("row_id").alias(ID)), batch, [ID]),
+    )
+    added = tx.append(SILVER, choose(batch.frame, known).select(*silver_columns(tx.next_time(SILVER), rules)))
+    enforce_keys(Key("Silver row id", added.frame, ["row_id"], known.ids.toDF("row_id")))
     return added.rows
 
 

@@ -10,7 +10,7 @@ from tillhouse.functions.dates import EPOCH, MICROSECOND, month_start, timestamp
 from tillhouse.functions.measures import money_sum
 from tillhouse.plans import silver
 from tillhouse.plans.runs import Counts
-from tillhouse.plans.updates import replace_partitions
+from tillhouse.plans.updates import upsert
 from tillhouse.schema import SILVER, TOTAL, Table
 from tillhouse.scratch import cached
 from tillhouse.sources.warehouse import Transaction
@@ -52,7 +52,7 @@ def update(tx: Transaction, processed_before: datetime | None = None) -> Counts:
     with cached(additions):
         touched = tx.read(MONTHLY_SUMMARY).join(additions, "order_month", "left_semi")
         months = touched.unionByName(additions).groupBy(*_GRAIN).agg(*(F.sum(name).alias(name) for name in _SUMS))
-        written = replace_partitions(tx, MONTHLY_SUMMARY, months)
+        written = upsert(tx, MONTHLY_SUMMARY, months, ["order_month"])
     tx.set_mark(_SUMMARIZED_BEFORE, end)
     tx.set_mark(_SUMMARIZED_EDITION, tx.mark(silver.EDITION))
     return {"rewritten": written.rows}

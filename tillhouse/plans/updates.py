@@ -1,19 +1,14 @@
-"""Ways of writing a table beyond appending to it, each touching as little of it as it can."""
+"""Ways of writing a table beyond appending to it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
-from pathlib import PurePosixPath
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.files import Folder
 from tillhouse.schema import Table
 from tillhouse.scratch import Counted
-from tillhouse.sources.warehouse import Segment, Transaction
+from tillhouse.sources.warehouse import FILE, Transaction, in_files
 
 
 def publish(tx: Transaction, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Counted:
@@ -22,38 +17,19 @@ def publish(tx: Transaction, layer: str, name: str, rows: DataFrame, partition_b
 
 
 def upsert(tx: Transaction, table: Table, rows: DataFrame, keys: Sequence[str]) -> Counted:
-    """Insert rows, replacing stored ones with the same keys. Only the segments that held those are rewritten."""
-    earlier = tx.segments(table)
-    written = tx.append(table, rows)
-    if written.rows and earlier:
-        new_keys = written.frame.select(*keys)
-        if outdated := _segments_holding(tx, table, earlier, new_keys):
-            tx.append(table, tx.scan(table, outdated).join(new_keys, list(keys), "left_anti"))
-            tx.set_segments(table, [segment for segment in tx.segments(table) if segment not in outdated])
-    return written
-
+    """Insert rows in place of all stored ones with the same non-null keys. Returns them as stored.
 
-def replace_partitions(tx: Transaction, table: Table, rows: DataFrame) -> Counted:
-    """Replace the partitions in which ``rows`` fall, and leave the files of all others as they are."""
-    earlier, revision = tx.segments(table), tx.revision(table)
+    Only the files that held replaced rows are rewritten. With the partition columns as keys, this replaces the
+    partitions in which ``rows`` fall.
+    """
+    had_rows, stored = bool(tx.segments(table)), tx.scan(table, tx.segments(table), with_file=True)
     written = tx.append(table, rows)
-    for latest in tx.segments(table, after=revision):
-        replaced = set(Folder(tx.spark, latest.path).subfolders())
-        kept = []
-        for segment in earlier:
-            live = set(Folder(tx.spark, segment.path).subfolders()) - set(segment.retired)
-            if not live & replaced:
-                kept.append(segment)
-            elif live - replaced:
-                kept.append(replace(segment, rows=None, retired=sorted({*segment.retired, *(live & replaced)})))
-        tx.set_segments(table, [*kept, latest])
+    if written.rows and had_rows:
+        new_keys = written.frame.select(*keys)
+        # At most one row for each file of the table, a listing that Spark holds anyway to plan the scan.
+        hits = stored.join(new_keys, list(keys), "left_semi").select(FILE).distinct().collect()
+        if hits:
+            outdated = stored.where(in_files(hit[FILE] for hit in hits))
+            tx.append(table, outdated.join(new_keys, list(keys), "left_anti"))
+            tx.retire_files(table, dict(outdated.groupBy(FILE).count().collect()))
     return written
-
-
-def _segments_holding(tx: Transaction, table: Table, segments: Sequence[Segment], keys: DataFrame) -> list[Segment]:
-    located = tx.scan(table, segments).select(*keys.columns, F.input_file_name().alias("_file"))
-    # At most one row for each file of the table, a listing that Spark holds anyway to plan the scan.
-    hits = located.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()
-    files = [PurePosixPath(unquote(urlsplit(hit["_file"]).path)) for hit in hits]
-    places = {place for file in files for place in (file, *file.parents)}
-    return [segment for segment in segments if PurePosixPath(urlsplit(segment.path).path) in places]

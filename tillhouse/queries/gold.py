@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import timestamp
 from tillhouse.plans import gold, marts, summary
 from tillhouse.queries.common import STARTING_REVISION, flag_later_rows, read, read_all, trial_run
-from tillhouse.reports import dimensions
+from tillhouse.reports import dimensions, versions
 from tillhouse.schema import CUSTOMER, DAILY_STAR, DATE_PAIR, LOCATION, PRODUCT, SALES_STAR, SILVER, Dimension, Star
 from tillhouse.scratch import Counted
 from tillhouse.sources.star import StarTables
@@ -30,6 +30,16 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return StarTables.read(run.warehouse.snapshot(), facts_after=STARTING_REVISION).flattened()
 
 
+def gold_fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring stored facts in line with their Silver rows. Returns the facts that changed, before and after."""
+    run = trial_run(spark, data_dir, SILVER, *SALES_STAR.tables)
+    before = StarTables.read(run.warehouse.snapshot()).joined(DATE_PAIR)
+    run.step("gold", gold.apply_corrections)
+    after = StarTables.read(run.warehouse.snapshot(), facts_after=STARTING_REVISION).joined(DATE_PAIR)
+    compared = versions.compare(before, after, "fact_sk", ["order_date", "ship_date", "sales", "profit"])
+    return compared.where("action = 'updated'").drop("action")
+
+
 def gold_daily_star_load(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:

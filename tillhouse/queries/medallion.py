@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import medallion
 from tillhouse.queries.common import STARTING_REVISION, restore_landing_folder, trial_run
-from tillhouse.schema import BRONZE, CUSTOMER, DATE_PAIR, PRODUCT, SALES_STAR, SILVER
+from tillhouse.schema import BRONZE, CUSTOMER, DATE_PAIR, LAYER_TABLES, PRODUCT
 from tillhouse.sources.star import StarTables
 
 
@@ -20,7 +20,7 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_hourly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landing lines and merge what is new into Silver and Gold. Returns the added facts."""
-    run = trial_run(spark, data_dir, BRONZE, SILVER, *SALES_STAR.tables)
+    run = trial_run(spark, data_dir, *LAYER_TABLES)
     medallion.hourly_increment(run, restore_landing_folder(spark, data_dir))
     facts = StarTables.read(run.warehouse.snapshot(), facts_after=STARTING_REVISION).joined(DATE_PAIR)
     return facts.select("row_id", "order_date", "ship_date", "sales", "profit")

@@ -36,6 +36,11 @@ def conversion_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.conversion_failures(read(spark, data_dir, BRONZE))
 
 
+def order_date_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty Bronze rows by id with their order date, to see by eye which style the source writes."""
+    return profiling.first_order_dates(read(spark, data_dir, BRONZE))
+
+
 def raw_date_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw order date read month first and day first, to see which sales the wrong style loses or moves."""
     return profiling.date_readings(read(spark, data_dir, BRONZE))

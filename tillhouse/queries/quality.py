@@ -8,7 +8,7 @@ from tillhouse.operators import routing
 from tillhouse.plans import audits
 from tillhouse.queries.common import read_all, read_star, trial_run
 from tillhouse.reports import integrity, lineage, quality
-from tillhouse.schema import BRONZE, FACTS, SALES_STAR, SILVER
+from tillhouse.schema import BRONZE, FACTS, LAYER_TABLES, SALES_STAR, SILVER
 from tillhouse.sources.warehouse import open_tables
 
 
@@ -55,7 +55,7 @@ def gold_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of Bronze, Silver and each Gold table: the first thing to look at after a load."""
-    return integrity.row_counts(open_tables(spark, data_dir), [BRONZE, SILVER, *SALES_STAR.tables])
+    return integrity.row_counts(open_tables(spark, data_dir), LAYER_TABLES)
 
 
 def discarded_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.cleaning import SilverRules
 from tillhouse.plans import history, repairs, silver
 from tillhouse.queries.common import flag_later_rows, read, trial_run
 from tillhouse.reports import versions
@@ -18,6 +19,13 @@ def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.warehouse.read(SILVER).select(*FEED_COLUMNS)
 
 
+def silver_strict_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild Silver with all rules on: no bad date or missing customer, cleaned sale keys, places without accents."""
+    run = trial_run(spark, data_dir, BRONZE)
+    run.step("silver", silver.rebuild, SilverRules(business_rules=True, clean_keys=True, fold_places=True))
+    return run.warehouse.read(SILVER).select(*FEED_COLUMNS)
+
+
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly load: insert the Bronze sales that Silver lacks. Returns all of Silver, marking what ``is_new``."""
     run = trial_run(spark, data_dir, BRONZE, SILVER)

@@ -10,7 +10,7 @@ from tillhouse.functions.text import clean_text, is_blank
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedup import ID, dedup_counts, with_ids, with_valid_ids
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import join_grouped
+from tillhouse.operators.joins import join_skewed
 from tillhouse.schema import SALE_KEY
 from tillhouse.scratch import materialize
 
@@ -75,4 +75,4 @@ def identity_clusters(bronze: DataFrame) -> DataFrame:
         .groupBy("cluster_id")
         .agg(F.count_distinct(ID).alias("cluster_ids"), F.count_distinct(*SALE_KEY).alias("cluster_sales"))
     )
-    return join_grouped(members, sizes, ["cluster_id"]).withColumnRenamed(ID, "row_id")
+    return join_skewed(members, sizes, ["cluster_id"]).withColumnRenamed(ID, "row_id")

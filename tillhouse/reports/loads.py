@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.digests import content_digest
 from tillhouse.operators.dedup import ID, with_valid_ids
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import join_grouped
+from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.sequences import greatest_before, in_even_stretches, over_earlier_rows, total_before
 from tillhouse.schema import BRONZE, FEED_COLUMNS
 from tillhouse.scratch import materialize
@@ -122,7 +122,7 @@ def change_feed(bronze: DataFrame) -> DataFrame:
     order = ["_ingested_at", *FEED_COLUMNS]
     rows = with_valid_ids(bronze)
     resent_ids = materialize(rows.groupBy(ID).count().where(F.col("count") > 1).select(ID)).frame
-    deliveries = rows.join(resent_ids, ID, "left_semi").groupBy(ID, *order).agg(F.count("*").alias("copies"))
+    deliveries = join_skewed(rows, resent_ids, [ID], "left_semi").groupBy(ID, *order).agg(F.count("*").alias("copies"))
     running = {"earlier": total_before("copies"), "previous": greatest_before(F.struct(*order))}
     fields = (
         F.struct(
@@ -151,14 +151,14 @@ def _suspects(loads: DataFrame) -> DataFrame:
     group = ["row_count", "digest"]
     earliest = F.min(F.struct("started_at", "_load_id"))["_load_id"].alias("original_load_id")
     originals = loads.groupBy(*group).agg(earliest, F.count("*").alias("loads")).where(F.col("loads") > 1)
-    return join_grouped(loads, originals.drop("loads"), group).where("_load_id != original_load_id")
+    return join_skewed(loads, originals.drop("loads"), group).where("_load_id != original_load_id")
 
 
 def _compared_with_originals(bronze: DataFrame, suspects: DataFrame) -> DataFrame:
     """Add ``is_copy``. Loads of equal size are equal if each row of one occurs equally often in the other."""
     involved = suspects.select(F.explode(F.array("_load_id", "original_load_id")).alias("_load_id"))
     contents = (
-        bronze.join(involved, "_load_id", "left_semi")
+        join_skewed(bronze, involved, ["_load_id"], "left_semi")
         .groupBy("_load_id", F.struct(*FEED_COLUMNS).alias("content"))
         .count()
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import hour_start, seconds_between
 from tillhouse.functions.measures import count_or_zero, ratio
 from tillhouse.functions.text import clean_text
-from tillhouse.operators.joins import join_grouped
+from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.sequences import STRETCH, greatest_before, over_earlier_rows, total_before
 
 # Each step with the one that must have succeeded before it starts.
@@ -62,8 +62,9 @@ def daily_health(run_log: DataFrame) -> DataFrame:
 def missed_hours(run_log: DataFrame) -> DataFrame:
     """Each unbroken stretch of hours, within a feed's time in the log, that has no successful Bronze load."""
     hour, one_hour = F.col("hour"), F.expr("INTERVAL 1 HOUR")
+    failed_run = F.when(_is("bronze", "failed"), F.col("run_id"))
     hours = run_log.groupBy("feed", hour_start(F.col("scheduled_at")).alias("hour")).agg(
-        F.bool_or(_is("bronze", "ok")).alias("served"), F.count_if(_is("bronze", "failed")).alias("failures")
+        F.bool_or(_is("bronze", "ok")).alias("served"), F.count_distinct(failed_run).alias("failures")
     )
     # A feed has at most one row here for each hour of the calendar. Each served hour opens a span that lasts
     # until the next one, and what follows it within the span is a gap.
@@ -128,7 +129,7 @@ def repeated_errors(run_log: DataFrame) -> DataFrame:
     )
     resolved = run_log.where("status = 'ok'").select("load_id", "step", F.lit(True).alias("resolved")).distinct()
     return (
-        join_grouped(failures, resolved, ["load_id", "step"], "left")
+        join_skewed(failures, resolved, ["load_id", "step"], "left")
         .groupBy("step", "signature")
         .agg(
             F.sum("failures").alias("failures"),
@@ -153,7 +154,7 @@ def order_violations(run_log: DataFrame) -> DataFrame:
     )
     too_early = F.col("step").isin(*DEPENDS_ON) & F.expr("cleared_at IS NULL OR cleared_at > started_at")
     return (
-        join_grouped(runs, cleared, ["load_id", "step"], "left")
+        join_skewed(runs, cleared, ["load_id", "step"], "left")
         .select("run_id", "load_id", "feed", "step", "started_at", too_early.alias("too_early"), "overlapping")
         .where("too_early OR overlapping")
     )

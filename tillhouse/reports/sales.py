@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import iso_weekday, month_start
 from tillhouse.functions.measures import margin, money_or_zero, money_sum, ratio, summed_totals, totals
 from tillhouse.operators.calendars import date_range
-from tillhouse.operators.joins import join_grouped
+from tillhouse.operators.joins import join_skewed
 from tillhouse.reports.dashboard import totals_by
 from tillhouse.schema import AMOUNT, DATE_PAIR, LOCATION, PRODUCT, UNKNOWN
 from tillhouse.sources.star import StarTables
@@ -46,7 +46,7 @@ def product_margins(star: StarTables) -> DataFrame:
         .join(star.members[PRODUCT], "product_sk")
     )
     groups = products.groupBy(*group).agg(ratio(F.sum("total_profit"), F.sum("total_sales")).alias("group_margin"))
-    return join_grouped(products, groups, group).select(
+    return join_skewed(products, groups, group).select(
         "product_id",
         *group,
         "total_sales",

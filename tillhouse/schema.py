@@ -46,8 +46,15 @@ FACT_VALUES = ("ship_mode", "sales", "quantity", "discount", "profit")
 class Table:
     """A table's declaration.
 
-    ``required`` columns are checked for nulls on every write. ``counter`` names a column whose values only
-    grow, a surrogate key or a load time; its greatest value is recorded so that later loads need no scan.
+    Attributes:
+        layer: The warehouse's folder for tables of its kind.
+        name: Its name, which is unique across layers.
+        columns: The Spark type of each column, in order.
+        required: The columns that every write checks for nulls.
+        counter: A column whose values only grow, a surrogate key or a load time. Its greatest value is recorded, so
+            that later loads continue it without a scan.
+        partition_by: The columns by whose values it is written in subfolders.
+        sort_by: The columns by which rows are looked up, and by which compaction therefore orders them.
     """
 
     layer: str
@@ -56,6 +63,7 @@ class Table:
     required: Sequence[str] = ()
     counter: str | None = None
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     @property
     def schema(self) -> str:
@@ -65,7 +73,10 @@ class Table:
 
 @dataclass(frozen=True)
 class Dimension:
-    """One member per ``natural_key``, described by ``attributes`` and reached through ``surrogate_key``."""
+    """One member per ``natural_key``, described by ``attributes`` and reached through ``surrogate_key``.
+
+    The ``optional`` columns of the natural key may be null, and null then equals null.
+    """
 
     name: str
     surrogate_key: str
@@ -77,7 +88,8 @@ class Dimension:
     def table(self) -> Table:
         """The Gold table that holds the members."""
         columns = {self.surrogate_key: "bigint", **_typed(*self.natural_key, *self.attributes)}
-        return Table("gold", f"dim_{self.name}", columns, _all_but(columns, *self.optional), self.surrogate_key)
+        required = _all_but(columns, *self.optional)
+        return Table("gold", f"dim_{self.name}", columns, required, self.surrogate_key, sort_by=self.natural_key)
 
 
 @dataclass(frozen=True)
@@ -92,7 +104,7 @@ class Star:
         """The Gold table that holds the facts."""
         keys = ("fact_sk", "row_id", *(dimension.surrogate_key for dimension in self.dimensions))
         columns = {**dict.fromkeys(keys, "bigint"), **_typed(*FACT_VALUES)}
-        return Table("gold", f"fact_{self.name}", columns, tuple(columns), "fact_sk")
+        return Table("gold", f"fact_{self.name}", columns, tuple(columns), "fact_sk", sort_by=("row_id",))
 
     @property
     def tables(self) -> tuple[Table, ...]:
@@ -149,6 +161,7 @@ SILVER = Table(
     _SILVER_COLUMNS,
     required=_all_but(_SILVER_COLUMNS, "order_date", "ship_date"),
     counter="_processed_at",
+    sort_by=("row_id",),
 )
 QUARANTINE = Table("silver", "quarantine", {**BRONZE.columns, "reasons": "array<string>"})
 
@@ -180,3 +193,6 @@ RUN_LOG = Table(
         "error_text": "string",
     },
 )
+
+LAYER_TABLES = (BRONZE, SILVER, *SALES_STAR.tables)
+CORE_TABLES = (LANDING_FILES, LANDING_LINES, *LAYER_TABLES, RUN_LOG)

@@ -10,25 +10,31 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+# Settings that take effect only in a session that is yet to be started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # One customer or product can hold a large share of the sales: split its join partition even where
-    # that costs another shuffle.
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load runs more distinct stages than the default cache of 100 generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Settings that give way to whatever the cluster or the caller has chosen.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # One customer or product can hold a large share of the sales: split its join partition even where
+    # that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with ``SESSION_DEFAULTS``, overridden by ``settings``. No result depends on them."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a session tuned for the warehouse's jobs. Any other session gives the same results."""
+    builder = SparkSession.builder.appName("tillhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:

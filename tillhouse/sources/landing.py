@@ -38,6 +38,8 @@ _PIECE = r"^(.*)\.after-([0-9]{1,18})\.csv\z"
 class LandingFolder:
     """Where files are delivered, subfolders included, and how their text is written.
 
+    Names that start with a dot or an underscore are not read, so an upload can use one until it is complete.
+
     Attributes:
         path: The folder, on any file system that Spark reads.
         line_end: What ends a line; ``None`` for any of CR, LF and CRLF.
@@ -50,7 +52,9 @@ class LandingFolder:
 
     def read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """Every line of every file, for ``numbered_lines``. Pass ``spark.read`` or ``spark.readStream``."""
-        text = reader.schema("line string").text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
+        # By default a stream passes over files a week older than its newest, such as those restored from a backup.
+        reader = reader.schema("line string").option("maxFileAge", "36500d")
+        text = reader.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
         line = F.col("line") if self.encoding == "UTF-8" else F.decode(F.col("line").cast("binary"), self.encoding)
         return text.select(line, "_metadata.file_path", "_metadata.file_block_start").toDF("line", "_path", "_offset")
 

@@ -1,103 +1,57 @@
 """Parquet tables that change together or not at all.
 
-Spark writes each batch of rows to a new folder, a *segment*, that is never touched again. A numbered commit
-file lists the segments of every table, so creating the next one publishes any number of tables at once, and
-each earlier one still describes a readable *version*. Every change to a table also raises that table's
-*revision*, which lets a job read only what was added since it last ran.
+Plain Parquet has no transactions, and a load must never show readers facts without their dimensions. So Spark
+writes every batch of rows to a new folder, and the folders become part of their tables only when the next manifest
+names them. Nothing is overwritten in place.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.files import Folder, Staging
 from tillhouse.functions.dates import EPOCH, MICROSECOND, epoch_micros, utc_now
-from tillhouse.operators.constraints import lacks_any, require
-from tillhouse.schema import Table
+from tillhouse.operators.constraints import lacks_any, require, require_balance
+from tillhouse.schema import CORE_TABLES, Table
 from tillhouse.scratch import Counted
+from tillhouse.sources.manifest import CommitConflict, Manifest, ManifestFolder, Segment, StoredTable
 
-
-class CommitConflict(RuntimeError):
-    """Another run changed the same tables first. The work has to be redone on top of its result."""
-
-
-@dataclass
-class Segment:
-    """One batch of a table's rows, and the revision that brought it.
-
-    For borrowed data, ``rows`` and ``highest`` (the greatest value of the table's counter) are measured on first
-    use. ``retired`` names partition folders that a later segment has replaced.
-    """
-
-    path: str
-    revision: int
-    rows: int | None = None
-    highest: int | None = None
-    partitioned: bool = False
-    retired: Sequence[str] = ()
-
-
-@dataclass
-class Commit:
-    """The content of a commit file. ``marks`` are the jobs' bookmarks, saved with the rows they account for."""
-
-    version: int = 0
-    load_id: str | None = None
-    tables: dict[str, Table] = field(default_factory=dict)
-    revisions: dict[str, int] = field(default_factory=dict)
-    segments: dict[str, list[Segment]] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def parse(cls, text: str) -> Commit:
-        """Read a commit from its JSON form."""
-        fields = json.loads(text)
-        fields["tables"] = {name: Table(**table) for name, table in fields["tables"].items()}
-        fields["segments"] = {name: [Segment(**one) for one in many] for name, many in fields["segments"].items()}
-        return cls(**fields)
+# The column in which a scan can say which file each row came from.
+FILE = "_file"
 
 
 class Snapshot:
-    """All tables as one commit left them. A table that was never written reads as empty."""
+    """All tables as of one version. A table that was never written reads as empty."""
 
-    def __init__(self, spark: SparkSession, commit: Commit):
+    def __init__(self, spark: SparkSession, manifest: Manifest):
         self.spark = spark
-        self.version = commit.version
-        self.tables_read: set[str] = set()
-        self._commit = commit
+        self.version = manifest.version
+        # The tables and folders read so far, for the run log's lineage.
+        self.origins: set[str] = set()
+        self._manifest = manifest
 
     @property
     def tables(self) -> dict[str, Table]:
         """The declarations of the stored tables, by name."""
-        return dict(self._commit.tables)
-
-    def mark(self, name: str) -> int:
-        """The value of a bookmark; 0 if it was never set."""
-        return self._commit.marks.get(name, 0)
-
-    def revision(self, table: Table) -> int:
-        """How often the table has been changed."""
-        return self._commit.revisions.get(table.name, 0)
-
-    def segments(self, table: Table, after: int = 0, until: float = float("inf")) -> list[Segment]:
-        """The table's segments from revisions later than ``after`` and up to ``until``."""
-        return [segment for segment in self._commit.segments.get(table.name, []) if after < segment.revision <= until]
+        return {name: stored.table for name, stored in self._manifest.tables.items()}
 
     def read(self, table: Table, after: int = 0, until: float = float("inf")) -> DataFrame:
-        """The table's rows, or only those written in a range of revisions."""
+        """The table's rows, or only those written in revisions later than ``after`` and up to ``until``."""
         return self.scan(table, self.segments(table, after, until))
 
     def count(self, table: Table, after: int = 0, until: float = float("inf")) -> int:
-        """The number of rows that ``read`` returns, from the commit's records."""
+        """The number of rows that ``read`` returns, from the manifest."""
         return sum(self._measured(table, segment).rows for segment in self.segments(table, after, until))
 
     def counted(self, table: Table, after: int = 0, until: float = float("inf")) -> Counted:
@@ -109,24 +63,45 @@ class Snapshot:
         values = (self._measured(table, segment).highest for segment in self.segments(table))
         return max((value for value in values if value is not None), default=0)
 
-    def scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
-        """The rows of some of the table's segments."""
+    def mark(self, name: str) -> int:
+        """The value of a bookmark; 0 if it was never set."""
+        return self._manifest.marks.get(name, 0)
+
+    def revision(self, table: Table) -> int:
+        """How often the table has been changed."""
+        return self._stored(table).revision
+
+    def segments(self, table: Table, after: int = 0, until: float = float("inf")) -> list[Segment]:
+        """The segments behind ``read``."""
+        return [segment for segment in self._stored(table).segments if after < segment.revision <= until]
+
+    def scan(self, table: Table, segments: Sequence[Segment], with_file: bool = False) -> DataFrame:
+        """The rows of some of the table's segments, optionally with a ``FILE`` column."""
         if not segments:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
+            columns = {**table.columns, FILE: "string"} if with_file else table.columns
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        self.tables_read.add(table.name)
-        frames = [self._scan_partitions(table, segment) for segment in segments if segment.partitioned]
-        if flat := [segment.path for segment in segments if not segment.partitioned]:
-            frames.append(self.spark.read.schema(table.schema).parquet(*flat))
-        return reduce(DataFrame.union, frames)
-
-    def _scan_partitions(self, table: Table, segment: Segment) -> DataFrame:
-        paths = [segment.path]
-        if segment.retired:
-            names = Folder(self.spark, segment.path).subfolders()
-            paths = [f"{segment.path}/{name}" for name in names if name not in segment.retired]
-        reader = self.spark.read.schema(table.schema).option("basePath", segment.path)
-        return reader.parquet(*paths).select(*table.columns)
+        self.origins.add(table.name)
+        # Spark takes partition columns from the folder names only if it reads a single root.
+        groups = [[segment] for segment in segments] if table.partition_by else [segments]
+        return reduce(DataFrame.union, (self._scan_together(table, group, with_file) for group in groups))
+
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name, table in self.tables.items():
+            self.read(table).createOrReplaceTempView(name)
+
+    def _stored(self, table: Table) -> StoredTable:
+        return self._manifest.tables.get(table.name) or StoredTable(table, 0, [])
+
+    def _scan_together(self, table: Table, segments: Sequence[Segment], with_file: bool) -> DataFrame:
+        reader = self.spark.read.schema(table.schema)
+        rows = reader.parquet(*(segment.path for segment in segments), recursiveFileLookup=not table.partition_by)
+        retired = [file for segment in segments for file in segment.retired]
+        if with_file or retired:
+            rows = rows.select(*table.columns, F.col("_metadata.file_path").alias(FILE)).where(~in_files(retired))
+            return rows if with_file else rows.drop(FILE)
+        return rows.select(*table.columns) if table.partition_by else rows
 
     def _measured(self, table: Table, segment: Segment) -> Segment:
         if segment.rows is None:
@@ -138,31 +113,11 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that can be changed. It sees its own changes; nobody else does before the commit."""
 
-    def __init__(self, spark: SparkSession, commit: Commit, staging: Staging, load_id: str):
-        super().__init__(spark, commit)
-        self.load_id = load_id
+    def __init__(self, spark: SparkSession, manifest: Manifest, staging: Staging):
+        super().__init__(spark, manifest)
+        self.load_id = manifest.load_id
+        self.destinations: set[str] = set()
         self._staging = staging
-        self._revisions_before = dict(commit.revisions)
-        self._marks_before = dict(commit.marks)
-
-    @property
-    def tables_written(self) -> set[str]:
-        """The names of the tables changed so far."""
-        return _changed(self._revisions_before, self._commit.revisions)
-
-    def next_time(self, table: Table) -> datetime:
-        """The time to stamp on new rows: now, but after all stored rows even if the clock has gone back."""
-        return max(utc_now(), EPOCH + (self.highest(table) + 1) * MICROSECOND)
-
-    def set_mark(self, name: str, value: int) -> None:
-        """Move a bookmark."""
-        self._commit.marks[name] = value
-
-    def set_segments(self, table: Table, segments: Sequence[Segment]) -> None:
-        """Make the table consist of these segments, as its next revision."""
-        self._commit.tables[table.name] = table
-        self._commit.revisions[table.name] = self.revision(table) + 1
-        self._commit.segments[table.name] = [segment for segment in segments if segment.rows != 0]
 
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
@@ -173,11 +128,6 @@ class Transaction(Snapshot):
         """Make the table empty. Its files stay, for the readers of earlier versions."""
         self.set_segments(table, [])
 
-    def borrow(self, table: Table, source: Snapshot) -> None:
-        """Add the table's rows from another warehouse or folder where they lie. Those files are only ever read."""
-        borrowed = (replace(segment, revision=self.revision(table) + 1) for segment in source.segments(table))
-        self.set_segments(table, [*self.segments(table), *borrowed])
-
     def append(self, table: Table, rows: DataFrame) -> Counted:
         """Add rows to the table, creating it if need be. Returns them as stored."""
         return self._add(table, self.segments(table), rows)
@@ -186,6 +136,19 @@ class Transaction(Snapshot):
         """Make these rows the table's whole content. Returns them as stored."""
         return self._add(table, [], rows)
 
+    def borrow(self, table: Table, source: Snapshot) -> None:
+        """Add the table's rows from another warehouse or folder where they lie. Those files are only ever read."""
+        borrowed = (replace(segment, revision=self.revision(table) + 1) for segment in source.segments(table))
+        self.set_segments(table, [*self.segments(table), *borrowed])
+
+    def next_time(self, table: Table) -> datetime:
+        """The time to stamp on new rows: now, but after all stored rows even if the clock has gone back."""
+        return max(utc_now(), EPOCH + (self.highest(table) + 1) * MICROSECOND)
+
+    def set_mark(self, name: str, value: int) -> None:
+        """Move a bookmark."""
+        self._manifest.marks[name] = value
+
     def write(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> Segment:
         """Write a segment without adding it to the table, checking required columns in the same pass."""
         partition_by = partition_by or table.partition_by
@@ -201,30 +164,34 @@ class Transaction(Snapshot):
         require(not found["incomplete"], f"{table.name}: {found['incomplete']} rows lack a required value")
         return Segment(path, self.revision(table) + 1, found["rows"], found["highest"], bool(partition_by))
 
+    def set_segments(self, table: Table, segments: Sequence[Segment]) -> None:
+        """Make the table consist of these segments, as its next revision."""
+        filled = [segment for segment in segments if segment.rows != 0]
+        self._manifest.tables[table.name] = StoredTable(table, self.revision(table) + 1, filled)
+        self.destinations.add(table.name)
+
+    def retire_files(self, table: Table, rows_in_file: Mapping[str, int]) -> None:
+        """Take whole files, named as in the ``FILE`` column, out of the table."""
+        files_under = defaultdict(list)
+        for file in rows_in_file:
+            path = PurePosixPath(unquote(file))
+            for place in (path, *path.parents):
+                files_under[place].append(file)
+
+        def reduced(segment: Segment) -> Segment:
+            files = files_under[PurePosixPath(segment.path)]
+            rows = self._measured(table, segment).rows - sum(rows_in_file[file] for file in files)
+            return replace(segment, rows=rows, retired=[*segment.retired, *files])
+
+        before = self.count(table)
+        self.set_segments(table, [reduced(segment) for segment in self.segments(table)])
+        require_balance(f"rows of {table.name}", before, kept=self.count(table), retired=sum(rows_in_file.values()))
+
     def _add(self, table: Table, kept: Sequence[Segment], rows: DataFrame) -> Counted:
         segment = self.write(table, rows)
         self.set_segments(table, [*kept, segment])
         return Counted(self.scan(table, [segment] if segment.rows else []), segment.rows)
 
-    def applied_to(self, latest: Commit) -> Commit | None:
-        """The commit to follow ``latest``, with the changes of both; ``None`` if nothing was changed here."""
-        mine = self._commit
-        my_tables, my_marks = self.tables_written, _changed(self._marks_before, mine.marks)
-        if not my_tables and not my_marks:
-            return None
-        their_tables = _changed(self._revisions_before, latest.revisions)
-        their_marks = _changed(self._marks_before, latest.marks)
-        if clashes := (my_tables & their_tables) | (my_marks & their_marks):
-            raise CommitConflict(f"changed since version {self.version}: {', '.join(sorted(clashes))}")
-        return Commit(
-            latest.version + 1,
-            self.load_id,
-            mine.tables | {name: latest.tables[name] for name in their_tables},
-            mine.revisions | {name: latest.revisions[name] for name in their_tables},
-            mine.segments | {name: latest.segments[name] for name in their_tables},
-            mine.marks | {name: latest.marks[name] for name in their_marks},
-        )
-
 
 class Warehouse:
     """The Bronze, Silver and Gold tables under one root folder."""
@@ -232,25 +199,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root).path
-        self._commits = Folder(spark, f"{self.root}/_commits")
-        self._known_version = 0
+        self._manifests = ManifestFolder(Folder(spark, f"{self.root}/_manifests"))
 
     @property
     def version(self) -> int:
-        """The number of the latest commit; 0 before the first."""
-        # Commits are numbered without gaps, so growing and shrinking strides find the last without a listing.
-        version, stride = self._known_version, 1
-        while stride:
-            if self._commits.has(_commit_name(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        self._known_version = version
-        return version
+        """The number of commits so far."""
+        return self._manifests.latest_version()
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of a version, by default the latest."""
-        return Snapshot(self.spark, self._load(version))
+        return Snapshot(self.spark, self._manifests.load(version))
 
     def read(self, table: Table | str) -> DataFrame:
         """The current rows of a table, given by its declaration or by the name it was stored under."""
@@ -260,46 +218,38 @@ class Warehouse:
     @contextmanager
     def transaction(self, load_id: str | None = None) -> Iterator[Transaction]:
         """Commit all changes made in the block. On an error, remove what it wrote and pass the error on."""
-        staging = Staging(self.spark, self.root)
-        transaction = Transaction(self.spark, self._load(), staging, load_id or str(uuid.uuid4()))
+        base, staging = self._manifests.load(), Staging(self.spark, self.root)
+        changed = Manifest(base.version, load_id or str(uuid.uuid4()), dict(base.tables), dict(base.marks))
         try:
-            yield transaction
+            yield Transaction(self.spark, changed, staging)
         except BaseException:
             staging.discard()
             raise
-        # After any error but a conflict the commit may exist, so its files must stay.
+        # After any error but a conflict the manifest may exist, so its files must stay.
         try:
-            self._publish(transaction)
+            self._manifests.commit(base, changed)
         except CommitConflict:
             staging.discard()
             raise
-        live = (segment.path for table in transaction.tables.values() for segment in transaction.segments(table))
-        staging.discard(keep=frozenset(live))
-
-    def _publish(self, transaction: Transaction) -> None:
-        while commit := transaction.applied_to(self._load()):
-            if self._commits.create(_commit_name(commit.version), json.dumps(asdict(commit))):
-                return
-
-    def _load(self, version: int | None = None) -> Commit:
-        latest = self.version
-        version = latest if version is None else version
-        if not 0 <= version <= latest:
-            raise ValueError(f"no version {version}; the latest is {latest}")
-        return Commit.parse(self._commits.read(_commit_name(version))) if version else Commit()
+        staging.discard(keep={segment.path for stored in changed.tables.values() for segment in stored.segments})
 
 
 class ParquetFolder(Snapshot):
     """A plain folder with one ``<table>.parquet`` for each table, read like a snapshot."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, Commit())
+        super().__init__(spark, Manifest())
         self._path = path
 
-    def segments(self, table: Table, after: int = 0, until: float = float("inf")) -> list[Segment]:
-        """Each table is a single segment of the first revision."""
-        self._commit.segments.setdefault(table.name, [Segment(f"{self._path}/{table.name}.parquet", 1)])
-        return super().segments(table, after, until)
+    @property
+    def tables(self) -> dict[str, Table]:
+        """The declarations of the core tables that the folder holds, by name."""
+        folder = Folder(self.spark, self._path)
+        return {table.name: table for table in CORE_TABLES if folder.has(f"{table.name}.parquet")}
+
+    def _stored(self, table: Table) -> StoredTable:
+        whole = Segment(f"{self._path}/{table.name}.parquet", revision=1)
+        return self._manifest.tables.setdefault(table.name, StoredTable(table, 1, [whole]))
 
 
 def open_tables(spark: SparkSession, path: str) -> Snapshot:
@@ -308,12 +258,9 @@ def open_tables(spark: SparkSession, path: str) -> Snapshot:
     return warehouse.snapshot() if warehouse.version else ParquetFolder(spark, warehouse.root)
 
 
-def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"
-
-
-def _changed(before: dict[str, int], after: dict[str, int]) -> set[str]:
-    return {name for name, value in after.items() if value != before.get(name, 0)}
+def in_files(files: Iterable[str]) -> Column:
+    """True for the rows whose ``FILE`` is one of these. Spark applies this to its listing, and opens no other file."""
+    return F.col(FILE).isin(list(files))
 
 
 def _statistics(table: Table) -> list[Column]:
