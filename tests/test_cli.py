@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tests.builders import deliver, raw_row, values
-from tillhouse import ConstraintError, cli
+from tillhouse import ConstraintError, Warehouse, cli
 from tillhouse.queries.catalog import QUERIES
 
 
@@ -34,6 +34,17 @@ def test_from_a_first_load_to_reports(command, spark, tmp_path):
     assert set(values(spark.read.parquet(str(tmp_path / "page")), "total_orders")) == {2}
 
 
+def test_a_received_delivery_can_be_judged_and_loaded_on_trial(command, spark, tmp_path):
+    root = tmp_path / "warehouse"
+    for name in ("a.csv", "b.csv"):
+        command("receive", root, deliver(tmp_path / name, name, raw_row(1), "cut").path, "--sent-by", "night shift")
+    warehouse = Warehouse(spark, str(root))
+    assert values(warehouse.read("file_integrity"), "source_file", "status") == [("b.csv", "damaged")]
+    assert values(warehouse.read("evidence"), "sent_by") == ["night shift"] * 4
+    assert "|10.50" in command("query", root, "medallion_hourly_increment")
+    assert "bronze_raw" not in warehouse.snapshot().tables
+
+
 def test_streaming_takes_each_file_once(command, tmp_path):
     deliver(tmp_path / "in", "a.csv", raw_row(1))
     for _ in range(2):

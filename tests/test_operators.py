@@ -15,16 +15,15 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.constraints import Key, enforce_keys, key_faults
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import absent_from
-from tillhouse.operators.keys import issue_keys
+from tillhouse.operators.keys import new_keys
 from tillhouse.scratch import Counted
 
 
-def test_issued_keys_have_no_gaps_and_do_not_depend_on_partitioning(spark):
+@pytest.mark.parametrize("at_most", [500, 10**9])
+def test_new_keys_have_no_gaps_and_do_not_depend_on_partitioning(spark, at_most):
     def numbered(partitions: int) -> list[tuple[int, str]]:
         rows = spark.range(500).selectExpr("concat('member ', id) AS name").repartition(partitions)
-        keys = issue_keys(rows, ["name"], after=2**40)
-        assert keys.issued == 500
-        return values(rows.withColumn("key", keys.column), "key", "name")
+        return values(rows.withColumn("key", new_keys(Counted(rows, at_most), ["name"], after=2**40)), "key", "name")
 
     keys = numbered(1)
     assert [key for key, _ in keys] == list(range(2**40 + 1, 2**40 + 501))

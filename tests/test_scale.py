@@ -14,7 +14,7 @@ import pytest
 
 from tests.builders import deliver, raw_row, settings
 from tillhouse import open_tables
-from tillhouse.operators import screening
+from tillhouse.operators import keys, screening
 from tillhouse.plans import history, medallion
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.schema import LAYER_TABLES
@@ -106,7 +106,9 @@ def events(log: Path, start: int) -> Iterator[dict]:
         yield from (json.loads(line) for line in lines if line.startswith(wanted) and line.endswith(b"\n"))
 
 
-def test_no_task_receives_a_whole_hot_key(spark, shuffled, hot_data):
+def test_no_task_receives_a_whole_hot_key(spark, shuffled, hot_data, monkeypatch):
+    monkeypatch.setattr(keys, "SINGLE_BUCKET_ROWS", 100)
+
     def largest_share(name: str) -> float:
         stages = shuffled(lambda: QUERIES[name](spark, hot_data).write.format("noop").mode("append").save())
         assert any(map(sum, stages))

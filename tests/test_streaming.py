@@ -7,19 +7,23 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import TICK
 from tests.builders import HOUR, NOON, bag, deliver, frame, raw_row, values
 from tillhouse import Warehouse, open_tables
 from tillhouse.plans.runs import read_run_log
+from tillhouse.queries.monitoring import pending_loads
 from tillhouse.schema import BRONZE, FACTS, SILVER
 from tillhouse.streaming import loads, repeats, totals
 from tillhouse.streaming.replay import in_waves, replay_rows
 
 
-def forget_that_batch_ended(warehouse: Warehouse, job: str, batch: int) -> None:
+def forget_that_last_batch_ended(warehouse: Warehouse) -> None:
     """Leave Spark's progress as after a crash between the warehouse's commit and its own."""
-    for file in Path(warehouse.root.removeprefix("file:"), "_streams", job, "commits").glob(f"*{batch}*"):
+    (ended,) = Path(warehouse.root.removeprefix("file:")).glob("_streams/*/*/commits")
+    last = max(int(file.name) for file in ended.glob("[0-9]*"))
+    for file in ended.glob(f"*{last}*"):
         file.unlink()
 
 
@@ -33,7 +37,7 @@ def test_each_file_name_is_ingested_once_across_restarts(spark, warehouse, tmp_p
 
 def test_a_batch_that_is_offered_again_adds_nothing(spark, warehouse, tmp_path):
     loads.bronze_ingest(spark, deliver(tmp_path / "in", "a.csv", raw_row(1))).drain(warehouse)
-    forget_that_batch_ended(warehouse, "bronze", 0)
+    forget_that_last_batch_ended(warehouse)
     loads.bronze_ingest(spark, deliver(tmp_path / "in", "b.csv", raw_row(2))).drain(warehouse)
     assert values(warehouse.read(BRONZE), "row_id") == ["1", "2"]
 
@@ -44,26 +48,33 @@ def test_state_survives_a_batch_that_is_offered_again(spark, warehouse, tmp_path
         totals.load_monitor(spark.readStream.schema(BRONZE.schema).parquet(str(tmp_path / "in"))).drain(warehouse)
 
     send(raw_row(1), raw_row("x"))
-    batches = Path(warehouse.root.removeprefix("file:"), "_streams", "hourly_indicators", "commits").glob("[0-9]*")
-    forget_that_batch_ended(warehouse, "hourly_indicators", max(int(file.name) for file in batches))
+    forget_that_last_batch_ended(warehouse)
     send(raw_row(2), raw_row(3, _ingested_at=NOON + HOUR))
     stored = values(warehouse.read(totals.HOURLY_INDICATORS), "hour_start", "row_count", "bad_ids")
     assert stored == [(NOON, 3, 1), (NOON + HOUR, 1, 0)]
 
 
-def test_a_failed_batch_shows_in_no_layer_and_is_loaded_after_the_restart(spark, warehouse, tmp_path):
-    job = loads.medallion(spark, deliver(tmp_path / "in", "a.csv", raw_row(1)))
-
-    def fail_at_the_end(tx, batch):
-        job.step(tx, batch)
+def test_a_batch_that_failed_in_gold_is_finished_after_the_restart(spark, warehouse, tmp_path):
+    def fail(tx):
         raise OSError("disk full")
 
-    with pytest.raises(Exception, match="disk full"):
-        replace(job, step=fail_at_the_end).drain(warehouse)
-    assert warehouse.version == 0
+    def stored() -> list[int]:
+        return [warehouse.snapshot().count(table) for table in (BRONZE, SILVER, FACTS)]
+
+    job = loads.medallion(spark, deliver(tmp_path / "in", "a.csv", raw_row(1)))
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        replace(job, then={**job.then, "gold": fail}).drain(warehouse)
+    assert (stored(), values(pending_loads(spark, warehouse.root), "next_step")) == ([1, 1, 0], ["gold"])
     job.drain(warehouse)
-    assert [warehouse.snapshot().count(table) for table in (BRONZE, SILVER, FACTS)] == [1, 1, 1]
-    assert values(read_run_log(warehouse), "status") == ["failed", "ok"]
+    assert (stored(), values(pending_loads(spark, warehouse.root), "next_step")) == ([1, 1, 1], [])
+    assert values(read_run_log(warehouse).where("step = 'bronze'"), "status", "rows_read") == [("ok", 1)]
+
+
+def test_a_backlog_can_be_worked_off_in_batches(spark, warehouse, tmp_path):
+    for number in range(5):
+        folder = deliver(tmp_path / "in", f"{number}.csv", raw_row(number))
+    loads.bronze_ingest(spark, replace(folder, files_per_batch=2)).drain(warehouse)
+    assert sorted(bag(warehouse.read(BRONZE).select("_load_id")).values()) == [1, 2, 2]
 
 
 def test_a_polling_stream_picks_up_files_as_they_arrive(spark, warehouse, tmp_path):

@@ -21,7 +21,7 @@ from tillhouse.sources.landing import CRLF, LandingFolder
 from tillhouse.sources.warehouse import Warehouse, open_tables
 from tillhouse.streaming import loads
 
-# The steps that need nothing but the warehouse and, for some, the cleaning rules.
+# The steps that need no input from outside the warehouse.
 STEPS: dict[str, Callable[..., Counts]] = {
     "silver": silver.merge,
     "silver-rebuild": silver.rebuild,
@@ -42,6 +42,8 @@ STEPS: dict[str, Callable[..., Counts]] = {
     "orphan-check": audits.check_orphans,
     "discards": audits.keep_discarded_sales,
     "lineage": audits.trace_lineage,
+    "health": audits.record_health,
+    "volume-alerts": audits.raise_volume_alerts,
     "compaction": compaction.compact_all,
 }
 
@@ -52,6 +54,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.handler(args)
 
 
+def _receive(args: argparse.Namespace) -> None:
+    """Before loading a folder, judge each file and keep its lines as evidence."""
+    origin = {name: getattr(args, name) for name in ("source_system", "source_version", "sent_by")}
+    print(json.dumps(medallion.receive(_run(args), _landing(args), **origin)))
+
+
 def _load(args: argparse.Namespace) -> None:
     """Carry a folder of CSV files through Bronze, Silver and Gold."""
     job = medallion.full_refresh if args.full_refresh else medallion.hourly_increment
@@ -60,8 +68,8 @@ def _load(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Like load, but take each file of the folder only once."""
-    warehouse = _run(args).warehouse
-    loads.medallion(warehouse.spark, _landing(args), _rules(args)).start(warehouse, args.every).awaitTermination()
+    warehouse, folder = _run(args).warehouse, dataclasses.replace(_landing(args), files_per_batch=args.files_per_batch)
+    loads.medallion(warehouse.spark, folder, _rules(args)).start(warehouse, args.every, args.feed).awaitTermination()
 
 
 def _catch_up(args: argparse.Namespace) -> None:
@@ -77,7 +85,8 @@ def _adopt(args: argparse.Namespace) -> None:
 
 def _step(args: argparse.Namespace) -> None:
     """Run single steps in the order given, stopping at the first that fails."""
-    run, offered = _run(args), {"rules": _rules(args), "strict": args.strict}
+    run = _run(args)
+    offered = {"rules": _rules(args), "strict": args.strict, "run_log": read_run_log(run.warehouse)}
     for name in args.names:
         options = {key: value for key, value in offered.items() if key in inspect.signature(STEPS[name]).parameters}
         print(json.dumps({name: run.step(name, STEPS[name], **options)}))
@@ -108,7 +117,8 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> Run:
-    return Run(Warehouse(build_session(), args.warehouse), args.feed)
+    run = Run(Warehouse(build_session(), args.warehouse), args.feed)
+    return dataclasses.replace(run, load_id=args.load_id) if args.load_id else run
 
 
 def _landing(args: argparse.Namespace) -> LandingFolder:
@@ -147,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     job = shared()
     job.add_argument("warehouse", help="the warehouse's root folder")
     job.add_argument("--feed", default=Run.feed, help="the name under which the run is logged")
+    job.add_argument("--load-id", help="the id of the stopped run that this one continues")
     rules = shared()
     names = [rule.name for rule in dataclasses.fields(SilverRules)]
     rules.add_argument("--rule", action="append", default=[], choices=names, help="switch a cleaning rule on")
@@ -160,10 +171,14 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     report.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
+    receive = command("receive", _receive, job, files)
+    for option in ("--source-system", "--source-version", "--sent-by"):
+        receive.add_argument(option, help="recorded with every line")
     load = command("load", _load, job, files, rules)
     load.add_argument("--full-refresh", action="store_true", help="rebuild Silver and the facts from all of Bronze")
     stream = command("stream", _stream, job, files, rules)
     stream.add_argument("--every", help='keep polling at this interval, such as "1 hour", instead of ending when done')
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog this many files at a time")
     command("catch-up", _catch_up, job, rules)
     command("adopt", _adopt, job).add_argument("data", help="a folder of <table>.parquet")
     step = command("step", _step, job, rules)

@@ -8,6 +8,9 @@ from collections.abc import Container
 
 from pyspark.sql import SparkSession
 
+# A write option for folders that nobody can find before the write has returned.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder reached through Hadoop's file system API. It need not exist yet."""

@@ -7,12 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import timestamp
+from tillhouse.functions.dates import timestamp, utc_now
 from tillhouse.operators.constraints import require_balance
 from tillhouse.operators.joins import absent_from
 from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
-from tillhouse.schema import BRONZE, EVIDENCE, FEED_COLUMNS, UNREADABLE_LINES, Table
+from tillhouse.schema import BRONZE, EVIDENCE, FEED_COLUMNS, LANDING_FILES, LANDING_LINES, UNREADABLE_LINES, Table
 from tillhouse.scratch import Counted
 from tillhouse.session import in_parallel
 from tillhouse.sources import api, erp, landing
@@ -64,6 +64,23 @@ def load_order_system(tx: Transaction, system: erp.OrderSystem, origin: str = "e
     return {"rows_read": received, "rows_rejected": 0, "inserted": stored.rows}
 
 
+def archive_files(
+    tx: Transaction,
+    folder: LandingFolder,
+    source_system: str | None = None,
+    source_version: str | None = None,
+    sent_by: str | None = None,
+) -> Counts:
+    """Make a folder's files the content of the landing tables, to be checked, kept as evidence or loaded on trial."""
+    tx.origins.add(folder.path)
+    with landing.numbered_lines(folder.read(tx.spark.read)) as lines:
+        stored = tx.replace(LANDING_LINES, lines.frame)
+    origin = {"source_system": source_system, "source_version": source_version, "sent_by": sent_by}
+    files = stored.frame.select("source_file").distinct().withColumn("arrived_at", timestamp(utc_now()))
+    listing = files.withColumns({name: F.lit(value).cast("string") for name, value in origin.items()})
+    return {"rows_read": stored.rows, "files": tx.replace(LANDING_FILES, listing).rows}
+
+
 def preserve_lines(tx: Transaction, lines: DataFrame, listing: DataFrame) -> Counts:
     """Append every line after the header, readable or not, to the evidence table, with its file's listed origin."""
     records = lines.where(F.col("line_no") > 1).withColumnRenamed("line", "original_content")

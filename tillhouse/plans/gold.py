@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import Key, enforce_keys, require_balance
-from tillhouse.operators.keys import issue_keys
+from tillhouse.operators.keys import new_keys
 from tillhouse.operators.members import new_members, with_surrogate_keys
 from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
 from tillhouse.plans.updates import upsert
 from tillhouse.schema import SALES_STAR, SILVER, Dimension, Star
-from tillhouse.scratch import Counted
+from tillhouse.scratch import Counted, materialize
 from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Transaction
 
@@ -95,10 +95,10 @@ def _extend_dimension(tx: Transaction, lines: Counted, dimension: Dimension, fir
     """Insert the missing members, and check that both keys stay unique."""
     table = dimension.table
     stored = narrow_to_batch(tx.counted(table), lines, dimension.natural_key)
-    members = new_members(lines.frame, stored, dimension, first_load_wins)
-    keys = issue_keys(members, dimension.natural_key, after=tx.highest(table))
-    if keys.issued:
-        added = tx.append(table, members.withColumn(dimension.surrogate_key, keys.column)).frame
+    members = materialize(new_members(lines.frame, stored, dimension, first_load_wins))
+    if members.rows:
+        keys = new_keys(members, dimension.natural_key, after=tx.highest(table))
+        added = tx.append(table, members.frame.withColumn(dimension.surrogate_key, keys)).frame
         enforce_keys(
             Key(f"{table.name} natural key", added, dimension.natural_key, stored),
             Key(dimension.surrogate_key, added, [dimension.surrogate_key], stored),
@@ -120,13 +120,12 @@ def _extend_facts(tx: Transaction, lines: Counted, star: Star) -> int:
     """Insert a fact for each dated line that has none, check the result, and return how many there were."""
     known_ids = narrow_to_batch(tx.counted(star.facts).select("row_id"), lines, ["row_id"])
     fresh = _dated(lines).join(known_ids, "row_id", "left_anti")
+    last_key = tx.highest(star.facts)
     # Neighbouring ids stay together: the lines of one order share their keys, so the files come out smaller.
-    keys = issue_keys(fresh, ["row_id"], after=tx.highest(star.facts), together=F.shiftright("row_id", 8))
-    if not keys.issued:
-        return 0
+    keys = new_keys(Counted(fresh, lines.rows), ["row_id"], after=last_key, together=F.shiftright("row_id", 8))
     members = _members_for(tx, lines, star)
-    added = tx.append(star.facts, with_surrogate_keys(fresh, members).withColumn("fact_sk", keys.column))
-    require_balance("new sales", keys.issued, facts=added.rows)
+    added = tx.append(star.facts, with_surrogate_keys(fresh, members).withColumn("fact_sk", keys))
+    require_balance("new fact keys", tx.highest(star.facts) - last_key, facts=added.rows)
     enforce_keys(
         Key("fact row id", added.frame, ["row_id"], known_ids),
         Key("fact_sk", added.frame, ["fact_sk"]),

@@ -4,13 +4,24 @@ from __future__ import annotations
 
 from tillhouse.operators.cleaning import DEFAULT_RULES, SilverRules
 from tillhouse.operators.constraints import require_balance
-from tillhouse.plans import bronze, gold, silver
+from tillhouse.plans import audits, bronze, gold, silver
 from tillhouse.plans.runs import Counts, Run
-from tillhouse.schema import FACTS, SILVER
+from tillhouse.schema import FACTS, LANDING_FILES, LANDING_LINES, SILVER
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.warehouse import Transaction
 
 
+def receive(run: Run, folder: LandingFolder, **origin: str | None) -> dict[str, Counts]:
+    """Before a load, judge each delivered file and keep its lines as evidence. See ``archive_files`` for the origin."""
+    archived = run.step("archive", bronze.archive_files, folder, **origin)
+    delivery = run.warehouse.read(LANDING_LINES), run.warehouse.read(LANDING_FILES)
+    return {
+        "archive": archived,
+        "file check": run.step("file check", audits.check_landing_files, *delivery),
+        "evidence": run.step("evidence", bronze.preserve_lines, *delivery),
+    }
+
+
 def full_refresh(run: Run, folder: LandingFolder, rules: SilverRules = DEFAULT_RULES) -> dict[str, Counts]:
     """Load the unseen landing rows into Bronze, then rebuild Silver and the facts from all of Bronze."""
     return {

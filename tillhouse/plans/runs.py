@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -60,7 +61,7 @@ class Run:
 
     def _attempt(self, name: str, work: Callable[..., Counts], args: tuple, kwargs: dict) -> Counts:
         with self._logged(name) as record:
-            record["transformation"] = f"{work.__module__}.{getattr(work, '__name__', type(work).__name__)}"
+            record["transformation"] = _full_name(work)
             if self.on_step:
                 self.on_step(name)
             with temporary_scratch(self.warehouse.spark), self.warehouse.transaction(self.load_id) as tx:
@@ -116,4 +117,9 @@ def read_run_log(warehouse: Warehouse) -> DataFrame:
 
 
 def _log_folder(warehouse: Warehouse) -> Folder:
-    return Folder(warehouse.spark, f"{warehouse.root}/_runs")
+    return Folder(warehouse.spark, f"{warehouse.root}/{RUN_LOG.layer}/{RUN_LOG.name}")
+
+
+def _full_name(work: Callable) -> str:
+    function = work.func if isinstance(work, partial) else work
+    return f"{function.__module__}.{getattr(function, '__qualname__', type(function).__name__)}"

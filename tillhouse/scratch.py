@@ -11,13 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.files import Staging
+from tillhouse.files import NO_SUCCESS_FILE, Staging
 
 _temporary: ContextVar[Staging | None] = ContextVar("temporary scratch folders", default=None)
 
 
 class Counted(NamedTuple):
-    """A DataFrame together with its number of rows, by which a job chooses how to process it."""
+    """A DataFrame with its number of rows. Where that only steers how it is processed, an upper bound will do."""
 
     frame: DataFrame
     rows: int
@@ -53,7 +53,7 @@ def materialize(frame: DataFrame) -> Counted:
     spark = frame.sparkSession
     path = scratch_folder(spark, "rows")
     written = Observation()
-    frame.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    frame.observe(written, F.count("*").alias("rows")).write.options(**NO_SUCCESS_FILE).parquet(path)
     return Counted(spark.read.schema(frame.schema).parquet(path), written.get["rows"])
 
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -44,16 +44,20 @@ class LandingFolder:
         path: The folder, on any file system that Spark reads.
         line_end: What ends a line; ``None`` for any of CR, LF and CRLF.
         encoding: UTF-8, or ISO-8859-1 for the exports of older spreadsheets.
+        files_per_batch: How many files a stream takes at a time, the oldest first; by default all that are waiting.
     """
 
     path: str
     line_end: str | None = CRLF
     encoding: str = "UTF-8"
+    files_per_batch: int | None = None
 
     def read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """Every line of every file, for ``numbered_lines``. Pass ``spark.read`` or ``spark.readStream``."""
         # By default a stream passes over files a week older than its newest, such as those restored from a backup.
         reader = reader.schema("line string").option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         text = reader.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
         line = F.col("line") if self.encoding == "UTF-8" else F.decode(F.col("line").cast("binary"), self.encoding)
         return text.select(line, "_metadata.file_path", "_metadata.file_block_start").toDF("line", "_path", "_offset")
@@ -84,9 +88,9 @@ def numbered_lines(text: DataFrame, skip: int = 0) -> Iterator[Counted]:
     the file. The text is cached during the block, which also fixes its splits for every pass over it.
     """
     with cached(text.withColumn("_position", F.monotonically_increasing_id())) as placed:
-        splits = materialize(_splits(placed)).frame
-        wanted = F.greatest(F.least("_lines", F.col("_last_line") - skip), F.lit(0))
-        rows = splits.agg(F.sum(wanted)).first()[0] or 0
+        found, wanted = Observation(), F.greatest(F.least("_lines", F.col("_last_line") - skip), F.lit(0))
+        splits = materialize(_splits(placed).observe(found, F.sum(wanted).alias("rows"))).frame
+        rows = found.get["rows"] or 0
         tasks = max(text.sparkSession.sparkContext.defaultParallelism, rows // LINES_PER_TASK)
         in_file = F.col("_last_line") - (F.col("_last_position") - F.col("_position"))
         lines = (

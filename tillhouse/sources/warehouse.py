@@ -20,7 +20,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.files import Folder, Staging
+from tillhouse.files import NO_SUCCESS_FILE, Folder, Staging
 from tillhouse.functions.dates import EPOCH, MICROSECOND, epoch_micros, utc_now
 from tillhouse.operators.constraints import lacks_any, require, require_balance
 from tillhouse.schema import CORE_TABLES, Table
@@ -157,7 +157,8 @@ class Transaction(Snapshot):
         (
             rows.select(*dict.fromkeys([*table.columns, *partition_by]))
             .observe(written, *_statistics(table), F.count_if(lacks_any(table.required)).alias("incomplete"))
-            .write.partitionBy(*partition_by)
+            .write.options(**NO_SUCCESS_FILE)
+            .partitionBy(*partition_by)
             .parquet(path)
         )
         found = written.get

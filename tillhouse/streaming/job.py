@@ -3,51 +3,68 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.files import Folder
+from tillhouse.operators.constraints import require
 from tillhouse.plans.runs import Counts, Run
 from tillhouse.sources.warehouse import Transaction, Warehouse
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming ``source`` and the ``step`` to apply to each of its batches.
+    """A stream, and what to do with each of its batches.
 
-    Spark keeps its progress under ``_streams/<name>`` in the warehouse, and offers a batch again if it was stopped
-    before noting it as done. The batch's number commits together with its rows, so that offer changes nothing.
+    Spark offers a batch again if it was stopped before noting it as done. The batch's number commits together with
+    its rows, so the step is not applied twice.
+
+    Attributes:
+        name: The step's name in the run log. Spark keeps its progress in the warehouse's ``_streams/<feed>/<name>``.
+        source: The streaming DataFrame.
+        step: Takes a transaction and a batch, and returns row counts.
+        then: Further steps by name, run after each batch. They must keep bookmarks of their own.
+        output_mode: ``update`` if the source is an aggregate.
     """
 
     name: str
     source: DataFrame
     step: Callable[[Transaction, DataFrame], Counts]
+    then: Mapping[str, Callable[[Transaction], Counts]] = field(default_factory=dict)
     output_mode: str = "append"
 
-    def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    def start(self, warehouse: Warehouse, every: str | None = None, feed: str = Run.feed) -> StreamingQuery:
         """Start or resume the stream. It polls ``every`` interval, such as "1 hour", or else ends once caught up."""
-        progress = Folder(warehouse.spark, f"{warehouse.root}/_streams/{self.name}")
-
-        def apply_once(tx: Transaction, batch: DataFrame, number: int) -> Counts:
-            # Batches are numbered anew if the progress is ever lost, and then the query's id changes too.
-            mark = f"batches of stream {json.loads(progress.read('metadata'))['id']}"
-            if number < tx.mark(mark):
-                # Spark saves the state of a stateful query only as its batch is evaluated.
-                batch.write.format("noop").mode("append").save()
-                return {}
-            tx.set_mark(mark, number + 1)
-            return self.step(tx, batch)
-
-        def handle(batch: DataFrame, number: int) -> None:
-            Run(warehouse).step(self.name, apply_once, batch, number)
-
+        progress = Folder(warehouse.spark, f"{warehouse.root}/_streams/{feed}/{self.name}")
         writer = self.source.writeStream.outputMode(self.output_mode).option("checkpointLocation", progress.path)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(handle).start()
+        return writer.foreachBatch(partial(self._handle, warehouse, feed, progress)).start()
 
     def drain(self, warehouse: Warehouse) -> None:
         """Process whatever has arrived since the last time, then stop."""
         self.start(warehouse).awaitTermination()
+
+    def _handle(self, warehouse: Warehouse, feed: str, progress: Folder, batch: DataFrame, number: int) -> None:
+        # Batches are numbered anew if the progress is ever lost, and then the stream's id changes too.
+        stream_id = uuid.UUID(json.loads(progress.read("metadata"))["id"])
+        batches_done = f"batches of stream {stream_id}"
+
+        @wraps(self.step)
+        def apply_once(tx: Transaction) -> Counts:
+            require(tx.mark(batches_done) <= number, f"another process is running the stream {self.name}")
+            tx.set_mark(batches_done, number + 1)
+            return self.step(tx, batch)
+
+        run = Run(warehouse, feed, load_id=str(uuid.uuid5(stream_id, str(number))))
+        if warehouse.snapshot().mark(batches_done) <= number:
+            run.step(self.name, apply_once)
+        else:
+            # Spark saves the state of a stateful query only as its batch is evaluated.
+            batch.write.format("noop").mode("append").save()
+        for name, step in self.then.items():
+            run.step(name, step)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import DEFAULT_RULES, SilverRules
@@ -42,11 +45,6 @@ def gold_load(silver_rows: DataFrame) -> StreamJob:
 
 
 def medallion(spark: SparkSession, folder: LandingFolder, rules: SilverRules = DEFAULT_RULES) -> StreamJob:
-    """Carry each CSV file that appears under a folder through all three layers, in one commit for each batch."""
-
-    def step(tx: Transaction, text: DataFrame) -> Counts:
-        layers = {"bronze": bronze.load_text(tx, text), "silver": silver.merge_files(tx, rules), "gold": gold.merge(tx)}
-        details = {f"{layer}.{name}": count for layer, counts in layers.items() for name, count in counts.items()}
-        return {name: layers["bronze"][name] for name in ("rows_read", "rows_rejected")} | details
-
-    return StreamJob("medallion", folder.read(spark.readStream), step)
+    """``bronze_ingest``, with each batch then carried on through Silver into the star."""
+    later_layers = {"silver": partial(silver.merge_files, rules=rules), "gold": gold.merge}
+    return replace(bronze_ingest(spark, folder), then=later_layers)
