@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from typing import Any
 
@@ -69,6 +70,11 @@ def raw_row(row_id: int | str | None, **changes: Any) -> dict[str, Any]:
     return texts | {"row_id": None if row_id is None else str(row_id)} | dates | load | changes
 
 
+def all_texts(alphabet: str, longest: int) -> list[str]:
+    """Every text of up to so many of these characters."""
+    return ["".join(letters) for length in range(longest + 1) for letters in product(alphabet, repeat=length)]
+
+
 def csv_line(row: Mapping[str, Any], quoting: int = csv.QUOTE_MINIMAL) -> str:
     """A row's feed columns as a line of CSV, without its end."""
     text = io.StringIO()
@@ -81,7 +87,7 @@ def deliver(folder: Path, name: str, *records: Mapping[str, Any] | str) -> Landi
     lines = [FEED_HEADER, *(record if isinstance(record, str) else csv_line(record) for record in records)]
     folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_bytes("".join(line + CRLF for line in lines).encode())
-    return LandingFolder(str(folder))
+    return LandingFolder(str(folder), line_end=CRLF)
 
 
 def arrow_table(table: Table, rows: Iterable[Mapping[str, Any]]) -> pa.Table:

@@ -7,8 +7,9 @@ import gzip
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import HOUR, bag, csv_line, deliver, frame, raw_row, settings, store, values
+from tests.builders import HOUR, all_texts, bag, csv_line, deliver, frame, raw_row, settings, store, values
 from tillhouse import LandingFolder
 from tillhouse.functions.dates import utc_now
 from tillhouse.plans import bronze
@@ -29,6 +30,24 @@ def test_values_enter_exactly_as_they_were_written(run, tmp_path):
     assert stored == {tuple(row[name] for name in FEED_COLUMNS): 2 for row in rows}
 
 
+@pytest.mark.parametrize("place", ["{}" + "," * 19, "," * 19 + "{}"], ids=["first", "last"])
+def test_a_line_is_readable_exactly_if_some_values_are_written_that_way(spark, place):
+    def spellings(value: str) -> list[str]:
+        quoted = '"' + value.replace('"', '""') + '"'
+        return [quoted] if set(value) & set('",\r\n') else [quoted, value]
+
+    alphabet, longest = '", \\\r\n\0', 6
+    fields = {text: value or None for value in all_texts(alphabet, longest - 1) for text in spellings(value)}
+    expected = {}
+    for text in all_texts(alphabet, longest):
+        cuts = ((text[:at], text[at + 1 :]) for at, letter in enumerate(text) if letter == ",")
+        pairs = [[fields[one], fields[other]] for one, other in cuts if one in fields and other in fields]
+        expected[place.format(text)] = pairs[0] if pairs else None
+    names = FEED_COLUMNS[:2] if place.startswith("{}") else FEED_COLUMNS[-2:]
+    parsed = landing.parse_lines(spark.createDataFrame([(line,) for line in expected], "line string"))
+    assert dict(parsed.select("line", F.when(parsed.readable, F.array(*names))).collect()) == expected
+
+
 def test_empty_fields_are_null_whether_quoted_or_not(run, tmp_path):
     run.step("bronze", bronze.load_files, deliver(tmp_path / "in", "a.csv", "," * 20, ",".join(['""'] * 21)))
     assert bag(run.warehouse.read(BRONZE).select(*FEED_COLUMNS)) == {(None,) * 21: 2}
@@ -81,7 +100,7 @@ def test_other_line_ends_encodings_and_compression(run, tmp_path):
     (tmp_path / "in" / "old").mkdir(parents=True)
     (tmp_path / "in" / "old" / "a.csv").write_bytes(content)
     (tmp_path / "in" / "b.csv.gz").write_bytes(gzip.compress(content))
-    run.step("bronze", bronze.load_files, LandingFolder(str(tmp_path / "in"), line_end=None, encoding="ISO-8859-1"))
+    run.step("bronze", bronze.load_files, LandingFolder(str(tmp_path / "in"), encoding="ISO-8859-1"))
     stored = values(run.warehouse.read(BRONZE), "_source_file", "city")
     assert stored == [("a.csv", "São João"), ("b.csv.gz", "São João")]
 

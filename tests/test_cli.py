@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tests.builders import deliver, raw_row, values
+from tests.builders import deliver, raw_row, settings, values
 from tillhouse import ConstraintError, Warehouse, cli
 from tillhouse.queries.catalog import QUERIES
 
@@ -64,8 +64,10 @@ def test_a_strict_check_fails_the_command(command, data_dirs, tmp_path):
         command("step", tmp_path / "warehouse", "orphan-check", "--strict")
 
 
-def test_the_settings_of_a_running_session_are_left_alone(command, spark, data_dirs):
-    assert "America/New_York" in command("sql", data_dirs["empty"], "SELECT current_timezone()")
+def test_settings_chosen_for_the_cluster_are_left_alone(command, spark, data_dirs):
+    key = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    with settings(spark, {key: "false"}):
+        assert "|false" in command("sql", data_dirs["empty"], f"SET {key}")
 
 
 def test_the_list_names_every_query(command):

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tests.awkward import SKIPPED_TIME
+from tests.builders import all_texts
 from tillhouse.functions import convert, dates, measures, text
 
 
@@ -24,10 +25,6 @@ def apply(spark):
     return evaluate
 
 
-def all_texts(alphabet: str, longest: int) -> list[str]:
-    return ["".join(letters) for length in range(longest + 1) for letters in product(alphabet, repeat=length)]
-
-
 def test_integers_are_optionally_signed_digits(apply):
     texts = all_texts("07+-. e\t", 4)
     expected = {value: int(value) if re.fullmatch(r"[+-]?\d+", value.strip(" ")) else None for value in texts}

@@ -122,7 +122,7 @@ def _run(args: argparse.Namespace) -> Run:
 
 
 def _landing(args: argparse.Namespace) -> LandingFolder:
-    return LandingFolder(args.landing, None if args.any_line_end else CRLF, args.encoding)
+    return LandingFolder(args.landing, CRLF if args.crlf_only else None, args.encoding)
 
 
 def _rules(args: argparse.Namespace) -> SilverRules:
@@ -164,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     files = shared()
     files.add_argument("landing", help="the folder of CSV files")
     files.add_argument("--encoding", default=LandingFolder.encoding, choices=["UTF-8", "ISO-8859-1"])
-    files.add_argument("--any-line-end", action="store_true", help="accept LF and CR besides CRLF")
+    files.add_argument("--crlf-only", action="store_true", help="let a quoted field hold a line feed")
     report = shared()
     report.add_argument("data", help="a warehouse, or a folder of <table>.parquet")
     report.add_argument("--output", help="write the whole result to this new folder instead of showing its start")

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def date_range(rows: DataFrame, column: str, step: str = "DAY") -> DataFrame:
-    """Every ``DAY`` or ``MONTH`` from the least to the greatest date in the column; empty if it has none."""
-    series = F.sequence(F.min(column), F.max(column), F.expr(f"INTERVAL 1 {step}"))
-    return rows.agg(series.alias(column)).select(F.explode(column).alias(column))
+def without_gaps(series: DataFrame, column: str, step: str = "DAY") -> DataFrame:
+    """Add an otherwise null row for each ``DAY`` or ``MONTH`` that is missing between two others.
+
+    ``series`` must already be reduced to one row for each date, so the window sees no more rows than the calendar
+    has days. A row without a date is left out.
+    """
+    day, interval = F.col(column), F.expr(f"INTERVAL 1 {step}")
+    before_next = F.coalesce(F.lead(day).over(Window.orderBy(day)) - interval, day)
+    values = (F.when(F.col("_day") == day, F.col(name)).alias(name) for name in series.columns if name != column)
+    return (
+        series.where(day.isNotNull())
+        .withColumn("_last_day", before_next)
+        .withColumn("_day", F.explode(F.sequence(day, "_last_day", interval)))
+        .select(F.col("_day").alias(column), *values)
+    )

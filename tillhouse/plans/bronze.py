@@ -42,7 +42,7 @@ def load_text(tx: Transaction, text: DataFrame, only_new: bool = False) -> Count
 def load_documents(tx: Transaction, folder: str, layout: Mapping[str, str] = api.SALE_DOCUMENT) -> Counts:
     """Append a folder's JSON-lines files to Bronze, and set their unreadable lines aside."""
     tx.origins.add(folder)
-    with landing.numbered_lines(LandingFolder(folder, line_end=None).read(tx.spark.read)) as lines:
+    with landing.numbered_lines(LandingFolder(folder).read(tx.spark.read)) as lines:
         return _load_parsed(tx, Counted(api.parse_documents(lines.frame, layout), lines.rows), only_new=False)
 
 

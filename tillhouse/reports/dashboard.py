@@ -6,16 +6,19 @@ Unless a function says otherwise, a fact that matches no member still counts, un
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, month_start, order_date_attributes
-from tillhouse.functions.measures import TOTALS, margin, measures, money_sum, ratio, summed_totals, totals
+from tillhouse.functions.measures import TOTALS, margin, measures, ratio, summed_totals, totals
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.ranking import top_per_group, top_rows
 from tillhouse.schema import CUSTOMER, DATE_PAIR, FACT_VALUES, LOCATION, PRODUCT, Dimension
+from tillhouse.scratch import materialize
 from tillhouse.sources.star import StarTables
 
 TOP_PRODUCTS = 10
@@ -30,21 +33,26 @@ class Slicers:
     region: str | None = None
     category: str | None = None
 
+    def conditions(self) -> dict[Dimension, Column]:
+        """What the members of each filtered dimension must meet. An orphan fails its dimension's condition."""
+        slicers = [
+            (DATE_PAIR, F.year("order_date"), self.year),
+            (DATE_PAIR, F.quarter("order_date"), self.quarter),
+            (LOCATION, F.col("region"), self.region),
+            (PRODUCT, F.col("category"), self.category),
+        ]
+        conditions = {}
+        for dimension, attribute, value in slicers:
+            if value is not None:
+                conditions[dimension] = conditions.get(dimension, F.lit(True)) & (attribute == value)
+        return conditions
+
     def apply(self, star: StarTables) -> StarTables:
-        """The star with only the facts that pass, ready for any report. An orphan fails its dimension's filter."""
-        settings = {
-            DATE_PAIR: [(F.year("order_date"), self.year), (F.quarter("order_date"), self.quarter)],
-            LOCATION: [(F.col("region"), self.region)],
-            PRODUCT: [(F.col("category"), self.category)],
-        }
-        facts, members = star.facts, dict(star.members)
-        for dimension, slicers in settings.items():
-            tests = [attribute == value for attribute, value in slicers if value is not None]
-            for test in tests:
-                members[dimension] = members[dimension].where(test)
-            if tests:
-                facts = facts.join(members[dimension], dimension.surrogate_key, "left_semi")
-        return replace(star, facts=facts, members=members)
+        """The star with only the facts that pass, ready for any report."""
+        facts = star.facts
+        for dimension, condition in self.conditions().items():
+            facts = join_skewed(facts, star.members[dimension].where(condition), [dimension.surrogate_key], "left_semi")
+        return replace(star, facts=facts)
 
 
 def member_totals(star: StarTables, dimension: Dimension, how: str = "left") -> DataFrame:
@@ -81,8 +89,10 @@ def by_category(star: StarTables) -> DataFrame:
 
 def by_segment(star: StarTables) -> DataFrame:
     """The measures for each customer segment, with its share of all sales."""
-    share = ratio("total_sales", star.facts.agg(money_sum("sales")).scalar()).alias("sales_share")
-    return totals_by(star, CUSTOMER, "segment").select("segment", *measures(), share)
+    segments = totals_by(star, CUSTOMER, "segment")
+    # Asking for all totals keeps this plan equal to that of the segments, so Spark scans the facts only once.
+    overall = segments.agg(F.struct(*summed_totals())).scalar()
+    return segments.select("segment", *measures(), ratio("total_sales", overall["total_sales"]).alias("sales_share"))
 
 
 def by_state(star: StarTables) -> DataFrame:
@@ -119,37 +129,49 @@ def top_products_per_slice(star: StarTables, limit: int = TOP_PRODUCTS) -> DataF
 
 
 def all_visuals(star: StarTables) -> DataFrame:
-    """The whole page as ``visual, label, sub_label`` and the measures."""
-    visuals = [
-        _visual("kpi", star.facts.agg(*totals()).where(F.col("total_orders") > 0)),
-        _visual("month", totals_by(star, DATE_PAIR, month_label("order_date").alias("month")), "month"),
-        _visual("category", totals_by(star, PRODUCT, "category", "sub_category"), "category", "sub_category"),
-        _visual("segment", totals_by(star, CUSTOMER, "segment"), "segment"),
-        _visual("state", totals_by(star, LOCATION, "country", "state"), "country", "state"),
-        _visual("top_product", _best_sellers(star, TOP_PRODUCTS), "product_id", "product_name"),
+    """The whole page as ``visual, label, sub_label`` and the measures, from a single scan of the facts."""
+    summed = materialize(star.references().groupBy("dimension", "key").agg(*totals())).frame
+
+    def sold(dimension: Dimension) -> DataFrame:
+        members = star.members[dimension].withColumnRenamed(dimension.surrogate_key, "key")
+        return summed.where(F.col("dimension") == dimension.name).join(members, "key", "left")
+
+    charts = [
+        # The keys of any one dimension cover every fact once.
+        _visual("kpi", summed.where(F.col("dimension") == LOCATION.name)),
+        _visual("month", sold(DATE_PAIR).withColumn("month", month_label("order_date")), "month"),
+        _visual("category", sold(PRODUCT), "category", "sub_category"),
+        _visual("segment", sold(CUSTOMER), "segment"),
+        _visual("state", sold(LOCATION), "country", "state"),
     ]
-    return stack(visuals).select("visual", "label", "sub_label", *measures())
+    best_sellers = top_rows(sold(PRODUCT).where(F.isnotnull("product_id")), _by_sales(), TOP_PRODUCTS)
+    labels = ["visual", "label", "sub_label"]
+    return (
+        stack(charts)
+        .groupBy(*labels)
+        .agg(*summed_totals())
+        .unionByName(_visual("top_product", best_sellers, "product_id", "product_name"))
+        .select(*labels, *measures())
+    )
 
 
 def sliced_visuals(star: StarTables, slicers: Slicers) -> DataFrame:
     """The page under the slicers, drilled down to sub-categories, as ``visual, label`` and the measures."""
-    sliced = slicers.apply(star)
+    # Spark moves each condition onto its dimension, so only the facts that pass reach the customers.
+    facts = reduce(DataFrame.where, slicers.conditions().values(), star.joined(DATE_PAIR, LOCATION, PRODUCT, CUSTOMER))
     labels = {
         "kpi": F.lit(None).cast("string"),
         "month": month_label("order_date"),
         "sub_category": F.col("sub_category"),
         "segment": F.col("segment"),
         "state": F.col("state"),
+        "top_product": F.col("product_id"),
     }
-    charts = (
-        sliced.joined(PRODUCT, DATE_PAIR, LOCATION, CUSTOMER)
-        .withColumns(labels)
-        .unpivot(["sales", "profit"], list(labels), "visual", "label")
-        .groupBy("visual", "label")
-        .agg(*totals())
-    )
-    products = _visual("top_product", _best_sellers(sliced, TOP_PRODUCTS), "product_id")
-    return stack([charts, products]).select("visual", "label", *measures())
+    labelled = facts.withColumns(labels).unpivot(["sales", "profit"], list(labels), "visual", "label")
+    summed = materialize(labelled.groupBy("visual", "label").agg(*totals())).frame
+    products = summed.where("visual = 'top_product' AND label IS NOT NULL")
+    best_sellers = products.orderBy(F.desc("total_sales"), "label").limit(TOP_PRODUCTS)
+    return summed.where("visual != 'top_product'").union(best_sellers).select("visual", "label", *measures())
 
 
 def slicer_cube(star: StarTables) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_weekday, month_start
 from tillhouse.functions.measures import money_sum
-from tillhouse.operators.calendars import date_range
+from tillhouse.operators.calendars import without_gaps
 from tillhouse.operators.frames import stack
 from tillhouse.schema import CUSTOMER, PRODUCT, UNKNOWN, Dimension
 
@@ -17,19 +17,15 @@ from tillhouse.schema import CUSTOMER, PRODUCT, UNKNOWN, Dimension
 def calendar(silver: DataFrame) -> DataFrame:
     """Every day from the first to the last order date, with the attributes that the dashboard filters by."""
     day = "calendar_date"
-    trading_days = silver.select(F.col("order_date").alias(day), F.lit(True).alias("trades")).dropna().distinct()
-    return (
-        date_range(trading_days, day)
-        .join(trading_days, day, "left")
-        .select(
-            day,
-            F.year(day).alias("year"),
-            F.quarter(day).alias("quarter"),
-            F.month(day).alias("month"),
-            month_start(day).alias("month_start"),
-            iso_weekday(day).alias("weekday"),
-            F.col("trades").isNotNull().alias("has_orders"),
-        )
+    trading_days = silver.select(F.col("order_date").alias(day), F.lit(True).alias("trades")).distinct()
+    return without_gaps(trading_days, day).select(
+        day,
+        F.year(day).alias("year"),
+        F.quarter(day).alias("quarter"),
+        F.month(day).alias("month"),
+        month_start(day).alias("month_start"),
+        iso_weekday(day).alias("weekday"),
+        F.col("trades").isNotNull().alias("has_orders"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import order_date_attributes
 from tillhouse.functions.measures import count_or_zero, money_or_zero, ratio
-from tillhouse.operators.calendars import date_range
+from tillhouse.operators.calendars import without_gaps
 from tillhouse.reports.dashboard import member_totals
 from tillhouse.schema import DATE_PAIR, LOCATION
 from tillhouse.sources.star import StarTables
@@ -63,11 +63,12 @@ def backlog(star: StarTables) -> DataFrame:
         .groupBy(F.col("day").alias("calendar_date"))
         .agg(*(F.sum(name).alias(name) for name in ("entered", "left", "amount")))
     )
-    # This window sees one row for each day of the calendar.
+    # These windows see one row for each day of the calendar.
     so_far = Window.orderBy("calendar_date")
+    last_order = F.max(F.when(F.col("entered") > 0, F.col("calendar_date"))).over(Window.partitionBy())
+    until_last_order = changes.withColumn("last_order", last_order).where("calendar_date <= last_order")
     return (
-        date_range(changes.where(F.col("entered") > 0), "calendar_date")
-        .join(changes, "calendar_date", "left")
+        without_gaps(until_last_order, "calendar_date")
         .select(
             "calendar_date",
             count_or_zero("entered").alias("ordered_lines"),

@@ -79,7 +79,7 @@ def unmatched_keys(star: StarTables) -> DataFrame:
         for one, rows in star.members.items()
     )
     return (
-        stack([star.facts.select(_keys_of_fact(star), "sales"), *members])
+        stack([star.references().select("dimension", "key", "sales"), *members])
         .groupBy("dimension", "key")
         .agg(
             F.count_if(F.isnull("member")).alias("facts"),
@@ -110,7 +110,7 @@ def orphan_summary(star: StarTables, unmatched: DataFrame) -> DataFrame:
 def orphan_facts(star: StarTables, unmatched: DataFrame) -> DataFrame:
     """From ``unmatched_keys``: each fact once for every ``dimension`` in which it has no member."""
     missing = unmatched.where(F.col("facts") > 0)
-    return star.facts.select(_keys_of_fact(star), "*").join(missing, ["dimension", "key"], "left_semi")
+    return star.references().join(missing, ["dimension", "key"], "left_semi")
 
 
 def key_check(star: StarTables) -> DataFrame:
@@ -134,9 +134,3 @@ def _silver_rules() -> dict[str, Column]:
         "row_id_new": F.col("_in_silver"),
         **{f"length_{name}": F.length(F.trim(name)) > limit for name, limit in LENGTH_LIMITS.items()},
     }
-
-
-def _keys_of_fact(star: StarTables) -> Column:
-    """Selects one ``dimension, key`` row for each surrogate key of a fact."""
-    keys = (F.struct(F.lit(one.name).alias("dimension"), F.col(one.surrogate_key).alias("key")) for one in star.members)
-    return F.inline(F.array(*keys))

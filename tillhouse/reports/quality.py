@@ -11,6 +11,7 @@ from tillhouse.operators.dedup import ID, keep_first, lowest_id_per_sale, with_v
 from tillhouse.operators.frames import stack
 from tillhouse.operators.routing import faults, meets_any, reasons
 from tillhouse.schema import BRONZE, FEED_COLUMNS
+from tillhouse.scratch import materialize
 
 STRICT_RULES = SilverRules(business_rules=True)
 
@@ -18,7 +19,8 @@ STRICT_RULES = SilverRules(business_rules=True)
 def load_indicators(bronze: DataFrame, rules: SilverRules = STRICT_RULES) -> DataFrame:
     """How many rows of each load a Silver rebuild under ``rules`` rejects, drops as duplicates and transforms."""
     received = bronze.select("_load_id", meets_any(rules.faults()).alias("faulty"))
-    kept = lowest_id_per_sale(accepted_rows(bronze, rules), text_order=rules.text_order, ties=list(BRONZE.columns))
+    accepted = _with_tie_break(accepted_rows(bronze, rules), bronze)
+    kept = lowest_id_per_sale(accepted, text_order=rules.text_order, ties=["_tie_break"])
     return (
         stack([received, kept.select("_load_id", F.lit(True).alias("kept"))])
         .groupBy("_load_id")
@@ -74,3 +76,15 @@ def discarded_sales(silver: DataFrame) -> DataFrame:
         money_or_zero(F.sum(F.when(undated, F.col("profit")))).alias("discarded_profit"),
         ratio(F.count_if(undated), F.count("*")).alias("discarded_share"),
     )
+
+
+def _with_tie_break(rows: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Add a row's content as ``_tie_break`` only where it decides between loads, which keeps it out of the shuffles.
+
+    That is where two loads have brought one id at the same instant.
+    """
+    delivery = [ID, "_ingested_at"]
+    loads = with_valid_ids(bronze).groupBy(*delivery).agg(F.count_distinct("_load_id").alias("_loads"))
+    tied = materialize(loads.where(F.col("_loads") > 1)).frame
+    content = F.when(F.isnotnull("_loads"), F.struct(*BRONZE.columns))
+    return rows.join(tied, delivery, "left").withColumn("_tie_break", content)

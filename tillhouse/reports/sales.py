@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_weekday, month_start
 from tillhouse.functions.measures import margin, money_or_zero, money_sum, ratio, summed_totals, totals
-from tillhouse.operators.calendars import date_range
+from tillhouse.operators.calendars import without_gaps
 from tillhouse.operators.joins import join_skewed
 from tillhouse.reports.dashboard import totals_by
 from tillhouse.schema import AMOUNT, DATE_PAIR, LOCATION, PRODUCT, UNKNOWN
+from tillhouse.scratch import materialize
 from tillhouse.sources.star import StarTables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -25,7 +26,7 @@ def growth(star: StarTables) -> DataFrame:
     months = totals_by(star, DATE_PAIR, month_start("order_date").alias("order_month"))
     # These windows see one row for each month of the calendar.
     in_order = Window.orderBy("order_month")
-    series = date_range(months, "order_month", "MONTH").join(months, "order_month", "left")
+    series = without_gaps(months, "order_month", "MONTH")
     compared = series.select("order_month", money_or_zero("total_sales").alias("total_sales")).withColumns(
         {
             "ytd_sales": F.sum("total_sales").over(in_order.partitionBy(F.year("order_month"))),
@@ -40,11 +41,11 @@ def growth(star: StarTables) -> DataFrame:
 def product_margins(star: StarTables) -> DataFrame:
     """Every sold product's profit and margin beside the margin of its sub-category."""
     group = ["category", "sub_category"]
-    products = (
+    products = materialize(
         star.facts.groupBy("product_sk")
         .agg(*totals(), F.count_if(F.col("profit") < 0).alias("loss_lines"))
-        .join(star.members[PRODUCT], "product_sk")
-    )
+        .join(star.members[PRODUCT].drop("product_name"), "product_sk")
+    ).frame
     groups = products.groupBy(*group).agg(ratio(F.sum("total_profit"), F.sum("total_sales")).alias("group_margin"))
     return join_skewed(products, groups, group).select(
         "product_id",

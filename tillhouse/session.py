@@ -1,9 +1,13 @@
-"""The Spark session, and running independent Spark jobs side by side in it."""
+"""The Spark session, and running independent Spark jobs side by side in it.
+
+The settings here only affect speed. Any other session gives the same results.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -18,25 +22,27 @@ STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression doubles the time to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Settings that give way to whatever the cluster or the caller has chosen.
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # One customer or product can hold a large share of the sales: split its join partition even where
-    # that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session tuned for the warehouse's jobs. Any other session gives the same results."""
+    """Get or create a session tuned for the warehouse's jobs, with ``settings`` taking precedence."""
     builder = SparkSession.builder.appName("tillhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in_tuning(spark)
     return spark
 
 
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """During a block, give a session that was built elsewhere what tuning it can still take."""
+    filled_in = _fill_in_tuning(spark)
+    try:
+        yield
+    finally:
+        for key in filled_in:
+            spark.conf.unset(key)
+
+
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 
@@ -45,3 +51,18 @@ def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(tasks)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
+
+
+def _fill_in_tuning(spark: SparkSession) -> list[str]:
+    """Apply the settings that neither the cluster nor the caller has chosen, and return their keys."""
+    tuning = {
+        # One customer or product can hold a large share of the sales: split its join partition even where
+        # that costs another shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+        # Spark would otherwise start a task for every file of a batch just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
+    }
+    unset = [key for key in tuning if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, tuning[key])
+    return unset

@@ -33,9 +33,7 @@ def restore_files(lines: DataFrame, folder: str) -> LandingFolder:
         source_file, records_before = (part.as_py() for part in key)
         piece = piece.sort_by("line_no")
         header = [] if piece["line_no"][0].as_py() == 1 else [FEED_HEADER]
-        # Spark would pass over a name that starts with a dot or an underscore.
-        escaped = re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(source_file, safe=""))
-        name = PIECE_NAME.format(name=escaped, records=records_before)
+        name = PIECE_NAME.format(records=records_before, name=quote(source_file, safe=""))
         system, path = FileSystem.from_uri(uri)
         draft = f"{path}/.draft-{uuid.uuid4().hex}"
         with system.open_output_stream(draft) as stream:
@@ -44,7 +42,7 @@ def restore_files(lines: DataFrame, folder: str) -> LandingFolder:
         return pa.table({"file": [name]})
 
     record = F.greatest(F.col("line_no") - 2, F.lit(0))
-    pieces = lines.withColumn("records_before", record - record % PIECE_RECORDS)
+    pieces = lines.where(F.col("line_no") >= 1).withColumn("records_before", record - record % PIECE_RECORDS)
     written = pieces.groupBy("source_file", "records_before").applyInArrow(write_piece, "file string")
     written.write.format("noop").mode("append").save()
-    return LandingFolder(target.path)
+    return LandingFolder(target.path, line_end=CRLF)

@@ -4,7 +4,7 @@ Spark's CSV reader drops blank lines and quietly repairs bad quoting, but Bronze
 So files are read as text, split by split, and each line is tested against RFC 4180 before it is bound to the
 21 text columns.
 
-A very large file may arrive in pieces named ``<URL-escaped name>.after-<records before>.csv``, each with a header.
+A large file may arrive in pieces named ``after-<earlier records>-of-<URL-escaped name>.csv``, each with a header.
 """
 
 from __future__ import annotations
@@ -23,15 +23,17 @@ from tillhouse.scratch import Counted, cached, materialize
 CRLF = "\r\n"
 FEED_HEADER = ",".join(FEED_COLUMNS)
 FEED_SCHEMA = ", ".join(f"{name} string" for name in FEED_COLUMNS)
-PIECE_NAME = "{name}.after-{records}.csv"
+PIECE_NAME = "after-{records}-of-{name}.csv"
 # Small files are gathered into tasks of about this many lines, so that they do not become as many small files again.
 LINES_PER_TASK = 1_000_000
 
+# Without the second option, Spark gives the NUL character that role and drops it from quoted fields.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(FEED_COLUMNS) - 1}}}\z"
 _HEADER = rf"(?i)^\x{{FEFF}}?{FEED_HEADER}\z"
-_PIECE = r"^(.*)\.after-([0-9]{1,18})\.csv\z"
+_PIECE = r"^after-([0-9]{1,18})-of-(.*)\.csv\z"
 
 
 @dataclass(frozen=True)
@@ -42,13 +44,13 @@ class LandingFolder:
 
     Attributes:
         path: The folder, on any file system that Spark reads.
-        line_end: What ends a line; ``None`` for any of CR, LF and CRLF.
+        line_end: What ends a line, by default any of CR, LF and CRLF. With ``CRLF``, a quoted field may hold an LF.
         encoding: UTF-8, or ISO-8859-1 for the exports of older spreadsheets.
         files_per_batch: How many files a stream takes at a time, the oldest first; by default all that are waiting.
     """
 
     path: str
-    line_end: str | None = CRLF
+    line_end: str | None = None
     encoding: str = "UTF-8"
     files_per_batch: int | None = None
 
@@ -75,7 +77,7 @@ def is_feed_header(line: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``readable`` and the feed columns, bound by position, to rows with a ``line``. Empty fields are null."""
-    fields = F.from_csv(F.when(F.col("readable"), F.col("line")), FEED_SCHEMA, {"escape": '"'})
+    fields = F.from_csv(F.when(F.col("readable"), F.col("line")), FEED_SCHEMA, _DOUBLED_QUOTES)
     # A generator is evaluated once, whereas Spark would copy a plain projection into filters and join keys.
     return lines.withColumn("readable", is_readable(F.col("line"))).select("*", F.inline(F.array(fields)))
 
@@ -111,8 +113,8 @@ def _splits(placed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("_lines"), F.max("_position").alias("_last_position"))
         .withColumns(
             {
-                "source_file": F.when(is_piece, _unescape(F.regexp_extract(name, _PIECE, 1))).otherwise(name),
-                "_records_before": F.when(is_piece, F.regexp_extract(name, _PIECE, 2).cast("bigint")).otherwise(0),
+                "source_file": F.when(is_piece, _unescape(F.regexp_extract(name, _PIECE, 2))).otherwise(name),
+                "_records_before": F.when(is_piece, F.regexp_extract(name, _PIECE, 1).cast("bigint")).otherwise(0),
                 "_last_line": F.sum("_lines").over(Window.partitionBy("_path").orderBy("_offset")),
             }
         )

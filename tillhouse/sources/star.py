@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.schema import FACT_VALUES, SALES_STAR, Dimension, Star
 from tillhouse.sources.warehouse import Snapshot
@@ -40,6 +41,14 @@ class StarTables:
             rows = rows.join(self.members[dimension], dimension.surrogate_key, how)
         return rows
 
+    def references(self) -> DataFrame:
+        """Each fact once for every ``dimension``, with the ``key`` by which it refers to a member there."""
+        keys = (
+            F.struct(F.lit(dimension.name).alias("dimension"), F.col(dimension.surrogate_key).alias("key"))
+            for dimension in self.members
+        )
+        return self.facts.select(F.inline(F.array(*keys)), "*")
+
     def flattened(self) -> DataFrame:
         """Each fact with its keys, the columns of all its members, and its values."""
         keys = [dimension.surrogate_key for dimension in self.members]

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.files import Folder
 from tillhouse.operators.constraints import require
 from tillhouse.plans.runs import Counts, Run
+from tillhouse.session import tuned
 from tillhouse.sources.warehouse import Transaction, Warehouse
 
 
@@ -47,7 +48,8 @@ class StreamJob:
 
     def drain(self, warehouse: Warehouse) -> None:
         """Process whatever has arrived since the last time, then stop."""
-        self.start(warehouse).awaitTermination()
+        with tuned(warehouse.spark):
+            self.start(warehouse).awaitTermination()
 
     def _handle(self, warehouse: Warehouse, feed: str, progress: Folder, batch: DataFrame, number: int) -> None:
         # Batches are numbered anew if the progress is ever lost, and then the stream's id changes too.
