@@ -10,7 +10,7 @@ import pytest
 from tests.builders import HOUR, NOON, deliver, raw_row, silver_line, store, values
 from tillhouse import ConstraintError, StarTables
 from tillhouse.operators import screening
-from tillhouse.plans import gold, marts, medallion, repairs, summary
+from tillhouse.plans import compaction, gold, marts, medallion, repairs, summary
 from tillhouse.plans.summary import MONTHLY_SUMMARY
 from tillhouse.reports.dashboard import Slicers
 from tillhouse.schema import BRONZE, CUSTOMER, DATE_PAIR, FACTS, LOCATION, PRODUCT, SILVER
@@ -96,6 +96,22 @@ def test_each_slicer_is_optional(run):
     assert {slicers: values(slicers.apply(star).facts, "row_id") for slicers in expected} == expected
 
 
+def test_the_dashboard_counts_every_fact_once_through_loads_compaction_and_corrections(run):
+    def refreshed_cards() -> list[tuple]:
+        run.step("dashboard", marts.refresh_dashboard)
+        return values(run.warehouse.read("dashboard").where("visual = 'kpi'"), "total_orders", "total_sales")
+
+    load(run, silver_line(1))
+    assert refreshed_cards() == refreshed_cards() == [(1, Decimal("10.50"))]
+    load(run, silver_line(2, customer_id="C2"))
+    run.step("compaction", compaction.compact, FACTS)
+    assert refreshed_cards() == [(2, Decimal("21.00"))]
+    store(run.warehouse, BRONZE, raw_row(1, sales="1", _ingested_at=NOON + HOUR))
+    run.step("silver", repairs.apply_latest_deliveries)
+    run.step("gold", gold.apply_corrections)
+    assert refreshed_cards() == [(2, Decimal("11.50"))]
+
+
 def test_the_export_lies_in_month_folders_and_a_rerun_replaces_it(run):
     load(run, silver_line(1), silver_line(2, order_date=date(2023, 1, 5)))
     for _ in range(2):

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bag, values
+from tests.builders import bag, settings, values
 from tillhouse import ConstraintError
 from tillhouse.operators import screening, sequences
 from tillhouse.operators.components import connected_components
@@ -91,11 +91,12 @@ def test_components_equal_those_found_by_merging_sets(spark):
 
 def test_running_aggregates_carry_over_from_stretch_to_stretch(spark):
     random = Random(3)
-    rows = [(random.choice("aaab"), place, random.choice([None, *range(-5, 50)]), place // 9) for place in range(200)]
+    rows = [(random.choice("aaab"), place, random.choice([None, *range(-5, 50)])) for place in range(200)]
     running = {"total": sequences.total_before("amount"), "greatest": sequences.greatest_before("amount")}
-    frame = spark.createDataFrame(rows, f"key string, place int, amount int, {sequences.STRETCH} int")
+    frame = spark.createDataFrame(rows, "key string, place int, amount int")
     expected = []
-    for key, place, _, _ in rows:
-        earlier = [amount for other, _, amount, _ in rows[:place] if other == key and amount is not None]
+    for key, place, _ in rows:
+        earlier = [amount for other, _, amount in rows[:place] if other == key and amount is not None]
         expected.append((place, sum(earlier), max(earlier, default=None)))
-    assert values(sequences.over_earlier_rows(frame, ["key"], ["place"], running), "place", *running) == expected
+    with settings(spark, {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"}):
+        assert values(sequences.over_earlier_rows(frame, ["key"], ["place"], running), "place", *running) == expected

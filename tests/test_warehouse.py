@@ -11,7 +11,7 @@ import pytest
 from tests.builders import HOUR, NOON, arrow_table, bag, frame, raw_row, silver_line, store, values
 from tillhouse import ConstraintError, Warehouse, open_tables
 from tillhouse.plans import compaction, history, silver
-from tillhouse.plans.updates import upsert
+from tillhouse.plans.updates import take_unseen, upsert
 from tillhouse.schema import BRONZE, SILVER, Table
 from tillhouse.sources.manifest import CommitConflict
 from tillhouse.sources.warehouse import FILE
@@ -103,6 +103,18 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(warehouse, notes):
     assert values(warehouse.snapshot(1).read(NOTES), "text") == ["old"] * 6
 
 
+def test_a_derived_table_is_given_only_the_files_it_has_not_seen(warehouse):
+    def unseen() -> tuple[list[int], int]:
+        with warehouse.transaction() as tx:
+            rows = take_unseen(tx, NOTES, OTHER_NOTES)
+            tx.append(OTHER_NOTES, rows)
+        return values(rows, "id"), len(rows.inputFiles())
+
+    for one in (-5, 0, 3):
+        store(warehouse, NOTES, {"id": one})
+        assert [unseen(), unseen()] == [([one], 1), ([], 0)]
+
+
 def test_adopted_files_are_only_ever_read(run, spark, tmp_path):
     (tmp_path / "old").mkdir()
     file = tmp_path / "old" / "silver_lines.parquet"

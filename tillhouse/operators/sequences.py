@@ -1,7 +1,7 @@
 """Running aggregates over groups of any size.
 
-A window puts a whole group into one task. Here each group is cut into *stretches* along its order: a window
-runs within each stretch, and a second one, over one summary row for each stretch, carries what came before.
+A window puts a whole group into one task. Here the rows are cut along their order into *stretches* of about equal
+size: a window runs within each stretch, and a second one, over one summary row for each, carries what came before.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize
 
-STRETCH = "_stretch"
-
 
 class Running(NamedTuple):
     """An ``aggregate`` of ``value``, and the way to ``combine`` two partial results, either of which may be null."""
@@ -38,32 +36,26 @@ def greatest_before(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def in_even_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add stretches of about equal size, for rows that have no natural ones such as days."""
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(STRETCH, F.spark_partition_id())
-    # The range bounds come from a sample, so a second evaluation might cut differently.
-    return materialize(ranged).frame
-
-
 def over_earlier_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], results: Mapping[str, Running]
 ) -> DataFrame:
     """Add each of ``results``, computed over the rows of the same group that come earlier in ``order``.
 
-    ``rows`` must have a ``STRETCH`` column that never decreases along the order within a group. Neither it nor
-    the keys may be null.
+    The keys must not be null. Rows that tie in the order cannot be cut apart, so it should leave few ties.
     """
-    place = [*keys, STRETCH]
-    earlier_stretches = Window.partitionBy(*keys).orderBy(STRETCH).rowsBetween(Window.unboundedPreceding, -1)
+    # The range bounds come from a sample, so a second evaluation might cut differently.
+    rows = materialize(rows.repartitionByRange(*keys, *order).withColumn("_stretch", F.spark_partition_id())).frame
+    place = [*keys, "_stretch"]
+    earlier_stretches = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*place)
         .agg(*(running.aggregate(running.value).alias(name) for name, running in results.items()))
         .withColumns({name: running.aggregate(name).over(earlier_stretches) for name, running in results.items()})
+        .dropna(how="all", subset=list(results))
     )
-    return rows.join(carried, place).withColumns(
-        {
-            name: running.combine(F.col(name), running.aggregate(running.value).over(earlier_rows))
-            for name, running in results.items()
-        }
-    )
+    combined = {
+        name: running.combine(F.col(name), running.aggregate(running.value).over(earlier_rows))
+        for name, running in results.items()
+    }
+    return rows.join(carried, place, "left").withColumns(combined).drop("_stretch")

@@ -2,25 +2,41 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import summed_totals
 from tillhouse.plans.runs import Counts
-from tillhouse.plans.updates import publish
+from tillhouse.plans.updates import publish, take_unseen
 from tillhouse.reports import dashboard, dimensions
-from tillhouse.schema import SILVER
+from tillhouse.schema import FACTS, SILVER, TOTAL, Table
 from tillhouse.sources.star import StarTables
 from tillhouse.sources.warehouse import Transaction
 
+KEY_TOTALS = Table(
+    "gold",
+    "key_totals",
+    {"dimension": "string", "key": "bigint", "total_sales": TOTAL, "total_profit": TOTAL, "total_orders": "bigint"},
+)
+
 # No member has a null attribute, so the facts under a visual's null label are the orphans of its dimension.
 _DIMENSION_OF_VISUAL = {"segment": "customer", "category": "product", "state": "location", "month": "date"}
 
 
 def refresh_dashboard(tx: Transaction) -> Counts:
-    """Store ``dashboard``, and count the facts that each of its relationships fails to match."""
-    stored = publish(tx, "gold", "dashboard", dashboard.all_visuals(StarTables.read(tx)))
+    """Store ``dashboard``, and count the facts that each of its relationships fails to match.
+
+    Only the facts since the last refresh are read. They are added to ``KEY_TOTALS``, from which the page is drawn.
+    """
+    star = replace(StarTables.read(tx), facts=take_unseen(tx, FACTS, KEY_TOTALS))
+    summed = dashboard.key_totals(star)
+    if tx.count(KEY_TOTALS):
+        summed = summed.unionByName(tx.read(KEY_TOTALS)).groupBy("dimension", "key").agg(*summed_totals())
+    stored = publish(tx, "gold", "dashboard", dashboard.all_visuals(star, tx.replace(KEY_TOTALS, summed).frame))
     unlabelled = dict(stored.frame.where(F.col("label").isNull()).select("visual", "total_orders").collect())
     orphans = {f"{name}_orphans": unlabelled.get(visual, 0) for visual, name in _DIMENSION_OF_VISUAL.items()}
-    return {"rows_read": unlabelled.get("kpi", 0), "stored": stored.rows} | orphans
+    return {"facts": unlabelled.get("kpi", 0), "stored": stored.rows} | orphans
 
 
 def refresh_slicer_cube(tx: Transaction) -> Counts:

@@ -12,7 +12,6 @@ from tillhouse.operators.constraints import require_balance
 from tillhouse.operators.dedup import ID, keep_first, with_valid_ids
 from tillhouse.operators.joins import join_skewed
 from tillhouse.plans.runs import Counts
-from tillhouse.plans.silver import EDITION
 from tillhouse.plans.updates import upsert
 from tillhouse.schema import BRONZE, FEED_COLUMNS, SILVER
 from tillhouse.session import in_parallel
@@ -33,7 +32,7 @@ def reread_dates(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     first = keep_first(with_valid_ids(tx.read(BRONZE)), [ID], ["_ingested_at", *leading])
     before = tx.counted(SILVER)
     matched = _with_delivery(before.frame, first, DATE_COLUMNS, rules).where("_ingested_at <= _processed_at")
-    repaired = _correct(tx, _changed(matched, DATE_COLUMNS))
+    repaired = upsert(tx, SILVER, _changed(matched, DATE_COLUMNS), ["row_id"]).rows
     require_balance("Silver rows", before.rows, after_repair=tx.count(SILVER))
     undated = (rows.where(F.col("order_date").isNull()).count for rows in (before.frame, tx.read(SILVER)))
     undated_before, undated_after = in_parallel(tx.spark, *undated)
@@ -51,7 +50,8 @@ def apply_latest_deliveries(tx: Transaction, rules: SilverRules = DEFAULT_RULES)
     unknown = keep_first(deliveries, [ID], latest_first, taken=stored_ids)
     known = keep_first(join_skewed(deliveries, stored_ids, [ID], "left_semi"), [ID], latest_first)
     newer = _with_delivery(stored, known, CORRECTABLE_COLUMNS, rules).where("_ingested_at > _processed_at")
-    updated = _correct(tx, _changed(newer, CORRECTABLE_COLUMNS).withColumn("_processed_at", timestamp(now)))
+    corrected = _changed(newer, CORRECTABLE_COLUMNS).withColumn("_processed_at", timestamp(now))
+    updated = upsert(tx, SILVER, corrected, ["row_id"]).rows
     inserted = tx.append(SILVER, unknown.select(*silver_columns(now, rules))).rows
     return {"inserted": inserted, "updated": updated, SILVER.name: tx.count(SILVER)}
 
@@ -67,10 +67,3 @@ def _changed(matched: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The rows for which a delivered value differs from the stored one, with the delivered values in place."""
     values = {name: F.coalesce(f"_delivered.{name}", name).alias(name) for name in columns}
     return matched.where(F.struct(*values.values()) != F.struct(*columns)).withColumns(values)
-
-
-def _correct(tx: Transaction, rows: DataFrame) -> int:
-    updated = upsert(tx, SILVER, rows, ["row_id"]).rows
-    if updated:
-        tx.set_mark(EDITION, tx.mark(EDITION) + 1)
-    return updated

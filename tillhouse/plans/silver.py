@@ -20,8 +20,6 @@ from tillhouse.sources.warehouse import Transaction
 
 # The mark for the Bronze revision up to which Silver is complete.
 BRONZE_CONSUMED = "silver has consumed bronze"
-# The mark that rises whenever stored Silver rows change, so that tables derived from them know to start over.
-EDITION = "silver edition"
 
 # Raw keys of sales that were streamed in from elsewhere; for all others, Bronze itself is the record.
 STREAMED_SALES = Table("silver", "streamed_sales", dict.fromkeys(SALE_KEY, "string"))
@@ -52,7 +50,6 @@ def rebuild(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     if tx.count(STREAMED_SALES):
         tx.clear(STREAMED_SALES)
     tx.set_mark(BRONZE_CONSUMED, tx.revision(BRONZE))
-    tx.set_mark(EDITION, tx.mark(EDITION) + 1)
     return _counts(tx, bronze.rows, quarantined, stored.rows) | {"null_order_dates": undated}
 
 

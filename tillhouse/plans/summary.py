@@ -6,42 +6,27 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import EPOCH, MICROSECOND, month_start, timestamp
+from tillhouse.functions.dates import EPOCH, MICROSECOND, month_start
 from tillhouse.functions.measures import money_sum
-from tillhouse.plans import silver
 from tillhouse.plans.runs import Counts
-from tillhouse.plans.updates import upsert
+from tillhouse.plans.updates import take_unseen, upsert
 from tillhouse.schema import SILVER, TOTAL, Table
-from tillhouse.scratch import cached
+from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Transaction
 
 _GRAIN = {"order_month": "date", "region": "string"}
 _SUMS = {"line_count": "bigint", "total_sales": TOTAL, "total_profit": TOTAL}
 MONTHLY_SUMMARY = Table("gold", "monthly_summary", _GRAIN | _SUMS, partition_by=("order_month",))
 
-_SUMMARIZED_BEFORE = "monthly summary covers rows processed before"
-_SUMMARIZED_EDITION = "monthly summary covers silver edition"
 
-
-def update(tx: Transaction, processed_before: datetime | None = None) -> Counts:
+def update(tx: Transaction, processed_before: datetime = datetime.max) -> Counts:
     """Add the Silver rows processed since the last update, rewriting only the months they were ordered in.
 
-    ``processed_before`` leaves later rows for the next update. If Silver has been rebuilt or repaired in the
-    meantime, its old figures are void and the summary starts over.
+    ``processed_before`` leaves later rows for the next update.
     """
-    lines = tx.read(SILVER).where(F.col("order_date").isNotNull())
-    end = tx.highest(SILVER) + 1
-    if processed_before:
-        end = min(end, (processed_before - EPOCH) // MICROSECOND)
-    if tx.revision(MONTHLY_SUMMARY) and tx.mark(_SUMMARIZED_EDITION) == tx.mark(silver.EDITION):
-        start = tx.mark(_SUMMARIZED_BEFORE)
-        if start >= end:
-            return {"rewritten": 0}
-        lines = lines.where(F.col("_processed_at") >= timestamp(EPOCH + start * MICROSECOND))
-    else:
-        tx.clear(MONTHLY_SUMMARY)
-    additions = (
-        lines.where(F.col("_processed_at") < timestamp(EPOCH + end * MICROSECOND))
+    months = (
+        take_unseen(tx, SILVER, MONTHLY_SUMMARY, below=(processed_before - EPOCH) // MICROSECOND)
+        .where(F.col("order_date").isNotNull())
         .groupBy(month_start("order_date").alias("order_month"), "region")
         .agg(
             F.count("*").alias("line_count"),
@@ -49,10 +34,8 @@ def update(tx: Transaction, processed_before: datetime | None = None) -> Counts:
             money_sum("profit").alias("total_profit"),
         )
     )
-    with cached(additions):
+    if tx.count(MONTHLY_SUMMARY):
+        additions = materialize(months).frame
         touched = tx.read(MONTHLY_SUMMARY).join(additions, "order_month", "left_semi")
         months = touched.unionByName(additions).groupBy(*_GRAIN).agg(*(F.sum(name).alias(name) for name in _SUMS))
-        written = upsert(tx, MONTHLY_SUMMARY, months, ["order_month"])
-    tx.set_mark(_SUMMARIZED_BEFORE, end)
-    tx.set_mark(_SUMMARIZED_EDITION, tx.mark(silver.EDITION))
-    return {"rewritten": written.rows}
+    return {"rewritten": upsert(tx, MONTHLY_SUMMARY, months, ["order_month"]).rows}

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.schema import Table
 from tillhouse.scratch import Counted
-from tillhouse.sources.warehouse import FILE, Transaction, in_files
+from tillhouse.sources.warehouse import FILE, Transaction, counter_value, in_files
 
 
 def publish(tx: Transaction, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Counted:
@@ -16,6 +17,24 @@ def publish(tx: Transaction, layer: str, name: str, rows: DataFrame, partition_b
     return tx.replace(Table(layer, name, dict(rows.dtypes), partition_by=partition_by), rows)
 
 
+def take_unseen(tx: Transaction, source: Table, derived: Table, below: float = float("inf")) -> DataFrame:
+    """The rows of ``source`` that the caller has yet to add to a ``derived`` table of sums, noting them as seen.
+
+    Rows are told apart by the source's counter, and those not ``below`` a value of it are left for next time. If
+    stored rows have been corrected or removed in the meantime, the sums are void: they are cleared, and start over.
+    """
+    seen, edition = (f"{derived.name} covers {source.name} {what}" for what in ("up to", "edition"))
+    last = min(tx.highest(source), below - 1)
+    if tx.count(derived) and tx.mark(edition) == tx.edition(source):
+        rows, last = tx.read_above(source, tx.mark(seen)), max(last, tx.mark(seen))
+    else:
+        rows = tx.read(source)
+        tx.clear(derived)
+    tx.set_mark(seen, last)
+    tx.set_mark(edition, tx.edition(source))
+    return rows.where(F.col(source.counter) <= counter_value(source, last)) if last < tx.highest(source) else rows
+
+
 def upsert(tx: Transaction, table: Table, rows: DataFrame, keys: Sequence[str]) -> Counted:
     """Insert rows in place of all stored ones with the same non-null keys. Returns them as stored.
 

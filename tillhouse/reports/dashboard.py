@@ -128,9 +128,13 @@ def top_products_per_slice(star: StarTables, limit: int = TOP_PRODUCTS) -> DataF
     return top_per_group(sales, slicers, _by_sales(), limit).select(*slicers, *_product_table())
 
 
-def all_visuals(star: StarTables) -> DataFrame:
-    """The whole page as ``visual, label, sub_label`` and the measures, from a single scan of the facts."""
-    summed = materialize(star.references().groupBy("dimension", "key").agg(*totals())).frame
+def key_totals(star: StarTables) -> DataFrame:
+    """The totals for each ``dimension`` and ``key`` that the facts refer to, from a single scan."""
+    return star.references().groupBy("dimension", "key").agg(*totals())
+
+
+def all_visuals(star: StarTables, summed: DataFrame) -> DataFrame:
+    """The whole page as ``visual, label, sub_label`` and the measures, from the star's stored ``key_totals``."""
 
     def sold(dimension: Dimension) -> DataFrame:
         members = star.members[dimension].withColumnRenamed(dimension.surrogate_key, "key")

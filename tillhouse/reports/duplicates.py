@@ -21,7 +21,8 @@ def repeated_sales(bronze: DataFrame) -> DataFrame:
         bronze.groupBy(*SALE_KEY)
         .agg(F.count("*").alias("occurrences"))
         .where(F.col("occurrences") > 1)
-        .orderBy(F.desc("occurrences"))
+        # Most repeated sales occur twice; without further sort keys they would all share one partition.
+        .orderBy(F.desc("occurrences"), *SALE_KEY)
     )
 
 

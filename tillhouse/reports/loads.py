@@ -9,7 +9,7 @@ from tillhouse.functions.digests import content_digest
 from tillhouse.operators.dedup import ID, with_valid_ids
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import join_skewed
-from tillhouse.operators.sequences import greatest_before, in_even_stretches, over_earlier_rows, total_before
+from tillhouse.operators.sequences import greatest_before, over_earlier_rows, total_before
 from tillhouse.schema import BRONZE, FEED_COLUMNS
 from tillhouse.scratch import materialize
 from tillhouse.sources.landing import is_feed_header, is_readable
@@ -109,9 +109,8 @@ def repeated_loads(bronze: DataFrame, digest: Column | None = None) -> DataFrame
         compared = materialize(_compared_with_originals(bronze, materialize(_suspects(undecided)).frame)).frame
         copies.append(compared.where("is_copy"))
         undecided = compared.where("NOT is_copy").select(*undecided.columns)
-    keys, order = ["original_load_id"], ["started_at", "_load_id"]
     numbered = over_earlier_rows(
-        in_even_stretches(stack(copies), keys, order), keys, order, {"earlier_copies": total_before(F.lit(1))}
+        stack(copies), ["original_load_id"], ["started_at", "_load_id"], {"earlier_copies": total_before(F.lit(1))}
     )
     copy_number = (F.col("earlier_copies") + 2).cast("int").alias("copy_number")
     return numbered.select("_load_id", "original_load_id", "row_count", copy_number)
@@ -134,7 +133,7 @@ def change_feed(bronze: DataFrame) -> DataFrame:
         if name != "row_id"
     )
     return (
-        over_earlier_rows(in_even_stretches(deliveries, [ID], order), [ID], order, running)
+        over_earlier_rows(deliveries, [ID], order, running)
         .where(F.col("earlier") > 0)
         .select(
             F.col(ID).alias("row_id"),

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import hour_start, seconds_between
 from tillhouse.functions.measures import count_or_zero, ratio
 from tillhouse.functions.text import clean_text
 from tillhouse.operators.joins import join_skewed
-from tillhouse.operators.sequences import STRETCH, greatest_before, over_earlier_rows, total_before
+from tillhouse.operators.sequences import greatest_before, over_earlier_rows, total_before
 
 # Each step with the one that must have succeeded before it starts.
 DEPENDS_ON = {"silver": "bronze", "gold": "silver"}
@@ -98,7 +98,6 @@ def volume_drift(run_log: DataFrame, factor: float = 2) -> DataFrame:
             F.max_by("scheduled_at", "run_id").alias("scheduled_at"),
             F.max_by("rows_read", "run_id").alias("rows_read"),
         )
-        .withColumn(STRETCH, F.col("scheduled_at").cast("date"))
     )
     order = ["scheduled_at", "last_run"]
     rows, previous = F.col("rows_read"), F.col("previous.rows_read")
@@ -224,11 +223,8 @@ def _with_overlap(runs: DataFrame) -> DataFrame:
 
     # A run is open strictly between its start and its end, and a probe sees all changes of its own instant.
     opens = event(start + F.expr("INTERVAL 1 MICROSECOND"), lasts, False)
-    events = (
-        runs.select("*", F.inline(F.array(opens, event(end, -lasts, False), event(start, F.lit(0), True))))
-        .where("is_probe OR change != 0")
-        .withColumn(STRETCH, F.col("at").cast("date"))
-    )
+    closes, probe = event(end, -lasts, False), event(start, F.lit(0), True)
+    events = runs.select("*", F.inline(F.array(opens, closes, probe))).where("is_probe OR change != 0")
     for name, keys in {"open_runs": ["feed", "step"], "own_open_runs": ["feed", "step", "load_id"]}.items():
-        events = over_earlier_rows(events, keys, ["at", "is_probe"], {name: total_before("change")})
+        events = over_earlier_rows(events, keys, ["at", "is_probe", "run_id"], {name: total_before("change")})
     return events.where("is_probe").withColumn("overlapping", F.col("open_runs") > F.col("own_open_runs"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.files import NO_SUCCESS_FILE, Folder, Staging
-from tillhouse.functions.dates import EPOCH, MICROSECOND, epoch_micros, utc_now
+from tillhouse.functions.dates import EPOCH, MICROSECOND, epoch_micros, timestamp, utc_now
 from tillhouse.operators.constraints import lacks_any, require, require_balance
 from tillhouse.schema import CORE_TABLES, Table
 from tillhouse.scratch import Counted
@@ -58,6 +58,11 @@ class Snapshot:
         """``read`` and ``count`` together."""
         return Counted(self.read(table, after, until), self.count(table, after, until))
 
+    def read_above(self, table: Table, counter: int) -> DataFrame:
+        """The rows whose counter is greater than this value of ``highest``. Older segments are not opened."""
+        later = [segment for segment in self.segments(table) if (self._measured(table, segment).highest or 0) > counter]
+        return self.scan(table, later).where(F.col(table.counter) > counter_value(table, counter))
+
     def highest(self, table: Table) -> int:
         """The greatest value of the table's counter, in microseconds for a time; 0 for an empty table."""
         values = (self._measured(table, segment).highest for segment in self.segments(table))
@@ -71,6 +76,10 @@ class Snapshot:
         """How often the table has been changed."""
         return self._stored(table).revision
 
+    def edition(self, table: Table) -> int:
+        """How often the table's stored rows have been altered or removed, rather than only added to."""
+        return self._stored(table).edition
+
     def segments(self, table: Table, after: int = 0, until: float = float("inf")) -> list[Segment]:
         """The segments behind ``read``."""
         return [segment for segment in self._stored(table).segments if after < segment.revision <= until]
@@ -92,7 +101,7 @@ class Snapshot:
             self.read(table).createOrReplaceTempView(name)
 
     def _stored(self, table: Table) -> StoredTable:
-        return self._manifest.tables.get(table.name) or StoredTable(table, 0, [])
+        return self._manifest.tables.get(table.name) or StoredTable(table, [])
 
     def _scan_together(self, table: Table, segments: Sequence[Segment], with_file: bool) -> DataFrame:
         reader = self.spark.read.schema(table.schema)
@@ -122,19 +131,22 @@ class Transaction(Snapshot):
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
         if not self.revision(table):
-            self.clear(table)
+            self.set_segments(table, [])
 
     def clear(self, table: Table) -> None:
         """Make the table empty. Its files stay, for the readers of earlier versions."""
-        self.set_segments(table, [])
+        self.set_segments(table, [], new_edition=True)
 
     def append(self, table: Table, rows: DataFrame) -> Counted:
         """Add rows to the table, creating it if need be. Returns them as stored."""
-        return self._add(table, self.segments(table), rows)
+        segment = self.write(table, rows)
+        self.set_segments(table, [*self.segments(table), segment])
+        return Counted(self.scan(table, [segment] if segment.rows else []), segment.rows)
 
     def replace(self, table: Table, rows: DataFrame) -> Counted:
         """Make these rows the table's whole content. Returns them as stored."""
-        return self._add(table, [], rows)
+        self.clear(table)
+        return self.append(table, rows)
 
     def borrow(self, table: Table, source: Snapshot) -> None:
         """Add the table's rows from another warehouse or folder where they lie. Those files are only ever read."""
@@ -165,10 +177,11 @@ class Transaction(Snapshot):
         require(not found["incomplete"], f"{table.name}: {found['incomplete']} rows lack a required value")
         return Segment(path, self.revision(table) + 1, found["rows"], found["highest"], bool(partition_by))
 
-    def set_segments(self, table: Table, segments: Sequence[Segment]) -> None:
+    def set_segments(self, table: Table, segments: Sequence[Segment], new_edition: bool = False) -> None:
         """Make the table consist of these segments, as its next revision."""
-        filled = [segment for segment in segments if segment.rows != 0]
-        self._manifest.tables[table.name] = StoredTable(table, self.revision(table) + 1, filled)
+        before, filled = self._stored(table), [segment for segment in segments if segment.rows != 0]
+        edition = before.edition + 1 if new_edition else before.edition
+        self._manifest.tables[table.name] = StoredTable(table, filled, before.revision + 1, edition)
         self.destinations.add(table.name)
 
     def retire_files(self, table: Table, rows_in_file: Mapping[str, int]) -> None:
@@ -185,14 +198,9 @@ class Transaction(Snapshot):
             return replace(segment, rows=rows, retired=[*segment.retired, *files])
 
         before = self.count(table)
-        self.set_segments(table, [reduced(segment) for segment in self.segments(table)])
+        self.set_segments(table, [reduced(segment) for segment in self.segments(table)], new_edition=True)
         require_balance(f"rows of {table.name}", before, kept=self.count(table), retired=sum(rows_in_file.values()))
 
-    def _add(self, table: Table, kept: Sequence[Segment], rows: DataFrame) -> Counted:
-        segment = self.write(table, rows)
-        self.set_segments(table, [*kept, segment])
-        return Counted(self.scan(table, [segment] if segment.rows else []), segment.rows)
-
 
 class Warehouse:
     """The Bronze, Silver and Gold tables under one root folder."""
@@ -250,7 +258,7 @@ class ParquetFolder(Snapshot):
 
     def _stored(self, table: Table) -> StoredTable:
         whole = Segment(f"{self._path}/{table.name}.parquet", revision=1)
-        return self._manifest.tables.setdefault(table.name, StoredTable(table, 1, [whole]))
+        return self._manifest.tables.setdefault(table.name, StoredTable(table, [whole], revision=1))
 
 
 def open_tables(spark: SparkSession, path: str) -> Snapshot:
@@ -264,6 +272,12 @@ def in_files(files: Iterable[str]) -> Column:
     return F.col(FILE).isin(list(files))
 
 
+def counter_value(table: Table, number: int) -> Column:
+    """A value of ``highest`` as a literal of the counter column's type."""
+    is_time = table.columns[table.counter] == "timestamp_ntz"
+    return timestamp(EPOCH + number * MICROSECOND) if is_time else F.lit(number)
+
+
 def _statistics(table: Table) -> list[Column]:
     if table.counter is None:
         highest = F.lit(None).cast("bigint")
