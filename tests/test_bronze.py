@@ -93,6 +93,9 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
         with landing.numbered_lines(text, skip=1) as numbered:
             assert numbered.rows == len(lines)
             assert values(numbered.frame, "line_no", "line") == list(enumerate(lines, start=2))
+            # As after the loss of the executors that held the text.
+            spark.catalog.clearCache()
+            assert values(numbered.frame, "line_no", "line") == list(enumerate(lines, start=2))
 
 
 def test_other_line_ends_encodings_and_compression(run, tmp_path):

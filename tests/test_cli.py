@@ -34,7 +34,7 @@ def test_from_a_first_load_to_reports(command, spark, tmp_path):
     assert set(values(spark.read.parquet(str(tmp_path / "page")), "total_orders")) == {2}
 
 
-def test_a_received_delivery_can_be_judged_and_loaded_on_trial(command, spark, tmp_path):
+def test_a_received_delivery_can_be_checked_and_loaded_on_trial(command, spark, tmp_path):
     root = tmp_path / "warehouse"
     for name in ("a.csv", "b.csv"):
         command("receive", root, deliver(tmp_path / name, name, raw_row(1), "cut").path, "--sent-by", "night shift")
@@ -56,6 +56,8 @@ def test_every_step_runs_on_adopted_tables(command, data_dirs, tmp_path):
     assert json.loads(command("adopt", tmp_path / "warehouse", data_dirs["awkward"]))["silver_lines"] == 120
     printed = command("step", tmp_path / "warehouse", *cli.STEPS)
     assert [name for line in printed.splitlines() for name in json.loads(line)] == list(cli.STEPS)
+    assert command("unused", tmp_path / "warehouse") == ""
+    assert "/silver/silver_lines/" in command("unused", tmp_path / "warehouse", "--keep", 0)
 
 
 def test_a_strict_check_fails_the_command(command, data_dirs, tmp_path):

@@ -9,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.builders import deliver, raw_row, store, values
-from tillhouse import Run
+from tillhouse import Run, Warehouse
 from tillhouse.plans import medallion, silver
 from tillhouse.plans.runs import read_run_log
 from tillhouse.queries import monitoring
@@ -85,6 +85,13 @@ def test_a_step_removes_its_scratch_files_and_no_others(run, spark, spark_folder
     assert all(file.exists() and spark_folder / "checkpoints" in file.parents for file in others)
 
 
+def test_a_session_built_elsewhere_is_left_as_it_was(spark, tmp_path):
+    other = spark.newSession()
+    before = other.conf.getAll
+    Run(Warehouse(other, str(tmp_path))).step("silver", silver.merge)
+    assert other.conf.getAll == before
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -61,6 +62,8 @@ def test_earlier_versions_stay_readable(warehouse, notes):
     assert [values(warehouse.snapshot(version).read(NOTES), "id") for version in range(4)] == [[], [1], [1, 2], [3]]
     with pytest.raises(ValueError, match="no version 4"):
         warehouse.snapshot(4)
+    assert warehouse.folders_unused_since(2) == []
+    assert warehouse.folders_unused_since(3) == sorted(one.path for one in warehouse.snapshot(2).segments(NOTES))
 
 
 def test_of_two_runs_that_change_one_table_the_later_must_start_again(warehouse, notes, tmp_path):
@@ -127,9 +130,10 @@ def test_adopted_files_are_only_ever_read(run, spark, tmp_path):
         upsert(tx, SILVER, frame(spark, SILVER, [silver_line(1, city="NEW")]), ["row_id"])
     assert values(run.warehouse.read(SILVER), "city") == ["NEW", "PORTVALE"]
     assert (list((tmp_path / "old").iterdir()), file.read_bytes()) == ([file], content)
+    assert run.warehouse.folders_unused_since(run.warehouse.version) == []
 
 
-def test_many_small_loads_are_compacted_into_one_file_a_day(run):
+def test_many_small_loads_are_compacted_into_one_file_a_day(run, capsys):
     for hours in range(8, 16):
         row = raw_row(hours % 3, city="", state=None, _ingested_at=NOON + hours * HOUR)
         store(run.warehouse, BRONZE, row, row)
@@ -139,6 +143,12 @@ def test_many_small_loads_are_compacted_into_one_file_a_day(run):
     assert folders == ["ingest_date=2024-12-01", "ingest_date=2024-12-02"]
     assert bag(run.warehouse.read(BRONZE)) == before
 
+    store(run.warehouse, BRONZE, raw_row(9))
+    first_day = compaction.read_bronze_by_day(run.warehouse.snapshot()).where("ingest_date = DATE '2024-12-01'")
+    first_day.explain("formatted")
+    assert re.search(r"PartitionFilters: .*ingest_date#\d+ = 2024-12-01", capsys.readouterr().out)
+    assert first_day.count() == 9
+
 
 def test_compaction_keeps_apart_what_silver_has_not_consumed(run):
     for row_id in (3, 1, 2):

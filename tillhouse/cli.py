@@ -55,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _receive(args: argparse.Namespace) -> None:
-    """Before loading a folder, judge each file and keep its lines as evidence."""
+    """Before loading a folder, check each file and keep its lines as evidence."""
     origin = {name: getattr(args, name) for name in ("source_system", "source_version", "sent_by")}
     print(json.dumps(medallion.receive(_run(args), _landing(args), **origin)))
 
@@ -110,6 +110,13 @@ def _log(args: argparse.Namespace) -> None:
     _deliver(read_run_log(Warehouse(build_session(), args.data)).orderBy("run_id", ascending=False), args)
 
 
+def _unused(args: argparse.Namespace) -> None:
+    """Name the folders that only old versions need. Nothing is removed."""
+    warehouse = Warehouse(build_session(), args.warehouse)
+    for folder in warehouse.folders_unused_since(max(warehouse.version - args.keep, 0)):
+        print(folder)
+
+
 def _list(args: argparse.Namespace) -> None:
     """Name every query and say what it is for."""
     for name, query in QUERIES.items():
@@ -191,5 +198,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--as-of", type=int, metavar="VERSION", help="read an earlier version of the warehouse")
     command("log", _log, report)
+    unused = command("unused", _unused)
+    unused.add_argument("warehouse", help="the warehouse's root folder")
+    unused.add_argument("--keep", type=int, default=1000, help="how many versions before the latest stay readable")
     command("list", _list)
     return parser

@@ -13,7 +13,7 @@ from tillhouse.schema import AMOUNT, FEED_TYPES
 
 INTEGER = r"^ *[+-]?[0-9]+ *\z"
 DECIMAL = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *\z"
-SLASH_DATE = r"^ *([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) *\z"
+SLASH_DATE = r"^ *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *\z"
 
 
 def _matches(text: Column | str, pattern: str) -> Column:
@@ -32,8 +32,11 @@ def to_decimal(text: Column | str, kind: str = AMOUNT) -> Column:
 
 def to_date(text: Column | str, day_first: bool = False) -> Column:
     """A real date written month/day/year, or day/month/year if ``day_first``, with a four-digit year."""
-    iso_order = "$3-$2-$1" if day_first else "$3-$1-$2"
-    return F.when(_matches(text, SLASH_DATE), F.regexp_replace(text, SLASH_DATE, iso_order).try_cast("date"))
+    trimmed = F.trim(text)
+    first, second = (F.substring_index(F.substring_index(trimmed, "/", 2), "/", side) for side in (1, -1))
+    month, day = (second, first) if day_first else (first, second)
+    iso_text = F.concat_ws("-", F.substring_index(trimmed, "/", -1), month, day)
+    return F.when(_matches(text, SLASH_DATE), iso_text.try_cast("date"))
 
 
 def to_feed_type(name: str, day_first: bool = False) -> Column:

@@ -6,9 +6,8 @@ time or by row id skips the other files, and an upsert of recent rows rewrites o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +19,13 @@ from tillhouse.plans.silver import BRONZE_CONSUMED
 from tillhouse.schema import BRONZE, Table
 from tillhouse.session import in_parallel
 from tillhouse.sources.manifest import Segment
-from tillhouse.sources.warehouse import Transaction
+from tillhouse.sources.warehouse import Snapshot, Transaction
 
 # A segment of this many rows fills files of a good size by itself.
 LARGE_SEGMENT_ROWS = 20_000_000
 
+_BRONZE_BY_DAY = replace(BRONZE, columns={**BRONZE.columns, "ingest_date": "date"}, partition_by=("ingest_date",))
+
 
 def compact_all(tx: Transaction) -> Counts:
     """Compact every table. Returns the rows rewritten in each."""
@@ -36,37 +37,41 @@ def compact(tx: Transaction, table: Table) -> Counts:
     if table.name == BRONZE.name:
         return compact_bronze(tx)
     small = [one for one in tx.segments(table) if not one.partitioned and 0 < (one.rows or 0) < LARGE_SEGMENT_ROWS]
-    return {"rows_read": _rewrite(tx, table, small, partial(_in_order, table)) if len(small) > 1 else 0}
+    if len(small) < 2:
+        return {"rows_read": 0}
+    rows = tx.scan(table, small)
+    ordered = rows.orderBy(*table.sort_by) if table.sort_by else rows.hint("rebalance")
+    return {"rows_read": _swap(tx, table, small, tx.write(table, ordered))}
 
 
 def compact_bronze(tx: Transaction) -> Counts:
     """Rewrite the Bronze loads that are not compacted yet into folders by ingestion date."""
     # Loads that Silver has consumed stay apart from those it has not, so that its bookmark remains true.
-    consumed = tx.mark(BRONZE_CONSUMED)
-    groups = (tx.segments(BRONZE, until=consumed), tx.segments(BRONZE, after=consumed))
-    loose = ([segment for segment in group if not segment.partitioned] for group in groups)
-    return {"rows_read": sum(_rewrite(tx, BRONZE, group, _by_day, ["ingest_date"]) for group in loose if group)}
+    consumed, rewritten = tx.mark(BRONZE_CONSUMED), 0
+    for group in (tx.segments(BRONZE, until=consumed), tx.segments(BRONZE, after=consumed)):
+        if loose := [segment for segment in group if not segment.partitioned]:
+            rewritten += _swap(tx, BRONZE, loose, tx.write(_BRONZE_BY_DAY, _by_day(tx.scan(BRONZE, loose))))
+    return {"rows_read": rewritten}
+
+
+def read_bronze_by_day(tables: Snapshot) -> DataFrame:
+    """Bronze with its ``ingest_date``. Of the compacted loads, a filter on it opens only those days' folders."""
+    loose = [segment for segment in tables.segments(BRONZE) if not segment.partitioned]
+    compacted = [segment for segment in tables.segments(BRONZE) if segment.partitioned]
+    return _dated(tables.scan(BRONZE, loose)).union(tables.scan(_BRONZE_BY_DAY, compacted))
 
 
-def _in_order(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.orderBy(*table.sort_by) if table.sort_by else rows.hint("rebalance")
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ingest_date", F.col("_ingested_at").cast("date"))
 
 
 def _by_day(rows: DataFrame) -> DataFrame:
     # Rebalancing gives a small day one file, and spreads a very large day over several tasks.
-    dated = rows.withColumn("ingest_date", F.col("_ingested_at").cast("date")).hint("rebalance", "ingest_date")
-    return dated.sortWithinPartitions("ingest_date", "_ingested_at")
-
-
-def _rewrite(
-    tx: Transaction,
-    table: Table,
-    old: Sequence[Segment],
-    arrange: Callable[[DataFrame], DataFrame],
-    partition_by: Sequence[str] = (),
-) -> int:
-    """Swap segments for a single one, once its stored rows have proved to be the same."""
-    written = tx.write(table, arrange(tx.scan(table, old)), partition_by)
+    return _dated(rows).hint("rebalance", "ingest_date").sortWithinPartitions("ingest_date", "_ingested_at")
+
+
+def _swap(tx: Transaction, table: Table, old: Sequence[Segment], written: Segment) -> int:
+    """Put a written segment in the place of old ones, once its stored rows have proved to be the same."""
     # The rows are not new, so they keep their place among the revisions.
     merged = replace(written, revision=max(segment.revision for segment in old))
     new = [merged] if merged.rows else []

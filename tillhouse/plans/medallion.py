@@ -12,7 +12,7 @@ from tillhouse.sources.warehouse import Transaction
 
 
 def receive(run: Run, folder: LandingFolder, **origin: str | None) -> dict[str, Counts]:
-    """Before a load, judge each delivered file and keep its lines as evidence. See ``archive_files`` for the origin."""
+    """Before a load, check each delivered file and keep its lines as evidence. See ``archive_files`` for the origin."""
     archived = run.step("archive", bronze.archive_files, folder, **origin)
     delivery = run.warehouse.read(LANDING_LINES), run.warehouse.read(LANDING_FILES)
     return {

@@ -11,9 +11,11 @@ from tillhouse.operators.cleaning import DEFAULT_RULES, SilverRules, silver_colu
 from tillhouse.operators.constraints import require_balance
 from tillhouse.operators.dedup import ID, keep_first, with_valid_ids
 from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
 from tillhouse.plans.updates import upsert
 from tillhouse.schema import BRONZE, FEED_COLUMNS, SILVER
+from tillhouse.scratch import Counted
 from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Transaction
 
@@ -21,6 +23,8 @@ DATE_COLUMNS = ("order_date", "ship_date")
 # What a source may change by sending a row id again.
 CORRECTABLE_COLUMNS = ("ship_date", "sales", "profit")
 
+_BRONZE_UPSERTED = "silver has upserted bronze"
+
 
 def reread_dates(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     """After a fix to the date rule, read each row's dates again from the delivery it was made from.
@@ -42,18 +46,24 @@ def reread_dates(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
 def apply_latest_deliveries(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     """Upsert the latest delivery of each row id, to pick up shipped orders and corrected amounts.
 
-    A known row takes only the readable values of a delivery that is newer than the row itself.
+    Only the Bronze loads since the last upsert are read. A known row takes only the readable values of a delivery
+    that is newer than the row itself.
     """
-    stored, now = tx.read(SILVER), tx.next_time(SILVER)
-    deliveries, latest_first = with_valid_ids(tx.read(BRONZE)), [F.desc("_ingested_at"), *FEED_COLUMNS]
+    loads, now = tx.counted(BRONZE, after=tx.mark(_BRONZE_UPSERTED)), tx.next_time(SILVER)
+    deliveries, latest_first = with_valid_ids(loads.frame), [F.desc("_ingested_at"), *FEED_COLUMNS]
+    delivered_ids = Counted(deliveries.select(F.col(ID).alias("row_id")), loads.rows)
+    stored = narrow_to_batch(tx.counted(SILVER), delivered_ids, ["row_id"])
     stored_ids = stored.select(F.col("row_id").alias(ID))
-    unknown = keep_first(deliveries, [ID], latest_first, taken=stored_ids)
+
     known = keep_first(join_skewed(deliveries, stored_ids, [ID], "left_semi"), [ID], latest_first)
     newer = _with_delivery(stored, known, CORRECTABLE_COLUMNS, rules).where("_ingested_at > _processed_at")
     corrected = _changed(newer, CORRECTABLE_COLUMNS).withColumn("_processed_at", timestamp(now))
     updated = upsert(tx, SILVER, corrected, ["row_id"]).rows
+
+    unknown = keep_first(deliveries, [ID], latest_first, taken=stored_ids)
     inserted = tx.append(SILVER, unknown.select(*silver_columns(now, rules))).rows
-    return {"inserted": inserted, "updated": updated, SILVER.name: tx.count(SILVER)}
+    tx.set_mark(_BRONZE_UPSERTED, tx.revision(BRONZE))
+    return {"rows_read": loads.rows, "inserted": inserted, "updated": updated, SILVER.name: tx.count(SILVER)}
 
 
 def _with_delivery(silver: DataFrame, deliveries: DataFrame, columns: tuple[str, ...], rules: SilverRules) -> DataFrame:

@@ -20,6 +20,7 @@ from tillhouse.files import Folder
 from tillhouse.functions.dates import utc_now
 from tillhouse.schema import RUN_LOG
 from tillhouse.scratch import temporary_scratch
+from tillhouse.session import tuned
 from tillhouse.sources.manifest import CommitConflict
 from tillhouse.sources.warehouse import Warehouse
 
@@ -60,11 +61,12 @@ class Run:
         return self._attempt(name, work, args, kwargs)
 
     def _attempt(self, name: str, work: Callable[..., Counts], args: tuple, kwargs: dict) -> Counts:
+        spark = self.warehouse.spark
         with self._logged(name) as record:
             record["transformation"] = _full_name(work)
             if self.on_step:
                 self.on_step(name)
-            with temporary_scratch(self.warehouse.spark), self.warehouse.transaction(self.load_id) as tx:
+            with tuned(spark), temporary_scratch(spark), self.warehouse.transaction(self.load_id) as tx:
                 counts = work(tx, *args, **kwargs)
             record.update(
                 rows_read=counts.get("rows_read"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.schema import Table
 from tillhouse.scratch import Counted
 from tillhouse.sources.warehouse import FILE, Transaction, counter_value, in_files
@@ -41,14 +42,16 @@ def upsert(tx: Transaction, table: Table, rows: DataFrame, keys: Sequence[str])
     Only the files that held replaced rows are rewritten. With the partition columns as keys, this replaces the
     partitions in which ``rows`` fall.
     """
-    had_rows, stored = bool(tx.segments(table)), tx.scan(table, tx.segments(table), with_file=True)
+    stored = Counted(tx.scan(table, tx.segments(table), with_file=True), tx.count(table))
     written = tx.append(table, rows)
-    if written.rows and had_rows:
-        new_keys = written.frame.select(*keys)
-        # At most one row for each file of the table, a listing that Spark holds anyway to plan the scan.
-        hits = stored.join(new_keys, list(keys), "left_semi").select(FILE).distinct().collect()
-        if hits:
-            outdated = stored.where(in_files(hit[FILE] for hit in hits))
-            tx.append(table, outdated.join(new_keys, list(keys), "left_anti"))
-            tx.retire_files(table, dict(outdated.groupBy(FILE).count().collect()))
+    if stored.rows and written.rows and (files := _files_holding(stored, written, keys)):
+        outdated = stored.frame.where(in_files(files))
+        tx.append(table, outdated.join(written.frame, list(keys), "left_anti"))
+        tx.retire_files(table, dict(outdated.groupBy(FILE).count().collect()))
     return written
+
+
+def _files_holding(stored: Counted, rows: Counted, keys: Sequence[str]) -> list[str]:
+    """At most all of the table's file names, a listing that Spark holds anyway to plan the scan."""
+    matches = narrow_to_batch(stored.select(*keys, FILE), rows, keys).join(rows.frame, list(keys), "left_semi")
+    return [match[FILE] for match in matches.select(FILE).distinct().collect()]

@@ -22,7 +22,7 @@ def bronze_load_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_file_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before loading, judge each file: is it there, is its header right, and how many lines are damaged?"""
+    """Before loading, check each file: is it there, is its header right, and how many lines are damaged?"""
     run = trial_run(spark, data_dir)
     run.step("file check", audits.check_landing_files, *read_all(spark, data_dir, LANDING_LINES, LANDING_FILES))
     return run.warehouse.read("file_integrity")
@@ -46,7 +46,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite Bronze into a few files for each ingestion date. Returns each date's volume, read from the new files."""
     run = trial_run(spark, data_dir, BRONZE)
     run.step("compaction", compaction.compact_bronze)
-    return loads.daily_volumes(run.warehouse.read(BRONZE))
+    return loads.daily_volumes(compaction.read_bronze_by_day(run.warehouse.snapshot()))
 
 
 def _load_landing_files(spark: SparkSession, data_dir: str, only_new: bool) -> DataFrame:

@@ -18,7 +18,7 @@ from tillhouse.sources.landing import is_feed_header, is_readable
 def file_integrity(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """For each file that is listed or has lines: its line counts, whether its header is right, and a ``status``."""
     line_no, line = F.col("line_no"), F.col("line")
-    judged = lines.select(
+    tested = lines.select(
         "source_file",
         line_no,
         ((line_no == 1) & is_feed_header(line)).alias("header"),
@@ -33,7 +33,7 @@ def file_integrity(lines: DataFrame, listing: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        stack([judged, listing.select("source_file", F.lit(True).alias("listed"))])
+        stack([tested, listing.select("source_file", F.lit(True).alias("listed"))])
         .groupBy("source_file")
         .agg(
             F.count(line_no).alias("total_lines"),
@@ -78,11 +78,11 @@ def load_audit(bronze: DataFrame) -> DataFrame:
 
 
 def daily_volumes(bronze: DataFrame) -> DataFrame:
-    """For each ingestion date: its rows, different rows and loads, and its first and last load time."""
+    """For each ``ingest_date`` of Bronze: its rows, different rows and loads, and its first and last load time."""
     return (
-        bronze.groupBy(*BRONZE.columns)
+        bronze.groupBy("ingest_date", *BRONZE.columns)
         .count()
-        .groupBy(F.col("_ingested_at").cast("date").alias("ingest_date"))
+        .groupBy("ingest_date")
         .agg(
             F.sum("count").alias("row_count"),
             F.count("*").alias("distinct_rows"),

@@ -1,6 +1,6 @@
 """The Spark session, and running independent Spark jobs side by side in it.
 
-The settings here only affect speed. Any other session gives the same results.
+The settings here are for speed. The jobs also run in any other session, whatever its time zone or ANSI mode.
 """
 
 from __future__ import annotations
@@ -61,6 +61,8 @@ def _fill_in_tuning(spark: SparkSession) -> list[str]:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
         # Spark would otherwise start a task for every file of a batch just to look up its size.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
+        # The JVM's own upper-casing is faster, and spares every process seconds of building ICU's tables.
+        "spark.sql.icu.caseMappings.enabled": False,
     }
     unset = [key for key in tuning if spark.conf.get(key, None) is None]
     for key in unset:

@@ -15,7 +15,7 @@ from tillhouse.files import Folder
 from tillhouse.sources.landing import CRLF, FEED_HEADER, PIECE_NAME, LandingFolder
 
 # A file is written in pieces of this many records, so that no task holds more of it.
-PIECE_RECORDS = 100_000
+PIECE_RECORDS = 20_000
 
 
 def restore_files(lines: DataFrame, folder: str) -> LandingFolder:

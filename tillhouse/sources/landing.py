@@ -24,8 +24,8 @@ CRLF = "\r\n"
 FEED_HEADER = ",".join(FEED_COLUMNS)
 FEED_SCHEMA = ", ".join(f"{name} string" for name in FEED_COLUMNS)
 PIECE_NAME = "after-{records}-of-{name}.csv"
-# Small files are gathered into tasks of about this many lines, so that they do not become as many small files again.
-LINES_PER_TASK = 1_000_000
+# Files with fewer lines than this on average are regrouped, so that they do not become many small files again.
+SMALL_FILE_LINES = 10_000
 
 # Without the second option, Spark gives the NUL character that role and drops it from quoted fields.
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -91,16 +91,17 @@ def numbered_lines(text: DataFrame, skip: int = 0) -> Iterator[Counted]:
     """
     with cached(text.withColumn("_position", F.monotonically_increasing_id())) as placed:
         found, wanted = Observation(), F.greatest(F.least("_lines", F.col("_last_line") - skip), F.lit(0))
-        splits = materialize(_splits(placed).observe(found, F.sum(wanted).alias("rows"))).frame
+        splits = materialize(_splits(placed).observe(found, F.sum(wanted).alias("rows")))
         rows = found.get["rows"] or 0
-        tasks = max(text.sparkSession.sparkContext.defaultParallelism, rows // LINES_PER_TASK)
         in_file = F.col("_last_line") - (F.col("_last_position") - F.col("_position"))
         lines = (
-            placed.coalesce(tasks)
-            .join(splits, ["_path", "_offset"])
+            placed.join(splits.frame, ["_path", "_offset"])
             .where(in_file > skip)
             .select("source_file", (F.col("_records_before") + in_file).alias("line_no"), "line")
         )
+        if rows < SMALL_FILE_LINES * splits.rows:
+            stretch = F.xxhash64("source_file", F.floor(F.col("line_no") / SMALL_FILE_LINES))
+            lines = lines.withColumn("_stretch", stretch).hint("rebalance", "_stretch").drop("_stretch")
         yield Counted(lines, rows)
 
 

@@ -150,7 +150,8 @@ class Transaction(Snapshot):
 
     def borrow(self, table: Table, source: Snapshot) -> None:
         """Add the table's rows from another warehouse or folder where they lie. Those files are only ever read."""
-        borrowed = (replace(segment, revision=self.revision(table) + 1) for segment in source.segments(table))
+        revision = self.revision(table) + 1
+        borrowed = (replace(segment, revision=revision, borrowed=True) for segment in source.segments(table))
         self.set_segments(table, [*self.segments(table), *borrowed])
 
     def next_time(self, table: Table) -> datetime:
@@ -161,21 +162,20 @@ class Transaction(Snapshot):
         """Move a bookmark."""
         self._manifest.marks[name] = value
 
-    def write(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> Segment:
+    def write(self, table: Table, rows: DataFrame) -> Segment:
         """Write a segment without adding it to the table, checking required columns in the same pass."""
-        partition_by = partition_by or table.partition_by
         path = self._staging.new_folder(f"{table.layer}/{table.name}")
         written = Observation()
         (
-            rows.select(*dict.fromkeys([*table.columns, *partition_by]))
+            rows.select(*table.columns)
             .observe(written, *_statistics(table), F.count_if(lacks_any(table.required)).alias("incomplete"))
             .write.options(**NO_SUCCESS_FILE)
-            .partitionBy(*partition_by)
+            .partitionBy(*table.partition_by)
             .parquet(path)
         )
         found = written.get
         require(not found["incomplete"], f"{table.name}: {found['incomplete']} rows lack a required value")
-        return Segment(path, self.revision(table) + 1, found["rows"], found["highest"], bool(partition_by))
+        return Segment(path, self.revision(table) + 1, found["rows"], found["highest"], bool(table.partition_by))
 
     def set_segments(self, table: Table, segments: Sequence[Segment], new_edition: bool = False) -> None:
         """Make the table consist of these segments, as its next revision."""
@@ -224,6 +224,13 @@ class Warehouse:
         snapshot = self.snapshot()
         return snapshot.read(snapshot.tables[table] if isinstance(table, str) else table)
 
+    def folders_unused_since(self, version: int) -> list[str]:
+        """The warehouse's own data folders that only earlier versions need, for a retention job to expire."""
+        # A folder that has left the manifests never returns, so later versions need not be looked at.
+        needed = self._manifests.load(version).own_folders
+        earlier = {path for number in range(version) for path in self._manifests.load(number).own_folders}
+        return sorted(earlier - needed)
+
     @contextmanager
     def transaction(self, load_id: str | None = None) -> Iterator[Transaction]:
         """Commit all changes made in the block. On an error, remove what it wrote and pass the error on."""
@@ -240,7 +247,7 @@ class Warehouse:
         except CommitConflict:
             staging.discard()
             raise
-        staging.discard(keep={segment.path for stored in changed.tables.values() for segment in stored.segments})
+        staging.discard(keep=changed.own_folders)
 
 
 class ParquetFolder(Snapshot):

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import MICROSECOND, epoch_micros
 from tillhouse.operators.frames import stack
+from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
 from tillhouse.schema import Table
+from tillhouse.scratch import Counted
 from tillhouse.session import in_parallel
-from tillhouse.sources.warehouse import Transaction
+from tillhouse.sources.warehouse import Transaction, counter_value
 from tillhouse.streaming.job import StreamJob
 
 PASSED_ROWS = Table("silver", "passed_rows", {"row_id": "string", "passed_at": "timestamp_ntz", "_load_id": "string"})
-RECENT_IDS = Table("silver", "recent_ids", {"row_id": "string", "last_seen": "timestamp_ntz"})
+RECENT_IDS = Table("silver", "recent_ids", {"row_id": "string", "last_seen": "timestamp_ntz"}, counter="last_seen")
 
 
 def suppress_repeats(bronze_rows: DataFrame, horizon: timedelta = timedelta(hours=24)) -> StreamJob:
@@ -24,17 +26,27 @@ def suppress_repeats(bronze_rows: DataFrame, horizon: timedelta = timedelta(hour
 
     Rows must arrive in order of load time. Every repeat renews the horizon, which ``dropDuplicatesWithinWatermark``
     does not do, and a row passes at once, whereas a session window would hold it until its burst had ended. So the
-    state is a table, ``RECENT_IDS``, which each batch replaces, leaving out the ids that have gone quiet.
+    state is a table, ``RECENT_IDS``. Each batch adds its latest ids, and drops earlier batches' that have all expired.
     """
 
     def step(tx: Transaction, batch: DataFrame) -> Counts:
-        recent = tx.read(RECENT_IDS)
-        passed, remembered = in_parallel(
+        received, newest = batch.agg(F.count("*"), epoch_micros(F.max("_ingested_at"))).first()
+        if not received:
+            return {"rows_read": 0}
+        oldest = newest - horizon // MICROSECOND
+        recent = narrow_to_batch(tx.counted(RECENT_IDS), Counted(batch, received), ["row_id"])
+        latest_ids = (
+            batch.where(F.col("_ingested_at") >= counter_value(RECENT_IDS, oldest))
+            .groupBy("row_id")
+            .agg(F.max("_ingested_at").alias("last_seen"))
+        )
+        passed, _ = in_parallel(
             tx.spark,
             lambda: tx.append(PASSED_ROWS, burst_starts(batch, recent, horizon)),
-            lambda: tx.replace(RECENT_IDS, _still_recent(batch, recent, horizon)),
+            lambda: tx.append(RECENT_IDS, latest_ids),
         )
-        return {"passed": passed.rows, "remembered": remembered.rows}
+        tx.set_segments(RECENT_IDS, [one for one in tx.segments(RECENT_IDS) if one.highest >= oldest], new_edition=True)
+        return {"rows_read": received, "passed": passed.rows, "remembered": tx.count(RECENT_IDS)}
 
     identified = bronze_rows.where(F.isnotnull("row_id")).select("row_id", "_ingested_at", "_load_id")
     return StreamJob(PASSED_ROWS.name, identified, step)
@@ -51,20 +63,10 @@ def burst_starts(rows: DataFrame, recent: DataFrame, horizon: timedelta) -> Data
     periods = rows.groupBy("row_id", period_start).agg(
         F.min(F.struct("_ingested_at", "_load_id")).alias("first"), F.max("_ingested_at").alias("last_seen")
     )
-    seen_before = F.lag("last_seen").over(Window.partitionBy("row_id").orderBy("first._ingested_at"))
+    seen_before = F.lag("last_seen").over(Window.partitionBy("row_id").orderBy("first._ingested_at", "last_seen"))
     return (
         stack([periods.select("row_id", "first", "last_seen"), recent])
         .withColumn("quiet_for", F.col("first._ingested_at") - seen_before)
         .where(F.isnotnull("first") & (F.isnull("quiet_for") | (F.col("quiet_for") > F.lit(horizon))))
         .select("row_id", F.col("first._ingested_at").alias("passed_at"), "first._load_id")
     )
-
-
-def _still_recent(rows: DataFrame, recent: DataFrame, horizon: timedelta) -> DataFrame:
-    seen = stack([rows.select("row_id", F.col("_ingested_at").alias("last_seen")), recent])
-    newest = seen.agg(F.max("last_seen")).scalar()
-    return (
-        seen.where(F.col("last_seen") >= newest - F.lit(horizon))
-        .groupBy("row_id")
-        .agg(F.max("last_seen").alias("last_seen"))
-    )

@@ -66,7 +66,7 @@ def load_monitor(bronze_rows: DataFrame, late_after_days: int = 7, watermark: st
     state dropped, once load times have moved on by ``watermark``; rows must not arrive further out of order.
     """
     loaded = F.col("_ingested_at")
-    judged = bronze_rows.select(
+    tested = bronze_rows.select(
         # Watermarks need an instant, so the zoneless load time is taken as UTC.
         F.timestamp_micros(epoch_micros(loaded)).alias("instant"),
         hour_start(loaded).alias("hour_start"),
@@ -75,7 +75,7 @@ def load_monitor(bronze_rows: DataFrame, late_after_days: int = 7, watermark: st
         is_blank("customer_id").alias("anonymous"),
     )
     hours = (
-        judged.withWatermark("instant", watermark)
+        tested.withWatermark("instant", watermark)
         .groupBy(F.window("instant", "1 hour"), "hour_start")
         .agg(
             F.count("*").alias("row_count"),
