@@ -45,6 +45,14 @@ def test_a_received_delivery_can_be_checked_and_loaded_on_trial(command, spark,
     assert "bronze_raw" not in warehouse.snapshot().tables
 
 
+def test_other_origins_reach_the_same_bronze(command, data_dirs, tmp_path):
+    (tmp_path / "responses").mkdir()
+    (tmp_path / "responses" / "page.json").write_text('{"id": 1}')
+    command("ingest", tmp_path / "warehouse", "api", tmp_path / "responses")
+    command("ingest", tmp_path / "warehouse", "erp", data_dirs["awkward"])
+    assert json.loads(command("catch-up", tmp_path / "warehouse"))["silver"]["rows_read"] == 81
+
+
 def test_streaming_takes_each_file_once(command, tmp_path):
     deliver(tmp_path / "in", "a.csv", raw_row(1))
     for _ in range(2):

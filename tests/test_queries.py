@@ -127,5 +127,9 @@ def test_duplicates_come_most_frequent_first(result, name, data_set):
     assert occurrences == sorted(occurrences, reverse=True)
 
 
-def test_every_query_says_what_it_is_for():
-    assert [name for name, query in QUERIES.items() if not inspect.getdoc(query)] == []
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("data_set", ["sample"])
+def test_the_guide_gives_each_querys_purpose_and_columns(result, name, data_set):
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    purpose = inspect.getdoc(QUERIES[name]).splitlines()[0].replace("``", "`")
+    assert f"**{name}**: {purpose} Columns: `{', '.join(result.column_names)}`" in " ".join(guide.split())

@@ -13,10 +13,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.cleaning import SilverRules
-from tillhouse.plans import audits, compaction, gold, history, marts, medallion, repairs, silver, summary
+from tillhouse.plans import audits, bronze, compaction, gold, history, marts, medallion, repairs, silver, summary
 from tillhouse.plans.runs import Counts, Run, read_run_log
 from tillhouse.queries.catalog import QUERIES
+from tillhouse.schema import DAILY_STAR
 from tillhouse.session import build_session
+from tillhouse.sources.erp import OrderSystem
 from tillhouse.sources.landing import CRLF, LandingFolder
 from tillhouse.sources.warehouse import Warehouse, open_tables
 from tillhouse.streaming import loads
@@ -28,6 +30,7 @@ STEPS: dict[str, Callable[..., Counts]] = {
     "silver-upsert": repairs.apply_latest_deliveries,
     "date-repair": repairs.reread_dates,
     "gold": gold.merge,
+    "gold-daily-star": partial(gold.merge, star=DAILY_STAR),
     "gold-corrections": gold.apply_corrections,
     "dashboard": marts.refresh_dashboard,
     "slicer-cube": marts.refresh_slicer_cube,
@@ -72,8 +75,19 @@ def _stream(args: argparse.Namespace) -> None:
     loads.medallion(warehouse.spark, folder, _rules(args)).start(warehouse, args.every, args.feed).awaitTermination()
 
 
+def _ingest(args: argparse.Namespace) -> None:
+    """Append another origin's folder to Bronze: saved API responses, or an order system's extract."""
+    run = _run(args)
+    if args.origin == "api":
+        counts = run.step("bronze", bronze.load_documents, args.folder)
+    else:
+        system = OrderSystem.from_parquet(run.warehouse.spark, args.folder)
+        counts = run.step("bronze", bronze.load_order_system, system)
+    print(json.dumps(counts))
+
+
 def _catch_up(args: argparse.Namespace) -> None:
-    """After a failure, finish carrying what Bronze holds through to Gold."""
+    """After a failure or an ingest, finish carrying what Bronze holds through to Gold."""
     print(json.dumps(medallion.catch_up(_run(args), _rules(args))))
 
 
@@ -186,6 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, job, files, rules)
     stream.add_argument("--every", help='keep polling at this interval, such as "1 hour", instead of ending when done')
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog this many files at a time")
+    ingest = command("ingest", _ingest, job)
+    ingest.add_argument("origin", choices=["api", "erp"])
+    ingest.add_argument("folder")
     command("catch-up", _catch_up, job, rules)
     command("adopt", _adopt, job).add_argument("data", help="a folder of <table>.parquet")
     step = command("step", _step, job, rules)

@@ -15,6 +15,11 @@ def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.growth(read_star(spark, data_dir))
 
 
+def sales_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's alerts: where a category lost money in a month, or sold 30% less than a year before."""
+    return sales.alerts(read_star(spark, data_dir))
+
+
 def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the week compared by sales, in total and per trading day."""
     return sales.by_weekday(read_star(spark, data_dir))

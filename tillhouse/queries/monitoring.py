@@ -18,6 +18,11 @@ def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.warehouse.read("run_health")
 
 
+def load_turnaround(spark: SparkSession, data_dir: str, deadline_minutes: int = 60) -> DataFrame:
+    """How fresh the dashboard is: the time from a load being due to its facts being in Gold, by day and feed."""
+    return monitoring.turnaround(read_log(spark, data_dir), deadline_minutes)
+
+
 def missed_hourly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which a feed's load did not arrive."""
     return monitoring.missed_hours(read_log(spark, data_dir))

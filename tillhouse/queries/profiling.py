@@ -36,6 +36,11 @@ def conversion_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.conversion_failures(read(spark, data_dir, BRONZE))
 
 
+def silver_placeholder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning has covered up: for each Silver column, the rows and sales behind an UNKNOWN, a null or a 0."""
+    return profiling.placeholders(read(spark, data_dir, SILVER))
+
+
 def order_date_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty Bronze rows by id with their order date, to see by eye which style the source writes."""
     return profiling.first_order_dates(read(spark, data_dir, BRONZE))

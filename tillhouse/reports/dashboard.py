@@ -18,7 +18,6 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.ranking import top_per_group, top_rows
 from tillhouse.schema import CUSTOMER, DATE_PAIR, FACT_VALUES, LOCATION, PRODUCT, Dimension
-from tillhouse.scratch import materialize
 from tillhouse.sources.star import StarTables
 
 TOP_PRODUCTS = 10
@@ -172,10 +171,12 @@ def sliced_visuals(star: StarTables, slicers: Slicers) -> DataFrame:
         "top_product": F.col("product_id"),
     }
     labelled = facts.withColumns(labels).unpivot(["sales", "profit"], list(labels), "visual", "label")
-    summed = materialize(labelled.groupBy("visual", "label").agg(*totals())).frame
-    products = summed.where("visual = 'top_product' AND label IS NOT NULL")
-    best_sellers = products.orderBy(F.desc("total_sales"), "label").limit(TOP_PRODUCTS)
-    return summed.where("visual != 'top_product'").union(best_sellers).select("visual", "label", *measures())
+    is_chart = F.col("visual") != "top_product"
+    summed = labelled.where(is_chart | F.isnotnull("label")).groupBy("visual", "label").agg(*totals())
+    # Only the products compete for places: each row of a chart is a group of its own.
+    rivals = ["visual", F.when(is_chart, F.col("label"))]
+    shown = top_per_group(summed, rivals, [F.desc("total_sales"), "label"], TOP_PRODUCTS)
+    return shown.select("visual", "label", *measures())
 
 
 def slicer_cube(star: StarTables) -> DataFrame:

@@ -59,6 +59,21 @@ def daily_health(run_log: DataFrame) -> DataFrame:
     )
 
 
+def turnaround(run_log: DataFrame, deadline_minutes: int = 60) -> DataFrame:
+    """For each day and feed: how long its loads took from being due to reaching Gold, retries and waiting included."""
+    loads = run_log.groupBy("feed", "load_id").agg(
+        F.min("scheduled_at").alias("due"), F.min(F.when(_is("gold", "ok"), F.col("ended_at"))).alias("done")
+    )
+    seconds = seconds_between(F.col("due"), F.col("done"))
+    return loads.groupBy(F.col("due").cast("date").alias("run_date"), "feed").agg(
+        F.count("*").alias("loads"),
+        F.count_if(F.isnull("done")).alias("unfinished_loads"),
+        F.count_if(seconds > 60 * deadline_minutes).alias("late_loads"),
+        ratio(F.sum(seconds), F.count("done")).alias("avg_seconds"),
+        F.max(seconds).cast("double").alias("max_seconds"),
+    )
+
+
 def missed_hours(run_log: DataFrame) -> DataFrame:
     """Each unbroken stretch of hours, within a feed's time in the log, that has no successful Bronze load."""
     hour, one_hour = F.col("hour"), F.expr("INTERVAL 1 HOUR")

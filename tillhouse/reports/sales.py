@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import iso_weekday, month_start
+from tillhouse.functions.dates import iso_weekday, month_start, order_date_attributes
 from tillhouse.functions.measures import margin, money_or_zero, money_sum, ratio, summed_totals, totals
 from tillhouse.operators.calendars import without_gaps
 from tillhouse.operators.joins import join_skewed
@@ -38,6 +38,26 @@ def growth(star: StarTables) -> DataFrame:
     return compared.withColumns({name: ratio(F.col("total_sales") - then, then) for name, then in earlier.items()})
 
 
+def alerts(star: StarTables, drop: Decimal = Decimal("0.3")) -> DataFrame:
+    """The months in which a region's category lost money, or sold over ``drop`` less than a year before.
+
+    A category that has stopped selling in a region has no facts there, so last year's months are brought forward.
+    """
+    cell, month = ["order_month", "region", "category"], F.col("order_month")
+    described = star.joined(DATE_PAIR, LOCATION, PRODUCT, how="inner").withColumns(order_date_attributes())
+    sold = materialize(described.groupBy(*cell).agg(*totals()).drop("total_orders")).frame
+    a_year_on = sold.withColumn("order_month", F.add_months(month, 12)).where(month <= sold.agg(F.max(month)).scalar())
+    earlier = a_year_on.select(*cell, F.col("total_sales").alias("prior_year_sales"))
+    now, then = F.col("total_sales"), F.col("prior_year_sales")
+    return (
+        sold.join(earlier, cell, "full")
+        .withColumns({name: money_or_zero(name) for name in ("total_sales", "total_profit", "prior_year_sales")})
+        .withColumn("lost_money", F.col("total_profit") < 0)
+        .withColumn("sales_dropped", (then > 0) & (then - now > then * drop))
+        .where("lost_money OR sales_dropped")
+    )
+
+
 def product_margins(star: StarTables) -> DataFrame:
     """Every sold product's profit and margin beside the margin of its sub-category."""
     group = ["category", "sub_category"]

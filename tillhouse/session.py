@@ -60,7 +60,11 @@ def _fill_in_tuning(spark: SparkSession) -> list[str]:
         # that costs another shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
         # Spark would otherwise start a task for every file of a batch just to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.conf.get("spark.sql.shuffle.partitions"),
+        # No stream here holds output back for its watermark, so old state can wait for the next real batch.
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+        # The tables come out a quarter smaller than with Snappy, and read faster.
+        "spark.sql.parquet.compression.codec": "zstd",
         # The JVM's own upper-casing is faster, and spares every process seconds of building ICU's tables.
         "spark.sql.icu.caseMappings.enabled": False,
     }
