@@ -30,6 +30,7 @@ def spark(spark_folder: Path) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "2",
         # A zone with daylight saving time, which must not move any of the zoneless timestamps.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(spark_folder / "events"),
@@ -38,7 +39,8 @@ def spark(spark_folder: Path) -> Iterator[SparkSession]:
         "spark.eventLog.includeTaskMetricsAccumulators": "false",
         "spark.sql.ui.explainMode": "simple",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task gets four attempts.
+    session = build_session("local[*,4]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

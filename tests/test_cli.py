@@ -30,6 +30,7 @@ def test_from_a_first_load_to_reports(command, spark, tmp_path):
     assert "SAO PAULO" in command("sql", root, "SELECT city FROM dim_location")
     assert "São Paulo" in command("sql", root, "SELECT city FROM bronze_raw", "--as-of", 1)
     assert "north" in command("log", root)
+    assert "|false" in command("query", root, "monthly_summary_incremental", "first_run_at=2999-01-01")
     command("query", root, "sliced_dashboard", "year=2024", "region=null", "--output", tmp_path / "page")
     assert set(values(spark.read.parquet(str(tmp_path / "page")), "total_orders")) == {2}
 

@@ -1,4 +1,4 @@
-"""What must hold on a large cluster: no task gets a whole hot key, scans read little, and history is not shuffled."""
+"""What must hold on a large cluster: hot keys are spread, little is read and shuffled, and executors may be lost."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pytest
 
-from tests.builders import deliver, raw_row, settings
+from tests.builders import bag, deliver, raw_row, settings
 from tillhouse import open_tables
 from tillhouse.operators import keys, screening
 from tillhouse.plans import history, medallion
@@ -106,9 +107,7 @@ def events(log: Path, start: int) -> Iterator[dict]:
         yield from (json.loads(line) for line in lines if line.startswith(wanted) and line.endswith(b"\n"))
 
 
-def test_no_task_receives_a_whole_hot_key(spark, shuffled, hot_data, monkeypatch):
-    monkeypatch.setattr(keys, "SINGLE_BUCKET_ROWS", 100)
-
+def test_no_task_receives_a_whole_hot_key(spark, shuffled, hot_data):
     def largest_share(name: str) -> float:
         stages = shuffled(lambda: QUERIES[name](spark, hot_data).write.format("noop").mode("append").save())
         assert any(map(sum, stages))
@@ -129,6 +128,28 @@ def test_an_hourly_load_does_not_shuffle_history(run, spark, shuffled, test_data
     assert 0 < max(map(sum, stages)) < 50
 
 
+def test_a_load_comes_out_the_same_while_executors_are_being_lost(spark, data_dirs, monkeypatch):
+    def lose_all_shuffle_output() -> None:
+        executor = spark.sparkContext._jsc.sc().env()
+        for pause in range(1, 30):
+            if finished.wait(pause / 20):
+                return
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+
+    def build_star():
+        return bag(QUERIES["gold_initial_build"](spark, data_dirs["sample"]))
+
+    monkeypatch.setattr(keys, "SINGLE_BUCKET_ROWS", 0)
+    undisturbed, finished = build_star(), Event()
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_all_shuffle_output)
+        try:
+            assert build_star() == undisturbed
+        finally:
+            finished.set()
+    losses.result()
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [

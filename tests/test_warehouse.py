@@ -133,6 +133,12 @@ def test_adopted_files_are_only_ever_read(run, spark, tmp_path):
     assert run.warehouse.folders_unused_since(run.warehouse.version) == []
 
 
+def test_a_plain_table_may_lie_in_partition_folders(spark, tmp_path):
+    lines = frame(spark, SILVER, [silver_line(1), silver_line(2, region="WEST")])
+    lines.write.partitionBy("region").parquet(str(tmp_path / "silver_lines.parquet"))
+    assert bag(open_tables(spark, str(tmp_path)).read(SILVER)) == bag(lines)
+
+
 def test_many_small_loads_are_compacted_into_one_file_a_day(run, capsys):
     for hours in range(8, 16):
         row = raw_row(hours % 3, city="", state=None, _ingested_at=NOON + hours * HOUR)

@@ -7,6 +7,8 @@ import dataclasses
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from datetime import datetime
 from functools import partial
 from typing import Any
 
@@ -158,11 +160,12 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _parameter(text: str) -> tuple[str, Any]:
+    """Split ``name=value``, taking the value as JSON, or else as an ISO date, or else as text."""
     name, _, value = text.partition("=")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
+    for parse in (json.loads, datetime.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(value)
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -14,7 +14,7 @@ from tillhouse.scratch import Counted
 # Several buckets for each shuffle partition, so that hashing them fills the partitions evenly.
 BUCKETS_PER_PARTITION = 8
 # Up to this many rows make a single bucket, which need not be counted.
-SINGLE_BUCKET_ROWS = 100_000
+SINGLE_BUCKET_ROWS = 10_000
 
 
 def new_keys(rows: Counted, natural_key: Sequence[str], after: int = 0, together: Column | None = None) -> Column:

@@ -104,13 +104,15 @@ class Snapshot:
         return self._manifest.tables.get(table.name) or StoredTable(table, [])
 
     def _scan_together(self, table: Table, segments: Sequence[Segment], with_file: bool) -> DataFrame:
+        # Compaction may have added subfolders that stand for none of the table's columns.
+        nested = not table.partition_by and any(segment.partitioned for segment in segments)
         reader = self.spark.read.schema(table.schema)
-        rows = reader.parquet(*(segment.path for segment in segments), recursiveFileLookup=not table.partition_by)
+        rows = reader.parquet(*(segment.path for segment in segments), recursiveFileLookup=nested)
         retired = [file for segment in segments for file in segment.retired]
         if with_file or retired:
             rows = rows.select(*table.columns, F.col("_metadata.file_path").alias(FILE)).where(~in_files(retired))
             return rows if with_file else rows.drop(FILE)
-        return rows.select(*table.columns) if table.partition_by else rows
+        return rows if rows.columns == list(table.columns) else rows.select(*table.columns)
 
     def _measured(self, table: Table, segment: Segment) -> Segment:
         if segment.rows is None:
