@@ -108,6 +108,14 @@ def test_other_line_ends_encodings_and_compression(run, tmp_path):
     assert stored == [("a.csv", "São João"), ("b.csv.gz", "São João")]
 
 
+def test_a_line_in_the_wrong_encoding_is_set_aside_instead_of_mangled(run, tmp_path):
+    line = csv_line(raw_row(1, city="São João")).encode("latin-1")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_bytes(b"header\n" + line)
+    assert run.step("bronze", bronze.load_files, LandingFolder(str(tmp_path / "in")))["inserted"] == 0
+    assert run.warehouse.read(UNREADABLE_LINES).select(F.col("line").cast("binary")).first()[0] == line
+
+
 def test_an_archived_file_comes_back_whole_from_its_pieces(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive, "PIECE_RECORDS", 3)
     # A byte-order mark would be lost if a record ever stood at the start of a piece.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import itertools
 import json
 import logging
@@ -123,5 +124,6 @@ def _log_folder(warehouse: Warehouse) -> Folder:
 
 
 def _full_name(work: Callable) -> str:
+    work = inspect.unwrap(work)
     function = work.func if isinstance(work, partial) else work
     return f"{function.__module__}.{getattr(function, '__qualname__', type(function).__name__)}"

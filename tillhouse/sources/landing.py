@@ -66,8 +66,8 @@ class LandingFolder:
 
 
 def is_readable(line: Column) -> Column:
-    """True for a line of RFC 4180 CSV with exactly the feed's number of fields."""
-    return line.rlike(_RECORD)
+    """True for a line of RFC 4180 CSV with exactly the feed's number of fields, read in the right encoding."""
+    return F.is_valid_utf8(line) & line.rlike(_RECORD)
 
 
 def is_feed_header(line: Column) -> Column:

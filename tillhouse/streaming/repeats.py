@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,30 +27,10 @@ def suppress_repeats(bronze_rows: DataFrame, horizon: timedelta = timedelta(hour
 
     Rows must arrive in order of load time. Every repeat renews the horizon, which ``dropDuplicatesWithinWatermark``
     does not do, and a row passes at once, whereas a session window would hold it until its burst had ended. So the
-    state is a table, ``RECENT_IDS``. Each batch adds its latest ids, and drops earlier batches' that have all expired.
+    state is a table, ``RECENT_IDS``.
     """
-
-    def step(tx: Transaction, batch: DataFrame) -> Counts:
-        received, newest = batch.agg(F.count("*"), epoch_micros(F.max("_ingested_at"))).first()
-        if not received:
-            return {"rows_read": 0}
-        oldest = newest - horizon // MICROSECOND
-        recent = narrow_to_batch(tx.counted(RECENT_IDS), Counted(batch, received), ["row_id"])
-        latest_ids = (
-            batch.where(F.col("_ingested_at") >= counter_value(RECENT_IDS, oldest))
-            .groupBy("row_id")
-            .agg(F.max("_ingested_at").alias("last_seen"))
-        )
-        passed, _ = in_parallel(
-            tx.spark,
-            lambda: tx.append(PASSED_ROWS, burst_starts(batch, recent, horizon)),
-            lambda: tx.append(RECENT_IDS, latest_ids),
-        )
-        tx.set_segments(RECENT_IDS, [one for one in tx.segments(RECENT_IDS) if one.highest >= oldest], new_edition=True)
-        return {"rows_read": received, "passed": passed.rows, "remembered": tx.count(RECENT_IDS)}
-
     identified = bronze_rows.where(F.isnotnull("row_id")).select("row_id", "_ingested_at", "_load_id")
-    return StreamJob(PASSED_ROWS.name, identified, step)
+    return StreamJob(PASSED_ROWS.name, identified, partial(_pass_batch, horizon=horizon))
 
 
 def burst_starts(rows: DataFrame, recent: DataFrame, horizon: timedelta) -> DataFrame:
@@ -70,3 +51,24 @@ def burst_starts(rows: DataFrame, recent: DataFrame, horizon: timedelta) -> Data
         .where(F.isnotnull("first") & (F.isnull("quiet_for") | (F.col("quiet_for") > F.lit(horizon))))
         .select("row_id", F.col("first._ingested_at").alias("passed_at"), "first._load_id")
     )
+
+
+def _pass_batch(tx: Transaction, batch: DataFrame, horizon: timedelta) -> Counts:
+    """Store the rows that pass and the ids to remember, and forget each earlier batch whose ids have all expired."""
+    received, newest = batch.agg(F.count("*"), epoch_micros(F.max("_ingested_at"))).first()
+    if not received:
+        return {"rows_read": 0}
+    oldest = newest - horizon // MICROSECOND
+    recent = narrow_to_batch(tx.counted(RECENT_IDS), Counted(batch, received), ["row_id"])
+    latest_ids = (
+        batch.where(F.col("_ingested_at") >= counter_value(RECENT_IDS, oldest))
+        .groupBy("row_id")
+        .agg(F.max("_ingested_at").alias("last_seen"))
+    )
+    passed, _ = in_parallel(
+        tx.spark,
+        lambda: tx.append(PASSED_ROWS, burst_starts(batch, recent, horizon)),
+        lambda: tx.append(RECENT_IDS, latest_ids),
+    )
+    tx.set_segments(RECENT_IDS, [one for one in tx.segments(RECENT_IDS) if one.highest >= oldest], new_edition=True)
+    return {"rows_read": received, "passed": passed.rows, "remembered": tx.count(RECENT_IDS)}
