@@ -116,10 +116,11 @@ def test_a_line_in_the_wrong_encoding_is_set_aside_instead_of_mangled(run, tmp_p
     assert run.warehouse.read(UNREADABLE_LINES).select(F.col("line").cast("binary")).first()[0] == line
 
 
-def test_an_archived_file_comes_back_whole_from_its_pieces(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("name", ["_in/a 1%.csv", "", "after-3-of-b.csv"])
+def test_an_archived_file_comes_back_whole_from_its_pieces(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(archive, "PIECE_RECORDS", 3)
     # A byte-order mark would be lost if a record ever stood at the start of a piece.
-    rows = [{"source_file": "_in/a 1%.csv", "line_no": number, "line": f"\ufeff{number}"} for number in range(1, 12)]
+    rows = [{"source_file": name, "line_no": number, "line": f"\ufeff{number}"} for number in range(1, 12)]
     folder = archive.restore_files(frame(spark, LANDING_LINES, reversed(rows)), str(tmp_path / "in 100%"))
     assert len(list((tmp_path / "in 100%").iterdir())) == 4
     with landing.numbered_lines(folder.read(spark.read), skip=1) as lines:

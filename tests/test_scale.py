@@ -18,6 +18,7 @@ from tillhouse import open_tables
 from tillhouse.operators import keys, screening
 from tillhouse.plans import history, medallion
 from tillhouse.queries.catalog import QUERIES
+from tillhouse.reports.duplicates import repeated_sales
 from tillhouse.schema import LAYER_TABLES
 
 # For each table, which columns get one and the same value in a third of its rows. Thirds with the same first
@@ -118,6 +119,13 @@ def test_no_task_receives_a_whole_hot_key(spark, shuffled, hot_data):
     assert {name: share for name, share in shares.items() if share > 0.25} == {}
 
 
+def test_the_duplicate_report_spreads_sales_that_occur_equally_often(spark):
+    pairs = spark.range(20_000).selectExpr("string(id div 2) AS order_id", "'P' AS product_id", "'C' AS customer_id")
+    with settings(spark, CLUSTER_IN_MINIATURE):
+        rows_per_task = bag(repeated_sales(pairs).selectExpr("spark_partition_id()"))
+    assert max(rows_per_task.values()) < 0.25 * rows_per_task.total()
+
+
 def test_an_hourly_load_does_not_shuffle_history(run, spark, shuffled, test_data, tmp_path, monkeypatch):
     run.step("adopt", history.adopt, open_tables(spark, str(test_data / "sf0.01")))
     medallion.catch_up(run)
