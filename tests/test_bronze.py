@@ -48,6 +48,11 @@ def test_a_line_is_readable_exactly_if_some_values_are_written_that_way(spark, p
     assert dict(parsed.select("line", F.when(parsed.readable, F.array(*names))).collect()) == expected
 
 
+def test_a_byte_order_mark_in_a_record_is_kept_even_on_the_first_line_of_a_task(spark):
+    lines = spark.createDataFrame([(csv_line(raw_row("\ufeff1")),)] * 2, "line string").coalesce(1)
+    assert values(landing.parse_lines(lines), "row_id") == ["\ufeff1"] * 2
+
+
 def test_empty_fields_are_null_whether_quoted_or_not(run, tmp_path):
     run.step("bronze", bronze.load_files, deliver(tmp_path / "in", "a.csv", "," * 20, ",".join(['""'] * 21)))
     assert bag(run.warehouse.read(BRONZE).select(*FEED_COLUMNS)) == {(None,) * 21: 2}

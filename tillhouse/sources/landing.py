@@ -77,9 +77,11 @@ def is_feed_header(line: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``readable`` and the feed columns, bound by position, to rows with a ``line``. Empty fields are null."""
-    fields = F.from_csv(F.when(F.col("readable"), F.col("line")), FEED_SCHEMA, _DOUBLED_QUOTES)
+    # An empty field in front keeps the parser from dropping a byte-order mark on the first line of each task.
+    padded = F.when(F.col("readable"), F.concat(F.lit(","), "line"))
+    fields = F.from_csv(padded, f"_pad string, {FEED_SCHEMA}", _DOUBLED_QUOTES)
     # A generator is evaluated once, whereas Spark would copy a plain projection into filters and join keys.
-    return lines.withColumn("readable", is_readable(F.col("line"))).select("*", F.inline(F.array(fields)))
+    return lines.withColumn("readable", is_readable(F.col("line"))).select("*", F.inline(F.array(fields))).drop("_pad")
 
 
 @contextmanager
