@@ -78,6 +78,34 @@ def test_the_outlook_continues_growth_and_season(spark):
     assert [sold for _, sold in found] == pytest.approx([1000 * amount(month) for month in range(36, 48)], rel=0.02)
 
 
+@pytest.mark.parametrize(
+    ("stray_day", "missing"),
+    [
+        (date(2020, 6, 1), "false"),
+        (date(2019, 6, 1), "false"),
+        (date(1900, 1, 1), "false"),
+        (None, "date_sk BETWEEN 14 AND 19"),
+        (None, "product_sk = 2 AND date_sk < 17"),
+    ],
+    ids=["stray sale last year", "stray sale in 2019", "stray sale in 1900", "closed for months", "late category"],
+)
+def test_odd_history_is_not_taken_for_growth_or_season(spark, stray_day, missing):
+    def amount(month: int) -> float:
+        return 100 * 1.2 ** (month / 12) * SEASON[month % 12]
+
+    star = monthly_star(spark, amount, 48, 1000)
+    facts = star.facts.union(star.facts.withColumn("product_sk", F.lit(2))).where(f"NOT ({missing})")
+    days = star.members[DATE_PAIR]
+    if stray_day:
+        days = days.union(spark.createDataFrame([(-1, stray_day)], days.schema))
+        facts = facts.union(spark.createDataFrame([(-1, Decimal(10), 1)], facts.schema))
+    products = spark.createDataFrame([(1, "WORKSHOP"), (2, "DEVICES")], star.members[PRODUCT].schema)
+    for model, first in ((forecast.backtest, 36), (forecast.outlook, 48)):
+        found = model(StarTables(facts, {DATE_PAIR: days, PRODUCT: products})).orderBy("category", "order_month")
+        expected = [1000 * amount(month) for month in range(first, first + 12)] * 2
+        assert [row.forecast_sales for row in found.collect()] == pytest.approx(expected, rel=0.03)
+
+
 def test_the_held_out_year_has_no_effect_on_its_forecast(spark):
     def forecasts(latest_year: int) -> list[float]:
         star = monthly_star(spark, lambda month: 100 + month if month < 24 else latest_year, 36, 10)
@@ -119,3 +147,13 @@ def test_planted_anomalies_are_found_among_ordinary_loads(spark):
     flagged = set(values(scored.where("is_anomaly"), "run_id"))
     assert scored.count() == len(rows)
     assert set(planted) <= flagged and len(flagged) <= len(planted) + 3 and not flagged & {40, -1}
+
+
+def test_a_young_feed_is_scored_and_an_unknown_one_is_not(spark):
+    fixed = {"feed": "new", "step": "bronze", "status": "ok", "rows_read": 100, "rows_rejected": 0}
+    rows = [fixed | {"run_id": hour, "scheduled_at": NOON + hour * HOUR} for hour in range(10)]
+    rows[8] |= {"rows_read": 1_000_000, "rows_rejected": 1_000_000}
+    rows[9] |= {"feed": "unknown"}
+    profiles = anomalies.learn_profiles(frame(spark, RUN_LOG, rows[:9]))
+    scored = anomalies.score_loads(frame(spark, RUN_LOG, rows), profiles)
+    assert [flag for _, flag in values(scored, "run_id", "is_anomaly")] == [False] * 8 + [True, None]

@@ -1,58 +1,61 @@
 """Each feed's normal Bronze load, and how far a load strays from it.
 
-Normal is measured by medians and quartiles, so that the odd loads in the history do not hide the next one.
+Normal is measured by medians and quartiles, so that the odd loads in the history do not hide the next one. Where there
+is little history, an hour of the day leans on its feed, and a feed on all feeds together, so every load is scored.
 Scores are in standard deviations; volume and duration are compared on a logarithmic scale.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
 from tillhouse.operators.joins import join_skewed
 from tillhouse.reports.monitoring import attempts, duration
+from tillhouse.scratch import materialize
 
 ALERT_SCORE = 3.5
-# With fewer loads than this, an hour of the day takes its feed's overall volume, and a feed is not scored.
-MIN_LOADS = 10
-# The least spread assumed, so that a feed that has never varied is not flagged for a change of a few percent.
-MIN_SPREAD = 0.15
+# What all feeds have in common counts for as much as this many loads of one.
+PRIOR_LOADS = 10
+# The spread expected before any load has been seen.
+PRIOR_SPREAD = 0.25
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_DISTANCE = 1.349
 
 
 def learn_profiles(run_log: DataFrame) -> DataFrame:
-    """One row for each feed: its usual volume at each hour of the day, its usual duration and its reject rate."""
-    loads = _loads(run_log)
-    hours = (
-        loads.groupBy("feed", F.hour("scheduled_at").alias("hour"))
-        .agg(F.count("*").alias("loads"), _usual(F.log1p("rows_read")).alias("volume"))
-        .where(F.col("loads") >= MIN_LOADS)
-        .groupBy("feed")
-        .agg(
-            # At most 24 entries.
-            F.map_from_entries(F.collect_list(F.struct("hour", "volume.centre"))).alias("hourly_volume"),
-            F.avg("volume.spread").alias("hourly_spread"),
-        )
-    )
-    feeds = loads.groupBy("feed").agg(
-        F.count("*").alias("loads"),
-        _usual(F.log1p("rows_read")).alias("volume"),
-        _usual(F.log1p("seconds")).alias("duration"),
-        ratio(F.sum("rows_rejected"), F.sum("rows_read")).alias("usual_reject_rate"),
+    """One row for each feed: its usual volume at each hour of the day, duration and reject rate, and their spreads."""
+    loads = materialize(_loads(run_log)).frame
+    centres = materialize(_centres(loads)).frame
+    # The median of n loads has pi / 2n of their variance. They lie nearer to it by that much, and others farther.
+    widening = F.sqrt(1 + math.pi / F.col("loads_per_hour"))
+    strays = join_skewed(loads, centres, ["feed"]).select(
+        "feed",
+        ((F.log1p("rows_read") - _usual_volume()) * widening).alias("volume"),
+        (F.log1p("seconds") - F.col("duration")).alias("duration"),
+        ratio("rows_rejected", "rows_read").alias("rejects"),
     )
-    return feeds.where(F.col("loads") >= MIN_LOADS).join(hours, "feed", "left")
+
+    def estimates(volume_variance: float, duration_variance: float, reject_rate: float) -> list[Column]:
+        return [
+            _shrunk(_variance("volume"), F.count("volume"), volume_variance).alias("volume_variance"),
+            _shrunk(_variance("duration"), F.count("duration"), duration_variance).alias("duration_variance"),
+            _shrunk(F.avg("rejects"), F.count("rejects"), reject_rate).alias("usual_reject_rate"),
+        ]
+
+    pooled = strays.agg(*estimates(PRIOR_SPREAD**2, PRIOR_SPREAD**2, 0.0)).first()
+    return centres.join(strays.groupBy("feed").agg(*estimates(*pooled)), "feed")
 
 
 def score_loads(run_log: DataFrame, profiles: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
     """Each successful Bronze attempt against its feed's profile.
 
-    It is an anomaly if it is unusually large or small, unusually slow, or rejects unusually many rows.
+    It is an anomaly if it is unusually large or small, unusually slow, or rejects unusually many rows. For a feed that
+    the profiles do not know, that is null like its scores.
     """
-    of_hour = F.try_element_at("hourly_volume", F.hour("scheduled_at"))
-    volume = F.coalesce(of_hour, "volume.centre")
-    spread = F.when(of_hour.isNull(), F.col("volume.spread")).otherwise(F.col("hourly_spread"))
     # Rejects are rare events; this root of a Poisson count has a standard deviation of 1 whatever its mean.
     rejected, expected = (
         2 * F.sqrt(count + 3 / 8) for count in (F.col("rows_rejected"), F.col("rows_read") * F.col("usual_reject_rate"))
@@ -63,16 +66,16 @@ def score_loads(run_log: DataFrame, profiles: DataFrame, alert_score: float = AL
         "load_id",
         "scheduled_at",
         "rows_read",
-        F.expm1(volume).alias("usual_rows"),
-        ((F.log1p("rows_read") - volume) / spread).alias("volume_score"),
+        F.expm1(_usual_volume()).alias("usual_rows"),
+        ((F.log1p("rows_read") - _usual_volume()) / F.sqrt("volume_variance")).alias("volume_score"),
         "seconds",
-        F.expm1("duration.centre").alias("usual_seconds"),
-        ((F.log1p("seconds") - F.col("duration.centre")) / F.col("duration.spread")).alias("duration_score"),
+        F.expm1("duration").alias("usual_seconds"),
+        ((F.log1p("seconds") - F.col("duration")) / F.sqrt("duration_variance")).alias("duration_score"),
         ratio("rows_rejected", "rows_read").alias("reject_rate"),
         "usual_reject_rate",
         (rejected - expected).alias("reject_score"),
     )
-    worst = F.greatest(F.abs("volume_score"), "duration_score", "reject_score", F.lit(0.0))
+    worst = F.greatest(F.abs("volume_score"), "duration_score", "reject_score")
     return scored.withColumn("is_anomaly", worst > alert_score)
 
 
@@ -82,7 +85,26 @@ def _loads(run_log: DataFrame) -> DataFrame:
     return attempts(loaded, "feed", "load_id", "scheduled_at", "rows_read", "rows_rejected", seconds)
 
 
-def _usual(value: Column) -> Column:
-    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75])
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE, F.lit(MIN_SPREAD))
-    return F.struct(quartiles[1].alias("centre"), spread.alias("spread"))
+def _centres(loads: DataFrame) -> DataFrame:
+    """Each feed's median ``volume`` and ``duration``, and in ``hourly_volume`` at most 24 entries."""
+    volume, seconds = (F.percentile_approx(F.log1p(name), 0.5) for name in ("rows_read", "seconds"))
+    feeds = loads.groupBy("feed").agg(volume.alias("volume"), seconds.alias("duration"))
+    hour = F.hour("scheduled_at").alias("hour")
+    hours = loads.groupBy("feed", hour).agg(volume.alias("own"), F.count("*").alias("n"))
+    # An hour's only load is no evidence of what is usual then.
+    entry = F.struct("hour", F.col("own") + (F.col("volume") - F.col("own")) / F.col("n"))
+    hourly = F.map_from_entries(F.collect_list(entry)).alias("hourly_volume")
+    return hours.join(feeds, "feed").groupBy(*feeds.columns).agg(hourly, F.avg("n").alias("loads_per_hour"))
+
+
+def _usual_volume() -> Column:
+    return F.coalesce(F.try_element_at("hourly_volume", F.hour("scheduled_at")), "volume")
+
+
+def _variance(name: str) -> Column:
+    quartiles = F.percentile_approx(name, [0.25, 0.75])
+    return ((quartiles[1] - quartiles[0]) / _QUARTILE_DISTANCE) ** 2
+
+
+def _shrunk(estimate: Column, loads: Column, prior: float) -> Column:
+    return (loads * F.zeroifnull(estimate) + PRIOR_LOADS * prior) / (loads + PRIOR_LOADS)

@@ -2,11 +2,13 @@
 
 Growth and season are first fitted to the sales of all categories together. Each category then moves away from that
 common shape only as far as the number of its sale lines gives evidence for, which keeps small ones stable.
+
+Months count by how much trade they saw, so a stray sale years ago, a closure or a late start is not taken for growth.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,8 +24,11 @@ YEAR = 12
 # line, and that of one category from the common shape.
 COMMON_EVIDENCE = 30
 CATEGORY_EVIDENCE = 5000
-# No yearly growth or decline beyond this factor is extrapolated.
-GROWTH_LIMIT = 3.0
+# A month with this share of the usual number of lines counts half.
+QUIET_SHARE = 0.05
+
+# Sums a value, over a group or a window.
+_Total = Callable[[Column], Column]
 
 
 def backtest(star: StarTables) -> DataFrame:
@@ -43,12 +48,18 @@ def outlook(star: StarTables) -> DataFrame:
 
 
 def _fitted(star: StarTables, months_ahead: int) -> DataFrame:
-    series = _monthly_series(star, months_ahead)
-    sums = (F.sum(name).alias(name) for name in ("seen", "lines"))
-    together = series.groupBy("order_month", "age", "known").agg(*sums)
-    common = _refine(together.withColumn("expected", F.lit(1.0)), [], COMMON_EVIDENCE).select("order_month", "expected")
-    fitted = _refine(series.join(common, "order_month"), ["category"], CATEGORY_EVIDENCE)
-    return fitted.withColumn("forecast_sales", F.round("expected", 2))
+    """Bend ``expected`` towards ``seen``. Every window holds at most one row for each month of the calendar."""
+    series = materialize(_weighted(_monthly_series(star, months_ahead))).frame
+    whole, same_month = Window.partitionBy("category"), Window.partitionBy("category", "month")
+    level = _excess(_sum_over(whole))
+
+    common_growth = F.lit(series.agg(_growth(F.sum, F.lit(1.0), COMMON_EVIDENCE)).first()[0])
+    growth = common_growth * _growth(_sum_over(whole), common_growth, CATEGORY_EVIDENCE)
+    series = _scaled(series.withColumn("expected", F.pow(growth, -F.col("age") / YEAR)), level)
+
+    seasons = series.groupBy("month").agg(_season(F.sum, COMMON_EVIDENCE).alias("common_season"))
+    factors = F.col("common_season"), level, _season(_sum_over(same_month), CATEGORY_EVIDENCE), F.zeroifnull(level)
+    return _scaled(series.join(seasons, "month"), *factors).withColumn("forecast_sales", F.round("expected", 2))
 
 
 def _monthly_series(star: StarTables, months_ahead: int) -> DataFrame:
@@ -64,40 +75,69 @@ def _monthly_series(star: StarTables, months_ahead: int) -> DataFrame:
         .withColumn("last_month", F.add_months(sold.agg(F.max("order_month")).scalar(), months_ahead))
         .where(F.months_between("last_month", "first_month") >= YEAR)
         .withColumn("order_month", F.explode(F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))))
-        .withColumn("age", F.months_between("last_month", "order_month"))
+        .withColumns({"age": F.months_between("last_month", "order_month"), "month": F.month("order_month")})
         .withColumn("known", F.col("age") >= YEAR)
     )
     return months.join(sold, ["category", "order_month"], "left").withColumns(
         {
             "seen": F.when(F.col("known"), F.greatest(F.col("sales").cast("double"), F.lit(0.0))),
-            "lines": F.when(F.col("known"), F.zeroifnull("lines")),
+            "lines": F.when(F.col("known"), F.zeroifnull("lines").cast("double")),
         }
     )
 
 
-def _refine(series: DataFrame, keys: Sequence[str], evidence: int) -> DataFrame:
-    """Bend ``expected`` towards ``seen``. Every window holds at most one row for each month of the calendar."""
-    whole = Window.partitionBy(*keys)
-    same_month = Window.partitionBy(*keys, F.month("order_month"))
-    known = F.col("known")
-
-    def excess(window: WindowSpec, counts: Column = known) -> Column:
-        seen, expected = (F.sum(F.when(counts, F.col(name))).over(window) for name in ("seen", "expected"))
-        return F.try_divide(seen, expected)
-
-    def belief(window: WindowSpec) -> Column:
-        lines = F.sum("lines").over(window)
-        return lines / (lines + evidence)
-
-    # Growth compares the months that have a year behind them with those a year earlier, so that seasons cancel.
-    later = known & (F.col("age") + YEAR <= F.col("oldest"))
-    yearly = F.coalesce(F.try_divide(excess(whole, later), excess(whole, F.col("age") >= 2 * YEAR)), F.lit(1.0))
-    yearly = F.least(F.greatest(yearly, F.lit(1 / GROWTH_LIMIT)), F.lit(GROWTH_LIMIT))
-    growth = F.pow(yearly, -belief(whole) * F.col("age") / YEAR)
-    season = 1 + belief(same_month) * (excess(same_month) - 1)
-    level = excess(whole)
-
-    series = series.withColumn("oldest", F.max("age").over(whole))
-    for factor in (growth, level, season, level):
+def _weighted(series: DataFrame) -> DataFrame:
+    """Add each month's ``weight``, null if it takes no part, and in ``before`` the same month a year earlier.
+
+    A category's history starts after its last whole year without a sale. From then on, a month counts less if it was
+    far quieter than is usual for the category or for all trade. For a small category an empty month is nothing unusual.
+    """
+    whole = Window.partitionBy("category")
+    in_order = whole.orderBy("order_month")
+    trade = series.groupBy("order_month").agg(F.sum("lines").alias("lines"))
+    trade = trade.select("order_month", _activity(F.col("lines"), Window.partitionBy()).alias("trade"))
+    silent = F.col("known") & (F.sum("lines").over(in_order.rowsBetween(1 - YEAR, 0)) == 0)
+    series = series.join(trade, "order_month").withColumn("silent", silent)
+    active = ~F.bool_or("silent").over(whole.orderBy("age")) & (F.col("trade") > 0)
+    series = series.withColumn("weight", F.when(active, F.col("trade") * _activity(F.col("lines") + 1, whole)))
+    return series.withColumn("before", F.lag(F.struct("weight", "seen", "lines"), YEAR).over(in_order))
+
+
+def _activity(lines: Column, window: WindowSpec) -> Column:
+    # The month of the average line, which unlike the average month does not depend on how many were empty.
+    usual = F.try_divide(F.sum(F.col("lines") ** 2).over(window), F.sum("lines").over(window))
+    return F.try_divide(lines**2, lines**2 + (QUIET_SHARE * usual) ** 2)
+
+
+def _growth(total: _Total, assumed: Column, evidence: int) -> Column:
+    """The yearly factor beyond the ``assumed`` one, from pairs of the same month that both took part.
+
+    What is shrunk is the change relative to the sum of both years, which lies within -1 and 1 whatever they sold.
+    """
+    pair = F.col("weight") * F.col("before.weight")
+    now, before = total(pair * F.col("seen")), total(pair * F.col("before.seen")) * assumed
+    lines = total(pair * F.sqrt(F.col("lines") * F.col("before.lines")))
+    change = F.zeroifnull(F.try_divide(now - before, now + before) * _belief(lines, evidence))
+    return (1 + change) / (1 - change)
+
+
+def _season(total: _Total, evidence: int) -> Column:
+    return 1 + _belief(total(F.col("weight") * F.col("lines")), evidence) * (_excess(total) - 1)
+
+
+def _excess(total: _Total) -> Column:
+    return F.try_divide(total(F.col("weight") * F.col("seen")), total(F.col("weight") * F.col("expected")))
+
+
+def _belief(lines: Column, evidence: int) -> Column:
+    return lines / (lines + evidence)
+
+
+def _sum_over(window: WindowSpec) -> _Total:
+    return lambda value: F.sum(value).over(window)
+
+
+def _scaled(series: DataFrame, *factors: Column) -> DataFrame:
+    for factor in factors:
         series = series.withColumn("expected", F.col("expected") * F.coalesce(factor, F.lit(1.0)))
     return series
