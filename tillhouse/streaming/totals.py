@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.convert import to_date, to_integer
-from tillhouse.functions.dates import epoch_micros, hour_start, month_start
+from tillhouse.functions.dates import hour_start, month_start
 from tillhouse.functions.measures import measures, summed_totals, totals
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.frames import stack
 from tillhouse.plans.runs import Counts
-from tillhouse.plans.updates import upsert
 from tillhouse.schema import DATE_PAIR, LOCATION, PRODUCT, TOTAL, Dimension, Table
 from tillhouse.sources.star import StarTables
 from tillhouse.sources.warehouse import Transaction
@@ -59,34 +58,30 @@ def dashboard_totals(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -
     return StreamJob(DASHBOARD_TOTALS.name, needed, step)
 
 
-def load_monitor(bronze_rows: DataFrame, late_after_days: int = 7, watermark: str = "1 day") -> StreamJob:
-    """Keep ``HOURLY_INDICATORS`` current from a stream of Bronze rows, the hour still in progress included.
+def load_monitor(bronze_rows: DataFrame, late_after_days: int = 7) -> StreamJob:
+    """Keep ``HOURLY_INDICATORS`` current from a stream of Bronze rows in any order, the hour in progress included.
 
-    A row is late if it was ordered more than ``late_after_days`` before it was loaded. An hour is closed, and its
-    state dropped, once load times have moved on by ``watermark``; rows must not arrive further out of order.
+    A row is late if it was ordered more than ``late_after_days`` before it was loaded. Each batch is added to the
+    stored counts, one row for each hour, so no hour is ever closed to a backfill.
     """
     loaded = F.col("_ingested_at")
     tested = bronze_rows.select(
-        # Watermarks need an instant, so the zoneless load time is taken as UTC.
-        F.timestamp_micros(epoch_micros(loaded)).alias("instant"),
         hour_start(loaded).alias("hour_start"),
         to_integer("row_id").isNull().alias("bad_id"),
         F.datediff(loaded.cast("date"), to_date("order_date")).alias("order_age"),
         is_blank("customer_id").alias("anonymous"),
     )
-    hours = (
-        tested.withWatermark("instant", watermark)
-        .groupBy(F.window("instant", "1 hour"), "hour_start")
-        .agg(
+
+    def step(tx: Transaction, batch: DataFrame) -> Counts:
+        added = batch.groupBy("hour_start").agg(
             F.count("*").alias("row_count"),
             F.count_if("bad_id").alias("bad_ids"),
             F.count_if(F.isnull("order_age")).alias("bad_dates"),
             F.count_if("anonymous").alias("no_customer"),
             F.count_if(F.col("order_age") > late_after_days).alias("late_rows"),
         )
-    )
-
-    def step(tx: Transaction, changed_hours: DataFrame) -> Counts:
-        return {"stored": upsert(tx, HOURLY_INDICATORS, changed_hours, ["hour_start"]).rows}
+        sums = (F.sum(name).alias(name) for name in added.columns[1:])
+        updated = stack([added, tx.read(HOURLY_INDICATORS)]).groupBy("hour_start").agg(*sums)
+        return {"stored": tx.replace(HOURLY_INDICATORS, updated).rows}
 
-    return StreamJob(HOURLY_INDICATORS.name, hours, step, output_mode="update")
+    return StreamJob(HOURLY_INDICATORS.name, tested, step)
