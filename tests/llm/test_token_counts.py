@@ -56,7 +56,8 @@ def test_stored_trees_follow_a_table_of_edits_and_encode_little(spark, tmp_path)
     edits += [(4, 2, -1, 2, None), (4, 3, 99, None, "!"), (9, 1, 0, 0, "no such document")]
     edits = spark.createDataFrame(edits, "doc_id long, edit_no int, start int, length int, replacement string")
     found = sorted(apply_edits(with_edits(spark.read.parquet(f"{tmp_path}/t"), edits)).collect())
-    assert [row.text for row in found] == [f"{long_text[4:200_000]} new words {long_text[200_010:]}", "born", None, "bc!"]
+    edited = f"{long_text[4:200_000]} new words {long_text[200_010:]}"
+    assert [row.text for row in found] == [edited, "born", None, "bc!"]
     assert [row.n_tokens for row in found] == [count(row.text) for row in found]
     assert found[0].n_tokens_before == count(long_text) and 0 < found[0].encoded_chars < 500
 
