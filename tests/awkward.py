@@ -8,6 +8,7 @@ breaking a tie is needed.
 from __future__ import annotations
 
 import csv
+import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.builders import HOUR, arrow_table, csv_line, raw_row
-from tillhouse.schema import BRONZE, FACTS, LANDING_FILES, LANDING_LINES, RUN_LOG, SALES_STAR, SILVER
+from tillhouse.schema import API_LINES, BRONZE, FACTS, LANDING_FILES, LANDING_LINES, RUN_LOG, SALES_STAR, SILVER
 from tillhouse.sources.landing import FEED_HEADER
 
 # The clocks of the tests' time zone skip this time.
@@ -81,8 +82,9 @@ def tables(seed: int = 0) -> dict[str, pa.Table]:
         LANDING_FILES.name: [{"source_file": name, "arrived_at": TIMES[0]} for name in ["lost.csv", *FILE_NAMES[1:]]],
         RUN_LOG.name: _run_log(random),
         **_star(random),
+        API_LINES.name: _api_lines(Random(seed)),
     }
-    declared = (BRONZE, SILVER, LANDING_LINES, LANDING_FILES, RUN_LOG, *SALES_STAR.tables)
+    declared = (BRONZE, SILVER, LANDING_LINES, LANDING_FILES, API_LINES, RUN_LOG, *SALES_STAR.tables)
     return {table.name: arrow_table(table, rows[table.name]) for table in declared} | _order_system(random)
 
 
@@ -135,6 +137,16 @@ def _landing_lines(random: Random) -> list[dict]:
     return [{"source_file": "headless.csv", "line_no": 2, "line": good}, *random.sample(lines, len(lines))]
 
 
+def _api_lines(random: Random) -> list[dict]:
+    sales = [_draw(random, RAW_POOLS) for _ in range(20)]
+    sales.append({"row_id": 7, "sales": 1.25, "City": "x", "billing": {"city": "y"}})
+    good = [json.dumps({"event": "sale", "sale": sale, "region": "outer"}, default=str) for sale in sales]
+    damaged = [None, "", "null", "[]", "<html>", '{"sale": null}', '{"sale": "x"}', "{'sale': {'row_id': '1'}}"]
+    damaged += [good[0][:50], good[0] * 2, f"{good[0]},{good[0]}", f"[{good[0]}]"]
+    bodies = [*good, f"  {good[0]} ", *damaged]
+    return [{"line_id": number, "source_file": "page.json", "body": body} for number, body in enumerate(bodies)]
+
+
 def _star(random: Random) -> dict[str, list[dict]]:
     """Dimensions with gaps in their keys and a few repeated members, and facts of which some are orphans."""
     star = {}

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import HOUR, NOON, bag, frame, raw_row, silver_line, store, values
-from tillhouse import ConstraintError, open_tables
-from tillhouse.plans import audits, gold, marts, silver
+from tillhouse import ConstraintError, SilverRules, open_tables
+from tillhouse.plans import audits, gold, lookups, marts, silver
 from tillhouse.reports import loads
 from tillhouse.schema import BRONZE, FACTS, LANDING_FILES, LANDING_LINES, QUARANTINE, RUN_LOG, SILVER
 
@@ -57,6 +57,30 @@ def test_the_quarantine_keeps_only_what_is_still_waiting(run):
     assert waiting == [("2", ["no_customer"]), ("x", ["bad_row_id"])]
 
 
+def test_audits_read_dates_as_the_feed_writes_them_and_keep_a_bad_redelivery(run):
+    rules = SilverRules(day_first=True, business_rules=True)
+    again = raw_row(1, order_date="11/25/2024", _ingested_at=NOON + HOUR)
+    store(run.warehouse, BRONZE, raw_row(1, order_date="25/11/2024"), again, raw_row(2, customer_id=None))
+    run.step("silver", silver.merge, rules)
+    held = bag(run.warehouse.read(QUARANTINE).drop("reasons"))
+    run.step("quarantine", audits.follow_up_quarantine, rules)
+    assert bag(run.warehouse.read(QUARANTINE).drop("reasons")) == held and held.total() == 2
+    run.step("routing", audits.route_bronze, rules)
+    assert values(run.warehouse.read("routed_rows").where("route = 'approved'"), "order_date") == ["25/11/2024"]
+    store(run.warehouse, BRONZE, raw_row(3, order_date="26/11/2024"))
+    run.step("indicators", audits.record_load_indicators, rules)
+    assert values(run.warehouse.read("load_indicators"), "rejected", "transformed") == [(2, 2)]
+
+
+def test_the_lookup_tables_take_in_only_new_rows(run):
+    for number in (1, 2):
+        store(run.warehouse, BRONZE, raw_row(f"0{number}", customer_id=f"C{number}", _ingested_at=NOON + number * HOUR))
+        store(run.warehouse, SILVER, silver_line(number, customer_id=f"C{number}", _processed_at=NOON + number * HOUR))
+        assert run.step("lookup tables", lookups.refresh) == {"silver_by_customer": 1, "bronze_by_id": 1}
+    evidence = lookups.customer_evidence(run.warehouse.snapshot(), ["C2", "c1", "C2"])
+    assert values(evidence, "customer_id", "row_id", "raw_row_id") == [("C2", 2, "02")]
+
+
 def test_constraint_violations_are_stored_or_fail_the_run(run):
     store(run.warehouse, BRONZE, raw_row(1, postal_code=" " + "9" * 20))
     assert run.step("check", audits.check_silver_constraints, strict=True) == {"violations": 0}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from tests.builders import HOUR, all_texts, bag, csv_line, deliver, frame, raw_row, settings, store, values
 from tillhouse import LandingFolder
 from tillhouse.functions.dates import utc_now
-from tillhouse.plans import bronze
-from tillhouse.schema import BRONZE, FEED_COLUMNS, LANDING_LINES, UNREADABLE_LINES
+from tillhouse.plans import bronze, medallion
+from tillhouse.queries.bronze import bronze_load_append
+from tillhouse.schema import BRONZE, EVIDENCE, FEED_COLUMNS, LANDING_LINES, SKIPPED_FILES, UNREADABLE_LINES
 from tillhouse.sources import archive, landing
 from tillhouse.sources.erp import OrderSystem
 from tillhouse.sources.landing import FEED_HEADER
@@ -63,7 +65,7 @@ def test_unreadable_lines_are_set_aside_with_their_place(run, tmp_path):
     good = csv_line(raw_row(1))
     damaged = ["", good[:30], good + ",extra", '"' + good, 'a"b' + good]
     counts = run.step("bronze", bronze.load_files, deliver(tmp_path / "in", "store 1+2 100%.csv", good, *damaged))
-    assert counts == {"rows_read": 6, "rows_rejected": 5, "inserted": 1, "skipped": 0}
+    assert counts == {"rows_read": 6, "rows_rejected": 5, "inserted": 1, "skipped": 0, "files_skipped": 0}
     kept = values(run.warehouse.read(UNREADABLE_LINES), "line_no", "line", "_source_file")
     assert kept == [(number, line, "store 1+2 100%.csv") for number, line in enumerate(damaged, start=3)]
 
@@ -95,7 +97,7 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         text = folder.read(spark.read)
         assert text.select("_offset").distinct().count() > 20
-        with landing.numbered_lines(text, skip=1) as numbered:
+        with folder.numbered_lines(text, skip=1) as numbered:
             assert numbered.rows == len(lines)
             assert values(numbered.frame, "line_no", "line") == list(enumerate(lines, start=2))
             # As after the loss of the executors that held the text.
@@ -110,7 +112,7 @@ def test_other_line_ends_encodings_and_compression(run, tmp_path):
     (tmp_path / "in" / "b.csv.gz").write_bytes(gzip.compress(content))
     run.step("bronze", bronze.load_files, LandingFolder(str(tmp_path / "in"), encoding="ISO-8859-1"))
     stored = values(run.warehouse.read(BRONZE), "_source_file", "city")
-    assert stored == [("a.csv", "São João"), ("b.csv.gz", "São João")]
+    assert stored == [("b.csv.gz", "São João"), ("old/a.csv", "São João")]
 
 
 def test_a_line_in_the_wrong_encoding_is_set_aside_instead_of_mangled(run, tmp_path):
@@ -121,17 +123,51 @@ def test_a_line_in_the_wrong_encoding_is_set_aside_instead_of_mangled(run, tmp_p
     assert run.warehouse.read(UNREADABLE_LINES).select(F.col("line").cast("binary")).first()[0] == line
 
 
-@pytest.mark.parametrize("name", ["_in/a 1%.csv", "", "after-3-of-b.csv"])
+@pytest.mark.parametrize("name", ["_in/a 1%.csv", "", "after-3-of-b.csv", "продажи" * 40])
 def test_an_archived_file_comes_back_whole_from_its_pieces(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(archive, "PIECE_RECORDS", 3)
     # A byte-order mark would be lost if a record ever stood at the start of a piece.
     rows = [{"source_file": name, "line_no": number, "line": f"\ufeff{number}"} for number in range(1, 12)]
     folder = archive.restore_files(frame(spark, LANDING_LINES, reversed(rows)), str(tmp_path / "in 100%"))
-    assert len(list((tmp_path / "in 100%").iterdir())) == 4
-    with landing.numbered_lines(folder.read(spark.read), skip=1) as lines:
+    assert len(list((tmp_path / "in 100%").glob("*.csv"))) == 4
+    with folder.numbered_lines(folder.read(spark.read), skip=1) as lines:
         assert bag(lines.frame) == bag(frame(spark, LANDING_LINES, rows[1:]))
 
 
+def test_a_file_is_known_by_its_whole_path_within_the_folder(run, spark, tmp_path):
+    names = ["after-3-of-b.csv", "s1/sales.csv", "s2/sales.csv", "продажи" * 14 + ".csv"]
+    for number, name in enumerate(names):
+        deliver((tmp_path / "in" / name).parent, name.rpartition("/")[2], raw_row(number))
+    assert medallion.receive(run, LandingFolder(str(tmp_path / "in")))["archive"]["files"] == 4
+    assert values(run.warehouse.read(EVIDENCE), "source_file", "line_no") == [(name, 2) for name in names]
+    loaded = bronze_load_append(spark, run.warehouse.root)
+    assert values(loaded, "row_id", "_source_file") == [(str(number), name) for number, name in enumerate(names)]
+
+
+def test_files_that_are_not_read_are_reported(run, tmp_path):
+    deliver(tmp_path / "in" / "south", ".upload", raw_row(1))
+    deliver(tmp_path / "in", "_north.csv", raw_row(2))
+    folder = deliver(tmp_path / "in", "west.csv", raw_row(3))
+    counts = run.step("bronze", bronze.load_files, folder)
+    assert (counts["inserted"], counts["files_skipped"]) == (1, 2)
+    assert values(run.warehouse.read(SKIPPED_FILES), "_source_file") == ["_north.csv", "south/.upload"]
+    medallion.receive(run, folder)
+    checked = values(run.warehouse.read("file_integrity"), "source_file", "total_lines")
+    assert checked == [("_north.csv", 0), ("south/.upload", 0), ("west.csv", 2)]
+
+
+def test_records_of_several_lines_are_put_together_across_splits(run, spark, tmp_path):
+    # Made-up names full of line breaks, and a last record that is cut on purpose.
+    names = ["a\r\nb", "\r\n", '"\r\n\r\n""', "plain", "x\ry\nz", f"\r\n{csv_line(raw_row(0))}\r\n"]
+    rows = [raw_row(number, customer_name=name, profit=name) for number, name in enumerate(names * 3)]
+    folder = replace(deliver(tmp_path / "in", "a.csv", *rows, '1,"cut'), multiline=True)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        run.step("bronze", bronze.load_files, folder)
+    stored = bag(run.warehouse.read(BRONZE).select(*FEED_COLUMNS))
+    assert stored == {tuple(row[name] for name in FEED_COLUMNS): 1 for row in rows}
+    assert values(run.warehouse.read(UNREADABLE_LINES), "line") == ['1,"cut']
+
+
 def test_documents_are_flattened_to_text_and_bad_responses_set_aside(run, tmp_path):
     # Made-up responses of a sales API; the last three are broken on purpose.
     sale = {"id": 7, "amount": "12,50", "customer": {"id": "C1", "name": " Ana "}, "unknown": [1]}

@@ -6,14 +6,17 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import HOUR, NOON, deliver, raw_row, silver_line, store, values
+from tests.builders import HOUR, NOON, deliver, frame, raw_row, silver_line, store, values
 from tillhouse import ConstraintError, StarTables
-from tillhouse.operators import screening
-from tillhouse.plans import compaction, gold, marts, medallion, repairs, summary
+from tillhouse.plans import compaction, gold, marts, medallion, repairs, silver, summary, withdrawals
 from tillhouse.plans.summary import MONTHLY_SUMMARY
+from tillhouse.plans.updates import upsert
+from tillhouse.queries.gold import gold_fact_corrections
 from tillhouse.reports.dashboard import Slicers
 from tillhouse.schema import BRONZE, CUSTOMER, DATE_PAIR, FACTS, LOCATION, PRODUCT, SILVER
+from tillhouse.sources.warehouse import FOLDER
 
 
 def load(run, *lines):
@@ -51,6 +54,49 @@ def test_facts_without_their_members_are_never_published(run, monkeypatch):
     assert list(run.warehouse.snapshot().tables) == [SILVER.name]
 
 
+@pytest.mark.parametrize("customers", [1, 50], ids=["read whole", "narrowed to the batch"])
+def test_a_surrogate_key_that_is_taken_fails_the_load(run, monkeypatch, customers):
+    load(run, *(silver_line(number, customer_id=f"C{number}") for number in range(customers)))
+    monkeypatch.setattr(gold, "new_keys", lambda *args, **kwargs: F.lit(1).cast("bigint"))
+    store(run.warehouse, SILVER, silver_line(99, customer_id="new"))
+    with pytest.raises(ConstraintError, match="customer_sk: 1 repeated"):
+        run.step("dimensions", gold.merge_dimensions)
+
+
+def test_gold_follows_a_rebuild_that_moves_a_sale_to_a_lower_id(run):
+    store(run.warehouse, BRONZE, raw_row(10, order_id="A"), raw_row(11))
+    medallion.catch_up(run)
+    store(run.warehouse, BRONZE, raw_row(5, order_id="A"))
+    run.step("silver", silver.rebuild)
+    assert run.step("gold", gold.merge_facts)["fact_sales"] == run.step("gold", gold.merge)["fact_sales"] == 2
+    assert values(run.warehouse.read(FACTS), "row_id", "fact_sk") == [(5, 3), (11, 2)]
+
+
+def test_a_withdrawn_load_gives_way_to_what_it_displaced_and_never_returns(run):
+    faulty = [raw_row(row_id, sales="999", _load_id="faulty", _ingested_at=NOON - HOUR) for row_id in (1, 2, 3)]
+    store(run.warehouse, BRONZE, *faulty, raw_row(2), raw_row(4, order_id="O3"), raw_row(5))
+    medallion.catch_up(run)
+    assert [run.step("undo", withdrawals.withdraw_load, "faulty")["withdrawn"] for _ in range(2)] == [1, 0]
+    price = Decimal("10.50")
+    facts = values(run.warehouse.read(FACTS), "row_id", "fact_sk", "sales")
+    assert facts == [(2, 2, price), (4, 5, price), (5, 4, price)]
+    run.step("silver", repairs.apply_latest_deliveries)
+    assert (values(run.warehouse.read(SILVER), "row_id"), run.warehouse.read(BRONZE).count()) == ([2, 4, 5], 6)
+
+
+def test_a_correction_of_any_one_column_is_reported(run, spark):
+    changes = {"customer_id": "C2", "product_id": "P2", "city": "X", "order_date": date(2020, 1, 1), "ship_date": None}
+    changes |= {"ship_mode": "Air", "sales": Decimal(1), "quantity": 9, "discount": Decimal(0), "profit": Decimal(0)}
+    load(run, *map(silver_line, range(len(changes) + 1)))
+    corrected = [silver_line(number, **{name: value}) for number, (name, value) in enumerate(changes.items())]
+    with run.warehouse.transaction() as tx:
+        upsert(tx, SILVER, frame(spark, SILVER, corrected), ["row_id"])
+    reported = gold_fact_corrections(spark, run.warehouse.root).orderBy("fact_sk").collect()
+    cells = [(name, row[f"old_{name}"], row[f"new_{name}"]) for row in reported for name in changes]
+    assert [(name, new) for name, old, new in cells if old != new] == list(changes.items())
+    assert run.step("gold", gold.apply_corrections)["updated"] == len(reported) == len(changes)
+
+
 def test_facts_wait_for_lines_whose_members_are_not_loaded_yet(run):
     store(run.warehouse, SILVER, silver_line(1))
     run.step("dimensions", gold.merge_dimensions)
@@ -71,8 +117,7 @@ def test_a_correction_in_silver_reaches_its_fact_which_keeps_its_key(run):
 
 
 @pytest.mark.parametrize("job", [medallion.hourly_increment, medallion.full_refresh])
-def test_loads_into_a_table_much_larger_than_the_batch(run, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(screening, "NARROW_FROM_ROWS", 0)
+def test_loads_into_a_table_much_larger_than_the_batch(run, tmp_path, job):
     history = [raw_row(number, customer_id=f"C{number}", product_id=None) for number in range(200)]
     job(run, deliver(tmp_path / "history", "a.csv", *history))
     same_sale, known_customer = history[7] | {"row_id": "500"}, raw_row(501, customer_id="C9")
@@ -84,7 +129,7 @@ def test_loads_into_a_table_much_larger_than_the_batch(run, tmp_path, monkeypatc
     assert values(run.warehouse.read(CUSTOMER.table), "customer_sk") == list(range(1, 202))
 
 
-def test_each_slicer_is_optional(run):
+def test_each_slicer_is_optional_and_may_have_several_values(run):
     load(run, silver_line(1), silver_line(2, city="X", region="WEST"), silver_line(3, order_date=date(2023, 1, 5)))
     star = StarTables.read(run.warehouse.snapshot())
     expected = {
@@ -92,6 +137,8 @@ def test_each_slicer_is_optional(run):
         Slicers(year=2024): [1, 2],
         Slicers(quarter=4, region="NORTH"): [1],
         Slicers(category=""): [],
+        Slicers(year=(2023, 2024, 2023), quarter=(), region=("WEST", "NORTH")): [1, 2, 3],
+        Slicers(quarter=(1, 2), category=("WORKSHOP", "DEVICES")): [3],
     }
     assert {slicers: values(slicers.apply(star).facts, "row_id") for slicers in expected} == expected
 
@@ -123,18 +170,18 @@ def test_the_export_lies_in_month_folders_and_a_rerun_replaces_it(run):
 
 
 def test_the_summary_rewrites_only_the_months_of_new_rows(run):
-    def files_by_month() -> dict[date, str]:
+    def folders_by_month() -> dict[date, str]:
         tables = run.warehouse.snapshot()
-        rows = tables.scan(MONTHLY_SUMMARY, tables.segments(MONTHLY_SUMMARY), with_file=True)
-        return dict(values(rows, "order_month", "_file"))
+        rows = tables.scan(MONTHLY_SUMMARY, tables.segments(MONTHLY_SUMMARY), with_folder=True)
+        return dict(values(rows, "order_month", FOLDER))
 
     january, november = date(2024, 1, 1), date(2024, 11, 1)
     store(run.warehouse, SILVER, silver_line(1), silver_line(2, region="WEST"), silver_line(3, order_date=january))
     run.step("summary", summary.update)
-    before = files_by_month()
+    before = folders_by_month()
     store(run.warehouse, SILVER, silver_line(4, _processed_at=NOON + HOUR))
     assert [run.step("summary", summary.update)["rewritten"] for _ in range(2)] == [2, 0]
-    after = files_by_month()
+    after = folders_by_month()
     assert after[january] == before[january] and after[november] != before[november]
     stored = values(run.warehouse.read(MONTHLY_SUMMARY), "order_month", "region", "line_count")
     assert stored == [(january, "NORTH", 1), (november, "NORTH", 2), (november, "WEST", 1)]

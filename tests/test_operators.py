@@ -19,11 +19,11 @@ from tillhouse.operators.keys import new_keys
 from tillhouse.scratch import Counted
 
 
-@pytest.mark.parametrize("at_most", [500, 10**9])
-def test_new_keys_have_no_gaps_and_do_not_depend_on_partitioning(spark, at_most):
+def test_new_keys_have_no_gaps_and_do_not_depend_on_partitioning(spark):
     def numbered(partitions: int) -> list[tuple[int, str]]:
         rows = spark.range(500).selectExpr("concat('member ', id) AS name").repartition(partitions)
-        return values(rows.withColumn("key", new_keys(Counted(rows, at_most), ["name"], after=2**40)), "key", "name")
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return values(rows.withColumn("key", new_keys(rows, ["name"], after=2**40)), "key", "name")
 
     keys = numbered(1)
     assert [key for key, _ in keys] == list(range(2**40 + 1, 2**40 + 501))
@@ -62,19 +62,17 @@ def test_a_composite_key_is_compared_column_by_column(spark):
         enforce_keys(Key("place", rows, ["x", "y"]), Key("x alone", rows, ["x"]))
 
 
-def test_narrowing_keeps_every_match_and_little_else(spark, monkeypatch):
-    monkeypatch.setattr(screening, "NARROW_FROM_ROWS", 0)
-    monkeypatch.setattr(screening, "FILTER_WORDS", 64)
-    stored = spark.range(50_000).selectExpr("id", "nullif(id % 7, 0) AS part")
-    batch = stored.where("id % 100 = 0")
-    narrowed = screening.narrow_to_batch(Counted(stored, 50_000), Counted(batch, 500), ["id", "part"])
-    assert set(bag(batch)) <= set(bag(narrowed))
-    assert narrowed.count() < 5000
-
-
-def test_a_batch_beyond_the_capacity_of_the_filter_is_not_broadcast(spark):
-    stored, too_many = spark.range(1), screening.FILTER_CAPACITY + 1
-    assert screening.narrow_to_batch(Counted(stored, 100 * too_many), Counted(stored, too_many), ["id"]) is stored
+@pytest.mark.parametrize("key", ["id", "concat('é', id, string(X'ff'))"], ids=["number", "text"])
+@pytest.mark.parametrize("most_cells", [40, 4096])
+def test_narrowing_keeps_every_match_and_reads_little_else(spark, monkeypatch, key, most_cells):
+    monkeypatch.setattr(screening, "MAX_CELLS", most_cells)
+    columns = "id", f"if(id = 7, NULL, {key}) AS key", "nullif(id % 7, 0) AS part"
+    stored = spark.range(-20_000, 30_000).selectExpr(*columns)
+    # Recent keys, two late ones and a null.
+    batch = stored.where("id > 29500 AND id % 3 = 0 OR id IN (-15000, 7, 12345)")
+    narrowed = screening.narrow_to_batch(Counted(stored, 50_000), Counted(batch, 169), ["key", "part"])
+    assert values(narrowed, "id") == values(batch, "id")
+    assert stored.where(screening.within_ranges_of(batch, "key")).count() < 1000
 
 
 def test_components_equal_those_found_by_merging_sets(spark):

@@ -75,6 +75,7 @@ def test_query_returns_what_its_sql_states(result, data_dirs, name, data_set):
 def test_estimates_are_finite(result, name, data_set):
     numbers = [value for row in result.to_pylist() for value in row.values() if isinstance(value, float)]
     assert all(abs(number) < float("inf") for number in numbers)
+    assert result.num_rows or data_set != "sample"
 
 
 @pytest.mark.parametrize(

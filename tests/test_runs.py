@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -13,7 +14,7 @@ from tillhouse import Run, Warehouse
 from tillhouse.plans import medallion, silver
 from tillhouse.plans.runs import read_run_log
 from tillhouse.queries import monitoring
-from tillhouse.schema import BRONZE, FACTS, SILVER
+from tillhouse.schema import BRONZE, EVIDENCE, FACTS, SILVER
 from tillhouse.scratch import materialize, scratch_folder
 from tillhouse.session import in_parallel
 
@@ -27,7 +28,7 @@ def test_each_step_is_logged_with_its_counts_and_lineage(run, tmp_path):
     assert found == [("bronze", "ok", 3, 1), ("silver", "ok", 2, 1), ("gold", "ok", 1, 0)]
     assert [row.origin for row in log] == [[folder.path], ["bronze_raw"], ["silver_lines"]]
     assert log[1].transformation == "tillhouse.plans.silver.merge"
-    assert log[1].destination == ["quarantine", "silver_lines"]
+    assert log[1].destination == ["known_sales", "quarantine", "silver_lines"]
     assert all(row.started_at < row.ended_at and row.load_id == run.load_id for row in log)
 
 
@@ -49,6 +50,30 @@ def test_a_stopped_run_shows_as_pending_and_a_restart_redoes_nothing(run, spark,
     assert values(monitoring.load_count_reconciliation(spark, run.warehouse.root), "status") == ["match"]
 
 
+@pytest.mark.parametrize("rebuild", [False, True])
+def test_a_job_that_is_restarted_at_every_step_stores_nothing_twice(run, tmp_path, rebuild):
+    def lose_power(planned: str, step: str) -> None:
+        if step == planned:
+            raise OSError("power lost")
+
+    folder = deliver(tmp_path / "in", "a.csv", raw_row(1), raw_row(2), raw_row(None))
+    for step in ("bronze", "silver", "gold", "dashboard"):
+        with pytest.raises(OSError, match="power lost"):
+            medallion.to_dashboard(replace(run, on_step=partial(lose_power, step)), folder, rebuild=rebuild)
+    assert "dashboard" not in run.warehouse.snapshot().tables
+    counts = medallion.to_dashboard(run, folder, rebuild=rebuild)
+    assert (counts["bronze"]["inserted"], counts["dashboard"]["facts"]) == (3, 2)
+    stored = [values(run.warehouse.read(table), "row_id") for table in (BRONZE, "quarantine", SILVER, FACTS)]
+    assert stored == [[None, "1", "2"], [None], [1, 2], [1, 2]]
+
+
+def test_a_delivery_is_received_once_for_each_load_id(run, tmp_path):
+    folder = deliver(tmp_path / "in", "a.csv", raw_row(1))
+    for load_id in ("first", "second", "first"):
+        medallion.receive(replace(run, load_id=load_id), folder)
+    assert values(run.warehouse.read(EVIDENCE), "_load_id") == ["first", "second"]
+
+
 def test_a_step_at_work_is_logged_as_running(run):
     def look_at_log(tx):
         assert values(read_run_log(run.warehouse), "status", "ended_at") == [("running", None)]

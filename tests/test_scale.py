@@ -7,19 +7,21 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from functools import partial
 from pathlib import Path
 from threading import Event
 
 import duckdb
 import pytest
 
-from tests.builders import bag, deliver, raw_row, settings
-from tillhouse import open_tables
-from tillhouse.operators import keys, screening
-from tillhouse.plans import history, medallion
+from tests.builders import bag, deliver, raw_row, settings, silver_line, store
+from tillhouse import StarTables, open_tables
+from tillhouse.plans import compaction, gold, history, medallion
 from tillhouse.queries.catalog import QUERIES
+from tillhouse.reports.dashboard import Slicers, sliced_visuals
 from tillhouse.reports.duplicates import repeated_sales
-from tillhouse.schema import LAYER_TABLES
+from tillhouse.schema import BRONZE, CORE_TABLES, SILVER
 
 # For each table, which columns get one and the same value in a third of its rows. Thirds with the same first
 # number do not overlap, and others are independent.
@@ -31,6 +33,8 @@ HOT_VALUES = {
     },
     "silver_lines": {(1, 0): {"customer_id": "'hot'"}, (2, 0): {"product_id": "'hot'"}, (3, 0): {"order_id": "'hot'"}},
     "fact_sales": {(1, 0): {"customer_sk": "7"}, (2, 0): {"product_sk": "7"}, (3, 0): {"location_sk": "7"}},
+    "lineitem": {(1, 0): {"l_partkey": "7"}},
+    "orders": {(1, 0): {"o_custkey": "7"}},
 }
 # Nothing is small enough to broadcast, and Spark's thresholds for a skewed partition shrink with the data.
 CLUSTER_IN_MINIATURE = {
@@ -61,31 +65,45 @@ MEETING_HOT_KEYS = [
     "dashboard_refresh",
     "slicer_cube",
     "top_products_per_slice",
+    "star_view_export",
+    "sliced_dashboard",
+    "gold_serving_layout",
+    "averages_by_discount",
+    "discount_margin_model",
+    "erp_extract_to_bronze",
+    "silver_gated_load",
+    "customer_evidence_lookup",
+    "stream_silver_merge",
+    "stream_keyed_dedup",
+    "stream_dashboard_totals",
+    "stream_load_monitor",
 ]
 
 
 @pytest.fixture(scope="module")
 def hot_data(test_data, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("hot")
-    for table in LAYER_TABLES:
+    scales = {table.name: "sf0.1" for table in CORE_TABLES}
+    scales |= dict.fromkeys(("lineitem", "orders", "customer", "part", "nation", "region"), "sf0.01")
+    for table, scale in scales.items():
         changes = [
             f"if(hash(file_row_number, {draw}) % 3 = {third}, {value}, {name}) AS {name}"
-            for (draw, third), hot in HOT_VALUES.get(table.name, {}).items()
+            for (draw, third), hot in HOT_VALUES.get(table, {}).items()
             for name, value in hot.items()
         ]
         columns = "* EXCLUDE (file_row_number)" + (f" REPLACE ({', '.join(changes)})" if changes else "")
-        source = f"read_parquet('{test_data}/sf0.1/{table.name}.parquet', file_row_number = true)"
-        target = folder / f"{table.name}.parquet"
+        source = f"read_parquet('{test_data}/{scale}/{table}.parquet', file_row_number = true)"
+        target = folder / f"{table}.parquet"
         duckdb.execute(f"COPY (SELECT {columns} FROM {source}) TO '{target}' (ROW_GROUP_SIZE 2048)")
     return str(folder)
 
 
 @pytest.fixture(scope="module")
-def shuffled(spark, spark_folder: Path) -> Callable[[Callable[[], object]], list[list[int]]]:
-    """Runs an action and returns, for each of its stages, how many shuffled rows each task received."""
+def task_metrics(spark, spark_folder: Path) -> Callable[..., list[list[int]]]:
+    """Runs an action and returns, for each of its stages, one metric of each task."""
     (log,) = (spark_folder / "events").glob("local-*")
 
-    def measure(action: Callable[[], object]) -> list[list[int]]:
+    def measure(kind: str, metric: str, action: Callable[[], object]) -> list[list[int]]:
         label, start = uuid.uuid4().hex, log.stat().st_size
         spark.sparkContext.setLocalProperty("measurement", label)
         action()
@@ -95,12 +113,24 @@ def shuffled(spark, spark_folder: Path) -> Callable[[Callable[[], object]], list
             if event.get("Properties", {}).get("measurement") == label:
                 stages.update(event["Stage IDs"])
             elif event.get("Stage ID") in stages and "Task Metrics" in event:
-                received[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+                received[event["Stage ID"]].append(event["Task Metrics"][kind][metric])
         return list(received.values())
 
     return measure
 
 
+@pytest.fixture(scope="module")
+def shuffled(task_metrics) -> Callable[[Callable[[], object]], list[list[int]]]:
+    """For each stage of an action, how many shuffled rows each task received."""
+    return partial(task_metrics, "Shuffle Read Metrics", "Total Records Read")
+
+
+@pytest.fixture(scope="module")
+def rows_read(task_metrics) -> Callable[[Callable[[], object]], int]:
+    """How many rows an action read from files."""
+    return lambda action: sum(map(sum, task_metrics("Input Metrics", "Records Read", action)))
+
+
 def events(log: Path, start: int) -> Iterator[dict]:
     wanted = (b'{"Event":"SparkListenerJobStart"', b'{"Event":"SparkListenerTaskEnd"')
     with log.open("rb") as lines:
@@ -126,17 +156,46 @@ def test_the_duplicate_report_spreads_sales_that_occur_equally_often(spark):
     assert max(rows_per_task.values()) < 0.25 * rows_per_task.total()
 
 
-def test_an_hourly_load_does_not_shuffle_history(run, spark, shuffled, test_data, tmp_path, monkeypatch):
+def test_an_hourly_load_does_not_shuffle_history(run, spark, shuffled, test_data, tmp_path):
     run.step("adopt", history.adopt, open_tables(spark, str(test_data / "sf0.01")))
     medallion.catch_up(run)
-    monkeypatch.setattr(screening, "NARROW_FROM_ROWS", 0)
     folder = deliver(tmp_path / "in", "hour.csv", *map(raw_row, range(10**9, 10**9 + 5)))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         stages = shuffled(lambda: medallion.hourly_increment(run, folder))
     assert 0 < max(map(sum, stages)) < 50
 
 
-def test_a_load_comes_out_the_same_while_executors_are_being_lost(spark, data_dirs, monkeypatch):
+def test_an_hourly_load_reads_no_more_as_history_grows_tenfold(run, rows_read, tmp_path):
+    def sale(number: int, **changes) -> dict:
+        return raw_row(10**6 + number, customer_id=f"C{10**6 + number}") | changes
+
+    def hour(name: str, first: int) -> None:
+        # Five new sales, and a late duplicate of one of the oldest under a new id.
+        rows = [*map(sale, range(first, first + 5)), sale(7, row_id=str(10**6 + first + 5))]
+        assert medallion.hourly_increment(run, deliver(tmp_path / name, "a.csv", *rows))["gold"]["inserted"] == 5
+
+    read = []
+    for name, numbers in (("young", range(1000)), ("old", range(2000, 11_000))):
+        store(run.warehouse, BRONZE, *map(sale, numbers))
+        medallion.catch_up(run)
+        read.append(rows_read(partial(hour, name, numbers.stop)))
+    assert read[1] < 1.05 * read[0]
+
+
+def test_one_quarter_is_served_without_the_facts_of_other_months(run, rows_read):
+    def read_for(slicers: Slicers) -> int:
+        return rows_read(sliced_visuals(StarTables.read(run.warehouse.snapshot()), slicers).collect)
+
+    for first in (0, 1200):
+        lines = (silver_line(first + number, order_date=date(2024, number % 12 + 1, 9)) for number in range(1200))
+        store(run.warehouse, SILVER, *lines)
+        run.step("gold", gold.merge)
+        if not first:
+            run.step("compaction", compaction.compact_facts)
+    assert 600 <= read_for(Slicers(2024, 2)) < 650 and 2400 <= read_for(Slicers())
+
+
+def test_a_load_comes_out_the_same_while_executors_are_being_lost(spark, data_dirs):
     def lose_all_shuffle_output() -> None:
         executor = spark.sparkContext._jsc.sc().env()
         for pause in range(1, 30):
@@ -147,7 +206,6 @@ def test_a_load_comes_out_the_same_while_executors_are_being_lost(spark, data_di
     def build_star():
         return bag(QUERIES["gold_initial_build"](spark, data_dirs["sample"]))
 
-    monkeypatch.setattr(keys, "SINGLE_BUCKET_ROWS", 0)
     undisturbed, finished = build_star(), Event()
     with ThreadPoolExecutor(1) as pool:
         losses = pool.submit(lose_all_shuffle_output)

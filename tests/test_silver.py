@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import HOUR, NOON, bag, raw_row, silver_line, store, values
 from tillhouse import ConstraintError, SilverRules
-from tillhouse.plans import repairs, silver
+from tillhouse.plans import gate, repairs, silver
 from tillhouse.schema import BRONZE, FEED_COLUMNS, QUARANTINE, SILVER
 
 either_load = pytest.mark.parametrize("load", [silver.rebuild, silver.merge])
@@ -81,6 +81,7 @@ def test_nothing_is_published_if_deduplication_lets_a_repeat_through(run, monkey
         ("clean_keys", [raw_row(1, order_id="A"), raw_row(2, order_id=" A")], "row_id", [1, 2], [1]),
         ("text_order", [raw_row(2, order_id="A"), raw_row(10, order_id="A")], "row_id", [2], [10]),
         ("fold_places", [raw_row(1, city=" São Paulo ")], "city", ["SÃO PAULO"], ["SAO PAULO"]),
+        ("length_limits", [raw_row(1, city=" " + "é" * 50), raw_row(2, city="é" * 51)], "row_id", [1, 2], [1]),
     ],
 )
 def test_each_optional_rule(run, rule, rows, column, without, with_rule):
@@ -97,6 +98,24 @@ def test_a_quarantined_sale_enters_once_it_is_delivered_correctly(run):
         assert values(run.warehouse.read(SILVER), "row_id") == expected
 
 
+def test_the_gate_holds_a_row_until_its_correction_is_loaded(run):
+    rules = SilverRules(day_first=True, length_limits=True)
+    first = [raw_row(1, order_date="25/11/2024"), raw_row(2, postal_code="9" * 21), raw_row(3, customer_id=" ")]
+    later = [raw_row(1, order_date="11/25/2024"), raw_row(2), raw_row(3, order_id="O1")]
+    for load_id, loaded_at, rows in (("a", NOON, first), ("b", NOON + HOUR, later)):
+        store(run.warehouse, BRONZE, *(row | {"_load_id": load_id, "_ingested_at": loaded_at} for row in rows))
+        run.step("silver", gate.load, rules)
+    assert values(gate.outcomes(run.warehouse.snapshot()), "row_id", "_load_id", "reason", "outcome") == [
+        ("1", "a", None, "loaded"),
+        ("1", "b", "bad_date", "quarantine"),
+        ("2", "a", "too_long", "released"),
+        ("2", "b", None, "loaded"),
+        ("3", "a", "no_customer", "rejected"),
+        ("3", "b", None, "duplicate"),
+    ]
+    assert values(run.warehouse.read(SILVER), "row_id") == [1, 2]
+
+
 def test_dates_read_in_the_wrong_style_can_be_repaired(run):
     store(run.warehouse, BRONZE, raw_row(1), raw_row(2, order_date="8/29/2016"), raw_row(3, order_date="never"))
     run.step("silver", silver.merge, SilverRules(day_first=True))

@@ -54,6 +54,20 @@ def test_state_survives_a_batch_that_is_offered_again(spark, warehouse, tmp_path
     assert stored == [(NOON, 3, 1), (NOON + HOUR, 1, 0)]
 
 
+def test_a_row_is_counted_however_late_it_arrives(spark, warehouse, tmp_path):
+    for loaded_at in (NOON, NOON + 96 * HOUR, NOON):
+        frame(spark, BRONZE, [raw_row(1, _ingested_at=loaded_at)]).write.mode("append").parquet(str(tmp_path / "in"))
+        totals.load_monitor(spark.readStream.schema(BRONZE.schema).parquet(str(tmp_path / "in"))).drain(warehouse)
+    stored = values(warehouse.read(totals.HOURLY_INDICATORS), "hour_start", "row_count")
+    assert stored == [(NOON, 2), (NOON + 96 * HOUR, 1)]
+
+
+def test_files_of_one_name_in_different_subfolders_stay_apart(spark, warehouse, tmp_path):
+    deliver(tmp_path / "in" / "магазин 1", "a.csv", raw_row(1))
+    loads.bronze_ingest(spark, deliver(tmp_path / "in", "a.csv", raw_row(2))).drain(warehouse)
+    assert values(warehouse.read(BRONZE), "row_id", "_source_file") == [("1", "магазин 1/a.csv"), ("2", "a.csv")]
+
+
 def test_a_batch_that_failed_in_gold_is_finished_after_the_restart(spark, warehouse, tmp_path):
     def fail(tx):
         raise OSError("disk full")

@@ -9,15 +9,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import HOUR, NOON, arrow_table, bag, frame, raw_row, silver_line, store, values
+from tests.builders import HOUR, NOON, arrow_table, bag, frame, raw_row, settings, silver_line, store, values
 from tillhouse import ConstraintError, Warehouse, open_tables
 from tillhouse.plans import compaction, history, silver
 from tillhouse.plans.updates import take_unseen, upsert
 from tillhouse.schema import BRONZE, SILVER, Table
 from tillhouse.sources.manifest import CommitConflict
-from tillhouse.sources.warehouse import FILE
+from tillhouse.sources.warehouse import FOLDER
 
-NOTES = Table("ops", "notes", {"id": "int", "text": "string"}, required=("id",), counter="id")
+NOTES = Table("ops", "notes", {"id": "int", "text": "string"}, required=("id",), counter="id", sort_by=("id",))
 OTHER_NOTES = Table("ops", "other_notes", NOTES.columns)
 
 
@@ -92,18 +92,20 @@ def test_no_commit_is_lost_when_many_race(warehouse):
     assert (tables.version, [tables.mark(f"job {number}") for number in numbers]) == (len(numbers), list(numbers))
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(warehouse, notes):
-    with warehouse.transaction() as tx:
-        tx.append(NOTES, notes(*range(6)).repartitionByRange(3, "id"))
-    old_files = {Path(file).name for file in warehouse.read(NOTES).inputFiles()}
+def test_one_unsorted_backfill_is_compacted_and_an_upsert_then_rewrites_only_its_key_range(run, spark, notes):
+    warehouse = run.warehouse
+    store(warehouse, NOTES, *({"id": one, "text": "old"} for one in (4, 1, 5, 0, 3, 2)))
+    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+        assert [run.step("compaction", compaction.compact, NOTES)["rows_read"] for _ in range(2)] == [6, 0]
     with warehouse.transaction() as tx:
         upsert(tx, NOTES, notes(0, 9, text="new"), ["id"])
     tables = warehouse.snapshot()
-    rows = tables.scan(NOTES, tables.segments(NOTES), with_file=True)
+    rows = tables.scan(NOTES, tables.segments(NOTES), with_folder=True)
     assert values(rows, "id", "text") == [(0, "new"), *((one, "old") for one in range(1, 6)), (9, "new")]
-    unmoved = [one for one, file in values(rows, "id", FILE) if Path(file).name in old_files]
+    unmoved = [one for one, folder in values(rows, "id", FOLDER) if "key_range=" in folder]
     assert (unmoved, tables.count(NOTES)) == ([2, 3, 4, 5], 7)
-    assert values(warehouse.snapshot(1).read(NOTES), "text") == ["old"] * 6
+    assert [Path(folder).name for one in tables.segments(NOTES) for folder in one.retired] == ["key_range=0"]
+    assert values(warehouse.snapshot(2).read(NOTES), "text") == ["old"] * 6
 
 
 def test_a_derived_table_is_given_only_the_files_it_has_not_seen(warehouse):

@@ -15,11 +15,26 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.cleaning import SilverRules
-from tillhouse.plans import audits, bronze, compaction, gold, history, marts, medallion, repairs, silver, summary
+from tillhouse.plans import (
+    audits,
+    bronze,
+    compaction,
+    gate,
+    gold,
+    history,
+    lookups,
+    marts,
+    medallion,
+    repairs,
+    silver,
+    summary,
+    withdrawals,
+)
 from tillhouse.plans.runs import Counts, Run, read_run_log
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.schema import DAILY_STAR
 from tillhouse.session import build_session
+from tillhouse.sources.api import SALE_DOCUMENT, SALE_EVENT
 from tillhouse.sources.erp import OrderSystem
 from tillhouse.sources.landing import CRLF, LandingFolder
 from tillhouse.sources.warehouse import Warehouse, open_tables
@@ -28,6 +43,7 @@ from tillhouse.streaming import loads
 # The steps that need no input from outside the warehouse.
 STEPS: dict[str, Callable[..., Counts]] = {
     "silver": silver.merge,
+    "silver-gate": gate.load,
     "silver-rebuild": silver.rebuild,
     "silver-upsert": repairs.apply_latest_deliveries,
     "date-repair": repairs.reread_dates,
@@ -40,6 +56,7 @@ STEPS: dict[str, Callable[..., Counts]] = {
     "calendar": marts.refresh_calendar,
     "customer-history": marts.refresh_customer_history,
     "monthly-summary": summary.update,
+    "lookup-tables": lookups.refresh,
     "routing": audits.route_bronze,
     "indicators": audits.record_load_indicators,
     "quarantine": audits.follow_up_quarantine,
@@ -51,6 +68,7 @@ STEPS: dict[str, Callable[..., Counts]] = {
     "volume-alerts": audits.raise_volume_alerts,
     "compaction": compaction.compact_all,
 }
+_JSON_LAYOUTS = {"api": SALE_DOCUMENT, "events": SALE_EVENT}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -66,25 +84,25 @@ def _receive(args: argparse.Namespace) -> None:
 
 
 def _load(args: argparse.Namespace) -> None:
-    """Carry a folder of CSV files through Bronze, Silver and Gold."""
-    job = medallion.full_refresh if args.full_refresh else medallion.hourly_increment
-    print(json.dumps(job(_run(args), _landing(args), _rules(args))))
+    """Carry a folder of CSV files through Bronze, Silver and Gold to the dashboard."""
+    print(json.dumps(medallion.to_dashboard(_run(args), _landing(args), _rules(args), args.full_refresh)))
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Like load, but take each file of the folder only once."""
     warehouse, folder = _run(args).warehouse, dataclasses.replace(_landing(args), files_per_batch=args.files_per_batch)
-    loads.medallion(warehouse.spark, folder, _rules(args)).start(warehouse, args.every, args.feed).awaitTermination()
+    job = loads.to_dashboard(warehouse.spark, folder, _rules(args))
+    job.start(warehouse, args.every, args.feed).awaitTermination()
 
 
 def _ingest(args: argparse.Namespace) -> None:
     """Append another origin's folder to Bronze: saved API responses, or an order system's extract."""
     run = _run(args)
-    if args.origin == "api":
-        counts = run.step("bronze", bronze.load_documents, args.folder)
+    if args.origin in _JSON_LAYOUTS:
+        counts = run.step_once("bronze", args.folder, bronze.load_documents, args.folder, _JSON_LAYOUTS[args.origin])
     else:
         system = OrderSystem.from_parquet(run.warehouse.spark, args.folder)
-        counts = run.step("bronze", bronze.load_order_system, system)
+        counts = run.step_once("bronze", args.folder, bronze.load_order_system, system)
     print(json.dumps(counts))
 
 
@@ -93,6 +111,16 @@ def _catch_up(args: argparse.Namespace) -> None:
     print(json.dumps(medallion.catch_up(_run(args), _rules(args))))
 
 
+def _withdraw(args: argparse.Namespace) -> None:
+    """Undo a faulty load in Silver and Gold. Bronze keeps its rows."""
+    print(json.dumps(_run(args).step("withdrawal", withdrawals.withdraw_load, args.faulty_load, _rules(args))))
+
+
+def _evidence(args: argparse.Namespace) -> None:
+    """Show some customers' sales with the deliveries behind them, as of the last lookup-tables step."""
+    _deliver(lookups.customer_evidence(Warehouse(build_session(), args.data).snapshot(), args.customers), args)
+
+
 def _adopt(args: argparse.Namespace) -> None:
     """Start a warehouse from existing Parquet tables, without copying them."""
     run = _run(args)
@@ -102,9 +130,11 @@ def _adopt(args: argparse.Namespace) -> None:
 def _step(args: argparse.Namespace) -> None:
     """Run single steps in the order given, stopping at the first that fails."""
     run = _run(args)
-    offered = {"rules": _rules(args), "strict": args.strict, "run_log": read_run_log(run.warehouse)}
     for name in args.names:
-        options = {key: value for key, value in offered.items() if key in inspect.signature(STEPS[name]).parameters}
+        wanted = inspect.signature(STEPS[name]).parameters
+        options = {key: value for key, value in {"rules": _rules(args), "strict": args.strict}.items() if key in wanted}
+        if "run_log" in wanted:
+            options["run_log"] = read_run_log(run.warehouse)
         print(json.dumps({name: run.step(name, STEPS[name], **options)}))
 
 
@@ -145,7 +175,8 @@ def _run(args: argparse.Namespace) -> Run:
 
 
 def _landing(args: argparse.Namespace) -> LandingFolder:
-    return LandingFolder(args.landing, CRLF if args.crlf_only else None, args.encoding)
+    line_end = CRLF if args.crlf_only or args.multiline else None
+    return LandingFolder(args.landing, line_end, args.encoding, multiline=args.multiline)
 
 
 def _rules(args: argparse.Namespace) -> SilverRules:
@@ -189,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("landing", help="the folder of CSV files")
     files.add_argument("--encoding", default=LandingFolder.encoding, choices=["UTF-8", "ISO-8859-1"])
     files.add_argument("--crlf-only", action="store_true", help="let a quoted field hold a line feed")
+    files.add_argument("--multiline", action="store_true", help="let a quoted field hold any line break, CRLF included")
     report = shared()
     report.add_argument("data", help="a warehouse, or a folder of <table>.parquet")
     report.add_argument("--output", help="write the whole result to this new folder instead of showing its start")
@@ -204,9 +236,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep polling at this interval, such as "1 hour", instead of ending when done')
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog this many files at a time")
     ingest = command("ingest", _ingest, job)
-    ingest.add_argument("origin", choices=["api", "erp"])
+    ingest.add_argument("origin", choices=[*_JSON_LAYOUTS, "erp"])
     ingest.add_argument("folder")
     command("catch-up", _catch_up, job, rules)
+    command("withdraw", _withdraw, job, rules).add_argument("faulty_load", help="its _load_id in Bronze")
     command("adopt", _adopt, job).add_argument("data", help="a folder of <table>.parquet")
     step = command("step", _step, job, rules)
     step.add_argument("names", nargs="+", choices=STEPS, metavar="name", help=", ".join(STEPS))
@@ -217,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, report)
     sql.add_argument("statement")
     sql.add_argument("--as-of", type=int, metavar="VERSION", help="read an earlier version of the warehouse")
+    command("evidence", _evidence, report).add_argument("customers", nargs="+", metavar="customer_id")
     command("log", _log, report)
     unused = command("unused", _unused)
     unused.add_argument("warehouse", help="the warehouse's root folder")

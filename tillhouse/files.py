@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Container
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,22 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._system.exists(self._child(name))
 
+    @property
+    def depth(self) -> int:
+        """The number of names in its path."""
+        return self._path_class(self.path).depth()
+
+    def hidden_entries(self) -> list[str]:
+        """The relative paths of the files and subfolders that Spark passes over for their leading dot or underscore."""
+        found = []
+        for level in count():
+            inside = "[^_.]*/" * level
+            for entry in self._system.globStatus(self._child(f"{inside}[_.]*")):
+                found.append("/".join(entry.getPath().toString().split("/")[-level - 1 :]))
+            if not len(self._system.globStatus(self._child(f"{inside}[^_.]*"))):
+                # Spark takes a name such as _day=1 for a partition, and does read it.
+                return [path for path in found if not re.search(r"(^|/)_[^/]*=[^/]*$", path)]
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._system.open(self._child(name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,7 @@ class SilverRules:
         clean_keys: Compare sales by their trimmed ids, so that stray spaces do not hide a duplicate.
         text_order: Keep the row id of a sale that is first as text ('10' before '2') instead of the lowest.
         fold_places: Remove the accents from city and state names.
+        length_limits: Also quarantine rows with a text longer than ``LENGTH_LIMITS`` allows.
     """
 
     day_first: bool = False
@@ -38,11 +39,17 @@ class SilverRules:
     clean_keys: bool = False
     text_order: bool = False
     fold_places: bool = False
+    length_limits: bool = False
 
     def faults(self) -> dict[str, Column]:
         """The tests that send a row to quarantine under these rules."""
         tests = routing.faults(self.day_first)
-        return tests if self.business_rules else {"bad_row_id": tests["bad_row_id"]}
+        tests = tests if self.business_rules else {"bad_row_id": tests["bad_row_id"]}
+        return tests | {"too_long": routing.is_too_long()} if self.length_limits else tests
+
+    def strict(self) -> SilverRules:
+        """These rules with the business rules on, which is how the audits judge a feed."""
+        return replace(self, business_rules=True)
 
 
 DEFAULT_RULES = SilverRules()

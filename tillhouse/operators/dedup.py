@@ -68,14 +68,18 @@ def first_arrival_per_sale(rows: DataFrame, known: Known, arrival: str) -> DataF
 
     No later row can displace an earlier one, so the outcome does not depend on how a stream is cut into batches.
     """
-    order = [arrival, ID, *FEED_COLUMNS]
+    order = [arrival, ID, *FEED_COLUMNS, "_source_file", "_load_id"]
     return keep_first(keep_first(rows, SALE_KEY, order, known.sales), [ID], order, known.ids)
 
 
-def dedup_counts(rows: DataFrame, text_order: bool = False) -> DataFrame:
-    """What ``lowest_id_per_sale`` must keep and drop, worked out from the key columns alone, in one row."""
+def distinct_sales(rows: DataFrame, text_order: bool = False) -> DataFrame:
+    """Each sale's key, its number of ``copies``, and the ``chosen_id`` of ``lowest_id_per_sale``."""
     chosen_id = to_integer(F.min("row_id")) if text_order else F.min(ID)
-    sales = rows.groupBy(*SALE_KEY).agg(F.count("*").alias("copies"), chosen_id.alias("chosen_id"))
+    return rows.groupBy(*SALE_KEY).agg(F.count("*").alias("copies"), chosen_id.alias("chosen_id"))
+
+
+def dedup_counts(sales: DataFrame) -> DataFrame:
+    """What ``lowest_id_per_sale`` must keep and drop, worked out from the ``distinct_sales`` alone, in one row."""
     return sales.agg(
         F.count_if(F.col("copies") > 1).alias("duplicate_groups"),
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("surplus_rows"),

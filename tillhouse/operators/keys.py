@@ -6,18 +6,14 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.scratch import Counted
+# Enough to keep a thousand executors busy. Changing it changes which member gets which key.
+BUCKETS = 4096
 
-# Several buckets for each shuffle partition, so that hashing them fills the partitions evenly.
-BUCKETS_PER_PARTITION = 8
-# Up to this many rows make a single bucket, which need not be counted.
-SINGLE_BUCKET_ROWS = 10_000
 
-
-def new_keys(rows: Counted, natural_key: Sequence[str], after: int = 0, together: Column | None = None) -> Column:
+def new_keys(rows: DataFrame, natural_key: Sequence[str], after: int = 0, together: Column | None = None) -> Column:
     """The column that numbers rows with distinct natural keys from ``after + 1`` on.
 
     Rows are hashed into buckets. One pass counts the buckets, which gives each its own range of numbers, and a
@@ -27,12 +23,10 @@ def new_keys(rows: Counted, natural_key: Sequence[str], after: int = 0, together
 
     Rows with the same value of ``together``, a function of the natural key that only few rows share, take one bucket.
     """
-    partitions = int(rows.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = BUCKETS_PER_PARTITION * partitions if rows.rows > SINGLE_BUCKET_ROWS else 1
     hashed = F.xxhash64(*natural_key) if together is None else F.xxhash64(together)
-    bucket = F.pmod(hashed, F.lit(buckets)).cast("int")
-    sizes = dict(rows.frame.groupBy(bucket).count().collect()) if buckets > 1 else {}
-    starts = list(accumulate((sizes.get(number, 0) for number in range(buckets - 1)), initial=after))
+    bucket = F.pmod(hashed, F.lit(BUCKETS)).cast("int")
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(BUCKETS - 1)), initial=after))
     # As JSON the list reaches the JVM in one call; Spark folds it into a literal.
     start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[bucket]
     return start + F.row_number().over(Window.partitionBy(bucket).orderBy(*natural_key))

@@ -22,7 +22,11 @@ def new_members(lines: DataFrame, stored: DataFrame, dimension: Dimension, first
     keyed = lines.dropna(subset=required)
     if dimension.attributes:
         chosen = (_attribute(name, first_load_wins).alias(name) for name in dimension.attributes)
-        members = keyed.groupBy(*dimension.natural_key).agg(*chosen)
+        # The greatest of some texts is found by sorting, so the lines are first cut to their few variants by hashing.
+        load = ["_processed_at"] if first_load_wins else []
+        variants = keyed.groupBy(*dimension.natural_key, *dimension.attributes, *load).count()
+        # Unless the count is used, Spark drops that grouping as redundant.
+        members = variants.where("count > 0").groupBy(*dimension.natural_key).agg(*chosen)
     else:
         members = keyed.select(*dimension.natural_key).distinct()
     known = stored.select(*dimension.natural_key)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.convert import is_negative_decimal, is_zero_integer, to_date, to_integer
 from tillhouse.functions.text import is_blank
+from tillhouse.schema import LENGTH_LIMITS
 
 ROUTES = ("approved", "quarantine", "rejected")
 
@@ -27,6 +28,11 @@ def faults(day_first: bool = False) -> dict[str, Column]:
     }
 
 
+def is_too_long() -> Column:
+    """True for a row with a text that, without its outer spaces, is longer than its Silver column is declared to be."""
+    return reduce(or_, (F.zeroifnull(F.length(F.trim(name))) > limit for name, limit in LENGTH_LIMITS.items()))
+
+
 def cautions() -> dict[str, Column]:
     """The tests that only flag a row for a second look, by name."""
     return {"negative_sale": is_negative_decimal("sales"), "zero_quantity": is_zero_integer("quantity")}
@@ -42,13 +48,13 @@ def reasons(tests: Mapping[str, Column]) -> Column:
     return F.array_remove(F.array(*(F.when(test, name).otherwise("") for name, test in tests.items())), "")
 
 
-def route_rows(bronze: DataFrame, day_first: bool = False) -> DataFrame:
-    """Add a flag for each test, the ``reasons`` that apply, and the row's ``route``."""
-    tests = {**faults(day_first), **cautions()}
+def route_rows(bronze: DataFrame, fault_tests: Mapping[str, Column]) -> DataFrame:
+    """Add a flag for each test, which include the ``faults``, the ``reasons`` that apply, and the row's ``route``."""
+    tests = {**fault_tests, **cautions()}
+    flags = {name: F.col(name) for name in tests}
     route = (
-        F.when(F.col("no_customer"), "rejected")
-        .when(F.col("bad_row_id") | F.col("bad_date"), "quarantine")
+        F.when(flags["no_customer"], "rejected")
+        .when(meets_any({name: flags[name] for name in fault_tests}), "quarantine")
         .otherwise("approved")
     )
-    flags = {name: F.col(name) for name in tests}
     return bronze.withColumns(tests).withColumns({"reasons": reasons(flags), "route": route})

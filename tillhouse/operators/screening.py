@@ -1,44 +1,72 @@
-"""Looking a small batch up in a very large table without shuffling the table."""
+"""Looking a small batch up in a very large table, reading little more of it than the batch touches."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import pairwise
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.digests import single_bit
+from tillhouse.operators.joins import join_skewed
 from tillhouse.scratch import Counted, materialize
 
-# Narrowing costs a pass of its own, which pays only for a large table and a much smaller batch.
-NARROW_FROM_ROWS = 5_000_000
-NARROW_FROM_RATIO = 8
+# The batch's keys are summarized in at most so many cells, which are merged into at most so many ranges.
+MAX_CELLS, MAX_RANGES = 4096, 64
 
-# The filter is broadcast, so its size is fixed: at most this many rows of two longs, 64 MB. More keys than its
-# capacity would set most of its bits, so such a batch is joined with the whole table instead.
-FILTER_WORDS = 1 << 22
-FILTER_CAPACITY = 12 * FILTER_WORDS
-_BITS_PER_KEY = 4
+# For each type of key, ever larger cells of neighbouring values, from a single one up to all.
+_CELLS = {
+    "bigint": [*(f"shiftright(key, {bits})" for bits in (0, 4, 8, 12, 16, 20, 24, 32, 40)), "0L"],
+    "string": [*(f"left(key, length(key) - {letters})" for letters in (0, 1, 2, 3, 4, 5, 6, 8, 12)), "''"],
+}
 
 
 def narrow_to_batch(stored: Counted, batch: Counted, keys: Sequence[str]) -> DataFrame:
     """A part of ``stored`` that includes every row whose ``keys`` occur in ``batch``, nulls counting as equal.
 
-    An hourly load should not shuffle years of history to look up its keys. The batch's keys are folded into a
-    Bloom filter, and history is scanned once, in place, against it. A few other rows pass too, so the caller
-    still joins exactly. The keys must have the same types on both sides.
+    An hourly load should not read years of history to look up its keys. Ranges around the batch's values of the first
+    key are pushed into the scan, where Parquet skips the files and pages that lie between them, so one late id opens
+    only its own page. A table no larger than the batch is returned whole. The result serves joins on these same keys,
+    and says nothing about any other column.
     """
-    if stored.rows < max(NARROW_FROM_ROWS, NARROW_FROM_RATIO * batch.rows) or batch.rows > FILTER_CAPACITY:
+    if stored.rows <= batch.rows:
         return stored.frame
-    word, bits = _place_in_filter(keys)
-    words = batch.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return materialize(stored.frame.join(F.broadcast(words), may_match, "left_semi")).frame
+    wanted = materialize(batch.frame.select(*keys).distinct()).frame
+    nearby = stored.frame.where(within_ranges_of(wanted, keys[0]))
+    return materialize(join_skewed(nearby, wanted, keys, "left_semi")).frame
 
 
-def _place_in_filter(keys: Sequence[str]) -> tuple[Column, Column]:
-    """A key's word, from the low end of its hash, and its bits in that word, each from six bits of the high end."""
-    hashed = F.xxhash64(*keys)
-    bits = (single_bit(F.shiftright(hashed, 58 - 6 * number)) for number in range(_BITS_PER_KEY))
-    return hashed.bitwiseAND(FILTER_WORDS - 1), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+def within_ranges_of(rows: DataFrame, column: str) -> Column:
+    """A test that Parquet can apply to its statistics, and that every value of the column in ``rows`` passes."""
+    kind = dict(rows.dtypes)[column]
+    if kind not in _CELLS:
+        return F.lit(True)
+    # As bytes, texts come back unharmed by their encoding and compare as they do in Spark.
+    exact = "binary(key)" if kind == "string" else "key"
+    levels = rows.selectExpr(f"`{column}` AS key").selectExpr(
+        f"{exact} AS key", f"posexplode(array({', '.join(_CELLS[kind])})) AS (level, cell)"
+    )
+    ends = F.min("key").alias("low"), F.max("key").alias("high")
+    extents = levels.groupBy("level", "cell", F.isnull("key")).agg(*ends)
+    cells = extents.orderBy(F.desc("level")).select("level", "low", "high").take(MAX_CELLS)
+    finest_whole = cells[-1].level + 1 if len(cells) == MAX_CELLS else 0
+    ranges = _merged(sorted(cell[1:] for cell in cells if cell.level == finest_whole and cell.low is not None))
+    tests = [f"`{column}` >= {_literal(low)} AND `{column}` <= {_literal(high)}" for low, high in ranges]
+    nulls = f"`{column}` IS NULL" if any(cell.low is None for cell in cells) else "false"
+    return F.expr(" OR ".join([nulls, *tests]))
+
+
+def _merged(ranges: list[tuple]) -> list[tuple]:
+    """Close all gaps between sorted ranges but the widest."""
+
+    def width(gap: int) -> int:
+        before, after = ranges[gap - 1][1], ranges[gap][0]
+        return after - before if isinstance(after, int) else -len(commonprefix([before, after]))
+
+    cuts = sorted({0, len(ranges), *sorted(range(1, len(ranges)), key=width, reverse=True)[: MAX_RANGES - 1]})
+    return [(ranges[start][0], max(high for _, high in ranges[start:end])) for start, end in pairwise(cuts)]
+
+
+def _literal(value: int | bytes) -> str:
+    return f"{value}L" if isinstance(value, int) else f"string(X'{value.hex()}')"

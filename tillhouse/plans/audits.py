@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp, utc_now
+from tillhouse.operators.cleaning import DEFAULT_RULES, SilverRules
 from tillhouse.operators.constraints import require, require_balance
 from tillhouse.operators.routing import ROUTES, route_rows
 from tillhouse.plans.runs import Counts
+from tillhouse.plans.silver import standing_rows
 from tillhouse.plans.updates import publish, upsert
 from tillhouse.reports import integrity, lineage, loads, monitoring, quality
 from tillhouse.schema import BRONZE, FACTS, QUARANTINE, SILVER, Table
@@ -30,11 +32,11 @@ def check_landing_files(tx: Transaction, lines: DataFrame, listing: DataFrame) -
     return {"files": files.rows, "rows_rejected": damaged.rows}
 
 
-def route_bronze(tx: Transaction) -> Counts:
+def route_bronze(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     """Store ``routed_rows``: every Bronze row with its flags and reasons, in one folder for each route."""
     stored, received = in_parallel(
         tx.spark,
-        lambda: publish(tx, "silver", "routed_rows", route_rows(tx.read(BRONZE)), ["route"]),
+        lambda: publish(tx, "silver", "routed_rows", route_rows(tx.read(BRONZE), rules.strict().faults()), ["route"]),
         lambda: tx.count(BRONZE),
     )
     routes = stored.frame.agg(*(F.count_if(F.col("route") == name).alias(name) for name in ROUTES)).first().asDict()
@@ -42,10 +44,10 @@ def route_bronze(tx: Transaction) -> Counts:
     return {"rows_read": received, "rows_rejected": received - routes["approved"]} | routes
 
 
-def record_load_indicators(tx: Transaction) -> Counts:
+def record_load_indicators(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     """Append each load's Silver indicators to ``load_indicators``, with when and how long this run measured."""
     measured_at, began = utc_now(), time.monotonic()
-    indicators = materialize(quality.load_indicators(tx.read(BRONZE))).frame
+    indicators = materialize(quality.load_indicators(tx.read(BRONZE), rules.strict())).frame
     rows = indicators.withColumns(
         {
             "measured_by": F.lit(tx.load_id),
@@ -56,18 +58,18 @@ def record_load_indicators(tx: Transaction) -> Counts:
     return {"loads": tx.append(Table("ops", "load_indicators", dict(rows.dtypes)), rows).rows}
 
 
-def follow_up_quarantine(tx: Transaction) -> Counts:
-    """Store ``quarantine_status``, the ``released_rows`` for the next Silver load, and the rows still waiting.
+def follow_up_quarantine(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
+    """Store ``quarantine_status``, the ``released_rows`` that correct earlier ones, and the rows still waiting.
 
-    Quarantined rows without a valid id cannot be followed up, and stay as they are.
+    Only rows that a later delivery has released leave the quarantine. A Silver load under the business rules takes
+    that delivery in with its Bronze load.
     """
-    bronze = tx.read(BRONZE)
-    status = publish(tx, "silver", "quarantine_status", quality.quarantine_status(bronze)).frame
-    without_id = tx.read(QUARANTINE).where(F.array_contains("reasons", "bad_row_id"))
+    bronze, held, rules = standing_rows(tx).frame, tx.read(QUARANTINE), rules.strict()
+    status = publish(tx, "silver", "quarantine_status", quality.quarantine_status(bronze, rules)).frame
     released, waiting = in_parallel(
         tx.spark,
-        lambda: publish(tx, "silver", "released_rows", quality.releasing_rows(bronze, status)),
-        lambda: tx.replace(QUARANTINE, without_id.unionByName(quality.waiting_rows(bronze, status))),
+        lambda: publish(tx, "silver", "released_rows", quality.releasing_rows(bronze, status, rules)),
+        lambda: tx.replace(QUARANTINE, quality.waiting_rows(bronze, held, status, rules)),
     )
     return {"released": released.rows, "waiting": waiting.rows}
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +13,16 @@ from tillhouse.operators.constraints import require_balance
 from tillhouse.operators.joins import absent_from
 from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
-from tillhouse.schema import BRONZE, EVIDENCE, FEED_COLUMNS, LANDING_FILES, LANDING_LINES, UNREADABLE_LINES, Table
+from tillhouse.schema import (
+    BRONZE,
+    EVIDENCE,
+    FEED_COLUMNS,
+    LANDING_FILES,
+    LANDING_LINES,
+    SKIPPED_FILES,
+    UNREADABLE_LINES,
+    Table,
+)
 from tillhouse.scratch import Counted
 from tillhouse.session import in_parallel
 from tillhouse.sources import api, erp, landing
@@ -25,25 +35,34 @@ _LAST_ISSUED_ROW_ID = "last issued row id"
 
 
 def load_files(tx: Transaction, folder: LandingFolder, only_new: bool = False) -> Counts:
-    """Append a folder's CSV files to Bronze, and set their unreadable lines aside.
+    """Append a folder's CSV files to Bronze, set their unreadable lines aside, and list the files that are skipped.
 
     With ``only_new``, a line is skipped if Bronze already holds its exact row id text.
     """
-    tx.origins.add(folder.path)
-    return load_text(tx, folder.read(tx.spark.read), only_new)
+    return load_text(tx, folder.read(tx.spark.read), folder, only_new)
 
 
-def load_text(tx: Transaction, text: DataFrame, only_new: bool = False) -> Counts:
-    """``load_files`` for files that ``LandingFolder.read`` has read, such as one batch of a stream."""
-    with landing.numbered_lines(text, skip=1) as lines:
-        return _load_parsed(tx, Counted(landing.parse_lines(lines.frame), lines.rows), only_new)
+def load_text(tx: Transaction, text: DataFrame, folder: LandingFolder, only_new: bool = False) -> Counts:
+    """``load_files`` for files that ``folder.read`` has read, such as one batch of a stream."""
+    tx.origins.add(folder.path)
+    if skipped := folder.skipped_files(tx.spark):
+        tx.append(SKIPPED_FILES, _names(tx, skipped).toDF("_source_file").withColumns(_load_metadata(tx, BRONZE)))
+    with folder.records(text) as lines:
+        counts = _load_parsed(tx, Counted(landing.parse_lines(lines.frame), lines.rows), only_new)
+    return counts | {"files_skipped": len(skipped)}
 
 
 def load_documents(tx: Transaction, folder: str, layout: Mapping[str, str] = api.SALE_DOCUMENT) -> Counts:
     """Append a folder's JSON-lines files to Bronze, and set their unreadable lines aside."""
     tx.origins.add(folder)
-    with landing.numbered_lines(LandingFolder(folder).read(tx.spark.read)) as lines:
-        return _load_parsed(tx, Counted(api.parse_documents(lines.frame, layout), lines.rows), only_new=False)
+    files = LandingFolder(folder)
+    with files.numbered_lines(files.read(tx.spark.read)) as lines:
+        return load_document_lines(tx, lines, layout)
+
+
+def load_document_lines(tx: Transaction, lines: Counted, layout: Mapping[str, str] = api.SALE_DOCUMENT) -> Counts:
+    """``load_documents`` for responses that were saved in a table, as ``source_file, line_no, line``."""
+    return _load_parsed(tx, Counted(api.parse_documents(lines.frame, layout), lines.rows), only_new=False)
 
 
 def load_rows(tx: Transaction, rows: DataFrame, origin: str) -> Counts:
@@ -73,10 +92,12 @@ def archive_files(
 ) -> Counts:
     """Make a folder's files the content of the landing tables, to be checked, kept as evidence or loaded on trial."""
     tx.origins.add(folder.path)
-    with landing.numbered_lines(folder.read(tx.spark.read)) as lines:
+    with folder.numbered_lines(folder.read(tx.spark.read)) as lines:
         stored = tx.replace(LANDING_LINES, lines.frame)
     origin = {"source_system": source_system, "source_version": source_version, "sent_by": sent_by}
-    files = stored.frame.select("source_file").distinct().withColumn("arrived_at", timestamp(utc_now()))
+    # A skipped file is listed without lines, so the file check reports it.
+    files = stored.frame.select("source_file").distinct().union(_names(tx, folder.skipped_files(tx.spark)))
+    files = files.withColumn("arrived_at", timestamp(utc_now()))
     listing = files.withColumns({name: F.lit(value).cast("string") for name, value in origin.items()})
     return {"rows_read": stored.rows, "files": tx.replace(LANDING_FILES, listing).rows}
 
@@ -90,6 +111,10 @@ def preserve_lines(tx: Transaction, lines: DataFrame, listing: DataFrame) -> Cou
     return {"rows_read": received, "inserted": stored.rows}
 
 
+def _names(tx: Transaction, names: list[str]) -> DataFrame:
+    return tx.spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+
+
 def _append_feed(tx: Transaction, feed: DataFrame, origin: str) -> Counted:
     tx.origins.add(origin)
     return tx.append(BRONZE, feed.withColumns({**_load_metadata(tx, BRONZE), "_source_file": F.lit(origin)}))

@@ -1,7 +1,7 @@
-"""Steps that merge the many small segments of hourly loads into few large, ordered files, changing no row.
+"""Steps that merge the many segments of hourly loads and backfills into few large, ordered files, changing no row.
 
-The order stands in for a database's indexes: Parquet records the range of values in each file, so a read by load
-time or by row id skips the other files, and an upsert of recent rows rewrites only recent files.
+The layout stands in for a database's indexes. Bronze lies in folders by day, the facts by order month, and other
+tables by ranges of their key, so a selective read skips most files and an upsert rewrites only the folders it touches.
 """
 
 from __future__ import annotations
@@ -12,19 +12,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_start
 from tillhouse.functions.digests import content_digest
 from tillhouse.operators.constraints import require
 from tillhouse.plans.runs import Counts
 from tillhouse.plans.silver import BRONZE_CONSUMED
-from tillhouse.schema import BRONZE, Table
+from tillhouse.plans.updates import in_table_order
+from tillhouse.schema import BRONZE, SALES_STAR, STARS, Star, Table
 from tillhouse.session import in_parallel
 from tillhouse.sources.manifest import Segment
 from tillhouse.sources.warehouse import Snapshot, Transaction
 
-# A segment of this many rows fills files of a good size by itself.
-LARGE_SEGMENT_ROWS = 20_000_000
+# The most folders into which one compaction cuts a table's keys, and so the most that an upsert has to name.
+KEY_RANGES = 256
 
 _BRONZE_BY_DAY = replace(BRONZE, columns={**BRONZE.columns, "ingest_date": "date"}, partition_by=("ingest_date",))
+_STAR_OF_FACTS = {star.facts.name: star for star in STARS}
 
 
 def compact_all(tx: Transaction) -> Counts:
@@ -33,15 +36,30 @@ def compact_all(tx: Transaction) -> Counts:
 
 
 def compact(tx: Transaction, table: Table) -> Counts:
-    """Merge a table's small unpartitioned segments in the order of its ``sort_by``; Bronze gets its daily folders."""
+    """Merge the segments that are not compacted yet, whatever their size, in the order of the table's ``sort_by``."""
     if table.name == BRONZE.name:
         return compact_bronze(tx)
-    small = [one for one in tx.segments(table) if not one.partitioned and 0 < (one.rows or 0) < LARGE_SEGMENT_ROWS]
-    if len(small) < 2:
+    if table.name in _STAR_OF_FACTS:
+        return compact_facts(tx, _STAR_OF_FACTS[table.name])
+    loose = [segment for segment in tx.segments(table) if not segment.compacted]
+    if table.partition_by or len(loose) < (1 if table.sort_by else 2):
         return {"rows_read": 0}
-    rows = tx.scan(table, small)
-    ordered = rows.orderBy(*table.sort_by) if table.sort_by else rows.hint("rebalance")
-    return {"rows_read": _swap(tx, table, small, tx.write(table, ordered))}
+    rows = tx.scan(table, loose)
+    written = _write_key_ranges(tx, table, rows) if table.sort_by else tx.write(table, rows.hint("rebalance"))
+    return {"rows_read": _swap(tx, table, loose, written)}
+
+
+def compact_facts(tx: Transaction, star: Star = SALES_STAR) -> Counts:
+    """Rewrite the facts that are not compacted yet into folders by order month, a layout that later loads keep."""
+    loose = [segment for segment in tx.segments(star.facts) if not segment.compacted]
+    if not loose:
+        return {"rows_read": 0}
+    key = star.calendar.surrogate_key
+    months = tx.read(star.calendar.table).select(key, month_start("order_date").alias("order_month"))
+    facts = in_table_order(tx.scan(star.facts, loose).join(months, key, "left"), star.facts_by_month)
+    rewritten = _swap(tx, star.facts, loose, tx.write(star.facts_by_month, facts))
+    tx.set_segments(star.facts_by_month, tx.segments(star.facts))
+    return {"rows_read": rewritten}
 
 
 def compact_bronze(tx: Transaction) -> Counts:
@@ -70,10 +88,19 @@ def _by_day(rows: DataFrame) -> DataFrame:
     return _dated(rows).hint("rebalance", "ingest_date").sortWithinPartitions("ingest_date", "_ingested_at")
 
 
+def _write_key_ranges(tx: Transaction, table: Table, rows: DataFrame) -> Segment:
+    """Each task of the sort holds one range of keys, and neighbouring tasks share a folder."""
+    tasks = int(tx.spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = replace(table, columns={**table.columns, "key_range": "bigint"}, partition_by=("key_range",))
+    key_range = F.floor(F.spark_partition_id() * (KEY_RANGES / tasks))
+    ordered = in_table_order(rows, table).withColumn("key_range", key_range)
+    return tx.write(ranged, ordered.sortWithinPartitions("key_range", *table.sort_by))
+
+
 def _swap(tx: Transaction, table: Table, old: Sequence[Segment], written: Segment) -> int:
     """Put a written segment in the place of old ones, once its stored rows have proved to be the same."""
     # The rows are not new, so they keep their place among the revisions.
-    merged = replace(written, revision=max(segment.revision for segment in old))
+    merged = replace(written, revision=max(segment.revision for segment in old), compacted=True)
     new = [merged] if merged.rows else []
     contents = (tx.scan(table, part).agg(F.count("*"), content_digest(table.columns)) for part in (old, new))
     before, after = in_parallel(tx.spark, *(content.first for content in contents))

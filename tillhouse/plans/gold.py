@@ -7,15 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_start
 from tillhouse.operators.constraints import Key, enforce_keys, require_balance
 from tillhouse.operators.keys import new_keys
 from tillhouse.operators.members import new_members, with_surrogate_keys
 from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
+from tillhouse.plans.silver import SILVER_REBUILT
 from tillhouse.plans.updates import upsert
-from tillhouse.schema import SALES_STAR, SILVER, Dimension, Star
+from tillhouse.schema import SALES_STAR, SILVER, Dimension, Star, Table
 from tillhouse.scratch import Counted, materialize
 from tillhouse.session import in_parallel
+from tillhouse.sources.star import stored_facts
 from tillhouse.sources.warehouse import Transaction
 
 
@@ -33,9 +36,15 @@ def merge_dimensions(tx: Transaction, star: Star = SALES_STAR) -> Counts:
 
 
 def merge_facts(tx: Transaction, star: Star = SALES_STAR) -> Counts:
-    """The second half of ``merge``. It takes only Silver rows whose members are already there."""
+    """The second half of ``merge``. It takes only Silver rows whose members are already there.
+
+    A rebuild of Silver may have moved sales to other row ids, so after one the stored facts are brought in line too.
+    """
     mark, ready = _consumed(star, "facts"), tx.mark(_consumed(star, "dimensions"))
+    outdated = tx.count(star.facts) and tx.mark(mark) < tx.mark(SILVER_REBUILT) <= ready
     counts = _insert_facts(tx, tx.counted(SILVER, after=tx.mark(mark), until=ready), star)
+    if outdated:
+        counts[star.facts.name] = _realign_facts(tx, tx.counted(SILVER, until=ready), star)
     tx.set_mark(mark, ready)
     return counts
 
@@ -65,7 +74,8 @@ def apply_corrections(tx: Transaction, star: Star = SALES_STAR) -> Counts:
         facts = narrow_to_batch(earlier_facts, lines, ["row_id"])
         stored = facts.select("row_id", "fact_sk", F.struct(*compared).alias("_stored"))
         current = with_surrogate_keys(_dated(lines).join(stored, "row_id"), _members_for(tx, lines, star))
-        updated = upsert(tx, star.facts, current.where(F.struct(*compared) != F.col("_stored")), ["fact_sk"]).rows
+        changed = current.where(F.struct(*compared) != F.col("_stored"))
+        updated = upsert(tx, *_laid_out(tx, changed, star), ["row_id"]).rows
     tx.set_mark(mark, tx.revision(SILVER))
     return counts | {"updated": updated}
 
@@ -75,7 +85,17 @@ def _dated(lines: Counted) -> DataFrame:
 
 
 def _members_for(tx: Transaction, lines: Counted, star: Star) -> dict[Dimension, DataFrame]:
-    return {one: narrow_to_batch(tx.counted(one.table), lines, one.natural_key) for one in star.dimensions}
+    lookups = (partial(narrow_to_batch, tx.counted(one.table), lines, one.natural_key) for one in star.dimensions)
+    return dict(zip(star.dimensions, in_parallel(tx.spark, *lookups)))
+
+
+def _laid_out(tx: Transaction, facts: DataFrame, star: Star) -> tuple[Table, DataFrame]:
+    """The fact table in its layout, and facts with an ``order_date`` arranged to fill few files of it."""
+    table = stored_facts(tx, star)
+    if table.partition_by:
+        facts = facts.withColumn("order_month", month_start("order_date")).select(*table.columns)
+        facts = facts.hint("rebalance", "order_month").sortWithinPartitions("order_month", *table.sort_by)
+    return table, facts
 
 
 def _consumed(star: Star, part: str) -> str:
@@ -97,14 +117,20 @@ def _extend_dimension(tx: Transaction, lines: Counted, dimension: Dimension, fir
     stored = narrow_to_batch(tx.counted(table), lines, dimension.natural_key)
     members = materialize(new_members(lines.frame, stored, dimension, first_load_wins))
     if members.rows:
-        keys = new_keys(members, dimension.natural_key, after=tx.highest(table))
-        added = tx.append(table, members.frame.withColumn(dimension.surrogate_key, keys)).frame
+        last_key, surrogate = tx.highest(table), dimension.surrogate_key
+        keys = new_keys(members.frame, dimension.natural_key, after=last_key)
+        added = tx.append(table, members.frame.withColumn(surrogate, keys)).frame
         enforce_keys(
             Key(f"{table.name} natural key", added, dimension.natural_key, stored),
-            Key(dimension.surrogate_key, added, [dimension.surrogate_key], stored),
+            _issued_key(surrogate, added, last_key),
         )
 
 
+def _issued_key(name: str, added: DataFrame, last_key: int) -> Key:
+    """New keys must differ and exceed the last one. All up to that count as taken, so no stored row has to be read."""
+    return Key(name, added, [name], stored=added.where(F.col(name) <= last_key))
+
+
 def _insert_facts(tx: Transaction, lines: Counted, star: Star) -> Counts:
     tx.create(star.facts)
     inserted = undated = 0
@@ -122,13 +148,27 @@ def _extend_facts(tx: Transaction, lines: Counted, star: Star) -> int:
     fresh = _dated(lines).join(known_ids, "row_id", "left_anti")
     last_key = tx.highest(star.facts)
     # Neighbouring ids stay together: the lines of one order share their keys, so the files come out smaller.
-    keys = new_keys(Counted(fresh, lines.rows), ["row_id"], after=last_key, together=F.shiftright("row_id", 8))
+    keys = new_keys(fresh, ["row_id"], after=last_key, together=F.shiftright("row_id", 8))
     members = _members_for(tx, lines, star)
-    added = tx.append(star.facts, with_surrogate_keys(fresh, members).withColumn("fact_sk", keys))
+    added = tx.append(*_laid_out(tx, with_surrogate_keys(fresh, members).withColumn("fact_sk", keys), star))
     require_balance("new fact keys", tx.highest(star.facts) - last_key, facts=added.rows)
     enforce_keys(
         Key("fact row id", added.frame, ["row_id"], known_ids),
-        Key("fact_sk", added.frame, ["fact_sk"]),
-        *(Key(one.surrogate_key, rows, [one.surrogate_key], referrers=added.frame) for one, rows in members.items()),
+        _issued_key("fact_sk", added.frame, last_key),
+        *_foreign_keys(added.frame, members),
     )
     return added.rows
+
+
+def _realign_facts(tx: Transaction, lines: Counted, star: Star) -> int:
+    """Leave exactly one fact for each dated line, with that line's values and the ``fact_sk`` that its row id has."""
+    keyed = _dated(lines).join(tx.read(star.facts).select("row_id", "fact_sk"), "row_id")
+    members = _members_for(tx, lines, star)
+    facts = tx.replace(*_laid_out(tx, with_surrogate_keys(keyed, members), star))
+    require_balance("dated Silver rows", _dated(lines).count(), facts=facts.rows)
+    enforce_keys(Key("fact row id", facts.frame, ["row_id"]), *_foreign_keys(facts.frame, members))
+    return facts.rows
+
+
+def _foreign_keys(facts: DataFrame, members: dict[Dimension, DataFrame]) -> list[Key]:
+    return [Key(one.surrogate_key, rows, [one.surrogate_key], referrers=facts) for one, rows in members.items()]

@@ -1,10 +1,13 @@
-"""The whole flow from landing files to the star. Each step starts only once the one before has committed."""
+"""The whole flow from landing files to the dashboard. Each step starts only once the one before has committed.
+
+Any job can be run again under the same load id after a stop, and then stores no row twice.
+"""
 
 from __future__ import annotations
 
 from tillhouse.operators.cleaning import DEFAULT_RULES, SilverRules
 from tillhouse.operators.constraints import require_balance
-from tillhouse.plans import audits, bronze, gold, silver
+from tillhouse.plans import audits, bronze, gold, marts, silver
 from tillhouse.plans.runs import Counts, Run
 from tillhouse.schema import FACTS, LANDING_FILES, LANDING_LINES, SILVER
 from tillhouse.sources.landing import LandingFolder
@@ -18,14 +21,14 @@ def receive(run: Run, folder: LandingFolder, **origin: str | None) -> dict[str,
     return {
         "archive": archived,
         "file check": run.step("file check", audits.check_landing_files, *delivery),
-        "evidence": run.step("evidence", bronze.preserve_lines, *delivery),
+        "evidence": run.step_once("evidence", folder.path, bronze.preserve_lines, *delivery),
     }
 
 
 def full_refresh(run: Run, folder: LandingFolder, rules: SilverRules = DEFAULT_RULES) -> dict[str, Counts]:
     """Load the unseen landing rows into Bronze, then rebuild Silver and the facts from all of Bronze."""
     return {
-        "bronze": run.step("bronze", bronze.load_files, folder, only_new=True),
+        "bronze": run.step_once("bronze", folder.path, bronze.load_files, folder, only_new=True),
         "silver": run.step("silver", silver.rebuild, rules),
         "gold": run.step("gold", _rebuild_gold),
     }
@@ -34,12 +37,20 @@ def full_refresh(run: Run, folder: LandingFolder, rules: SilverRules = DEFAULT_R
 def hourly_increment(run: Run, folder: LandingFolder, rules: SilverRules = DEFAULT_RULES) -> dict[str, Counts]:
     """Append the landing files to Bronze, then insert what is new into Silver and Gold. No stored row changes."""
     return {
-        "bronze": run.step("bronze", bronze.load_files, folder),
+        "bronze": run.step_once("bronze", folder.path, bronze.load_files, folder),
         "silver": run.step("silver", silver.merge, rules),
         "gold": run.step("gold", gold.merge),
     }
 
 
+def to_dashboard(
+    run: Run, folder: LandingFolder, rules: SilverRules = DEFAULT_RULES, rebuild: bool = False
+) -> dict[str, Counts]:
+    """``hourly_increment``, or ``full_refresh`` if asked to ``rebuild``, and then the refresh of the dashboard."""
+    counts = (full_refresh if rebuild else hourly_increment)(run, folder, rules)
+    return counts | {"dashboard": run.step("dashboard", marts.refresh_dashboard)}
+
+
 def catch_up(run: Run, rules: SilverRules = DEFAULT_RULES) -> dict[str, Counts]:
     """Carry whatever Bronze holds through to Gold, for backfills and after failures.
 

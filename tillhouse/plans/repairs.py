@@ -13,6 +13,7 @@ from tillhouse.operators.dedup import ID, keep_first, with_valid_ids
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
+from tillhouse.plans.silver import standing_rows
 from tillhouse.plans.updates import upsert
 from tillhouse.schema import BRONZE, FEED_COLUMNS, SILVER
 from tillhouse.scratch import Counted
@@ -33,7 +34,7 @@ def reread_dates(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     """
     # Ties are broken column by column, so none after the dates can change which dates are read.
     leading = FEED_COLUMNS[: FEED_COLUMNS.index("ship_date") + 1]
-    first = keep_first(with_valid_ids(tx.read(BRONZE)), [ID], ["_ingested_at", *leading])
+    first = keep_first(with_valid_ids(standing_rows(tx).frame), [ID], ["_ingested_at", *leading])
     before = tx.counted(SILVER)
     matched = _with_delivery(before.frame, first, DATE_COLUMNS, rules).where("_ingested_at <= _processed_at")
     repaired = upsert(tx, SILVER, _changed(matched, DATE_COLUMNS), ["row_id"]).rows
@@ -49,7 +50,7 @@ def apply_latest_deliveries(tx: Transaction, rules: SilverRules = DEFAULT_RULES)
     Only the Bronze loads since the last upsert are read. A known row takes only the readable values of a delivery
     that is newer than the row itself.
     """
-    loads, now = tx.counted(BRONZE, after=tx.mark(_BRONZE_UPSERTED)), tx.next_time(SILVER)
+    loads, now = standing_rows(tx, after=tx.mark(_BRONZE_UPSERTED)), tx.next_time(SILVER)
     deliveries, latest_first = with_valid_ids(loads.frame), [F.desc("_ingested_at"), *FEED_COLUMNS]
     delivered_ids = Counted(deliveries.select(F.col(ID).alias("row_id")), loads.rows)
     stored = narrow_to_batch(tx.counted(SILVER), delivered_ids, ["row_id"])

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import partial, wraps
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,7 @@ from tillhouse.schema import RUN_LOG
 from tillhouse.scratch import temporary_scratch
 from tillhouse.session import tuned
 from tillhouse.sources.manifest import CommitConflict
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +61,26 @@ class Run:
                 return self._attempt(name, work, args, kwargs)
         return self._attempt(name, work, args, kwargs)
 
+    def step_once(self, name: str, delivery: str, work: Callable[..., Counts], *args: Any, **kwargs: Any) -> Counts:
+        """A ``step`` that takes in something from outside, named by ``delivery``, and must not do so twice in one load.
+
+        A receipt commits together with the rows. A restart finds it among the versions since the step's first attempt,
+        and returns its counts instead of doing the work again.
+        """
+        receipt = f"{name} of {delivery}"
+
+        @wraps(work)
+        def unless_done(tx: Transaction) -> Counts:
+            first_attempt = json.loads(_log_folder(self.warehouse).read(f"{self._log_stem(name)}-1-started.json"))
+            for version in range(first_attempt["version"] + 1, tx.version + 1):
+                if counts := self.warehouse.snapshot(version).receipt(self.load_id, receipt):
+                    return counts
+            counts = work(tx, *args, **kwargs)
+            tx.set_receipt(receipt, counts)
+            return counts
+
+        return self.step(name, unless_done)
+
     def _attempt(self, name: str, work: Callable[..., Counts], args: tuple, kwargs: dict) -> Counts:
         spark = self.warehouse.spark
         with self._logged(name) as record:
@@ -82,8 +102,7 @@ class Run:
     @contextmanager
     def _logged(self, step: str) -> Iterator[dict[str, Any]]:
         """Log an attempt's start and end. Both lie outside the transaction, so that failures leave a trace."""
-        folder = _log_folder(self.warehouse)
-        stem = uuid.uuid5(uuid.NAMESPACE_OID, f"{self.load_id}/{step}").hex
+        folder, stem = _log_folder(self.warehouse), self._log_stem(step)
         record = {
             "run_id": time.time_ns(),
             "load_id": self.load_id,
@@ -92,6 +111,7 @@ class Run:
             "scheduled_at": self.scheduled_at.isoformat(),
             "started_at": utc_now().isoformat(),
             "status": "running",
+            "version": self.warehouse.version,
         }
         for attempt in itertools.count(1):
             record["attempt"] = attempt
@@ -107,6 +127,9 @@ class Run:
             record["ended_at"] = utc_now().isoformat()
             folder.create(f"{stem}-{attempt}-ended.json", json.dumps(record))
 
+    def _log_stem(self, step: str) -> str:
+        return uuid.uuid5(uuid.NAMESPACE_OID, f"{self.load_id}/{step}").hex
+
 
 def read_run_log(warehouse: Warehouse) -> DataFrame:
     """One row for each attempt, with the columns of ``RUN_LOG``, its lineage and all its counts.

@@ -5,32 +5,44 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import DEFAULT_RULES, SilverRules, accepted_rows, quarantined_rows, silver_columns
 from tillhouse.operators.constraints import Key, enforce_keys, require_balance
-from tillhouse.operators.dedup import ID, Known, dedup_counts, first_arrival_per_sale, lowest_id_per_sale
+from tillhouse.operators.dedup import (
+    ID,
+    Known,
+    dedup_counts,
+    distinct_sales,
+    first_arrival_per_sale,
+    lowest_id_per_sale,
+)
+from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
 from tillhouse.schema import BRONZE, QUARANTINE, SALE_KEY, SILVER, Table
-from tillhouse.scratch import Counted
+from tillhouse.scratch import Counted, cached
 from tillhouse.session import in_parallel
-from tillhouse.sources.warehouse import Transaction
+from tillhouse.sources.warehouse import Snapshot, Transaction
 
-# The mark for the Bronze revision up to which Silver is complete.
+# The marks for the Bronze revision up to which Silver is complete, and for Silver's own revision when last rebuilt.
 BRONZE_CONSUMED = "silver has consumed bronze"
+SILVER_REBUILT = "silver was rebuilt"
 
-# Raw keys of sales that were streamed in from elsewhere; for all others, Bronze itself is the record.
-STREAMED_SALES = Table("silver", "streamed_sales", dict.fromkeys(SALE_KEY, "string"))
+# The raw key of every sale that a load has accepted, once. It spares later loads a look at the Bronze rows behind them.
+KNOWN_SALES = Table("silver", "known_sales", dict.fromkeys(SALE_KEY, "string"), sort_by=SALE_KEY)
+WITHDRAWN_LOADS = Table(
+    "ops", "withdrawn_loads", {"_load_id": "string", "withdrawn_at": "timestamp_ntz", "withdrawn_by": "string"}
+)
 
 # Picks the rows to insert from a batch's accepted rows, given what was known before the batch.
-_Choice = Callable[[DataFrame, Known], DataFrame]
+Choice = Callable[[DataFrame, Known], DataFrame]
 
 
 def rebuild(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     """Replace Silver and its quarantine with what all of Bronze gives, and account for every Bronze row."""
-    bronze = tx.counted(BRONZE)
+    bronze = standing_rows(tx)
     accepted = accepted_rows(bronze.frame, rules)
     kept = lowest_id_per_sale(accepted, text_order=rules.text_order)
     lines = kept.select(*silver_columns(tx.next_time(SILVER), rules))
@@ -38,7 +50,7 @@ def rebuild(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
         tx.spark,
         lambda: tx.replace(SILVER, lines),
         lambda: tx.replace(QUARANTINE, quarantined_rows(bronze.frame, rules)).rows,
-        dedup_counts(accepted, rules.text_order).first,
+        lambda: _replace_known_sales(tx, distinct_sales(accepted, rules.text_order)),
     )
     duplicated = expected.surplus_rows + expected.id_clash_rows
     require_balance("Bronze rows", bronze.rows, silver=stored.rows, duplicated=duplicated, quarantined=quarantined)
@@ -47,9 +59,8 @@ def rebuild(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
         stored.frame.where(F.col("order_date").isNull()).count,
         lambda: enforce_keys(Key("Silver row id", stored.frame, ["row_id"])),
     )
-    if tx.count(STREAMED_SALES):
-        tx.clear(STREAMED_SALES)
     tx.set_mark(BRONZE_CONSUMED, tx.revision(BRONZE))
+    tx.set_mark(SILVER_REBUILT, tx.revision(SILVER))
     return _counts(tx, bronze.rows, quarantined, stored.rows) | {"null_order_dates": undated}
 
 
@@ -59,31 +70,48 @@ def merge(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     A sale is skipped if an earlier load brought it or if any of its row ids is in Silver. Testing only each row's
     own id would let the duplicates dropped by one run slip in with the next.
     """
-    return _consume_bronze(tx, partial(lowest_id_per_sale, text_order=rules.text_order), rules)
+    return consume_bronze(tx, partial(lowest_id_per_sale, text_order=rules.text_order), rules)
 
 
 def merge_files(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     """Like ``merge``, but the first file by name wins, however the files are grouped into loads."""
-    return _consume_bronze(tx, partial(first_arrival_per_sale, arrival="_source_file"), rules)
+    return consume_bronze(tx, partial(first_arrival_per_sale, arrival="_source_file"), rules)
 
 
 def merge_streamed(tx: Transaction, batch: Counted, rules: SilverRules = DEFAULT_RULES) -> Counts:
     """Insert the new sales of Bronze rows kept outside this warehouse. The first row by load time wins."""
-    counts = _insert(tx, batch, partial(first_arrival_per_sale, arrival="_ingested_at"), rules)
-    tx.append(STREAMED_SALES, accepted_rows(batch.frame, rules))
-    return counts
+    return _insert(tx, batch, partial(first_arrival_per_sale, arrival="_ingested_at"), rules)
 
 
-def _consume_bronze(tx: Transaction, choose: _Choice, rules: SilverRules) -> Counts:
-    counts = _insert(tx, tx.counted(BRONZE, after=tx.mark(BRONZE_CONSUMED)), choose, rules)
+def consume_bronze(tx: Transaction, choose: Choice, rules: SilverRules) -> Counts:
+    """Insert the rows that ``choose`` picks from the Bronze loads that Silver has not consumed yet."""
+    counts = _insert(tx, standing_rows(tx, after=tx.mark(BRONZE_CONSUMED)), choose, rules)
     tx.set_mark(BRONZE_CONSUMED, tx.revision(BRONZE))
     return counts
 
 
-def _insert(tx: Transaction, batch: Counted, choose: _Choice, rules: SilverRules) -> Counts:
+def standing_rows(tables: Snapshot, after: int = 0) -> Counted:
+    """The Bronze rows written after a revision, without those of withdrawn loads."""
+    bronze = tables.counted(BRONZE, after)
+    if not bronze.rows or not tables.count(WITHDRAWN_LOADS):
+        return bronze
+    standing = bronze.frame.join(tables.read(WITHDRAWN_LOADS), "_load_id", "left_anti").select(*BRONZE.columns)
+    return Counted(standing, standing.count())
+
+
+def _replace_known_sales(tx: Transaction, sales: DataFrame) -> Row:
+    with cached(sales.sortWithinPartitions(*SALE_KEY)) as ordered:
+        tx.replace(KNOWN_SALES, ordered)
+        return dedup_counts(ordered).first()
+
+
+def _insert(tx: Transaction, batch: Counted, choose: Choice, rules: SilverRules) -> Counts:
     tx.create(SILVER)
     if not batch.rows:
         return _counts(tx, 0, 0, 0)
+    if tx.mark(BRONZE_CONSUMED) and not tx.revision(KNOWN_SALES):
+        # A warehouse from before there was such a table gets it once.
+        _replace_known_sales(tx, distinct_sales(accepted_rows(tx.read(BRONZE, until=tx.mark(BRONZE_CONSUMED)), rules)))
     inserted, quarantined = in_parallel(
         tx.spark,
         lambda: _insert_accepted(tx, Counted(accepted_rows(batch.frame, rules), batch.rows), choose, rules),
@@ -92,22 +120,23 @@ def _insert(tx: Transaction, batch: Counted, choose: _Choice, rules: SilverRules
     return _counts(tx, batch.rows, quarantined, inserted)
 
 
-def _insert_accepted(tx: Transaction, batch: Counted, choose: _Choice, rules: SilverRules) -> int:
-    known = Known(
-        sales=narrow_to_batch(_consumed_sales(tx, rules), batch, SALE_KEY),
-        ids=narrow_to_batch(tx.counted(SILVER).select(F.col("row_id").alias(ID)), batch, [ID]),
+def _insert_accepted(tx: Transaction, batch: Counted, choose: Choice, rules: SilverRules) -> int:
+    sales, ids = in_parallel(
+        tx.spark,
+        lambda: narrow_to_batch(tx.counted(KNOWN_SALES), batch, SALE_KEY),
+        lambda: narrow_to_batch(tx.counted(SILVER).select(F.col("row_id").alias(ID)), batch, [ID]),
+    )
+    lines = choose(batch.frame, Known(sales, ids)).select(*silver_columns(tx.next_time(SILVER), rules))
+    new_sales = join_skewed(batch.frame.select(*SALE_KEY).distinct(), sales, SALE_KEY, "left_anti")
+    added, _ = in_parallel(
+        tx.spark,
+        lambda: tx.append(SILVER, lines),
+        lambda: tx.append(KNOWN_SALES, new_sales.sortWithinPartitions(*SALE_KEY)),
     )
-    added = tx.append(SILVER, choose(batch.frame, known).select(*silver_columns(tx.next_time(SILVER), rules)))
-    enforce_keys(Key("Silver row id", added.frame, ["row_id"], known.ids.toDF("row_id")))
+    enforce_keys(Key("Silver row id", added.frame, ["row_id"], ids.toDF("row_id")))
     return added.rows
 
 
-def _consumed_sales(tx: Transaction, rules: SilverRules) -> Counted:
-    bronze, streamed = tx.counted(BRONZE, until=tx.mark(BRONZE_CONSUMED)), tx.counted(STREAMED_SALES)
-    sales = accepted_rows(bronze.frame, rules).select(*SALE_KEY).union(streamed.frame)
-    return Counted(sales, bronze.rows + streamed.rows)
-
-
 def _counts(tx: Transaction, received: int, quarantined: int, inserted: int) -> Counts:
     return {
         "rows_read": received,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.schema import Table
 from tillhouse.scratch import Counted
-from tillhouse.sources.warehouse import FILE, Transaction, counter_value, in_files
+from tillhouse.sources.warehouse import FOLDER, Transaction, counter_value, in_folders
 
 
 def publish(tx: Transaction, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Counted:
@@ -18,6 +18,11 @@ def publish(tx: Transaction, layer: str, name: str, rows: DataFrame, partition_b
     return tx.replace(Table(layer, name, dict(rows.dtypes), partition_by=partition_by), rows)
 
 
+def in_table_order(rows: DataFrame, table: Table) -> DataFrame:
+    """Sort rows by a table's partitions and ``sort_by``. A value that many rows share is spread over several tasks."""
+    return rows.orderBy(*table.partition_by, *table.sort_by, F.xxhash64(*table.columns))
+
+
 def take_unseen(tx: Transaction, source: Table, derived: Table, below: float = float("inf")) -> DataFrame:
     """The rows of ``source`` that the caller has yet to add to a ``derived`` table of sums, noting them as seen.
 
@@ -39,19 +44,19 @@ def take_unseen(tx: Transaction, source: Table, derived: Table, below: float = f
 def upsert(tx: Transaction, table: Table, rows: DataFrame, keys: Sequence[str]) -> Counted:
     """Insert rows in place of all stored ones with the same non-null keys. Returns them as stored.
 
-    Only the files that held replaced rows are rewritten. With the partition columns as keys, this replaces the
-    partitions in which ``rows`` fall.
+    Whole folders are rewritten, and only those that held replaced rows: a recent load, a partition, or one of the key
+    ranges that compaction has laid out. With the partition columns as keys, this replaces the partitions of ``rows``.
     """
-    stored = Counted(tx.scan(table, tx.segments(table), with_file=True), tx.count(table))
+    stored = Counted(tx.scan(table, tx.segments(table), with_folder=True), tx.count(table))
     written = tx.append(table, rows)
-    if stored.rows and written.rows and (files := _files_holding(stored, written, keys)):
-        outdated = stored.frame.where(in_files(files))
+    if stored.rows and written.rows and (folders := _folders_holding(stored, written, keys)):
+        outdated = stored.frame.where(in_folders(folders))
         tx.append(table, outdated.join(written.frame, list(keys), "left_anti"))
-        tx.retire_files(table, dict(outdated.groupBy(FILE).count().collect()))
+        tx.retire_folders(table, dict(outdated.groupBy(FOLDER).count().collect()))
     return written
 
 
-def _files_holding(stored: Counted, rows: Counted, keys: Sequence[str]) -> list[str]:
-    """At most all of the table's file names, a listing that Spark holds anyway to plan the scan."""
-    matches = narrow_to_batch(stored.select(*keys, FILE), rows, keys).join(rows.frame, list(keys), "left_semi")
-    return [match[FILE] for match in matches.select(FILE).distinct().collect()]
+def _folders_holding(stored: Counted, rows: Counted, keys: Sequence[str]) -> list[str]:
+    """At most one name for each month or key range of each segment, however many files those hold."""
+    matches = narrow_to_batch(stored.select(*keys, FOLDER), rows, keys).join(rows.frame, list(keys), "left_semi")
+    return [match[FOLDER] for match in matches.select(FOLDER).distinct().collect()]

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import audits, bronze, compaction
-from tillhouse.queries.common import STARTING_REVISION, read_all, restore_landing_folder, trial_run
+from tillhouse.queries.common import STARTING_REVISION, append_rows, read, read_all, restore_landing_folder, trial_run
 from tillhouse.reports import loads
-from tillhouse.schema import BRONZE, EVIDENCE, FEED_COLUMNS, LANDING_FILES, LANDING_LINES
+from tillhouse.schema import API_LINES, BRONZE, EVIDENCE, FEED_COLUMNS, LANDING_FILES, LANDING_LINES
+from tillhouse.scratch import Counted
+from tillhouse.sources.api import SALE_EVENT
 from tillhouse.sources.erp import OrderSystem
 
+_FILES_PER_PARTITION = 8
+
 
 def bronze_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly load: append every readable line of the landing files. Returns the appended rows."""
@@ -42,9 +46,20 @@ def erp_extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.warehouse.read(BRONZE).select(*FEED_COLUMNS)
 
 
+def api_events_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the sale events among the saved CRM and web shop responses to Bronze, and set all other lines aside."""
+    run = trial_run(spark, data_dir)
+    lines = read(spark, data_dir, API_LINES).withColumnsRenamed({"line_id": "line_no", "body": "line"})
+    run.step("bronze", bronze.load_document_lines, Counted(lines, lines.count()), SALE_EVENT)
+    return run.warehouse.read(BRONZE)
+
+
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite Bronze into a few files for each ingestion date. Returns each date's volume, read from the new files."""
-    run = trial_run(spark, data_dir, BRONZE)
+    run = trial_run(spark, data_dir)
+    # The trial starts as hourly loads leave Bronze: in far more files than it needs, whatever their size.
+    files = _FILES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    append_rows(run, BRONZE, read(spark, data_dir, BRONZE).repartition(files))
     run.step("compaction", compaction.compact_bronze)
     return loads.daily_volumes(compaction.read_bronze_by_day(run.warehouse.snapshot()))
 

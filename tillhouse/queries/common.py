@@ -49,6 +49,12 @@ def trial_run(spark: SparkSession, data_dir: str, *tables: Table) -> Run:
     return Run(warehouse)
 
 
+def append_rows(run: Run, table: Table, rows: DataFrame) -> None:
+    """Add rows to a trial warehouse as they are, in a commit of their own."""
+    with run.warehouse.transaction() as tx:
+        tx.append(table, rows)
+
+
 def restore_landing_folder(spark: SparkSession, data_dir: str) -> LandingFolder:
     """Write the archived ``landing_lines`` out as the CSV files they came from, and return their folder."""
     return restore_files(read(spark, data_dir, LANDING_LINES), scratch_folder(spark, "landing"))

@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import marts
+from tillhouse.plans import compaction, marts
 from tillhouse.queries.common import read, read_star, trial_run
 from tillhouse.reports import dashboard
 from tillhouse.schema import FACTS, SALES_STAR
+from tillhouse.sources.star import StarTables
+
+_SELECTIONS = {
+    "all": {},
+    "quarter": {"year": 2023, "quarter": 4},
+    "regions": {"region": ["SOUTH", "EAST"]},
+    "mixed": {
+        "year": [2022, 2024],
+        "quarter": [1, 3],
+        "region": ["NORTH", "WEST"],
+        "category": ["WORKSHOP", "DEVICES"],
+    },
+}
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +75,25 @@ def top_products_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliced_dashboard(
     spark: SparkSession,
     data_dir: str,
-    year: int | None = 2023,
-    quarter: int | None = 4,
-    region: str | None = "NORTH",
-    category: str | None = "WORKSHOP",
+    year: int | list[int] | None = 2023,
+    quarter: int | list[int] | None = 4,
+    region: str | list[str] | None = "NORTH",
+    category: str | list[str] | None = "WORKSHOP",
 ) -> DataFrame:
     """The cards and charts under one setting of the slicers. A slicer that is ``None`` filters nothing."""
     return dashboard.sliced_visuals(read_star(spark, data_dir), dashboard.Slicers(year, quarter, region, category))
 
 
+def gold_serving_layout(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, Mapping] = _SELECTIONS
+) -> DataFrame:
+    """Lay the facts out by order month, and give the monthly measures of several slicer selections from that store."""
+    run = trial_run(spark, data_dir, *SALES_STAR.tables)
+    run.step("compaction", compaction.compact_facts)
+    slicers = {name: dashboard.Slicers(**chosen) for name, chosen in selections.items()}
+    return dashboard.months_per_selection(StarTables.read(run.warehouse.snapshot()), slicers)
+
+
 def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the measures for every setting of the slicers, so that the dashboard need not scan the facts."""
     run = trial_run(spark, data_dir, *SALES_STAR.tables)

@@ -19,6 +19,7 @@ OPEN_COLUMNS = {
     "bronze_load_new_rows": _LOAD_STAMP,
     "bronze_extended_metadata": _LOAD_STAMP,
     "stream_bronze_ingest": _LOAD_STAMP,
+    "api_events_to_bronze": _LOAD_STAMP,
     "erp_extract_to_bronze": ("row_id",),
     "gold_initial_build": _STAR_KEYS,
     "gold_incremental_merge": _STAR_KEYS,

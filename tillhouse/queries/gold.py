@@ -11,7 +11,18 @@ from tillhouse.functions.dates import timestamp
 from tillhouse.plans import gold, marts, summary
 from tillhouse.queries.common import STARTING_REVISION, flag_later_rows, read, read_all, trial_run
 from tillhouse.reports import dimensions, versions
-from tillhouse.schema import CUSTOMER, DAILY_STAR, DATE_PAIR, LOCATION, PRODUCT, SALES_STAR, SILVER, Dimension, Star
+from tillhouse.schema import (
+    CUSTOMER,
+    DAILY_STAR,
+    DATE_PAIR,
+    FACT_VALUES,
+    LOCATION,
+    PRODUCT,
+    SALES_STAR,
+    SILVER,
+    Dimension,
+    Star,
+)
 from tillhouse.scratch import Counted
 from tillhouse.sources.star import StarTables
 
@@ -33,10 +44,13 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored facts in line with their Silver rows. Returns the facts that changed, before and after."""
     run = trial_run(spark, data_dir, SILVER, *SALES_STAR.tables)
-    before = StarTables.read(run.warehouse.snapshot()).joined(DATE_PAIR)
+    before = StarTables.read(run.warehouse.snapshot()).flattened()
     run.step("gold", gold.apply_corrections)
-    after = StarTables.read(run.warehouse.snapshot(), facts_after=STARTING_REVISION).joined(DATE_PAIR)
-    compared = versions.compare(before, after, "fact_sk", ["order_date", "ship_date", "sales", "profit"])
+    after = StarTables.read(run.warehouse.snapshot(), facts_after=STARTING_REVISION).flattened()
+    surrogate_keys = [dimension.surrogate_key for dimension in SALES_STAR.dimensions]
+    natural_keys = [name for dimension in SALES_STAR.dimensions for name in dimension.natural_key]
+    shown, stored = [*natural_keys, *FACT_VALUES], [*surrogate_keys, *FACT_VALUES]
+    compared = versions.compare(before, after, "fact_sk", shown, judged_by=stored)
     return compared.where("action = 'updated'").drop("action")
 
 

@@ -1,11 +1,13 @@
-"""The whole flow, from the landing files to the star."""
+"""The whole flow, from the landing files to the star and the dashboard."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.plans import medallion
+from tillhouse.plans import gold, medallion, silver, withdrawals
 from tillhouse.queries.common import STARTING_REVISION, restore_landing_folder, trial_run
+from tillhouse.reports import dashboard, versions
 from tillhouse.schema import BRONZE, CUSTOMER, DATE_PAIR, LAYER_TABLES, PRODUCT
 from tillhouse.sources.star import StarTables
 
@@ -24,3 +26,25 @@ def medallion_hourly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     medallion.hourly_increment(run, restore_landing_folder(spark, data_dir))
     facts = StarTables.read(run.warehouse.snapshot(), facts_after=STARTING_REVISION).joined(DATE_PAIR)
     return facts.select("row_id", "order_date", "ship_date", "sales", "profit")
+
+
+def landing_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the landing files through an empty warehouse to the dashboard. Returns the totals of each visual."""
+    run = trial_run(spark, data_dir)
+    medallion.to_dashboard(run, restore_landing_folder(spark, data_dir))
+    return dashboard.headline_totals(run.warehouse.read("dashboard"))
+
+
+def medallion_load_withdrawal(spark: SparkSession, data_dir: str, load_id: str | None = None) -> DataFrame:
+    """Build Silver and Gold, then withdraw a load, by default the largest. Returns each fact before and after."""
+    run = trial_run(spark, data_dir, BRONZE)
+    run.step("silver", silver.rebuild)
+    run.step("gold", gold.merge)
+    before = StarTables.read(run.warehouse.snapshot()).joined(DATE_PAIR)
+    if load_id is None:
+        largest = run.warehouse.read(BRONZE).groupBy("_load_id").count().orderBy(F.desc("count"), "_load_id").first()
+        load_id = largest["_load_id"] if largest else None
+    if load_id is not None:
+        run.step("withdrawal", withdrawals.withdraw_load, load_id)
+    after = StarTables.read(run.warehouse.snapshot()).joined(DATE_PAIR)
+    return versions.differences(before, after, "row_id", ["order_date", "sales"])

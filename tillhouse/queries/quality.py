@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import routing
-from tillhouse.plans import audits
+from tillhouse.plans import audits, lookups
 from tillhouse.queries.common import read_all, read_star, trial_run
 from tillhouse.reports import integrity, lineage, quality
-from tillhouse.schema import BRONZE, FACTS, LAYER_TABLES, SALES_STAR, SILVER
+from tillhouse.schema import BRONZE, FACTS, LAYER_TABLES, SALES_STAR, SILVER, UNKNOWN
 from tillhouse.sources.warehouse import open_tables
 
 
@@ -80,3 +82,12 @@ def row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     run = trial_run(spark, data_dir, BRONZE, SILVER, FACTS)
     run.step("lineage", audits.trace_lineage)
     return run.warehouse.read("row_lineage")
+
+
+def customer_evidence_lookup(
+    spark: SparkSession, data_dir: str, customer_ids: Sequence[str] = (UNKNOWN, "WI-00000001")
+) -> DataFrame:
+    """Some customers' Silver sales with every Bronze delivery behind each, from tables ordered for that inquiry."""
+    run = trial_run(spark, data_dir, BRONZE, SILVER)
+    run.step("lookup tables", lookups.refresh)
+    return lookups.customer_evidence(run.warehouse.snapshot(), customer_ids)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import timestamp
 from tillhouse.operators.cleaning import SilverRules
-from tillhouse.plans import history, repairs, silver
-from tillhouse.queries.common import flag_later_rows, read, trial_run
+from tillhouse.plans import gate, history, repairs, silver
+from tillhouse.queries.common import append_rows, flag_later_rows, read, trial_run
 from tillhouse.reports import versions
 from tillhouse.schema import BRONZE, FEED_COLUMNS, SILVER
 
@@ -33,6 +36,19 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_later_rows(run, SILVER, "is_new").select(*FEED_COLUMNS, "is_new")
 
 
+def silver_gated_load(spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 12, 31)) -> DataFrame:
+    """Load Silver through the gate of business rules and length limits. Returns what became of each Bronze row.
+
+    There are two runs, one with Bronze as it stood at ``first_run_at`` and one with the rest.
+    """
+    run, rows = trial_run(spark, data_dir), read(spark, data_dir, BRONZE)
+    is_early = F.col("_ingested_at") < timestamp(first_run_at)
+    for arrived in (is_early, ~is_early):
+        append_rows(run, BRONZE, rows.where(arrived))
+        run.step("silver", gate.load, SilverRules(length_limits=True))
+    return gate.outcomes(run.warehouse.snapshot())
+
+
 def silver_partial_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read Silver's dates again from Bronze. Returns the rows that changed, with their dates before and after."""
     run = trial_run(spark, data_dir, BRONZE, SILVER)

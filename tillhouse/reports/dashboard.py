@@ -5,9 +5,11 @@ Unless a function says otherwise, a fact that matches no member still counts, un
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,41 +20,44 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.ranking import top_per_group, top_rows
 from tillhouse.schema import CUSTOMER, DATE_PAIR, FACT_VALUES, LOCATION, PRODUCT, Dimension
-from tillhouse.sources.star import StarTables
+from tillhouse.sources.star import FACT_MONTH, StarTables
 
 TOP_PRODUCTS = 10
 
 
 @dataclass(frozen=True)
 class Slicers:
-    """The dashboard's filters. One that is ``None`` filters nothing."""
+    """The dashboard's filters, each one value or a list of them. One that is ``None`` or empty filters nothing."""
 
-    year: int | None = None
-    quarter: int | None = None
-    region: str | None = None
-    category: str | None = None
+    year: int | Collection[int] | None = None
+    quarter: int | Collection[int] | None = None
+    region: str | Collection[str] | None = None
+    category: str | Collection[str] | None = None
 
     def conditions(self) -> dict[Dimension, Column]:
         """What the members of each filtered dimension must meet. An orphan fails its dimension's condition."""
-        slicers = [
-            (DATE_PAIR, F.year("order_date"), self.year),
-            (DATE_PAIR, F.quarter("order_date"), self.quarter),
-            (LOCATION, F.col("region"), self.region),
-            (PRODUCT, F.col("category"), self.category),
-        ]
-        conditions = {}
-        for dimension, attribute, value in slicers:
-            if value is not None:
-                conditions[dimension] = conditions.get(dimension, F.lit(True)) & (attribute == value)
-        return conditions
+        tests = {
+            DATE_PAIR: self._date_tests("order_date"),
+            LOCATION: _one_of(F.col("region"), self.region),
+            PRODUCT: _one_of(F.col("category"), self.category),
+        }
+        return {dimension: reduce(and_, own) for dimension, own in tests.items() if own}
+
+    def prune(self, star: StarTables) -> StarTables:
+        """The star without the folders of other months, if its facts lie in such."""
+        tests = self._date_tests(FACT_MONTH) if FACT_MONTH in star.facts.columns else []
+        return replace(star, facts=reduce(DataFrame.where, tests, star.facts))
 
     def apply(self, star: StarTables) -> StarTables:
         """The star with only the facts that pass, ready for any report."""
-        facts = star.facts
+        facts = self.prune(star).facts
         for dimension, condition in self.conditions().items():
             facts = join_skewed(facts, star.members[dimension].where(condition), [dimension.surrogate_key], "left_semi")
         return replace(star, facts=facts)
 
+    def _date_tests(self, day: str) -> list[Column]:
+        return _one_of(F.year(day), self.year) + _one_of(F.quarter(day), self.quarter)
+
 
 def member_totals(star: StarTables, dimension: Dimension, how: str = "left") -> DataFrame:
     """The totals of each member that has facts. Summing before the join leaves no hot member to skew it."""
@@ -75,6 +80,12 @@ def by_month(star: StarTables) -> DataFrame:
     return totals_by(star, DATE_PAIR, month_start("order_date").alias("order_month")).select("order_month", *measures())
 
 
+def months_per_selection(star: StarTables, selections: Mapping[str, Slicers]) -> DataFrame:
+    """``by_month`` under each of several named settings of the slicers."""
+    charts = {name: by_month(slicers.apply(star)) for name, slicers in selections.items()}
+    return stack(chart.select(F.lit(name).alias("selection"), "*") for name, chart in charts.items())
+
+
 def by_category(star: StarTables) -> DataFrame:
     """The measures for each category and, one ``level`` down, for each of its sub-categories."""
     level = F.when(F.grouping("sub_category") == 1, "category").otherwise("sub_category").alias("level")
@@ -158,10 +169,17 @@ def all_visuals(star: StarTables, summed: DataFrame) -> DataFrame:
     )
 
 
+def headline_totals(page: DataFrame) -> DataFrame:
+    """The totals of ``all_visuals`` without drill-downs: by category alone, and by state whatever its country."""
+    label = F.when(F.col("visual") == "state", F.col("sub_label")).otherwise(F.col("label")).alias("label")
+    return page.groupBy("visual", label).agg(*summed_totals())
+
+
 def sliced_visuals(star: StarTables, slicers: Slicers) -> DataFrame:
     """The page under the slicers, drilled down to sub-categories, as ``visual, label`` and the measures."""
     # Spark moves each condition onto its dimension, so only the facts that pass reach the customers.
-    facts = reduce(DataFrame.where, slicers.conditions().values(), star.joined(DATE_PAIR, LOCATION, PRODUCT, CUSTOMER))
+    described = slicers.prune(star).joined(DATE_PAIR, LOCATION, PRODUCT, CUSTOMER)
+    facts = reduce(DataFrame.where, slicers.conditions().values(), described)
     labels = {
         "kpi": F.lit(None).cast("string"),
         "month": month_label("order_date"),
@@ -203,6 +221,11 @@ def wide_table(star: StarTables) -> DataFrame:
     return star.flattened().withColumns(attributes).select("row_id", *star.member_columns, *attributes, *FACT_VALUES)
 
 
+def _one_of(attribute: Column, chosen: int | str | Collection | None) -> list[Column]:
+    values = [chosen] if isinstance(chosen, (int, str)) else list(chosen or ())
+    return [attribute.isin(values)] if values else []
+
+
 def _by_sales() -> list[Column]:
     return [F.desc("total_sales"), F.asc("product_id")]
 

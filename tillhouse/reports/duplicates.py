@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.convert import to_integer
 from tillhouse.functions.text import clean_text, is_blank
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.dedup import ID, dedup_counts, with_ids, with_valid_ids
+from tillhouse.operators.dedup import ID, dedup_counts, distinct_sales, with_ids, with_valid_ids
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import join_skewed
 from tillhouse.schema import SALE_KEY
@@ -30,7 +30,7 @@ def dedup_proof(bronze: DataFrame) -> DataFrame:
     """One row that accounts for every Bronze row as kept, surplus, lost to an id clash, or without a valid id."""
     invalid = F.count_if(F.isnull(ID)).alias("invalid_id_rows")
     received = with_ids(bronze).agg(F.count("*").alias("bronze_rows"), invalid)
-    both = stack([received, dedup_counts(with_valid_ids(bronze))])
+    both = stack([received, dedup_counts(distinct_sales(with_valid_ids(bronze)))])
     balanced = F.expr("bronze_rows = kept_rows + surplus_rows + id_clash_rows + invalid_id_rows")
     return both.agg(*(F.max(name).alias(name) for name in both.columns)).withColumn("balanced", balanced)
 

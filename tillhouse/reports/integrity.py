@@ -12,29 +12,11 @@ from tillhouse.operators.constraints import Key, key_faults
 from tillhouse.operators.dedup import ID, with_ids, with_valid_ids
 from tillhouse.operators.frames import stack, with_placeholders
 from tillhouse.operators.routing import meets_any, reasons
-from tillhouse.schema import Table
+from tillhouse.schema import LENGTH_LIMITS, Table
 from tillhouse.scratch import materialize
 from tillhouse.sources.star import StarTables
 from tillhouse.sources.warehouse import Snapshot
 
-# The most characters that each text column of Silver is declared to hold.
-LENGTH_LIMITS = {
-    "order_id": 50,
-    "ship_mode": 50,
-    "customer_id": 50,
-    "customer_name": 150,
-    "segment": 50,
-    "country": 50,
-    "city": 50,
-    "state": 50,
-    "postal_code": 20,
-    "region": 50,
-    "product_id": 50,
-    "category": 150,
-    "sub_category": 150,
-    "product_name": 250,
-}
-
 
 def row_counts(stored: Snapshot, tables: Sequence[Table]) -> DataFrame:
     """``table_name, row_count``, counted from the tables' files rather than from the commit's records."""

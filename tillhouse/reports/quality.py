@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_or_zero, ratio
 from tillhouse.operators.cleaning import SilverRules, accepted_rows
-from tillhouse.operators.dedup import ID, keep_first, lowest_id_per_sale, with_valid_ids
+from tillhouse.operators.dedup import ID, keep_first, lowest_id_per_sale, with_ids, with_valid_ids
 from tillhouse.operators.frames import stack
-from tillhouse.operators.routing import faults, meets_any, reasons
+from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.routing import meets_any, reasons
 from tillhouse.schema import BRONZE, FEED_COLUMNS
 from tillhouse.scratch import materialize
 
@@ -33,12 +34,12 @@ def load_indicators(bronze: DataFrame, rules: SilverRules = STRICT_RULES) -> Dat
     )
 
 
-def quarantine_status(bronze: DataFrame) -> DataFrame:
+def quarantine_status(bronze: DataFrame, rules: SilverRules = STRICT_RULES) -> DataFrame:
     """Each row id that first arrived only in bad deliveries, and the good one that has released it, if any."""
     first_good = F.min(F.when(~F.col("bad"), F.struct("_ingested_at", "_load_id")))
     return (
         with_valid_ids(bronze)
-        .select(F.col(ID).alias("row_id"), "_ingested_at", "_load_id", meets_any(faults()).alias("bad"))
+        .select(F.col(ID).alias("row_id"), "_ingested_at", "_load_id", meets_any(rules.faults()).alias("bad"))
         .groupBy("row_id")
         .agg(
             F.min("_ingested_at").alias("quarantined_at"),
@@ -51,19 +52,22 @@ def quarantine_status(bronze: DataFrame) -> DataFrame:
     )
 
 
-def releasing_rows(bronze: DataFrame, status: DataFrame) -> DataFrame:
+def releasing_rows(bronze: DataFrame, status: DataFrame, rules: SilverRules = STRICT_RULES) -> DataFrame:
     """The Bronze row that released each id in ``quarantine_status``."""
     delivery = [ID, "_ingested_at", "_load_id"]
     releases = status.where("status = 'released'").select("row_id", "released_at", "released_by").toDF(*delivery)
-    good = with_valid_ids(bronze).join(releases, delivery, "left_semi").where(~meets_any(faults()))
+    good = with_valid_ids(bronze).join(releases, delivery, "left_semi").where(~meets_any(rules.faults()))
     return keep_first(good, [ID], [*FEED_COLUMNS, "_source_file"]).select(*BRONZE.columns)
 
 
-def waiting_rows(bronze: DataFrame, status: DataFrame) -> DataFrame:
-    """The Bronze rows of the ids in ``quarantine_status`` that are still waiting, with their ``reasons``."""
-    waiting_ids = status.where("status = 'waiting'").select(F.col("row_id").alias(ID))
-    waiting = with_valid_ids(bronze).join(waiting_ids, ID, "left_semi")
-    return waiting.select(*BRONZE.columns, reasons(faults()).alias("reasons"))
+def waiting_rows(bronze: DataFrame, held: DataFrame, status: DataFrame, rules: SilverRules = STRICT_RULES) -> DataFrame:
+    """The ``held`` rows that no later delivery has released, and any other Bronze rows of the ids that still wait."""
+    releases = status.select(F.col("row_id").alias(ID), "released_at")
+    unreleased = join_skewed(with_ids(held), releases, [ID], "left")
+    unreleased = unreleased.where("released_at IS NULL OR released_at <= _ingested_at").select(*held.columns)
+    waiting = with_valid_ids(bronze).join(releases.where("released_at IS NULL"), ID, "left_semi")
+    others = waiting.select(*BRONZE.columns).exceptAll(held.select(*BRONZE.columns))
+    return unreleased.unionByName(others.withColumn("reasons", reasons(rules.faults())))
 
 
 def discarded_sales(silver: DataFrame) -> DataFrame:

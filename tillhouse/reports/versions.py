@@ -13,15 +13,24 @@ from tillhouse.schema import SILVER
 from tillhouse.sources.warehouse import Warehouse
 
 
-def compare(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def compare(
+    before: DataFrame, after: DataFrame, key: str, columns: Sequence[str], judged_by: Sequence[str] = ()
+) -> DataFrame:
     """Each row of ``after`` with the ``old_`` and ``new_`` value of the columns, and the ``action`` between them.
 
-    The action is inserted, updated or unchanged. ``key`` must be unique on both sides.
+    The action is inserted, updated or unchanged, by those columns or by ``judged_by``. ``key`` must be unique.
     """
-    old, new = (rows.select(key, F.struct(*columns).alias(side)) for side, rows in (("old", before), ("new", after)))
     action = F.when(F.isnull("old"), "inserted").when(F.col("old") != F.col("new"), "updated").otherwise("unchanged")
-    values = (F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in columns for side in ("old", "new"))
-    return new.join(old, key, "left").select(key, *values, action.alias("action"))
+    old, new = _side(before, "old", key, columns, judged_by), _side(after, "new", key, columns, judged_by)
+    return new.join(old, key, "left").select(key, *_old_and_new(columns), action.alias("action"))
+
+
+def differences(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Like ``compare``, but with the rows that only ``before`` has. The action is removed, added, changed or kept."""
+    action = F.when(F.isnull("new"), "removed").when(F.isnull("old"), "added")
+    action = action.when(F.col("old") != F.col("new"), "changed").otherwise("kept")
+    both = _side(before, "old", key, columns).join(_side(after, "new", key, columns), key, "full")
+    return both.select(key, action.alias("action"), *_old_and_new(columns))
 
 
 def restatements(warehouse: Warehouse, versions: Mapping[int, int]) -> DataFrame:
@@ -38,3 +47,12 @@ def restatements(warehouse: Warehouse, versions: Mapping[int, int]) -> DataFrame
         .withColumn("added_rows", F.col("row_count") - F.lag("row_count", default=0).over(earlier))
         .withColumn("added_sales", F.col("total_sales") - money_or_zero(F.lag("total_sales").over(earlier)))
     )
+
+
+def _side(rows: DataFrame, side: str, key: str, columns: Sequence[str], judged_by: Sequence[str] = ()) -> DataFrame:
+    values = (F.col(name).alias(f"{side}_{name}") for name in columns)
+    return rows.select(key, F.struct(*(judged_by or columns)).alias(side), *values)
+
+
+def _old_and_new(columns: Sequence[str]) -> list[str]:
+    return [f"{side}_{name}" for name in columns for side in ("old", "new")]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
@@ -38,6 +38,24 @@ FEED_COLUMNS = tuple(FEED_TYPES)
 # Rows that agree on these three describe the same sale, whatever their row ids.
 SALE_KEY = ("order_id", "product_id", "customer_id")
 
+# The most characters that each text column of Silver is declared to hold.
+LENGTH_LIMITS = {
+    "order_id": 50,
+    "ship_mode": 50,
+    "customer_id": 50,
+    "customer_name": 150,
+    "segment": 50,
+    "country": 50,
+    "city": 50,
+    "state": 50,
+    "postal_code": 20,
+    "region": 50,
+    "product_id": 50,
+    "category": 150,
+    "sub_category": 150,
+    "product_name": 250,
+}
+
 # What a fact carries besides its keys.
 FACT_VALUES = ("ship_mode", "sales", "quantity", "discount", "profit")
 
@@ -55,6 +73,7 @@ class Table:
             that later loads continue it without a scan.
         partition_by: The columns by whose values it is written in subfolders.
         sort_by: The columns by which rows are looked up, and by which compaction therefore orders them.
+        bloom_filters: Columns by which single rows are looked up although the table is not in their order.
     """
 
     layer: str
@@ -64,6 +83,7 @@ class Table:
     counter: str | None = None
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    bloom_filters: Sequence[str] = ()
 
     @property
     def schema(self) -> str:
@@ -106,6 +126,17 @@ class Star:
         columns = {**dict.fromkeys(keys, "bigint"), **_typed(*FACT_VALUES)}
         return Table("gold", f"fact_{self.name}", columns, tuple(columns), "fact_sk", sort_by=("row_id",))
 
+    @property
+    def facts_by_month(self) -> Table:
+        """The same table as it lies in folders by order month. Facts without a date member have a null month."""
+        columns = {**self.facts.columns, "order_month": "date"}
+        return replace(self.facts, columns=columns, partition_by=("order_month",))
+
+    @property
+    def calendar(self) -> Dimension:
+        """The dimension that holds the order date."""
+        return next(dimension for dimension in self.dimensions if "order_date" in dimension.natural_key)
+
     @property
     def tables(self) -> tuple[Table, ...]:
         """All tables of the star, in load order."""
@@ -131,6 +162,7 @@ _SILVER_COLUMNS = {**FEED_TYPES, "_processed_at": "timestamp_ntz"}
 
 LANDING_FILES = Table("landing", "landing_files", {"source_file": "string", **_FILE_ORIGIN})
 LANDING_LINES = Table("landing", "landing_lines", {"source_file": "string", "line_no": "bigint", "line": "string"})
+API_LINES = Table("landing", "api_lines", {"line_id": "bigint", "source_file": "string", "body": "string"})
 
 BRONZE = Table(
     "bronze",
@@ -138,8 +170,10 @@ BRONZE = Table(
     {**dict.fromkeys(FEED_COLUMNS, "string"), **_LOAD_METADATA},
     required=tuple(_LOAD_METADATA),
     counter="_ingested_at",
+    bloom_filters=("row_id",),
 )
 UNREADABLE_LINES = Table("bronze", "unreadable_lines", {"line_no": "bigint", "line": "string", **_LOAD_METADATA})
+SKIPPED_FILES = Table("bronze", "skipped_files", _LOAD_METADATA)
 EVIDENCE = Table(
     "bronze",
     "evidence",
@@ -173,6 +207,7 @@ DAY = Dimension("day", "date_sk", ("order_date",))
 
 SALES_STAR = Star("sales", (CUSTOMER, PRODUCT, LOCATION, DATE_PAIR))
 DAILY_STAR = Star("daily_sales", (CUSTOMER, PRODUCT, DAY))
+STARS = (SALES_STAR, DAILY_STAR)
 FACTS = SALES_STAR.facts
 
 RUN_LOG = Table(

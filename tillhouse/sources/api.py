@@ -36,13 +36,15 @@ SALE_DOCUMENT = {
     "discount": "discount",
     "profit": "profit",
 }
+# The same for a sale event, which has the feed's columns under their own names.
+SALE_EVENT = {name: f"sale.{name}" for name in FEED_COLUMNS}
 
 
 def parse_documents(lines: DataFrame, layout: Mapping[str, str] = SALE_DOCUMENT) -> DataFrame:
     """Add ``readable`` and the feed columns to rows whose ``line`` is a JSON document.
 
     Values are taken as text whatever their JSON type, and columns that ``layout`` does not name are null. A line
-    is unreadable if it is not JSON of that shape, or holds none of the fields, as an error response does.
+    is unreadable if it is not one JSON object of that shape, or holds none of the fields, like an error response.
     """
     if unknown := sorted(set(layout) - set(FEED_COLUMNS)):
         raise ValueError(f"not feed columns: {', '.join(unknown)}")
@@ -52,7 +54,9 @@ def parse_documents(lines: DataFrame, layout: Mapping[str, str] = SALE_DOCUMENT)
     values = dict.fromkeys(FEED_COLUMNS, F.lit(None).cast("string"))
     values.update({name: F.col(f"_document.{path}") for name, path in layout.items()})
     has_content = reduce(or_, (F.isnotnull(f"_document.{field.name}") for field in shape))
-    readable = F.isnull("_document._damaged") & has_content
+    # The parser stops after a first document, but has to read all of a line that stands inside an array.
+    elements = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), "array<struct<>>", {"allowSingleQuotes": "false"})
+    readable = F.isnull("_document._damaged") & has_content & F.array_size(elements).eqNullSafe(1)
     # A generator is evaluated once, whereas Spark would copy a plain projection into later filters.
     parsed = lines.withColumn("_document", F.explode(F.array(document)))
     return parsed.withColumns({"readable": readable, **values}).drop("_document")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from urllib.parse import quote
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.files import Folder
-from tillhouse.sources.landing import CRLF, FEED_HEADER, PIECE_NAME, LandingFolder
+from tillhouse.sources.landing import CRLF, FEED_HEADER, PIECES_SCHEMA, LandingFolder
 
 # A file is written in pieces of this many records, so that no task holds more of it.
 PIECE_RECORDS = 20_000
@@ -23,6 +24,7 @@ def restore_files(lines: DataFrame, folder: str) -> LandingFolder:
 
     Spark's writer cannot name its files, and a subfolder for each would make every later listing slow, so the
     executors write them through Arrow. A piece appears whole, and is the same however often its task is repeated.
+    A file's own name may be too long or hidden, so its pieces are named by a digest and listed in a table.
     """
     target = Folder(lines.sparkSession, folder)
     target.make()
@@ -33,16 +35,17 @@ def restore_files(lines: DataFrame, folder: str) -> LandingFolder:
         source_file, records_before = (part.as_py() for part in key)
         piece = piece.sort_by("line_no")
         header = [] if piece["line_no"][0].as_py() == 1 else [FEED_HEADER]
-        name = PIECE_NAME.format(records=records_before, name=quote(source_file, safe=""))
+        name = f"{hashlib.sha256(source_file.encode()).hexdigest()}-{records_before}.csv"
         system, path = FileSystem.from_uri(uri)
         draft = f"{path}/.draft-{uuid.uuid4().hex}"
         with system.open_output_stream(draft) as stream:
             stream.write(CRLF.join([*header, *piece["line"].to_pylist(), ""]).encode())
         system.move(draft, f"{path}/{name}")
-        return pa.table({"file": [name]})
+        return pa.table({"_name": [name], "source_file": [source_file], "records_before": [records_before]})
 
     record = F.greatest(F.col("line_no") - 2, F.lit(0))
     pieces = lines.where(F.col("line_no") >= 1).withColumn("records_before", record - record % PIECE_RECORDS)
-    written = pieces.groupBy("source_file", "records_before").applyInArrow(write_piece, "file string")
-    written.write.format("noop").mode("append").save()
-    return LandingFolder(target.path, line_end=CRLF)
+    written = pieces.groupBy("source_file", "records_before").applyInArrow(write_piece, PIECES_SCHEMA)
+    restored = LandingFolder(target.path, line_end=CRLF, pieces=f"{target.path}/_archive/pieces")
+    written.write.mode("append").parquet(restored.pieces)
+    return restored

@@ -3,8 +3,6 @@
 Spark's CSV reader drops blank lines and quietly repairs bad quoting, but Bronze must account for every line.
 So files are read as text, split by split, and each line is tested against RFC 4180 before it is bound to the
 21 text columns.
-
-A large file may arrive in pieces named ``after-<earlier records>-of-<URL-escaped name>.csv``, each with a header.
 """
 
 from __future__ import annotations
@@ -17,13 +15,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse.files import Folder
+from tillhouse.operators.sequences import greatest_before, over_earlier_rows, total_before
 from tillhouse.schema import FEED_COLUMNS
 from tillhouse.scratch import Counted, cached, materialize
 
 CRLF = "\r\n"
 FEED_HEADER = ",".join(FEED_COLUMNS)
 FEED_SCHEMA = ", ".join(f"{name} string" for name in FEED_COLUMNS)
-PIECE_NAME = "after-{records}-of-{name}.csv"
+PIECES_SCHEMA = "_name string, source_file string, records_before bigint"
 # Files with fewer lines than this on average are regrouped, so that they do not become many small files again.
 SMALL_FILE_LINES = 10_000
 
@@ -33,26 +33,34 @@ _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(FEED_COLUMNS) - 1}}}\z"
 _HEADER = rf"(?i)^\x{{FEFF}}?{FEED_HEADER}\z"
-_PIECE = r"^after-([0-9]{1,18})-of-(.*)\.csv\z"
 
 
 @dataclass(frozen=True)
 class LandingFolder:
     """Where files are delivered, subfolders included, and how their text is written.
 
-    Names that start with a dot or an underscore are not read, so an upload can use one until it is complete.
+    A file is known by its path within the folder. Names that start with a dot or an underscore are not read, so an
+    upload can use one until it is complete; every load reports them.
 
     Attributes:
         path: The folder, on any file system that Spark reads.
         line_end: What ends a line, by default any of CR, LF and CRLF. With ``CRLF``, a quoted field may hold an LF.
         encoding: UTF-8, or ISO-8859-1 for the exports of older spreadsheets.
         files_per_batch: How many files a stream takes at a time, the oldest first; by default all that are waiting.
+        multiline: Whether a quoted field may hold the ``line_end`` itself, which must then be given.
+        pieces: For a folder that ``restore_files`` has written, its table of the file that each piece belongs to.
     """
 
     path: str
     line_end: str | None = None
     encoding: str = "UTF-8"
     files_per_batch: int | None = None
+    multiline: bool = False
+    pieces: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.multiline and not self.line_end:
+            raise ValueError("records of several lines can be put together exactly only if line_end is given")
 
     def read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """Every line of every file, for ``numbered_lines``. Pass ``spark.read`` or ``spark.readStream``."""
@@ -64,6 +72,54 @@ class LandingFolder:
         line = F.col("line") if self.encoding == "UTF-8" else F.decode(F.col("line").cast("binary"), self.encoding)
         return text.select(line, "_metadata.file_path", "_metadata.file_block_start").toDF("line", "_path", "_offset")
 
+    def skipped_files(self, spark: SparkSession) -> list[str]:
+        """The files and subfolders that ``read`` passes over. An archive has none but its own."""
+        return [] if self.pieces else Folder(spark, self.path).hidden_entries()
+
+    @contextmanager
+    def numbered_lines(self, text: DataFrame, skip: int = 0) -> Iterator[Counted]:
+        """Turn what ``read`` gave into ``source_file, line_no, line``, without the first ``skip`` lines of each file.
+
+        No file is gathered in one task: each split counts its own lines, and only those counts are added up along
+        the file. The text is cached during the block, which also fixes its splits for every pass over it.
+        """
+        with cached(text.withColumn("_position", F.monotonically_increasing_id())) as placed:
+            found, wanted = Observation(), F.greatest(F.least("_lines", F.col("_last_line") - skip), F.lit(0))
+            splits = materialize(self._splits(placed).observe(found, F.sum(wanted).alias("rows")))
+            rows = found.get["rows"] or 0
+            in_file = F.col("_last_line") - (F.col("_last_position") - F.col("_position"))
+            lines = (
+                placed.join(splits.frame, ["_path", "_offset"])
+                .where(in_file > skip)
+                .select("source_file", (F.col("records_before") + in_file).alias("line_no"), "line")
+            )
+            if rows < SMALL_FILE_LINES * splits.rows:
+                stretch = F.xxhash64("source_file", F.floor(F.col("line_no") / SMALL_FILE_LINES))
+                lines = lines.withColumn("_stretch", stretch).hint("rebalance", "_stretch").drop("_stretch")
+            yield Counted(lines, rows)
+
+    @contextmanager
+    def records(self, text: DataFrame) -> Iterator[Counted]:
+        """``numbered_lines`` for the CSV records after the header. One of several lines has the number of its first."""
+        with self.numbered_lines(text, skip=0 if self.multiline else 1) as lines:
+            if self.multiline:
+                lines = materialize(_join_quoted_lines(lines.frame, self.line_end).where("line_no > 1"))
+            yield lines
+
+    def _splits(self, placed: DataFrame) -> DataFrame:
+        """One row for each split: its file, its number of lines, and where in the file its last line stands."""
+        spark = placed.sparkSession
+        inside = rf"^[^/]*(?://[^/]*)?+(?:/[^/]*){{0,{Folder(spark, self.path).depth}}}/"
+        splits = (
+            placed.groupBy("_path", "_offset")
+            .agg(F.count("*").alias("_lines"), F.max("_position").alias("_last_position"))
+            .withColumn("_last_line", F.sum("_lines").over(Window.partitionBy("_path").orderBy("_offset")))
+            .withColumn("_name", _unescape(F.regexp_replace("_path", inside, "")))
+        )
+        if self.pieces:
+            return splits.join(spark.read.schema(PIECES_SCHEMA).parquet(self.pieces), "_name", "left")
+        return splits.withColumns({"source_file": F.col("_name"), "records_before": F.lit(0)})
+
 
 def is_readable(line: Column) -> Column:
     """True for a line of RFC 4180 CSV with exactly the feed's number of fields, read in the right encoding."""
@@ -84,44 +140,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("readable", is_readable(F.col("line"))).select("*", F.inline(F.array(fields))).drop("_pad")
 
 
-@contextmanager
-def numbered_lines(text: DataFrame, skip: int = 0) -> Iterator[Counted]:
-    """Turn a folder's text into ``source_file, line_no, line``, without the first ``skip`` lines of each file.
+def _join_quoted_lines(lines: DataFrame, line_end: str) -> DataFrame:
+    """Make one row of the lines of each record.
 
-    No file is gathered in one task: each split counts its own lines, and only those counts are added up along
-    the file. The text is cached during the block, which also fixes its splits for every pass over it.
+    The few lines with an odd number of quotes open and close such records in turn, so only they are put in order. A
+    quote that is never closed leaves its line as it is.
     """
-    with cached(text.withColumn("_position", F.monotonically_increasing_id())) as placed:
-        found, wanted = Observation(), F.greatest(F.least("_lines", F.col("_last_line") - skip), F.lit(0))
-        splits = materialize(_splits(placed).observe(found, F.sum(wanted).alias("rows")))
-        rows = found.get["rows"] or 0
-        in_file = F.col("_last_line") - (F.col("_last_position") - F.col("_position"))
-        lines = (
-            placed.join(splits.frame, ["_path", "_offset"])
-            .where(in_file > skip)
-            .select("source_file", (F.col("_records_before") + in_file).alias("line_no"), "line")
-        )
-        if rows < SMALL_FILE_LINES * splits.rows:
-            stretch = F.xxhash64("source_file", F.floor(F.col("line_no") / SMALL_FILE_LINES))
-            lines = lines.withColumn("_stretch", stretch).hint("rebalance", "_stretch").drop("_stretch")
-        yield Counted(lines, rows)
-
-
-def _splits(placed: DataFrame) -> DataFrame:
-    """One row for each split: its file's name, its number of lines, and where in the file its last line stands."""
-    name = _unescape(F.substring_index("_path", "/", -1))
-    is_piece = name.rlike(_PIECE)
-    return (
-        placed.groupBy("_path", "_offset")
-        .agg(F.count("*").alias("_lines"), F.max("_position").alias("_last_position"))
-        .withColumns(
-            {
-                "source_file": F.when(is_piece, _unescape(F.regexp_extract(name, _PIECE, 2))).otherwise(name),
-                "_records_before": F.when(is_piece, F.regexp_extract(name, _PIECE, 1).cast("bigint")).otherwise(0),
-                "_last_line": F.sum("_lines").over(Window.partitionBy("_path").orderBy("_offset")),
-            }
-        )
-    )
+    place = ["source_file", "line_no"]
+    odd = lines.where(F.regexp_count("line", F.lit('"')) % 2 == 1).select(*place)
+    earlier = {"earlier": total_before(F.lit(1)), "first": greatest_before("line_no")}
+    closing = over_earlier_rows(odd, ["source_file"], ["line_no"], earlier).where("earlier % 2 = 1")
+    spanned = closing.select("source_file", "first", F.explode(F.sequence("first", "line_no")).alias("line_no"))
+    marked = lines.join(materialize(spanned).frame, place, "left")
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    joined = marked.where("first IS NOT NULL").groupBy("source_file", "first").agg(F.array_join(parts, line_end))
+    return marked.where("first IS NULL").select(*place, "line").union(joined)
 
 
 def _unescape(text: Column) -> Column:

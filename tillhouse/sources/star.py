@@ -12,13 +12,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schema import FACT_VALUES, SALES_STAR, Dimension, Star
+from tillhouse.schema import FACT_VALUES, SALES_STAR, Dimension, Star, Table
 from tillhouse.sources.warehouse import Snapshot
 
+FACT_MONTH = "_fact_month"
+
+
+def stored_facts(tables: Snapshot, star: Star) -> Table:
+    """The fact table as it is laid out: by month, unless it was adopted from elsewhere and is not compacted yet."""
+    return star.facts_by_month if all(segment.partitioned for segment in tables.segments(star.facts)) else star.facts
+
 
 @dataclass(frozen=True)
 class StarTables:
-    """The facts of a star, and the members of each of its dimensions."""
+    """The facts of a star, and the members of each of its dimensions.
+
+    Facts that lie in folders by month have the column ``FACT_MONTH``, and a filter on it opens no other folder.
+    """
 
     facts: DataFrame
     members: Mapping[Dimension, DataFrame]
@@ -27,7 +37,8 @@ class StarTables:
     def read(cls, tables: Snapshot, star: Star = SALES_STAR, facts_after: int = 0) -> StarTables:
         """The star in a snapshot, optionally with only the facts added after a revision."""
         members = {dimension: tables.read(dimension.table) for dimension in star.dimensions}
-        return cls(tables.read(star.facts, after=facts_after), members)
+        facts = tables.read(stored_facts(tables, star), after=facts_after)
+        return cls(facts.withColumnRenamed("order_month", FACT_MONTH), members)
 
     @property
     def member_columns(self) -> list[str]:

@@ -27,8 +27,8 @@ from tillhouse.schema import CORE_TABLES, Table
 from tillhouse.scratch import Counted
 from tillhouse.sources.manifest import CommitConflict, Manifest, ManifestFolder, Segment, StoredTable
 
-# The column in which a scan can say which file each row came from.
-FILE = "_file"
+# The column in which a scan can say which folder each row came from: a segment, or one of its partitions.
+FOLDER = "_folder"
 
 
 class Snapshot:
@@ -72,6 +72,10 @@ class Snapshot:
         """The value of a bookmark; 0 if it was never set."""
         return self._manifest.marks.get(name, 0)
 
+    def receipt(self, load_id: str, delivery: str) -> dict[str, int] | None:
+        """The row counts with which the commit of this very version took in a delivery for a load, if it did."""
+        return self._manifest.receipts.get(delivery) if self._manifest.load_id == load_id else None
+
     def revision(self, table: Table) -> int:
         """How often the table has been changed."""
         return self._stored(table).revision
@@ -84,16 +88,16 @@ class Snapshot:
         """The segments behind ``read``."""
         return [segment for segment in self._stored(table).segments if after < segment.revision <= until]
 
-    def scan(self, table: Table, segments: Sequence[Segment], with_file: bool = False) -> DataFrame:
-        """The rows of some of the table's segments, optionally with a ``FILE`` column."""
+    def scan(self, table: Table, segments: Sequence[Segment], with_folder: bool = False) -> DataFrame:
+        """The rows of some of the table's segments, optionally with a ``FOLDER`` column."""
         if not segments:
-            columns = {**table.columns, FILE: "string"} if with_file else table.columns
+            columns = {**table.columns, FOLDER: "string"} if with_folder else table.columns
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         self.origins.add(table.name)
         # Spark takes partition columns from the folder names only if it reads a single root.
         groups = [[segment] for segment in segments] if table.partition_by else [segments]
-        return reduce(DataFrame.union, (self._scan_together(table, group, with_file) for group in groups))
+        return reduce(DataFrame.union, (self._scan_together(table, group, with_folder) for group in groups))
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -103,15 +107,17 @@ class Snapshot:
     def _stored(self, table: Table) -> StoredTable:
         return self._manifest.tables.get(table.name) or StoredTable(table, [])
 
-    def _scan_together(self, table: Table, segments: Sequence[Segment], with_file: bool) -> DataFrame:
+    def _scan_together(self, table: Table, segments: Sequence[Segment], with_folder: bool) -> DataFrame:
         # Compaction may have added subfolders that stand for none of the table's columns.
         nested = not table.partition_by and any(segment.partitioned for segment in segments)
         reader = self.spark.read.schema(table.schema)
         rows = reader.parquet(*(segment.path for segment in segments), recursiveFileLookup=nested)
-        retired = [file for segment in segments for file in segment.retired]
-        if with_file or retired:
-            rows = rows.select(*table.columns, F.col("_metadata.file_path").alias(FILE)).where(~in_files(retired))
-            return rows if with_file else rows.drop(FILE)
+        retired = [folder for segment in segments for folder in segment.retired]
+        if with_folder or retired:
+            # A borrowed segment may be a single file, which then stands for itself.
+            folder = F.regexp_replace("_metadata.file_path", rf"/(?!{table.name}\.parquet$)[^/]*$", "")
+            rows = rows.select(*table.columns, folder.alias(FOLDER)).where(~in_folders(retired))
+            return rows if with_folder else rows.drop(FOLDER)
         return rows if rows.columns == list(table.columns) else rows.select(*table.columns)
 
     def _measured(self, table: Table, segment: Segment) -> Segment:
@@ -164,14 +170,20 @@ class Transaction(Snapshot):
         """Move a bookmark."""
         self._manifest.marks[name] = value
 
+    def set_receipt(self, delivery: str, counts: dict[str, int]) -> None:
+        """Note that this commit takes in a delivery."""
+        self._manifest.receipts[delivery] = counts
+
     def write(self, table: Table, rows: DataFrame) -> Segment:
         """Write a segment without adding it to the table, checking required columns in the same pass."""
         path = self._staging.new_folder(f"{table.layer}/{table.name}")
         written = Observation()
+        filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.bloom_filters}
         (
             rows.select(*table.columns)
             .observe(written, *_statistics(table), F.count_if(lacks_any(table.required)).alias("incomplete"))
-            .write.options(**NO_SUCCESS_FILE)
+            .write.options(**NO_SUCCESS_FILE, **filters)
+            .option("parquet.bloom.filter.adaptive.enabled", "true")
             .partitionBy(*table.partition_by)
             .parquet(path)
         )
@@ -186,22 +198,22 @@ class Transaction(Snapshot):
         self._manifest.tables[table.name] = StoredTable(table, filled, before.revision + 1, edition)
         self.destinations.add(table.name)
 
-    def retire_files(self, table: Table, rows_in_file: Mapping[str, int]) -> None:
-        """Take whole files, named as in the ``FILE`` column, out of the table."""
-        files_under = defaultdict(list)
-        for file in rows_in_file:
-            path = PurePosixPath(unquote(file))
+    def retire_folders(self, table: Table, rows_in_folder: Mapping[str, int]) -> None:
+        """Take whole segments or partitions, named as in the ``FOLDER`` column, out of the table."""
+        folders_under = defaultdict(list)
+        for folder in rows_in_folder:
+            path = PurePosixPath(unquote(folder))
             for place in (path, *path.parents):
-                files_under[place].append(file)
+                folders_under[place].append(folder)
 
         def reduced(segment: Segment) -> Segment:
-            files = files_under[PurePosixPath(segment.path)]
-            rows = self._measured(table, segment).rows - sum(rows_in_file[file] for file in files)
-            return replace(segment, rows=rows, retired=[*segment.retired, *files])
+            folders = folders_under[PurePosixPath(segment.path)]
+            rows = self._measured(table, segment).rows - sum(rows_in_folder[folder] for folder in folders)
+            return replace(segment, rows=rows, retired=[*segment.retired, *folders])
 
         before = self.count(table)
         self.set_segments(table, [reduced(segment) for segment in self.segments(table)], new_edition=True)
-        require_balance(f"rows of {table.name}", before, kept=self.count(table), retired=sum(rows_in_file.values()))
+        require_balance(f"rows of {table.name}", before, kept=self.count(table), retired=sum(rows_in_folder.values()))
 
 
 class Warehouse:
@@ -276,9 +288,9 @@ def open_tables(spark: SparkSession, path: str) -> Snapshot:
     return warehouse.snapshot() if warehouse.version else ParquetFolder(spark, warehouse.root)
 
 
-def in_files(files: Iterable[str]) -> Column:
-    """True for the rows whose ``FILE`` is one of these. Spark applies this to its listing, and opens no other file."""
-    return F.col(FILE).isin(list(files))
+def in_folders(folders: Iterable[str]) -> Column:
+    """True for the rows whose ``FOLDER`` is one of these. Spark applies this to its listing, and opens no others."""
+    return F.col(FOLDER).isin(list(folders))
 
 
 def counter_value(table: Table, number: int) -> Column:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import DEFAULT_RULES, SilverRules
-from tillhouse.plans import bronze, gold, silver
+from tillhouse.plans import bronze, gold, marts, silver
 from tillhouse.plans.runs import Counts
 from tillhouse.scratch import Counted, cached
 from tillhouse.sources.landing import LandingFolder
@@ -18,7 +18,7 @@ from tillhouse.streaming.job import StreamJob
 
 def bronze_ingest(spark: SparkSession, folder: LandingFolder) -> StreamJob:
     """Append each CSV file that appears under a folder to Bronze once, with one load id for each batch."""
-    return StreamJob("bronze", folder.read(spark.readStream), bronze.load_text)
+    return StreamJob("bronze", folder.read(spark.readStream), partial(bronze.load_text, folder=folder))
 
 
 def silver_merge(bronze_rows: DataFrame, rules: SilverRules = DEFAULT_RULES) -> StreamJob:
@@ -48,3 +48,9 @@ def medallion(spark: SparkSession, folder: LandingFolder, rules: SilverRules = D
     """``bronze_ingest``, with each batch then carried on through Silver into the star."""
     later_layers = {"silver": partial(silver.merge_files, rules=rules), "gold": gold.merge}
     return replace(bronze_ingest(spark, folder), then=later_layers)
+
+
+def to_dashboard(spark: SparkSession, folder: LandingFolder, rules: SilverRules = DEFAULT_RULES) -> StreamJob:
+    """``medallion``, with the dashboard refreshed after each batch."""
+    job = medallion(spark, folder, rules)
+    return replace(job, then={**job.then, "dashboard": marts.refresh_dashboard})
