@@ -66,6 +66,15 @@ def test_each_row_is_kept_or_dropped_by_its_own_text(spark, model):
     assert len(expected) == 3
 
 
+def test_long_documents_do_not_crowd_the_others_out_of_the_sample(spark):
+    texts = {doc: "\n".join([prose(20, doc)] * 3000) for doc in range(5)}
+    texts |= {doc: junk(20, doc) for doc in range(5, 15)}
+    table = documents(spark, texts, odd=False)
+    labels = table.selectExpr("doc_id", "int(doc_id < 5) AS quality")
+    kept = drop_low_quality(table, train_model(table, labels, max_lines=2600))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(5))
+
+
 def test_without_labels_every_text_is_in_doubt(spark):
     table = documents(spark, {1: "some words\nmore"}, odd=False)
     untrained = train_model(table, spark.createDataFrame([], "doc_id long, quality int"))

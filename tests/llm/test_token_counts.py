@@ -14,7 +14,7 @@ from tests.llm.corpus import documents, prose
 from tillhouse.llm.token_counts import SegmentTree, apply_edits, build_trees, count_tokens, with_edits
 
 # Fragments at whose borders pre-tokens merge or split.
-FRAGMENTS = [" ", "  ", "\n", "\n\n", "\xa0", "\x1c", "\x85", "'", "s", "'ll", "the", "12", "!?", "é", "日本", "🙂", "a" * 90]
+FRAGMENTS = [*" \n\xa0\x1c\x85's", "  ", "\n\n", "'ll", "the", "12", "!?", "é", "日本", "🙂", "a" * 90]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join)
 
 

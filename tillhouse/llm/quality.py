@@ -40,6 +40,8 @@ _KIND_OF_BYTE = np.array([next((kind for kind in _MEMBERS if byte in _MEMBERS[ki
 
 # A line keeps its document's label unless a model of single lines gives that label less than this probability.
 _DOUBT = 0.2
+# In training a long document counts as chains of this many lines, and all first chains are taken before any second.
+_CHAIN_LINES = 500
 
 
 class QualityModel(NamedTuple):
@@ -70,10 +72,10 @@ def train_model(
 ) -> QualityModel:
     """Fit the field to a table of ``doc_id, quality``, where 1 is good and 0 bad.
 
-    It learns from a random ``max_documents`` of the labelled documents, or from as many of them as have ``max_lines``
-    lines, and only those lines' features are collected. Lines start out with the label of their document. A model of
-    single lines then corrects those that plainly disagree with it, such as the sound footer of a junk page, so the
-    field also learns how often labels change.
+    It learns from at most ``max_lines`` lines of a random ``max_documents`` of the labelled documents, and only those
+    lines' features are collected. Lines start out with the label of their document. A model of single lines then
+    corrects those that plainly disagree with it, such as the sound footer of a junk page, so the field also learns how
+    often labels change.
 
     Labels other than 0 and 1, null ids and texts without words are ignored, and of several labels for one id the lowest
     counts. With nothing to learn from, the model gives every line the probability 0.5.
@@ -84,15 +86,16 @@ def train_model(
     drawn = known.join(texts.select("doc_id"), "doc_id").withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
     sample = texts.join(F.broadcast(drawn.orderBy("lot").limit(max_documents)), "doc_id").drop("doc_id")
     described = sample.mapInArrow(_describe_sample, "lot long, line_no long, quality int, features array<float>")
+    order = ["chain", "lot", "line_no"]
     with temporary_scratch(documents.sparkSession):
-        described = materialize(described).frame
-        chosen = described.select("lot", "line_no").orderBy("lot", "line_no").limit(max_lines)
-        lines = described.join(F.broadcast(chosen), ["lot", "line_no"]).toArrow()
+        described = materialize(described.withColumn("chain", F.floor(F.col("line_no") / _CHAIN_LINES))).frame
+        chosen = described.select(*order).orderBy(*order).limit(max_lines)
+        lines = described.join(F.broadcast(chosen), order).toArrow()
     if not len(lines):
         width = _describe(pa.array([""])).features.shape[1]
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(3 * width + 1), 0.0)
-    lines = lines.sort_by([("lot", "ascending"), ("line_no", "ascending")])
-    lengths = np.diff(run_bounds(lines["lot"].to_numpy()))
+    lines = lines.sort_by([(name, "ascending") for name in order])
+    lengths = np.diff(run_bounds(lines["chain"].to_numpy(), lines["lot"].to_numpy()))
     return _fit_lines(as_matrix(lines["features"]), lines["quality"].to_numpy(), lengths, penalty)
 
 
