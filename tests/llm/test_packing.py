@@ -33,13 +33,13 @@ def test_each_piece_goes_where_a_scan_of_all_sequences_would_put_it(lengths):
 
 
 def test_every_token_of_odd_and_repeated_rows_is_placed_once(spark):
-    rows = [(1, None), (2, 0), (3, -4), (None, 5), (None, 5), (4, 32), (5, 1000), *[(6, 7)] * 80]
+    rows = [(1, None), (2, 0), (3, -4), (None, 5), (None, 5), (4, 32), (5, 1000), *[(6, 7)] * 230]
     rows += [(number, number % 40) for number in range(10, 200)]
     sizes = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, n_tokens long"))
     pieces = sorted(pack_sequences(sizes, COSTS, shard_size=100).collect())
     placed = Counter((piece.doc_id, piece.start + step) for piece in pieces for step in range(piece.length))
     assert placed == Counter((doc_id, token) for doc_id, size in rows for token in range(size or 0))
-    assert sorted(piece.copy for piece in pieces if piece.doc_id == 6) == list(range(80))
+    assert sorted(piece.copy for piece in pieces if piece.doc_id == 6) == list(range(230))
     filled = Counter()
     for piece in pieces:
         assert piece.position == filled[piece.sequence_id] and piece.start % 32 == 0

@@ -53,7 +53,10 @@ def pack_sequences(sizes: DataFrame, costs: Mapping[int, float] | None = None, s
     pieces = materialize(
         sizes.groupBy("doc_id", "n_tokens")
         .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        # The copies of a much repeated row are numbered by many tasks, a shard's worth each.
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(shard_size))))
+        .repartition("doc_id", "n_tokens", "first")
+        .withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + shard_size, "count") - 1)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))))
         .select("doc_id", "copy", "start", F.least(F.col("n_tokens") - F.col("start"), F.lit(longest)).alias("length"))
     )
