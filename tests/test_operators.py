@@ -62,7 +62,7 @@ def test_a_composite_key_is_compared_column_by_column(spark):
         enforce_keys(Key("place", rows, ["x", "y"]), Key("x alone", rows, ["x"]))
 
 
-@pytest.mark.parametrize("key", ["id", "concat('é', id, string(X'ff'))"], ids=["number", "text"])
+@pytest.mark.parametrize("key", ["id", "concat('é', id, string(X'ff'))", "date_from_unix_date(int(id))"])
 @pytest.mark.parametrize("most_cells", [40, 4096])
 def test_narrowing_keeps_every_match_and_reads_little_else(spark, monkeypatch, key, most_cells):
     monkeypatch.setattr(screening, "MAX_CELLS", most_cells)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 from os.path import commonprefix
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,22 @@ from tillhouse.scratch import Counted, materialize
 # The batch's keys are summarized in at most so many cells, which are merged into at most so many ranges.
 MAX_CELLS, MAX_RANGES = 4096, 64
 
-# For each type of key, ever larger cells of neighbouring values, from a single one up to all.
-_CELLS = {
-    "bigint": [*(f"shiftright(key, {bits})" for bits in (0, 4, 8, 12, 16, 20, 24, 32, 40)), "0L"],
-    "string": [*(f"left(key, length(key) - {letters})" for letters in (0, 1, 2, 3, 4, 5, 6, 8, 12)), "''"],
+
+class _KeyType(NamedTuple):
+    """SQL that turns a key into a number or bytes and back, and its ever larger cells, from one value up to all."""
+
+    plain: str
+    restored: str
+    cells: list[str]
+
+
+_NUMBER_CELLS = [*(f"shiftright(key, {bits})" for bits in (0, 4, 8, 12, 16, 20, 24, 32, 40)), "0"]
+_TEXT_CELLS = [*(f"substr(key, 1, length(key) - {cut})" for cut in (0, 1, 2, 3, 4, 5, 6, 8, 12)), "X''"]
+_KEY_TYPES = {
+    "bigint": _KeyType("{}", "{}L", _NUMBER_CELLS),
+    "date": _KeyType("unix_date({})", "date_from_unix_date({})", _NUMBER_CELLS),
+    # As bytes, texts come back unharmed by their encoding and compare as they do in Spark.
+    "string": _KeyType("binary({})", "string(X'{}')", _TEXT_CELLS),
 }
 
 
@@ -39,20 +52,20 @@ def narrow_to_batch(stored: Counted, batch: Counted, keys: Sequence[str]) -> Dat
 
 def within_ranges_of(rows: DataFrame, column: str) -> Column:
     """A test that Parquet can apply to its statistics, and that every value of the column in ``rows`` passes."""
-    kind = dict(rows.dtypes)[column]
-    if kind not in _CELLS:
+    if not (kind := _KEY_TYPES.get(dict(rows.dtypes)[column])):
         return F.lit(True)
-    # As bytes, texts come back unharmed by their encoding and compare as they do in Spark.
-    exact = "binary(key)" if kind == "string" else "key"
-    levels = rows.selectExpr(f"`{column}` AS key").selectExpr(
-        f"{exact} AS key", f"posexplode(array({', '.join(_CELLS[kind])})) AS (level, cell)"
-    )
+
+    def literal(value: int | bytes) -> str:
+        return kind.restored.format(value if isinstance(value, int) else value.hex())
+
+    keys = rows.selectExpr(kind.plain.format(f"`{column}`")).toDF("key")
+    levels = keys.selectExpr("key", f"posexplode(array({', '.join(kind.cells)})) AS (level, cell)")
     ends = F.min("key").alias("low"), F.max("key").alias("high")
     extents = levels.groupBy("level", "cell", F.isnull("key")).agg(*ends)
     cells = extents.orderBy(F.desc("level")).select("level", "low", "high").take(MAX_CELLS)
     finest_whole = cells[-1].level + 1 if len(cells) == MAX_CELLS else 0
     ranges = _merged(sorted(cell[1:] for cell in cells if cell.level == finest_whole and cell.low is not None))
-    tests = [f"`{column}` >= {_literal(low)} AND `{column}` <= {_literal(high)}" for low, high in ranges]
+    tests = [f"`{column}` >= {literal(low)} AND `{column}` <= {literal(high)}" for low, high in ranges]
     nulls = f"`{column}` IS NULL" if any(cell.low is None for cell in cells) else "false"
     return F.expr(" OR ".join([nulls, *tests]))
 
@@ -66,7 +79,3 @@ def _merged(ranges: list[tuple]) -> list[tuple]:
 
     cuts = sorted({0, len(ranges), *sorted(range(1, len(ranges)), key=width, reverse=True)[: MAX_RANGES - 1]})
     return [(ranges[start][0], max(high for _, high in ranges[start:end])) for start, end in pairwise(cuts)]
-
-
-def _literal(value: int | bytes) -> str:
-    return f"{value}L" if isinstance(value, int) else f"string(X'{value.hex()}')"

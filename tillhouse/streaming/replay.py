@@ -46,7 +46,7 @@ def in_waves(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     A sample only chooses where to cut; every row lands in exactly one wave.
     """
     value, kind = F.col(order), rows.schema[order].dataType
-    drawn = rows.select(value, F.rand(seed=0).alias("_draw")).orderBy("_draw").limit(_CUT_SAMPLE)
+    drawn = rows.select(value).sample(_CUT_SAMPLE / max(rows.count(), _CUT_SAMPLE), seed=0).limit(2 * _CUT_SAMPLE)
     # As text, the values come back unaffected by the time zone of this process.
     sample = [row[0] for row in drawn.orderBy(value).select(value.cast("string")).collect()]
     cuts = dict.fromkeys(sample[len(sample) * wave // count] for wave in range(1, count)) if sample else {}
