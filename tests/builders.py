@@ -6,11 +6,13 @@ import csv
 import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
+from threading import Event
 from typing import Any
 
 import pyarrow as pa
@@ -132,3 +134,24 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """During a block, discard all shuffle output again and again, at growing intervals."""
+    finished = Event()
+
+    def lose_all_shuffle_output() -> None:
+        executor = spark.sparkContext._jsc.sc().env()
+        for pause in range(1, 30):
+            if finished.wait(pause / 20):
+                return
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_all_shuffle_output)
+        try:
+            yield
+        finally:
+            finished.set()
+    losses.result()

@@ -48,7 +48,7 @@ def test_an_undated_line_gives_members_but_no_fact(run):
 
 
 def test_facts_without_their_members_are_never_published(run, monkeypatch):
-    monkeypatch.setattr(gold, "_extend_dimension", lambda *args: None)
+    monkeypatch.setattr(gold, "_extend_dimension", lambda tx, lines, dimension, _: tx.read(dimension.table))
     with pytest.raises(ConstraintError, match="fact_sales"):
         load(run, silver_line(1))
     assert list(run.warehouse.snapshot().tables) == [SILVER.name]

@@ -10,12 +10,11 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 from pathlib import Path
-from threading import Event
 
 import duckdb
 import pytest
 
-from tests.builders import bag, deliver, raw_row, settings, silver_line, store
+from tests.builders import bag, deliver, losing_executors, raw_row, settings, silver_line, store
 from tillhouse import StarTables, open_tables
 from tillhouse.plans import compaction, gold, history, medallion
 from tillhouse.queries.catalog import QUERIES
@@ -196,24 +195,12 @@ def test_one_quarter_is_served_without_the_facts_of_other_months(run, rows_read)
 
 
 def test_a_load_comes_out_the_same_while_executors_are_being_lost(spark, data_dirs):
-    def lose_all_shuffle_output() -> None:
-        executor = spark.sparkContext._jsc.sc().env()
-        for pause in range(1, 30):
-            if finished.wait(pause / 20):
-                return
-            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-
     def build_star():
         return bag(QUERIES["gold_initial_build"](spark, data_dirs["sample"]))
 
-    undisturbed, finished = build_star(), Event()
-    with ThreadPoolExecutor(1) as pool:
-        losses = pool.submit(lose_all_shuffle_output)
-        try:
-            assert build_star() == undisturbed
-        finally:
-            finished.set()
-    losses.result()
+    undisturbed = build_star()
+    with losing_executors(spark):
+        assert build_star() == undisturbed
 
 
 @pytest.mark.parametrize(

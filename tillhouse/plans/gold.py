@@ -21,18 +21,22 @@ from tillhouse.session import in_parallel
 from tillhouse.sources.star import stored_facts
 from tillhouse.sources.warehouse import Transaction
 
+# For each dimension, its members that some lines refer to, and perhaps others.
+_Members = dict[Dimension, DataFrame]
+
 
 def merge(tx: Transaction, star: Star = SALES_STAR) -> Counts:
     """Add the members and facts of the Silver rows that the star has not consumed yet, in one transaction."""
-    return merge_dimensions(tx, star) | merge_facts(tx, star)
+    same_lines = tx.mark(_consumed(star, "dimensions")) == tx.mark(_consumed(star, "facts"))
+    members = _consume_for_members(tx, star)
+    return _member_counts(tx, star) | _consume_for_facts(tx, star, members if same_lines else {})
 
 
 def merge_dimensions(tx: Transaction, star: Star = SALES_STAR) -> Counts:
     """The first half of ``merge``, for a job that commits the dimensions by themselves."""
-    mark = _consumed(star, "dimensions")
-    counts = _insert_members(tx, tx.counted(SILVER, after=tx.mark(mark)), star)
-    tx.set_mark(mark, tx.revision(SILVER))
-    return counts
+    received = tx.count(SILVER, after=tx.mark(_consumed(star, "dimensions")))
+    _consume_for_members(tx, star)
+    return {"rows_read": received} | _member_counts(tx, star)
 
 
 def merge_facts(tx: Transaction, star: Star = SALES_STAR) -> Counts:
@@ -40,18 +44,13 @@ def merge_facts(tx: Transaction, star: Star = SALES_STAR) -> Counts:
 
     A rebuild of Silver may have moved sales to other row ids, so after one the stored facts are brought in line too.
     """
-    mark, ready = _consumed(star, "facts"), tx.mark(_consumed(star, "dimensions"))
-    outdated = tx.count(star.facts) and tx.mark(mark) < tx.mark(SILVER_REBUILT) <= ready
-    counts = _insert_facts(tx, tx.counted(SILVER, after=tx.mark(mark), until=ready), star)
-    if outdated:
-        counts[star.facts.name] = _realign_facts(tx, tx.counted(SILVER, until=ready), star)
-    tx.set_mark(mark, ready)
-    return counts
+    return _consume_for_facts(tx, star, {})
 
 
 def merge_lines(tx: Transaction, lines: Counted, star: Star = SALES_STAR, first_load_wins: bool = False) -> Counts:
     """``merge`` for Silver rows that the caller supplies. See ``new_members`` for ``first_load_wins``."""
-    return _insert_members(tx, lines, star, first_load_wins) | _insert_facts(tx, lines, star)
+    members = _insert_members(tx, lines, star, first_load_wins)
+    return _member_counts(tx, star) | _insert_facts(tx, lines, star, members)
 
 
 def reload_facts(tx: Transaction, star: Star = SALES_STAR) -> Counts:
@@ -84,7 +83,7 @@ def _dated(lines: Counted) -> DataFrame:
     return lines.frame.where(F.col("order_date").isNotNull())
 
 
-def _members_for(tx: Transaction, lines: Counted, star: Star) -> dict[Dimension, DataFrame]:
+def _members_for(tx: Transaction, lines: Counted, star: Star) -> _Members:
     lookups = (partial(narrow_to_batch, tx.counted(one.table), lines, one.natural_key) for one in star.dimensions)
     return dict(zip(star.dimensions, in_parallel(tx.spark, *lookups)))
 
@@ -103,27 +102,54 @@ def _consumed(star: Star, part: str) -> str:
     return f"{star.name} {part} have consumed silver"
 
 
-def _insert_members(tx: Transaction, lines: Counted, star: Star, first_load_wins: bool = False) -> Counts:
+def _consume_for_members(tx: Transaction, star: Star) -> _Members:
+    mark = _consumed(star, "dimensions")
+    members = _insert_members(tx, tx.counted(SILVER, after=tx.mark(mark)), star)
+    tx.set_mark(mark, tx.revision(SILVER))
+    return members
+
+
+def _consume_for_facts(tx: Transaction, star: Star, members: _Members) -> Counts:
+    """Load the facts. Their ``members`` are looked up unless the caller has just done so."""
+    mark, ready = _consumed(star, "facts"), tx.mark(_consumed(star, "dimensions"))
+    outdated = tx.count(star.facts) and tx.mark(mark) < tx.mark(SILVER_REBUILT) <= ready
+    lines = tx.counted(SILVER, after=tx.mark(mark), until=ready)
+    if not members and (lines.rows or outdated):
+        members = _members_for(tx, lines, star)
+    counts = _insert_facts(tx, lines, star, members)
+    if outdated:
+        counts[star.facts.name] = _realign_facts(tx, lines, star, members)
+    tx.set_mark(mark, ready)
+    return counts
+
+
+def _member_counts(tx: Transaction, star: Star) -> Counts:
+    return {dimension.table.name: tx.count(dimension.table) for dimension in star.dimensions}
+
+
+def _insert_members(tx: Transaction, lines: Counted, star: Star, first_load_wins: bool = False) -> _Members:
     for dimension in star.dimensions:
         tx.create(dimension.table)
-    if lines.rows:
-        in_parallel(tx.spark, *(partial(_extend_dimension, tx, lines, one, first_load_wins) for one in star.dimensions))
-    return {"rows_read": lines.rows} | {one.table.name: tx.count(one.table) for one in star.dimensions}
+    if not lines.rows:
+        return {}
+    loads = (partial(_extend_dimension, tx, lines, dimension, first_load_wins) for dimension in star.dimensions)
+    return dict(zip(star.dimensions, in_parallel(tx.spark, *loads)))
 
 
-def _extend_dimension(tx: Transaction, lines: Counted, dimension: Dimension, first_load_wins: bool) -> None:
-    """Insert the missing members, and check that both keys stay unique."""
-    table = dimension.table
+def _extend_dimension(tx: Transaction, lines: Counted, dimension: Dimension, first_load_wins: bool) -> DataFrame:
+    """Insert the missing members, check that both keys stay unique, and return all members that the lines have."""
+    table, last_key = dimension.table, tx.highest(dimension.table)
     stored = narrow_to_batch(tx.counted(table), lines, dimension.natural_key)
     members = materialize(new_members(lines.frame, stored, dimension, first_load_wins))
-    if members.rows:
-        last_key, surrogate = tx.highest(table), dimension.surrogate_key
-        keys = new_keys(members.frame, dimension.natural_key, after=last_key)
-        added = tx.append(table, members.frame.withColumn(surrogate, keys)).frame
-        enforce_keys(
-            Key(f"{table.name} natural key", added, dimension.natural_key, stored),
-            _issued_key(surrogate, added, last_key),
-        )
+    if not members.rows:
+        return stored
+    keys = new_keys(members.frame, dimension.natural_key, after=last_key)
+    added = tx.append(table, members.frame.withColumn(dimension.surrogate_key, keys)).frame
+    enforce_keys(
+        Key(f"{table.name} natural key", added, dimension.natural_key, stored),
+        _issued_key(dimension.surrogate_key, added, last_key),
+    )
+    return stored.unionByName(added)
 
 
 def _issued_key(name: str, added: DataFrame, last_key: int) -> Key:
@@ -131,25 +157,24 @@ def _issued_key(name: str, added: DataFrame, last_key: int) -> Key:
     return Key(name, added, [name], stored=added.where(F.col(name) <= last_key))
 
 
-def _insert_facts(tx: Transaction, lines: Counted, star: Star) -> Counts:
+def _insert_facts(tx: Transaction, lines: Counted, star: Star, members: _Members) -> Counts:
     tx.create(star.facts)
     inserted = undated = 0
     if lines.rows:
         inserted, undated = in_parallel(
-            tx.spark, partial(_extend_facts, tx, lines, star), lines.frame.where(F.col("order_date").isNull()).count
+            tx.spark, partial(_extend_facts, tx, lines, star, members), lines.frame.where("order_date IS NULL").count
         )
     counts = {"rows_read": lines.rows, "rows_rejected": undated, "inserted": inserted}
     return counts | {star.facts.name: tx.count(star.facts)}
 
 
-def _extend_facts(tx: Transaction, lines: Counted, star: Star) -> int:
+def _extend_facts(tx: Transaction, lines: Counted, star: Star, members: _Members) -> int:
     """Insert a fact for each dated line that has none, check the result, and return how many there were."""
     known_ids = narrow_to_batch(tx.counted(star.facts).select("row_id"), lines, ["row_id"])
     fresh = _dated(lines).join(known_ids, "row_id", "left_anti")
     last_key = tx.highest(star.facts)
     # Neighbouring ids stay together: the lines of one order share their keys, so the files come out smaller.
     keys = new_keys(fresh, ["row_id"], after=last_key, together=F.shiftright("row_id", 8))
-    members = _members_for(tx, lines, star)
     added = tx.append(*_laid_out(tx, with_surrogate_keys(fresh, members).withColumn("fact_sk", keys), star))
     require_balance("new fact keys", tx.highest(star.facts) - last_key, facts=added.rows)
     enforce_keys(
@@ -160,15 +185,14 @@ def _extend_facts(tx: Transaction, lines: Counted, star: Star) -> int:
     return added.rows
 
 
-def _realign_facts(tx: Transaction, lines: Counted, star: Star) -> int:
+def _realign_facts(tx: Transaction, lines: Counted, star: Star, members: _Members) -> int:
     """Leave exactly one fact for each dated line, with that line's values and the ``fact_sk`` that its row id has."""
     keyed = _dated(lines).join(tx.read(star.facts).select("row_id", "fact_sk"), "row_id")
-    members = _members_for(tx, lines, star)
     facts = tx.replace(*_laid_out(tx, with_surrogate_keys(keyed, members), star))
     require_balance("dated Silver rows", _dated(lines).count(), facts=facts.rows)
     enforce_keys(Key("fact row id", facts.frame, ["row_id"]), *_foreign_keys(facts.frame, members))
     return facts.rows
 
 
-def _foreign_keys(facts: DataFrame, members: dict[Dimension, DataFrame]) -> list[Key]:
+def _foreign_keys(facts: DataFrame, members: _Members) -> list[Key]:
     return [Key(one.surrogate_key, rows, [one.surrogate_key], referrers=facts) for one, rows in members.items()]
