@@ -1,4 +1,4 @@
-"""The stages together, and every query on empty tables."""
+"""The stages together, and the queries on empty tables and under lost executors."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tests.builders import bag, losing_executors
 from tests.llm.corpus import prose, with_clashing_columns
 from tillhouse.llm import queries
 from tillhouse.llm.jobs import read_table
@@ -59,3 +60,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, test_data):
 )
 def test_empty_tables_give_empty_results(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
+
+
+@pytest.mark.parametrize("query", [queries.source_mix, queries.repeated_passage_removal])
+def test_results_are_the_same_while_executors_are_being_lost(spark, test_data, query):
+    undisturbed = bag(query(spark, str(test_data / "sf0.001")))
+    with losing_executors(spark):
+        assert bag(query(spark, str(test_data / "sf0.001"))) == undisturbed

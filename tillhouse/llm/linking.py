@@ -31,7 +31,7 @@ _LINKS_PER_TASK = 1_000_000
 def components(links: Counted) -> DataFrame:
     """``id, component`` for each linked id. Each task first shrinks its share of the ``id, root`` links to stars."""
     tasks = max(1, math.ceil(links.rows / _LINKS_PER_TASK))
-    stars = links.frame.select("id", "root").repartition(tasks).mapInArrow(_contract, "id long, root long")
+    stars = links.frame.select("id", "root").repartition(tasks).mapInArrow(_shrink_to_stars, "id long, root long")
     return connected_components(stars).withColumnRenamed("node", "id")
 
 
@@ -141,7 +141,7 @@ def _link_tiles(compare: Compare, batch: pa.RecordBatch, bounds: np.ndarray) ->
     return pa.record_batch({"id": ids, "root": roots}).filter(ids != roots)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shrink_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["id"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
     if ends:
         ids, numbers = np.unique(np.hstack(ends), return_inverse=True)
