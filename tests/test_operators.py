@@ -75,7 +75,8 @@ def test_narrowing_keeps_every_match_and_reads_little_else(spark, monkeypatch, k
     assert stored.where(screening.within_ranges_of(batch, "key")).count() < 1000
 
 
-def test_components_equal_those_found_by_merging_sets(spark):
+@pytest.mark.parametrize("one_task_edges", [0, 1000])
+def test_components_equal_those_found_by_merging_sets(spark, one_task_edges):
     random = Random(2)
     chain = random.sample(range(1000, 1100), 100)
     links = [(random.randrange(300), random.randrange(300)) for _ in range(140)] + list(zip(chain, chain[1:]))
@@ -83,7 +84,7 @@ def test_components_equal_those_found_by_merging_sets(spark):
     for ends in links + [(7000, 7000)]:
         merged = frozenset(ends).union(*(groups.get(end, ()) for end in ends))
         groups.update(dict.fromkeys(merged, merged))
-    found = connected_components(spark.createDataFrame(links + [(7000, 7000)], "a bigint, b bigint"))
+    found = connected_components(spark.createDataFrame(links + [(7000, 7000)], "a bigint, b bigint"), one_task_edges)
     assert bag(found) == {(node, min(group)): 1 for node, group in groups.items() if len(group) > 1}
 
 

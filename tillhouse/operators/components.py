@@ -13,16 +13,22 @@ from tillhouse.operators.joins import join_skewed
 from tillhouse.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, one_task_edges: int = 0) -> DataFrame:
     """``node, component`` for each node that is linked to another; a component is named by its least node.
 
-    ``links`` has two columns of non-null node ids, in either order.
+    ``links`` has two columns of non-null node ids, in either order. A pass over no more than ``one_task_edges``
+    runs in a single task, which spares it a dozen shuffles.
     """
+
+    def stored(edges: DataFrame) -> DataFrame:
+        written = materialize(edges)
+        return written.frame.coalesce(1) if written.rows <= one_task_edges else written.frame
+
     ends = links.columns
     pairs = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(pairs.where(F.col("high") != F.col("low")).distinct()).frame
+    edges = stored(pairs.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges))).frame
+        edges = stored(_small_star(stored(_large_star(edges))))
     node = F.explode(F.array("high", "low")).alias("node")
     return edges.select(node, F.col("low").alias("component")).distinct()
 
