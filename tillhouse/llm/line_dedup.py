@@ -24,6 +24,8 @@ from tillhouse.scratch import materialize
 # more distinct words has several fingerprints, each over a share of them.
 _LANES, _LOWER_TOP_BITS = 0x0001000100010001, 0x0000800080008000
 _WORDS_PER_FINGERPRINT = 30_000
+# Up to so many links between similar lines are connected in one task, and more all over the cluster.
+_ONE_TASK_LINKS = 250_000
 
 
 @dataclass(frozen=True)
@@ -143,14 +145,14 @@ def _later_variants(members: DataFrame, spellings: DataFrame, matching: LineMatc
     line = F.struct("place", "fingerprint", "words")
     earliest = members.groupBy("bucket").agg(F.min(line).alias("line")).select("bucket", "line.*")
     links = _links(members, earliest, "place", spellings, matching)
-    groups = materialize(connected_components(links).toDF("place", "group")).frame
+    groups = materialize(connected_components(links, _ONE_TASK_LINKS).toDF("place", "group")).frame
 
     grouped = members.join(groups, "place", "left").withColumn("group", F.coalesce("group", "place"))
     grouped = materialize(grouped).frame
     sizes = grouped.groupBy("bucket", "group").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
     outsiders = join_skewed(grouped, largest, ["bucket", "group"], "left_anti")
-    merged = connected_components(_links(grouped, outsiders, "group", spellings, matching))
+    merged = connected_components(_links(grouped, outsiders, "group", spellings, matching), _ONE_TASK_LINKS)
     return groups.union(merged).where("place != group").select("place")
 
 
