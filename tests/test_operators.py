@@ -55,6 +55,14 @@ def test_key_faults_equal_a_count_by_hand(spark, kind):
     assert bag(key_faults([Key("k", rows, ["k"], *others)])) == {("k", repeated, orphans): 1}
 
 
+def test_rows_with_several_keys_are_read_once(spark, capsys):
+    rows = spark.range(10).selectExpr("id", "id % 4 AS parent", "string(id % 5) AS name")
+    faults = key_faults([Key(name, rows, [name]) for name in rows.columns])
+    faults.explain()
+    assert capsys.readouterr().out.count("Range") == 1
+    assert bag(faults) == {("parent", 6, 0): 1, ("name", 5, 0): 1}
+
+
 def test_a_composite_key_is_compared_column_by_column(spark):
     rows = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null")], "x string, y string")
     enforce_keys(Key("place", rows, ["x", "y"]))

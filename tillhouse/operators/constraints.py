@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -52,14 +53,14 @@ def key_faults(keys: Sequence[Key]) -> DataFrame:
     """``key, repeated_rows, orphan_keys`` for each key that is broken. All keys share one shuffle.
 
     Nulls count as equal. Of the rows that share a value, all but one are repeated rows. Orphan keys are the distinct
-    values that are referred to but missing.
+    values that are referred to but missing. A DataFrame that takes part in several keys is read once.
     """
-    uses = (
-        frame.selectExpr(f"{index} AS index", f"{role} AS role", *_key_value(frame, key.columns))
-        for index, key in enumerate(keys)
-        for role, frame in enumerate((key.rows, key.stored, key.referrers))
-        if frame is not None
-    )
+    values_in = defaultdict(list)
+    for index, key in enumerate(keys):
+        for role, frame in enumerate((key.rows, key.stored, key.referrers)):
+            if frame is not None:
+                values_in[frame].append(f"struct({index} AS index, {role} AS role, {_key_value(frame, key.columns)})")
+    uses = (frame.selectExpr(f"inline(array({', '.join(values)}))") for frame, values in values_in.items())
     # Ids and surrogate keys are dense, so 64 consecutive numbers are gathered in one bitmap before the shuffle.
     # A text has a bitmap to itself.
     role, bit = F.col("role"), single_bit(F.zeroifnull("number"))
@@ -84,12 +85,12 @@ def enforce_keys(*keys: Key) -> None:
     require(not faults, "; ".join(sorted(problems)))
 
 
-def _key_value(rows: DataFrame, columns: Sequence[str]) -> tuple[str, str]:
+def _key_value(rows: DataFrame, columns: Sequence[str]) -> str:
     """Selects a key in one shape for all keys: a bigint stays a ``number``, anything else becomes JSON ``text``."""
     names = ", ".join(f"`{name}`" for name in columns)
     if [kind for name, kind in rows.dtypes if name in columns] == ["bigint"]:
-        return f"{names} AS number", "CAST(NULL AS string) AS text"
-    return "CAST(NULL AS bigint) AS number", f"to_json(struct({names})) AS text"
+        return f"{names} AS number, CAST(NULL AS string) AS text"
+    return f"CAST(NULL AS bigint) AS number, to_json(struct({names})) AS text"
 
 
 def _count_without(bitmap: Column, other: Column) -> Column:
