@@ -46,13 +46,14 @@ def test_a_line_is_readable_exactly_if_some_values_are_written_that_way(spark, p
         pairs = [[fields[one], fields[other]] for one, other in cuts if one in fields and other in fields]
         expected[place.format(text)] = pairs[0] if pairs else None
     names = FEED_COLUMNS[:2] if place.startswith("{}") else FEED_COLUMNS[-2:]
-    parsed = landing.parse_lines(spark.createDataFrame([(line,) for line in expected], "line string"))
+    lines = spark.createDataFrame([(line,) for line in expected], "line string")
+    parsed = landing.parse_lines(landing.mark_readable(lines))
     assert dict(parsed.select("line", F.when(parsed.readable, F.array(*names))).collect()) == expected
 
 
 def test_a_byte_order_mark_in_a_record_is_kept_even_on_the_first_line_of_a_task(spark):
     lines = spark.createDataFrame([(csv_line(raw_row("\ufeff1")),)] * 2, "line string").coalesce(1)
-    assert values(landing.parse_lines(lines), "row_id") == ["\ufeff1"] * 2
+    assert values(landing.parse_lines(landing.mark_readable(lines)), "row_id") == ["\ufeff1"] * 2
 
 
 def test_empty_fields_are_null_whether_quoted_or_not(run, tmp_path):

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -81,8 +81,10 @@ class LandingFolder:
         """Turn what ``read`` gave into ``source_file, line_no, line``, without the first ``skip`` lines of each file.
 
         No file is gathered in one task: each split counts its own lines, and only those counts are added up along
-        the file. The text is cached during the block, which also fixes its splits for every pass over it.
+        the file. The text is cached during the block, which also fixes its splits for every pass over it. Columns that
+        the caller has added to it are cached and returned too.
         """
+        content = text.drop("_path", "_offset").columns
         with cached(text.withColumn("_position", F.monotonically_increasing_id())) as placed:
             found, wanted = Observation(), F.greatest(F.least("_lines", F.col("_last_line") - skip), F.lit(0))
             splits = materialize(self._splits(placed).observe(found, F.sum(wanted).alias("rows")))
@@ -91,7 +93,7 @@ class LandingFolder:
             lines = (
                 placed.join(splits.frame, ["_path", "_offset"])
                 .where(in_file > skip)
-                .select("source_file", (F.col("records_before") + in_file).alias("line_no"), "line")
+                .select("source_file", (F.col("records_before") + in_file).alias("line_no"), *content)
             )
             if rows < SMALL_FILE_LINES * splits.rows:
                 stretch = F.xxhash64("source_file", F.floor(F.col("line_no") / SMALL_FILE_LINES))
@@ -100,11 +102,17 @@ class LandingFolder:
 
     @contextmanager
     def records(self, text: DataFrame) -> Iterator[Counted]:
-        """``numbered_lines`` for the CSV records after the header. One of several lines has the number of its first."""
-        with self.numbered_lines(text, skip=0 if self.multiline else 1) as lines:
-            if self.multiline:
-                lines = materialize(_join_quoted_lines(lines.frame, self.line_end).where("line_no > 1"))
-            yield lines
+        """``numbered_lines`` for the CSV records after the header. One of several lines has the number of its first.
+
+        Whether a record is ``readable`` is kept with it, so it is tested once however many passes follow.
+        """
+        if self.multiline:
+            with self.numbered_lines(text) as lines:
+                joined = materialize(mark_readable(_join_quoted_lines(lines.frame, self.line_end).where("line_no > 1")))
+            yield joined
+        else:
+            with self.numbered_lines(mark_readable(text), skip=1) as lines:
+                yield lines
 
     def _splits(self, placed: DataFrame) -> DataFrame:
         """One row for each split: its file, its number of lines, and where in the file its last line stands."""
@@ -131,13 +139,18 @@ def is_feed_header(line: Column) -> Column:
     return line.rlike(_HEADER)
 
 
+def mark_readable(lines: DataFrame) -> DataFrame:
+    """Add ``readable`` to rows with a ``line``."""
+    return lines.withColumn("readable", is_readable(F.col("line")))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``readable`` and the feed columns, bound by position, to rows with a ``line``. Empty fields are null."""
+    """Add the feed columns, bound by position, to rows with ``line`` and ``readable``. Empty fields are null."""
     # An empty field in front keeps the parser from dropping a byte-order mark on the first line of each task.
     padded = F.when(F.col("readable"), F.concat(F.lit(","), "line"))
     fields = F.from_csv(padded, f"_pad string, {FEED_SCHEMA}", _DOUBLED_QUOTES)
     # A generator is evaluated once, whereas Spark would copy a plain projection into filters and join keys.
-    return lines.withColumn("readable", is_readable(F.col("line"))).select("*", F.inline(F.array(fields))).drop("_pad")
+    return lines.select("*", F.inline(F.array(fields))).drop("_pad")
 
 
 def _join_quoted_lines(lines: DataFrame, line_end: str) -> DataFrame:
