@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,8 +12,8 @@ import pytest
 
 from tests.builders import deliver, raw_row, store, values
 from tillhouse import Run, Warehouse
-from tillhouse.plans import medallion, silver
-from tillhouse.plans.runs import read_run_log
+from tillhouse.plans import compaction, medallion, runs, silver
+from tillhouse.plans.runs import LOG_ARCHIVE, archive_run_log, read_run_log
 from tillhouse.queries import monitoring
 from tillhouse.schema import BRONZE, EVIDENCE, FACTS, SILVER
 from tillhouse.scratch import materialize, scratch_folder
@@ -83,6 +84,29 @@ def test_a_step_at_work_is_logged_as_running(run):
     assert values(read_run_log(run.warehouse), "status") == ["ok"]
 
 
+def test_archiving_the_log_changes_no_attempt_and_spares_the_files_of_past_days(run, monkeypatch):
+    def set_day(day: int) -> dict[str, int]:
+        monkeypatch.setattr(runs, "utc_now", lambda: datetime(2024, 12, day, 23, 59))
+        return {"day": day}
+
+    def loads():
+        return read_run_log(run.warehouse).where("step != 'archive'").orderBy("run_id").collect()
+
+    set_day(1)
+    for name, last_day in (("quick", 1), ("overnight", 2), ("recent", 3)):
+        run.step(name, lambda tx, day: set_day(day), last_day)
+    before = loads()
+    assert [(row.status, row.counts) for row in before] == [("ok", {"day": day}) for day in (1, 2, 3)]
+    for day, records in ((3, 3), (3, 0), (4, 2)):
+        set_day(day)
+        assert run.step("archive", archive_run_log, run.warehouse) == {"rows_read": records}
+        assert loads() == before
+    assert run.step("archive", compaction.compact, LOG_ARCHIVE) == {"rows_read": 5}
+    assert loads() == before
+    files = map(Path, read_run_log(run.warehouse).inputFiles())
+    assert {file.parent.name for file in files if file.suffix == ".json"} == {"2024-12-03", "2024-12-04"}
+
+
 def test_an_overtaken_step_is_redone_on_top_of_the_other_run(run):
     store(run.warehouse, BRONZE, raw_row(1))
 

@@ -30,7 +30,7 @@ from tillhouse.plans import (
     summary,
     withdrawals,
 )
-from tillhouse.plans.runs import Counts, Run, read_run_log
+from tillhouse.plans.runs import Counts, Run, archive_run_log, read_run_log
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.schema import DAILY_STAR
 from tillhouse.session import build_session
@@ -66,6 +66,7 @@ STEPS: dict[str, Callable[..., Counts]] = {
     "lineage": audits.trace_lineage,
     "health": audits.record_health,
     "volume-alerts": audits.raise_volume_alerts,
+    "log-archive": archive_run_log,
     "compaction": compaction.compact_all,
 }
 _JSON_LAYOUTS = {"api": SALE_DOCUMENT, "events": SALE_EVENT}
@@ -130,9 +131,10 @@ def _adopt(args: argparse.Namespace) -> None:
 def _step(args: argparse.Namespace) -> None:
     """Run single steps in the order given, stopping at the first that fails."""
     run = _run(args)
+    offered = {"rules": _rules(args), "strict": args.strict, "warehouse": run.warehouse}
     for name in args.names:
         wanted = inspect.signature(STEPS[name]).parameters
-        options = {key: value for key, value in {"rules": _rules(args), "strict": args.strict}.items() if key in wanted}
+        options = {key: value for key, value in offered.items() if key in wanted}
         if "run_log" in wanted:
             options["run_log"] = read_run_log(run.warehouse)
         print(json.dumps({name: run.step(name, STEPS[name], **options)}))

@@ -11,19 +11,20 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import partial, wraps
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.files import Folder
 from tillhouse.functions.dates import utc_now
-from tillhouse.schema import RUN_LOG
+from tillhouse.schema import RUN_LOG, Table
 from tillhouse.scratch import temporary_scratch
 from tillhouse.session import tuned
 from tillhouse.sources.manifest import CommitConflict
-from tillhouse.sources.warehouse import Transaction, Warehouse
+from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +32,13 @@ log = logging.getLogger(__name__)
 Counts = dict[str, int]
 
 CONFLICT_RETRIES = 5
-_LOG_SCHEMA = (
-    f"{RUN_LOG.schema}, origin array<string>, transformation string, destination array<string>, "
-    "counts map<string, bigint>"
-)
+
+# Each start and end of an attempt is a small file in the folder of its day, until that day is taken into this table.
+_LINEAGE = {"origin": "array<string>", "transformation": "string", "destination": "array<string>"}
+LOG_ARCHIVE = Table(RUN_LOG.layer, "run_log_archive", {**RUN_LOG.columns, **_LINEAGE, "counts": "string"})
+_LAST_ARCHIVED_DAY = "run log is archived up to day"
+# An attempt claims its number with a file in this folder, which holds the version it began at and is never listed.
+_ATTEMPTS = "_attempts"
 
 
 @dataclass
@@ -71,8 +75,8 @@ class Run:
 
         @wraps(work)
         def unless_done(tx: Transaction) -> Counts:
-            first_attempt = json.loads(_log_folder(self.warehouse).read(f"{self._log_stem(name)}-1-started.json"))
-            for version in range(first_attempt["version"] + 1, tx.version + 1):
+            version_at_first = int(_log_folder(self.warehouse, _ATTEMPTS).read(f"{self._log_stem(name)}-1"))
+            for version in range(version_at_first + 1, tx.version + 1):
                 if counts := self.warehouse.snapshot(version).receipt(self.load_id, receipt):
                     return counts
             counts = work(tx, *args, **kwargs)
@@ -102,21 +106,25 @@ class Run:
     @contextmanager
     def _logged(self, step: str) -> Iterator[dict[str, Any]]:
         """Log an attempt's start and end. Both lie outside the transaction, so that failures leave a trace."""
-        folder, stem = _log_folder(self.warehouse), self._log_stem(step)
+        claims, stem = _log_folder(self.warehouse, _ATTEMPTS), self._log_stem(step)
+        version = str(self.warehouse.version)
+        attempt = next(number for number in itertools.count(1) if claims.create(f"{stem}-{number}", version))
         record = {
             "run_id": time.time_ns(),
             "load_id": self.load_id,
             "feed": self.feed,
             "step": step,
             "scheduled_at": self.scheduled_at.isoformat(),
-            "started_at": utc_now().isoformat(),
+            "attempt": attempt,
             "status": "running",
-            "version": self.warehouse.version,
         }
-        for attempt in itertools.count(1):
-            record["attempt"] = attempt
-            if folder.create(f"{stem}-{attempt}-started.json", json.dumps(record)):
-                break
+
+        def note(event: str) -> None:
+            now = utc_now()
+            record[f"{event}_at"] = now.isoformat()
+            _log_folder(self.warehouse, str(now.date())).create(f"{stem}-{attempt}-{event}.json", json.dumps(record))
+
+        note("started")
         try:
             yield record
             record["status"] = "ok"
@@ -124,8 +132,7 @@ class Run:
             record.update(status="failed", error_text=f"{type(error).__name__}: {error}")
             raise
         finally:
-            record["ended_at"] = utc_now().isoformat()
-            folder.create(f"{stem}-{attempt}-ended.json", json.dumps(record))
+            note("ended")
 
     def _log_stem(self, step: str) -> str:
         return uuid.uuid5(uuid.NAMESPACE_OID, f"{self.load_id}/{step}").hex
@@ -136,14 +143,36 @@ def read_run_log(warehouse: Warehouse) -> DataFrame:
 
     An attempt that is still at work, or whose process died, has the status ``running``.
     """
-    folder = _log_folder(warehouse)
-    records = warehouse.spark.read.schema(_LOG_SCHEMA).json([folder.path] if folder.has("") else [])
+    tables = warehouse.snapshot()
+    records = tables.read(LOG_ARCHIVE).union(_unarchived_records(warehouse, tables))
+    records = records.withColumn("counts", F.from_json("counts", "map<string, bigint>"))
     ended = records.where("status != 'running'")
     return ended.unionByName(records.join(ended, ["load_id", "step", "attempt"], "left_anti"))
 
 
-def _log_folder(warehouse: Warehouse) -> Folder:
-    return Folder(warehouse.spark, f"{warehouse.root}/{RUN_LOG.layer}/{RUN_LOG.name}")
+def archive_run_log(tx: Transaction, warehouse: Warehouse) -> Counts:
+    """Copy the log's files of past days into one table. Their folders are never opened again, and may be expired.
+
+    Yesterday is left for next time, since a run whose clock is behind could still add to it.
+    """
+    last_day = utc_now().date() - timedelta(days=2)
+    if last_day.toordinal() <= tx.mark(_LAST_ARCHIVED_DAY):
+        return {"rows_read": 0}
+    records = _unarchived_records(warehouse, tx).where(F.coalesce("ended_at", "started_at").cast("date") <= last_day)
+    tx.set_mark(_LAST_ARCHIVED_DAY, last_day.toordinal())
+    return {"rows_read": tx.append(LOG_ARCHIVE, records.hint("rebalance")).rows}
+
+
+def _unarchived_records(warehouse: Warehouse, tables: Snapshot) -> DataFrame:
+    folder, names = _log_folder(warehouse), [""]
+    if archived := tables.mark(_LAST_ARCHIVED_DAY):
+        names = [str(date.fromordinal(day)) for day in range(archived + 1, utc_now().toordinal() + 2)]
+    paths = [f"{folder.path}/{name}" for name in names if folder.has(name)]
+    return warehouse.spark.read.schema(LOG_ARCHIVE.schema).json(paths, recursiveFileLookup=True)
+
+
+def _log_folder(warehouse: Warehouse, part: str = "") -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.root}/{RUN_LOG.layer}/{RUN_LOG.name}/{part}")
 
 
 def _full_name(work: Callable) -> str:
