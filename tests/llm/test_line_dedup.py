@@ -6,6 +6,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import altered, documents, least_connected, prose
@@ -68,6 +69,22 @@ def test_groups_of_variants_are_connected_as_by_all_pairs(spark):
     assert sum("\n" not in text for text in found.values()) > 70
 
 
+def test_smaller_blocks_catch_most_variants_of_short_lines(spark):
+    originals = [prose(10, number) for number in range(50)]
+    texts = dict(enumerate([*originals, *(altered(line, 1, line) for line in originals)]))
+    matching = LineMatching(blocks=8, max_distance=14)
+    found = {row.doc_id: row.text for row in dedup_lines(documents(spark, texts, odd=False), matching).collect()}
+    assert found == brute_force(spark, texts, matching)
+    assert [found[doc] for doc in range(50)] == originals
+    assert sum(not text for text in found.values()) >= 35
+
+
+@pytest.mark.parametrize("options", [{"min_percent": 0}, {"matching_blocks": 0}, {"blocks": 1}, {"blocks": 65}])
+def test_a_matching_that_cannot_work_is_refused(options):
+    with pytest.raises(ValueError, match="need"):
+        LineMatching(**options)
+
+
 def test_odd_lines_and_rows(spark):
     long_line, longer_line = prose(5000, "long"), " ".join(map(str, range(70_000)))
     texts = {

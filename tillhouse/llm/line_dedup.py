@@ -35,6 +35,8 @@ class LineMatching:
     They are compared if their fingerprints, cut into ``blocks``, agree on ``matching_blocks`` of them and differ in at
     most ``max_distance`` bits. That includes every pair within ``blocks - matching_blocks`` bits. The defaults join on
     25 bits, which suits up to a few billion distinct lines; take 3 of 6 or 4 of 7 blocks beyond that.
+    One changed word flips more bits the shorter a line is. To catch it in short lines, a corpus of up to a few million
+    distinct lines can afford 2 of 8 blocks and a distance of 14.
     """
 
     min_percent: int = 80
@@ -42,6 +44,10 @@ class LineMatching:
     matching_blocks: int = 2
     max_distance: int = 8
 
+    def __post_init__(self) -> None:
+        if not 0 < self.min_percent <= 100 or not 1 <= self.matching_blocks <= self.blocks <= 64:
+            raise ValueError("need 0 < min_percent <= 100 and 1 <= matching_blocks <= blocks <= 64")
+
     def masks(self) -> list[int]:
         """For each choice of matching blocks, their bits as a signed long."""
         choices = combinations(range(self.blocks), self.matching_blocks)
