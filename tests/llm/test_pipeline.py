@@ -62,7 +62,10 @@ def test_empty_tables_give_empty_results(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
 
 
-@pytest.mark.parametrize("query", [queries.source_mix, queries.repeated_passage_removal])
+@pytest.mark.parametrize(
+    "query",
+    [queries.source_mix, queries.repeated_passage_removal, queries.packed_sequences, queries.embedding_neighbours],
+)
 def test_results_are_the_same_while_executors_are_being_lost(spark, test_data, query):
     undisturbed = bag(query(spark, str(test_data / "sf0.001")))
     with losing_executors(spark):
