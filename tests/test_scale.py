@@ -34,6 +34,11 @@ HOT_VALUES = {
     "fact_sales": {(1, 0): {"customer_sk": "7"}, (2, 0): {"product_sk": "7"}, (3, 0): {"location_sk": "7"}},
     "lineitem": {(1, 0): {"l_partkey": "7"}},
     "orders": {(1, 0): {"o_custkey": "7"}},
+    "run_log": {
+        (1, 0): {"feed": "'hot'"},
+        (2, 0): {"load_id": "'hot'"},
+        (3, 0): {"status": "'failed'", "error_text": "'hot'"},
+    },
 }
 # Nothing is small enough to broadcast, and Spark's thresholds for a skewed partition shrink with the data.
 CLUSTER_IN_MINIATURE = {
@@ -77,6 +82,17 @@ MEETING_HOT_KEYS = [
     "stream_dashboard_totals",
     "stream_load_monitor",
 ]
+READING_THE_RUN_LOG = [
+    "run_health",
+    "load_turnaround",
+    "missed_hourly_loads",
+    "load_volume_drift",
+    "load_anomaly_model",
+    "repeated_errors",
+    "run_order_violations",
+    "pending_loads",
+    "load_count_reconciliation",
+]
 
 
 @pytest.fixture(scope="module")
@@ -137,14 +153,17 @@ def events(log: Path, start: int) -> Iterator[dict]:
         yield from (json.loads(line) for line in lines if line.startswith(wanted) and line.endswith(b"\n"))
 
 
-def test_no_task_receives_a_whole_hot_key(spark, shuffled, hot_data):
+@pytest.mark.parametrize(
+    ("names", "large_stage"), [(MEETING_HOT_KEYS, 25_000), (READING_THE_RUN_LOG, 2_000)], ids=["sales", "run_log"]
+)
+def test_no_task_receives_a_whole_hot_key(spark, shuffled, hot_data, names, large_stage):
     def largest_share(name: str) -> float:
         stages = shuffled(lambda: QUERIES[name](spark, hot_data).write.format("noop").mode("append").save())
         assert any(map(sum, stages))
-        return max((max(tasks) / sum(tasks) for tasks in stages if sum(tasks) > 25_000), default=0)
+        return max((max(tasks) / sum(tasks) for tasks in stages if sum(tasks) > large_stage), default=0)
 
     with settings(spark, CLUSTER_IN_MINIATURE), ThreadPoolExecutor(4) as pool:
-        shares = dict(zip(MEETING_HOT_KEYS, pool.map(largest_share, MEETING_HOT_KEYS)))
+        shares = dict(zip(names, pool.map(largest_share, names)))
     assert {name: share for name, share in shares.items() if share > 0.25} == {}
 
 
