@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
@@ -23,20 +25,37 @@ from tillhouse.sources.warehouse import Transaction
 
 # For each dimension, its members that some lines refer to, and perhaps others.
 _Members = dict[Dimension, DataFrame]
+# Provides the members of some lines, by looking them up or by inserting those that are missing.
+_MemberSource = Callable[[Transaction, Counted, Star], _Members]
+
+
+class _NewFacts(NamedTuple):
+    """The dated lines that have no fact, the column of their keys, and the stored ids that they were held against."""
+
+    lines: DataFrame
+    keys: Column
+    known_ids: DataFrame
 
 
 def merge(tx: Transaction, star: Star = SALES_STAR) -> Counts:
     """Add the members and facts of the Silver rows that the star has not consumed yet, in one transaction."""
-    same_lines = tx.mark(_consumed(star, "dimensions")) == tx.mark(_consumed(star, "facts"))
-    members = _consume_for_members(tx, star)
-    return _member_counts(tx, star) | _consume_for_facts(tx, star, members if same_lines else {})
+    if tx.mark(_consumed(star, "dimensions")) != tx.mark(_consumed(star, "facts")):
+        return merge_dimensions(tx, star) | merge_facts(tx, star)
+    tx.set_mark(_consumed(star, "dimensions"), tx.revision(SILVER))
+    counts = _consume_for_facts(tx, star, _insert_members)
+    return _member_counts(tx, star) | counts
 
 
 def merge_dimensions(tx: Transaction, star: Star = SALES_STAR) -> Counts:
     """The first half of ``merge``, for a job that commits the dimensions by themselves."""
-    received = tx.count(SILVER, after=tx.mark(_consumed(star, "dimensions")))
-    _consume_for_members(tx, star)
-    return {"rows_read": received} | _member_counts(tx, star)
+    mark = _consumed(star, "dimensions")
+    lines = tx.counted(SILVER, after=tx.mark(mark))
+    for dimension in star.dimensions:
+        tx.create(dimension.table)
+    if lines.rows:
+        _insert_members(tx, lines, star)
+    tx.set_mark(mark, tx.revision(SILVER))
+    return {"rows_read": lines.rows} | _member_counts(tx, star)
 
 
 def merge_facts(tx: Transaction, star: Star = SALES_STAR) -> Counts:
@@ -44,13 +63,13 @@ def merge_facts(tx: Transaction, star: Star = SALES_STAR) -> Counts:
 
     A rebuild of Silver may have moved sales to other row ids, so after one the stored facts are brought in line too.
     """
-    return _consume_for_facts(tx, star, {})
+    return _consume_for_facts(tx, star, _members_for)
 
 
 def merge_lines(tx: Transaction, lines: Counted, star: Star = SALES_STAR, first_load_wins: bool = False) -> Counts:
     """``merge`` for Silver rows that the caller supplies. See ``new_members`` for ``first_load_wins``."""
-    members = _insert_members(tx, lines, star, first_load_wins)
-    return _member_counts(tx, star) | _insert_facts(tx, lines, star, members)
+    counts = _insert_facts(tx, lines, star, partial(_insert_members, first_load_wins=first_load_wins))
+    return _member_counts(tx, star) | counts
 
 
 def reload_facts(tx: Transaction, star: Star = SALES_STAR) -> Counts:
@@ -102,23 +121,13 @@ def _consumed(star: Star, part: str) -> str:
     return f"{star.name} {part} have consumed silver"
 
 
-def _consume_for_members(tx: Transaction, star: Star) -> _Members:
-    mark = _consumed(star, "dimensions")
-    members = _insert_members(tx, tx.counted(SILVER, after=tx.mark(mark)), star)
-    tx.set_mark(mark, tx.revision(SILVER))
-    return members
-
-
-def _consume_for_facts(tx: Transaction, star: Star, members: _Members) -> Counts:
-    """Load the facts. Their ``members`` are looked up unless the caller has just done so."""
+def _consume_for_facts(tx: Transaction, star: Star, member_source: _MemberSource) -> Counts:
     mark, ready = _consumed(star, "facts"), tx.mark(_consumed(star, "dimensions"))
     outdated = tx.count(star.facts) and tx.mark(mark) < tx.mark(SILVER_REBUILT) <= ready
     lines = tx.counted(SILVER, after=tx.mark(mark), until=ready)
-    if not members and (lines.rows or outdated):
-        members = _members_for(tx, lines, star)
-    counts = _insert_facts(tx, lines, star, members)
+    counts = _insert_facts(tx, lines, star, member_source)
     if outdated:
-        counts[star.facts.name] = _realign_facts(tx, lines, star, members)
+        counts[star.facts.name] = _realign_facts(tx, lines, star)
     tx.set_mark(mark, ready)
     return counts
 
@@ -128,10 +137,6 @@ def _member_counts(tx: Transaction, star: Star) -> Counts:
 
 
 def _insert_members(tx: Transaction, lines: Counted, star: Star, first_load_wins: bool = False) -> _Members:
-    for dimension in star.dimensions:
-        tx.create(dimension.table)
-    if not lines.rows:
-        return {}
     loads = (partial(_extend_dimension, tx, lines, dimension, first_load_wins) for dimension in star.dimensions)
     return dict(zip(star.dimensions, in_parallel(tx.spark, *loads)))
 
@@ -157,36 +162,47 @@ def _issued_key(name: str, added: DataFrame, last_key: int) -> Key:
     return Key(name, added, [name], stored=added.where(F.col(name) <= last_key))
 
 
-def _insert_facts(tx: Transaction, lines: Counted, star: Star, members: _Members) -> Counts:
-    tx.create(star.facts)
+def _insert_facts(tx: Transaction, lines: Counted, star: Star, member_source: _MemberSource) -> Counts:
+    """Insert a fact for each dated line that has none. Finding those lines does not wait for their members."""
+    for table in star.tables:
+        tx.create(table)
     inserted = undated = 0
     if lines.rows:
-        inserted, undated = in_parallel(
-            tx.spark, partial(_extend_facts, tx, lines, star, members), lines.frame.where("order_date IS NULL").count
+        members, new, undated = in_parallel(
+            tx.spark,
+            partial(member_source, tx, lines, star),
+            partial(_new_facts, tx, lines, star),
+            lines.frame.where("order_date IS NULL").count,
         )
+        inserted = _extend_facts(tx, new, star, members)
     counts = {"rows_read": lines.rows, "rows_rejected": undated, "inserted": inserted}
     return counts | {star.facts.name: tx.count(star.facts)}
 
 
-def _extend_facts(tx: Transaction, lines: Counted, star: Star, members: _Members) -> int:
-    """Insert a fact for each dated line that has none, check the result, and return how many there were."""
+def _new_facts(tx: Transaction, lines: Counted, star: Star) -> _NewFacts:
     known_ids = narrow_to_batch(tx.counted(star.facts).select("row_id"), lines, ["row_id"])
     fresh = _dated(lines).join(known_ids, "row_id", "left_anti")
-    last_key = tx.highest(star.facts)
     # Neighbouring ids stay together: the lines of one order share their keys, so the files come out smaller.
-    keys = new_keys(fresh, ["row_id"], after=last_key, together=F.shiftright("row_id", 8))
-    added = tx.append(*_laid_out(tx, with_surrogate_keys(fresh, members).withColumn("fact_sk", keys), star))
+    keys = new_keys(fresh, ["row_id"], after=tx.highest(star.facts), together=F.shiftright("row_id", 8))
+    return _NewFacts(fresh, keys, known_ids)
+
+
+def _extend_facts(tx: Transaction, new: _NewFacts, star: Star, members: _Members) -> int:
+    """Store the new facts, check the result, and return how many there were."""
+    last_key = tx.highest(star.facts)
+    added = tx.append(*_laid_out(tx, with_surrogate_keys(new.lines, members).withColumn("fact_sk", new.keys), star))
     require_balance("new fact keys", tx.highest(star.facts) - last_key, facts=added.rows)
     enforce_keys(
-        Key("fact row id", added.frame, ["row_id"], known_ids),
+        Key("fact row id", added.frame, ["row_id"], new.known_ids),
         _issued_key("fact_sk", added.frame, last_key),
         *_foreign_keys(added.frame, members),
     )
     return added.rows
 
 
-def _realign_facts(tx: Transaction, lines: Counted, star: Star, members: _Members) -> int:
+def _realign_facts(tx: Transaction, lines: Counted, star: Star) -> int:
     """Leave exactly one fact for each dated line, with that line's values and the ``fact_sk`` that its row id has."""
+    members = _members_for(tx, lines, star)
     keyed = _dated(lines).join(tx.read(star.facts).select("row_id", "fact_sk"), "row_id")
     facts = tx.replace(*_laid_out(tx, with_surrogate_keys(keyed, members), star))
     require_balance("dated Silver rows", _dated(lines).count(), facts=facts.rows)
