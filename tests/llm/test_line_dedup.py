@@ -34,6 +34,12 @@ def edit_distance(left, right):
     return row[-1]
 
 
+def differ_in_one_stretch(left, right):
+    stretch = max(len(left) // 5, 1)
+    changed = {place // stretch for place, (word, other) in enumerate(zip(left, right)) if word != other}
+    return len(left) == len(right) and len(changed) == 1
+
+
 def brute_force(spark, texts, matching):
     lines = {(doc, number): line for doc, text in texts.items() for number, line in enumerate(text.split("\n"))}
     words = {place: normal_words(line) for place, line in lines.items()}
@@ -42,6 +48,7 @@ def brute_force(spark, texts, matching):
     def linked(a, b):
         differing, longer = prints[a] ^ prints[b], max(len(words[a]), len(words[b]))
         meet = differing.bit_count() <= matching.max_distance and any(not differing & mask for mask in masks)
+        meet = meet or differ_in_one_stretch(words[a], words[b])
         return meet and 100 * (longer - edit_distance(words[a], words[b])) >= matching.min_percent * longer
 
     first = least_connected(lines, (pair for pair in combinations(lines, 2) if linked(*pair)))
@@ -69,6 +76,18 @@ def test_groups_of_variants_are_connected_as_by_all_pairs(spark):
     assert sum("\n" not in text for text in found.values()) > 70
 
 
+def test_one_replaced_word_is_caught_at_every_place_and_length(spark):
+    pairs = []
+    for length in range(1, 41):
+        for place in range(length):
+            line = [f"w{length}x{place}x{number}" for number in range(length)]
+            pairs.append((" ".join(line), " ".join([*line[:place], f"new{length}", *line[place + 1 :]])))
+    table = documents(spark, dict(enumerate(map("\n".join, pairs))), odd=False)
+    found = [row.text for row in sorted(dedup_lines(table).collect())]
+    # One word of four is more than the fifth that may differ.
+    assert found == [line if len(line.split()) >= 5 else f"{line}\n{variant}" for line, variant in pairs]
+
+
 def test_smaller_blocks_catch_most_variants_of_short_lines(spark):
     originals = [prose(10, number) for number in range(50)]
     texts = dict(enumerate([*originals, *(altered(line, 1, line) for line in originals)]))

@@ -4,6 +4,9 @@ Lines get a SimHash of their words. Two fingerprints that differ in few bits mus
 blocks finds them: see Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (2007). Such lines are
 linked if their edit similarity, counted in words, is high enough, and each connected group keeps its first occurrence.
 
+In a short line a single word flips too many bits for that. So each line also has an *outline*, whose blocks are hashes
+of its stretches of words. Lines that differ within one stretch agree on all other blocks, and are compared as well.
+
 A line is known by ``place``, the document and line number of its first occurrence.
 """
 
@@ -24,6 +27,8 @@ from tillhouse.scratch import materialize
 # more distinct words has several fingerprints, each over a share of them.
 _LANES, _LOWER_TOP_BITS = 0x0001000100010001, 0x0000800080008000
 _WORDS_PER_FINGERPRINT = 30_000
+# A stretch is a fifth of a line's words, rounded down but at least one, so no line has more stretches than this.
+_MOST_STRETCHES = 9
 # Up to so many links between similar lines are connected in one task, and more all over the cluster.
 _ONE_TASK_LINKS = 250_000
 
@@ -35,8 +40,8 @@ class LineMatching:
     They are compared if their fingerprints, cut into ``blocks``, agree on ``matching_blocks`` of them and differ in at
     most ``max_distance`` bits. That includes every pair within ``blocks - matching_blocks`` bits. The defaults join on
     25 bits, which suits up to a few billion distinct lines; take 3 of 6 or 4 of 7 blocks beyond that.
-    One changed word flips more bits the shorter a line is. To catch it in short lines, a corpus of up to a few million
-    distinct lines can afford 2 of 8 blocks and a distance of 14.
+    Lines that differ in one replaced word are always compared. Other edits flip more bits the shorter a line is. To
+    catch them in short lines, a corpus of a few million distinct lines can afford 2 of 8 blocks and a distance of 14.
     """
 
     min_percent: int = 80
@@ -84,23 +89,24 @@ def repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()
     texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     occurrences = materialize(fingerprints(texts)).frame
     place = F.struct("doc_id", "line_no")
-    distinct = occurrences.groupBy("digest", "fingerprint", "words")
+    distinct = occurrences.groupBy("digest", "fingerprint", "words", "outline")
     lines = materialize(distinct.agg(F.min(place).alias("place"), F.count("*").alias("copies"))).frame
 
     copied = lines.where("copies > 1").select("digest", "fingerprint", "place")
     copies = join_skewed(occurrences, copied, ["digest", "fingerprint"]).where(place != F.col("place"))
-    members = materialize(_bucket_members(lines, matching)).frame
+    members = materialize(_bucket_members(lines, matching).unionByName(_outline_members(lines, matching))).frame
     variants = _later_variants(members, materialize(_spellings(texts, members)).frame, matching).select("place.*")
     removed = copies.select("doc_id", "line_no").union(variants)
     return removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
-    """``doc_id, line_no, digest, words, fingerprint`` for each line with words: a hash, a count and their SimHash."""
+    """``doc_id, line_no, digest, words, outline, fingerprint`` for each line with words; the last is their SimHash."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     split = lines.select("doc_id", "line_no", _words(F.col("line")).alias("all"))
-    keys = ["doc_id", "line_no", "digest", "words"]
-    described = split.select("*", F.xxhash64("all").alias("digest"), F.size("all").alias("words"))
+    keys = ["doc_id", "line_no", "digest", "words", "outline"]
+    measured = _with_stretches(split.withColumn("words", F.size("all")))
+    described = measured.withColumns({"digest": F.xxhash64("all"), "outline": _outline("`all`")})
     words = described.select(*keys, F.posexplode(F.array_distinct("all")).alias("number", "word"))
     hashed = words.selectExpr(*keys, f"number div {_WORDS_PER_FINGERPRINT} AS share", "xxhash64(word) AS hash")
     votes = [F.sum(F.shiftright("hash", bit).bitwiseAND(_LANES)).alias(f"votes{bit}") for bit in range(16)]
@@ -117,6 +123,35 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
+def _with_stretches(lines: DataFrame) -> DataFrame:
+    """Add the words in a ``stretch``, the number of ``stretches``, and the ``bits`` that each gets in the outline."""
+    return (
+        lines.withColumn("stretch", F.expr("int(greatest(words div 5, 1))"))
+        .withColumn("stretches", F.expr("int(greatest(ceil(words / stretch), 1))"))
+        .withColumn("bits", F.expr("int(64 div stretches)"))
+    )
+
+
+def _outline(words: str) -> Column:
+    # Stretches beyond the end are empty, and so change the outlines of all lines of one length alike.
+    block = "shiftleft(shiftrightunsigned(xxhash64(slice({0}, {1} * stretch + 1, stretch)), 64 - bits), {1} * bits)"
+    return F.expr(" ^ ".join(block.format(words, number) for number in range(_MOST_STRETCHES)))
+
+
+def _outline_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Like ``_bucket_members``, for lines of one length whose outlines agree on all blocks but one.
+
+    Such lines share four fifths of their words, so at that similarity a bucket of any size is one group. All get the
+    same fingerprint, so that no distance keeps them from being compared.
+    """
+    editable = _with_stretches(lines.where(f"words * {100 - matching.min_percent}L >= 100"))
+    gaps = editable.withColumn("gap", F.explode(F.sequence(F.lit(0), F.col("stretches") - 1)))
+    bucket = "xxhash64(words, gap, outline | shiftleft(shiftrightunsigned(-1L, 64 - bits), gap * bits))"
+    filed = gaps.selectExpr(f"{bucket} AS bucket", "place", "0L AS fingerprint", "words")
+    shared = materialize(filed.groupBy("bucket").count().where("count > 1").select("bucket")).frame
+    return filed.join(shared, "bucket", "left_semi")
+
+
 def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """``bucket, place, fingerprint, words`` wherever a line shares a bucket with one of a close fingerprint.
 
