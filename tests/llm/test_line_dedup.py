@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
@@ -34,22 +35,13 @@ def edit_distance(left, right):
     return row[-1]
 
 
-def differ_in_one_stretch(left, right):
-    stretch = max(len(left) // 5, 1)
-    changed = {place // stretch for place, (word, other) in enumerate(zip(left, right)) if word != other}
-    return len(left) == len(right) and len(changed) == 1
-
-
-def brute_force(spark, texts, matching):
+def brute_force(texts, matching):
     lines = {(doc, number): line for doc, text in texts.items() for number, line in enumerate(text.split("\n"))}
     words = {place: normal_words(line) for place, line in lines.items()}
-    prints, masks = dict(zip(words, simhashes(spark, words.values()))), matching.masks()
 
     def linked(a, b):
-        differing, longer = prints[a] ^ prints[b], max(len(words[a]), len(words[b]))
-        meet = differing.bit_count() <= matching.max_distance and any(not differing & mask for mask in masks)
-        meet = meet or differ_in_one_stretch(words[a], words[b])
-        return meet and 100 * (longer - edit_distance(words[a], words[b])) >= matching.min_percent * longer
+        longer = max(len(words[a]), len(words[b]))
+        return 100 * (longer - edit_distance(words[a], words[b])) >= matching.min_percent * longer
 
     first = least_connected(lines, (pair for pair in combinations(lines, 2) if linked(*pair)))
     return {doc: "\n".join(lines[at] for at in lines if at[0] == doc and first[at] == at) for doc in texts}
@@ -71,7 +63,7 @@ def test_groups_of_variants_are_connected_as_by_all_pairs(spark):
     lines += [altered(backwards, 1, number) for number in range(10)]
     texts = {doc: f"{prose(12, doc)}\n{line}" for doc, line in enumerate(lines)}
     found = {row.doc_id: row.text for row in dedup_lines(documents(spark, texts, odd=False)).collect()}
-    assert found == brute_force(spark, texts, LineMatching())
+    assert found == brute_force(texts, LineMatching())
     assert found[0] == texts[0] and found[1] == texts[1]
     assert sum("\n" not in text for text in found.values()) > 70
 
@@ -88,12 +80,41 @@ def test_one_replaced_word_is_caught_at_every_place_and_length(spark):
     assert found == [line if len(line.split()) >= 5 else f"{line}\n{variant}" for line, variant in pairs]
 
 
+def test_scattered_edits_are_caught_up_to_the_threshold_and_no_further(spark):
+    texts = {}
+    for length in [*range(3, 32), 64, 130]:
+        for edits in range(1, length // 4 + 2):
+            for edited in ("", "{0}new", "{0} {0}new"):
+                line = [f"w{len(texts)}x{number}" for number in range(length)]
+                places = {(2 * edit + 1) * length // (2 * edits) for edit in range(edits)}
+                variant = [edited.format(word) if place in places else word for place, word in enumerate(line)]
+                texts[len(texts)] = f"{' '.join(line)}\n{' '.join(variant)}"
+    found = {row.doc_id: row.text for row in dedup_lines(documents(spark, texts, odd=False)).collect()}
+    assert found == {doc: brute_force({doc: text}, LineMatching())[doc] for doc, text in texts.items()}
+
+
+@pytest.mark.parametrize("min_percent", [60, 67, 80])
+def test_lines_of_few_and_repeated_words_are_connected_as_by_all_pairs(spark, min_percent):
+    draw, lines = random.Random(min_percent), []
+    for family in range(40):
+        vocabulary = ["common", *(f"w{family // 2}x{number}" for number in range(draw.randint(1, 9)))]
+        line = draw.choices(vocabulary, k=draw.randint(2, 20))
+        for _ in range(5):
+            lines.append(" ".join(line) or "common")
+            for _ in range(draw.randint(1, 6)):
+                at = draw.randint(0, len(line))
+                line[at : at + draw.randint(0, 1)] = draw.choices(vocabulary, k=draw.randint(0, 1))
+    texts, matching = dict(enumerate(draw.sample(lines, len(lines)))), LineMatching(min_percent)
+    found = {row.doc_id: row.text for row in dedup_lines(documents(spark, texts, odd=False), matching).collect()}
+    assert found == brute_force(texts, matching)
+
+
 def test_smaller_blocks_catch_most_variants_of_short_lines(spark):
     originals = [prose(10, number) for number in range(50)]
     texts = dict(enumerate([*originals, *(altered(line, 1, line) for line in originals)]))
     matching = LineMatching(blocks=8, max_distance=14)
     found = {row.doc_id: row.text for row in dedup_lines(documents(spark, texts, odd=False), matching).collect()}
-    assert found == brute_force(spark, texts, matching)
+    assert found == brute_force(texts, matching)
     assert [found[doc] for doc in range(50)] == originals
     assert sum(not text for text in found.values()) >= 35
 

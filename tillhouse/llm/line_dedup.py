@@ -4,14 +4,16 @@ Lines get a SimHash of their words. Two fingerprints that differ in few bits mus
 blocks finds them: see Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (2007). Such lines are
 linked if their edit similarity, counted in words, is high enough, and each connected group keeps its first occurrence.
 
-In a short line a single word flips too many bits for that. So each line also has an *outline*, whose blocks are hashes
-of its stretches of words. Lines that differ within one stretch agree on all other blocks, and are compared as well.
+Fingerprints find only the closest variants. All others are found by a prefix filter, which misses none: see Xiao, Wang
+and Lin, "Ed-Join" (2008). An edit spoils at most two of a line's *grams*, its pairs of adjacent words. So if each line
+is filed under its rarest grams, more of them than the allowed edits can spoil, any two similar lines share a bucket.
 
 A line is known by ``place``, the document and line number of its first occurrence.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -21,14 +23,17 @@ from pyspark.sql import functions as F
 from tillhouse.llm.jobs import one_row_per_id, stored
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_skewed
-from tillhouse.scratch import materialize
+from tillhouse.scratch import Counted, materialize
 
 # The votes for four bits are summed in the 16-bit lanes of one long, which hold those of this many words. A line with
 # more distinct words has several fingerprints, each over a share of them.
 _LANES, _LOWER_TOP_BITS = 0x0001000100010001, 0x0000800080008000
 _WORDS_PER_FINGERPRINT = 30_000
-# A stretch is a fifth of a line's words, rounded down but at least one, so no line has more stretches than this.
-_MOST_STRETCHES = 9
+# How common a gram is, is estimated from about so many lines and kept in tables of so many slots. Any order of the
+# grams finds all similar lines; a good one keeps the buckets small.
+_SAMPLE_LINES, _SLOTS = 40_000, 1 << 17
+# A line's sketch has a bit set for each of its words, in these longs.
+_SKETCH = [f"sketch{number}" for number in range(4)]
 # Up to so many links between similar lines are connected in one task, and more all over the cluster.
 _ONE_TASK_LINKS = 250_000
 
@@ -37,11 +42,11 @@ _ONE_TASK_LINKS = 250_000
 class LineMatching:
     """When two lines count as one.
 
-    They are compared if their fingerprints, cut into ``blocks``, agree on ``matching_blocks`` of them and differ in at
-    most ``max_distance`` bits. That includes every pair within ``blocks - matching_blocks`` bits. The defaults join on
-    25 bits, which suits up to a few billion distinct lines; take 3 of 6 or 4 of 7 blocks beyond that.
-    Lines that differ in one replaced word are always compared. Other edits flip more bits the shorter a line is. To
-    catch them in short lines, a corpus of a few million distinct lines can afford 2 of 8 blocks and a distance of 14.
+    They do if the words to insert, delete or replace are at most ``100 - min_percent`` percent of the longer line's.
+    Every such pair is found. The other settings only steer the first, quick search, and do not change the result: it
+    takes lines whose fingerprints, cut into ``blocks``, agree on ``matching_blocks`` of them and differ in at most
+    ``max_distance`` bits. The defaults join on 25 bits, which suits up to a few billion distinct lines; take 3 of 6 or
+    4 of 7 blocks beyond that.
     """
 
     min_percent: int = 80
@@ -89,24 +94,23 @@ def repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()
     texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     occurrences = materialize(fingerprints(texts)).frame
     place = F.struct("doc_id", "line_no")
-    distinct = occurrences.groupBy("digest", "fingerprint", "words", "outline")
+    distinct = occurrences.groupBy("digest", "fingerprint", "words")
     lines = materialize(distinct.agg(F.min(place).alias("place"), F.count("*").alias("copies"))).frame
 
     copied = lines.where("copies > 1").select("digest", "fingerprint", "place")
     copies = join_skewed(occurrences, copied, ["digest", "fingerprint"]).where(place != F.col("place"))
-    members = materialize(_bucket_members(lines, matching).unionByName(_outline_members(lines, matching))).frame
-    variants = _later_variants(members, materialize(_spellings(texts, members)).frame, matching).select("place.*")
-    removed = copies.select("doc_id", "line_no").union(variants)
+    coded = materialize(_coded_lines(texts, lines, matching))
+    variants = _later_variants(_bucket_members(lines, matching), _gram_members(coded, matching), coded.frame, matching)
+    removed = copies.select("doc_id", "line_no").union(variants.select("place.*"))
     return removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
-    """``doc_id, line_no, digest, words, outline, fingerprint`` for each line with words; the last is their SimHash."""
+    """``doc_id, line_no, digest, words, fingerprint`` for each line with words; the last is their SimHash."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     split = lines.select("doc_id", "line_no", _words(F.col("line")).alias("all"))
-    keys = ["doc_id", "line_no", "digest", "words", "outline"]
-    measured = _with_stretches(split.withColumn("words", F.size("all")))
-    described = measured.withColumns({"digest": F.xxhash64("all"), "outline": _outline("`all`")})
+    keys = ["doc_id", "line_no", "digest", "words"]
+    described = split.withColumns({"digest": F.xxhash64("all"), "words": F.size("all")})
     words = described.select(*keys, F.posexplode(F.array_distinct("all")).alias("number", "word"))
     hashed = words.selectExpr(*keys, f"number div {_WORDS_PER_FINGERPRINT} AS share", "xxhash64(word) AS hash")
     votes = [F.sum(F.shiftright("hash", bit).bitwiseAND(_LANES)).alias(f"votes{bit}") for bit in range(16)]
@@ -123,37 +127,74 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _with_stretches(lines: DataFrame) -> DataFrame:
-    """Add the words in a ``stretch``, the number of ``stretches``, and the ``bits`` that each gets in the outline."""
-    return (
-        lines.withColumn("stretch", F.expr("int(greatest(words div 5, 1))"))
-        .withColumn("stretches", F.expr("int(greatest(ceil(words / stretch), 1))"))
-        .withColumn("bits", F.expr("int(64 div stretches)"))
-    )
-
-
-def _outline(words: str) -> Column:
-    # Stretches beyond the end are empty, and so change the outlines of all lines of one length alike.
-    block = "shiftleft(shiftrightunsigned(xxhash64(slice({0}, {1} * stretch + 1, stretch)), 64 - bits), {1} * bits)"
-    return F.expr(" ^ ".join(block.format(words, number) for number in range(_MOST_STRETCHES)))
+def _coded_lines(texts: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """``place, codes``, a hash of each word, for the distinct lines that are long enough to have a variant."""
+    editable = lines.where(f"(words + 1) * {100 - matching.min_percent}L >= 100")
+    wanted = editable.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("numbers"))
+    split = texts.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("lines", F.split("text", "\n"))
+    chosen = split.select("doc_id", "lines", F.explode("numbers").alias("line_no"))
+    codes = F.transform(_words(F.col("lines")[F.col("line_no")]), lambda word: F.hash(word))
+    return chosen.select(F.struct("doc_id", "line_no").alias("place"), codes.alias("codes"))
 
 
-def _outline_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Like ``_bucket_members``, for lines of one length whose outlines agree on all blocks but one.
+def _gram_members(coded: Counted, matching: LineMatching) -> DataFrame:
+    """``bucket, place, words, needed``. Two similar lines share at least as many buckets as the lesser ``needed``.
 
-    Such lines share four fifths of their words, so at that similarity a bucket of any size is one group. All get the
-    same fingerprint, so that no distance keeps them from being compared.
+    A similar line, longer or shorter, lacks at most ``spoiled`` of a line's grams. The first n grams that the two have
+    in common are therefore among the first ``spoiled + n`` of each.
     """
-    editable = _with_stretches(lines.where(f"words * {100 - matching.min_percent}L >= 100"))
-    gaps = editable.withColumn("gap", F.explode(F.sequence(F.lit(0), F.col("stretches") - 1)))
-    bucket = "xxhash64(words, gap, outline | shiftleft(shiftrightunsigned(-1L, 64 - bits), gap * bits))"
-    filed = gaps.selectExpr(f"{bucket} AS bucket", "place", "0L AS fingerprint", "words")
-    shared = materialize(filed.groupBy("bucket").count().where("count > 1").select("bucket")).frame
-    return filed.join(shared, "bucket", "left_semi")
+    # Where a third of the words may change, similar lines need not share any pair, and a gram is a single word.
+    width = 2 if 3 * matching.min_percent > 200 else 1
+    sized = coded.frame.withColumn("words", F.size("codes"))
+    sized = sized.withColumn("spoiled", F.expr(f"int(words * {width * (100 - matching.min_percent)}L div 100)"))
+    ordered = F.sort_array(F.array_distinct("grams"))
+    prefix = F.slice(ordered, 1, F.expr("int(spoiled + 1 + least(words div 64, 3))"))
+    # Exploding an array of one keeps Spark from computing its element again wherever it is used.
+    ranked = sized.select("place", "words", "spoiled", F.explode(F.array(_ranked_grams(coded, width))).alias("grams"))
+    cut = ranked.select("place", "words", "spoiled", F.explode(F.array(prefix)).alias("prefix"))
+    cut = cut.withColumn("needed", F.expr("greatest(size(prefix) - spoiled, 1)"))
+    filed = cut.select(F.explode("prefix").alias("bucket"), "place.*", "words", "needed")
+    same = F.expr(" AND ".join(f"own.{name} <=> other.{name}" for name in filed.columns))
+    is_partner = F.col("own.bucket").eqNullSafe(F.col("other.bucket")) & _lengths_fit(matching) & ~same
+    # Both sides use every column, so they share one shuffle.
+    shared = filed.alias("own").join(filed.hint("merge").alias("other"), is_partner, "left_semi")
+    return shared.select("bucket", F.struct("doc_id", "line_no").alias("place"), "words", "needed")
+
+
+def _ranked_grams(coded: Counted, width: int) -> Column:
+    """The grams of ``codes`` as longs that sort the rarer first: an estimate of their frequency, then their hash."""
+    codes = F.col("codes")
+    starts = F.sequence(F.lit(0), F.size(codes) - width)
+
+    def gram(start: Column) -> list[Column]:
+        return [codes[start + step] for step in range(width)]
+
+    sample = coded.frame.where(F.pmod(F.xxhash64("place"), F.lit(1 + coded.rows // _SAMPLE_LINES)) == 0)
+    sample = materialize(sample.select("codes")).frame
+    of_word = _frequencies(sample.select(F.explode(codes)), _SLOTS // 2)
+    grams = sample.select("codes", F.explode(starts).alias("start")).select(F.hash(*gram(F.col("start"))))
+    of_gram = _frequencies(grams, _SLOTS // 16)
+
+    def ranked(start: Column) -> Column:
+        by_words = sum(of_word[code.bitwiseAND(_SLOTS - 1)] for code in gram(start))
+        rank = of_gram[F.hash(*gram(start)).bitwiseAND(_SLOTS - 1)] * 128 + by_words
+        return F.shiftleft(rank.cast("long"), 48).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*gram(start)), 16))
+
+    return F.transform(starts, ranked)
+
+
+def _frequencies(hashes: DataFrame, commonest: int) -> Column:
+    """A constant array that holds, in the slots of the commonest hashes, the logarithm of their count, and else 0."""
+    counts = hashes.toDF("hash").groupBy("hash").count().where("count > 1")
+    table = [0] * _SLOTS
+    for value, count in reversed(counts.orderBy(F.desc("count"), "hash").limit(commonest).collect()):
+        table[value % _SLOTS] = int(math.log2(count))
+    # As one string the table reaches the JVM in one call, and not in one for each slot.
+    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<int>")
 
 
 def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """``bucket, place, fingerprint, words`` wherever a line shares a bucket with one of a close fingerprint.
+    """``bucket, place, words, needed`` wherever a line shares a bucket with one of a close fingerprint.
 
     The large join carries fingerprints alone, and stops at the first partner of each.
     """
@@ -163,52 +204,69 @@ def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
     is_partner = (F.col("own.bucket") == F.col("other.bucket")) & _distance().between(1, matching.max_distance)
     close = filed.alias("own").join(filed.alias("other"), is_partner, "left_semi")
     equal = prints.where("count > 1").select("fingerprint", buckets[0])
-    return join_skewed(lines.select("place", "fingerprint", "words"), close.union(equal).distinct(), ["fingerprint"])
+    shared = join_skewed(lines.select("place", "fingerprint", "words"), close.union(equal).distinct(), ["fingerprint"])
+    return shared.select("bucket", "place", "words", F.lit(1).alias("needed"))
 
 
-def _spellings(texts: DataFrame, members: DataFrame) -> DataFrame:
+def _sketches(coded: DataFrame) -> DataFrame:
+    """``place`` and the ``_SKETCH`` of each line."""
+    words = coded.selectExpr("place.*", "explode(codes) AS code")
+    bits = f"bit_or(if(pmod(shiftright(code, 6), {len(_SKETCH)}) = {{}}, shiftleft(1L, code & 63), 0L))".format
+    sketches = words.groupBy("doc_id", "line_no").agg(*(F.expr(bits(n)).alias(name) for n, name in enumerate(_SKETCH)))
+    return sketches.select(F.struct("doc_id", "line_no").alias("place"), *_SKETCH)
+
+
+def _spellings(coded: DataFrame, pairs: DataFrame) -> DataFrame:
     """``place, spelling``: each line with one character, of 32,768, for each word, for ``levenshtein`` to compare."""
-    wanted = members.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("numbers"))
-    split = texts.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("lines", F.split("text", "\n"))
-    chosen = split.select("doc_id", "lines", F.explode("numbers").alias("line_no"))
-    words = _words(F.col("lines")[F.col("line_no")])
-    characters = F.transform(words, lambda word: F.hex(F.xxhash64(word).bitwiseAND(0x7FFF) + 0x4000))
+    wanted = pairs.select(F.explode(F.array("a.place", "b.place")).alias("place")).distinct()
+    characters = F.transform("codes", lambda code: F.hex(code.bitwiseAND(0x7FFF) + 0x4000))
     spelling = F.decode(F.unhex(F.array_join(characters, "")), "UTF-16BE")
-    return chosen.select(F.struct("doc_id", "line_no").alias("place"), spelling.alias("spelling"))
+    return coded.join(wanted.hint("shuffle_hash"), "place", "left_semi").select("place", spelling.alias("spelling"))
 
 
-def _later_variants(members: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
+def _later_variants(close: DataFrame, sharing: DataFrame, coded: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``place`` of every line that is connected with an earlier one.
 
-    Each line is first held against the earliest of its bucket, which connects a large group of variants in linear
-    time. After that only the lines outside a bucket's largest group can add anything, and they meet all the others.
+    Each line is first held against the earliest of its buckets, both of ``close`` fingerprints and of lines ``sharing``
+    a gram, which connects a large group of variants in linear time. After that only the lines outside the largest
+    group of a gram's bucket can add anything, and they meet all the others.
     """
-    line = F.struct("place", "fingerprint", "words")
+    members = materialize(sharing).frame.withColumn("by_gram", F.lit(True))
+    members = members.unionByName(materialize(close).frame.withColumn("by_gram", F.lit(False)))
+    members = materialize(members.join(_sketches(coded), "place")).frame
+    is_partner = _may_be_similar(matching) & (F.col("own.place") != F.col("other.place"))
+    members = materialize(members.alias("own").join(members.alias("other"), is_partner, "left_semi")).frame
+    coded = materialize(coded.join(members.select("place").distinct(), "place", "left_semi")).frame
+
+    line = F.struct("place", "words", "needed", *_SKETCH)
     earliest = members.groupBy("bucket").agg(F.min(line).alias("line")).select("bucket", "line.*")
-    links = _links(members, earliest, "place", spellings, matching)
+    links = _links(members.withColumn("inside", F.lit(True)), earliest, "place", coded, matching)
     groups = materialize(connected_components(links, _ONE_TASK_LINKS).toDF("place", "group")).frame
 
-    grouped = members.join(groups, "place", "left").withColumn("group", F.coalesce("group", "place"))
+    grouped = members.where("by_gram").join(groups, "place", "left").withColumn("group", F.coalesce("group", "place"))
     grouped = materialize(grouped).frame
     sizes = grouped.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
-    outsiders = join_skewed(grouped, largest, ["bucket", "group"], "left_anti")
-    merged = connected_components(_links(grouped, outsiders, "group", spellings, matching), _ONE_TASK_LINKS)
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+    buckets = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups"))
+    mixed = join_skewed(grouped, buckets.where("groups > 1").drop("groups"), ["bucket"])
+    mixed = materialize(mixed.withColumn("inside", F.col("group") == F.col("largest")).drop("largest")).frame
+    merged = connected_components(_links(mixed, mixed.where("NOT inside"), "group", coded, matching), _ONE_TASK_LINKS)
     return groups.union(merged).where("place != group").select("place")
 
 
-def _links(own: DataFrame, other: DataFrame, node: str, spellings: DataFrame, matching: LineMatching) -> DataFrame:
-    """Pairs of different values of ``node`` that similar lines of one bucket connect. Each pair is verified once."""
-    allowed = F.expr(f"greatest(own.words, other.words) * {100 - matching.min_percent}L div 100").cast("int")
-    may_match = (
-        F.col("own.bucket").eqNullSafe(F.col("other.bucket"))
-        & (F.col(f"own.{node}") != F.col(f"other.{node}"))
-        & (_distance() <= matching.max_distance)
-        & (F.abs(F.col("own.words") - F.col("other.words")) <= allowed)
-    )
+def _links(own: DataFrame, other: DataFrame, node: str, coded: DataFrame, matching: LineMatching) -> DataFrame:
+    """Pairs of different values of ``node`` that similar lines of one bucket connect. Each pair is verified once.
+
+    The lines of ``own`` that are not ``inside`` must be in ``other`` too, and meet only the earlier ones there.
+    """
+    may_match = F.expr(f"own.{node} != other.{node} AND (own.inside OR own.place > other.place)")
     ends = [F.struct(F.col(f"{side}.place"), F.col(f"{side}.{node}").alias("node")) for side in ("own", "other")]
-    pairs = own.alias("own").join(other.alias("other"), may_match)
-    pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), allowed.alias("allowed")).distinct()
+    met = own.alias("own").join(other.alias("other"), _may_be_similar(matching) & may_match)
+    needed = F.least("own.needed", "other.needed").alias("needed")
+    met = met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), _allowed(matching), needed)
+    counted = met.groupBy("a", "b", "allowed").agg((F.count("*") >= F.min("needed")).alias("enough"))
+    pairs = materialize(counted.where("enough")).frame
+    spellings = materialize(_spellings(coded, pairs)).frame
     for end in ("a", "b"):
         spelled = spellings.toDF(f"{end}_place", f"{end}_spelling")
         pairs = pairs.join(spelled, F.col(f"{end}.place") == F.col(f"{end}_place"))
@@ -219,6 +277,26 @@ def _links(own: DataFrame, other: DataFrame, node: str, spellings: DataFrame, ma
     )
 
 
+def _allowed(matching: LineMatching) -> Column:
+    return F.expr(f"int(greatest(own.words, other.words) * {100 - matching.min_percent}L div 100)").alias("allowed")
+
+
+def _lengths_fit(matching: LineMatching) -> Column:
+    return F.abs(F.col("own.words") - F.col("other.words")) <= _allowed(matching)
+
+
+def _may_be_similar(matching: LineMatching) -> Column:
+    """Whether two lines share a bucket, and neither their lengths nor their sketches rule out that they are similar.
+
+    Each bit that only one line has is a word to delete or replace, and what it lacks in length must be inserted.
+    """
+    possible = F.col("own.bucket").eqNullSafe(F.col("other.bucket")) & _lengths_fit(matching)
+    for one, another in (("own", "other"), ("other", "own")):
+        lost = " + ".join(f"bit_count({one}.{name} & ~{another}.{name})" for name in _SKETCH)
+        possible &= F.expr(f"{lost} + greatest({another}.words - {one}.words, 0)") <= _allowed(matching)
+    return possible
+
+
 def _distance() -> Column:
     return F.bit_count(F.col("own.fingerprint").bitwiseXOR(F.col("other.fingerprint")))
 
