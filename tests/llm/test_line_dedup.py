@@ -156,3 +156,14 @@ def test_documents_keep_their_columns_and_go_only_if_nothing_is_left(spark):
         (3, "three", "extra"),
         (4, None, "extra"),
     ]
+
+
+def test_few_links_are_not_gathered_in_one_task(spark, monkeypatch):
+    table = documents(spark, {1: prose(20, 0), 2: altered(prose(20, 0), 1, 0)}, odd=False)
+
+    def coalesce(frame, partitions):
+        assert frame.isEmpty(), "the links went to one task"
+        return frame
+
+    monkeypatch.setattr(type(table), "coalesce", coalesce)
+    assert sorted(dedup_lines(table).select("doc_id", "n_removed").collect()) == [(1, 0), (2, 1)]

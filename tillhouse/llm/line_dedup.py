@@ -34,8 +34,6 @@ _WORDS_PER_FINGERPRINT = 30_000
 _SAMPLE_LINES, _SLOTS = 40_000, 1 << 17
 # A line's sketch has a bit set for each of its words, in these longs.
 _SKETCH = [f"sketch{number}" for number in range(4)]
-# Up to so many links between similar lines are connected in one task, and more all over the cluster.
-_ONE_TASK_LINKS = 250_000
 
 
 @dataclass(frozen=True)
@@ -241,7 +239,7 @@ def _later_variants(close: DataFrame, sharing: DataFrame, coded: DataFrame, matc
     line = F.struct("place", "words", "needed", *_SKETCH)
     earliest = members.groupBy("bucket").agg(F.min(line).alias("line")).select("bucket", "line.*")
     links = _links(members.withColumn("inside", F.lit(True)), earliest, "place", coded, matching)
-    groups = materialize(connected_components(links, _ONE_TASK_LINKS).toDF("place", "group")).frame
+    groups = materialize(connected_components(links).toDF("place", "group")).frame
 
     grouped = members.where("by_gram").join(groups, "place", "left").withColumn("group", F.coalesce("group", "place"))
     grouped = materialize(grouped).frame
@@ -250,7 +248,7 @@ def _later_variants(close: DataFrame, sharing: DataFrame, coded: DataFrame, matc
     buckets = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups"))
     mixed = join_skewed(grouped, buckets.where("groups > 1").drop("groups"), ["bucket"])
     mixed = materialize(mixed.withColumn("inside", F.col("group") == F.col("largest")).drop("largest")).frame
-    merged = connected_components(_links(mixed, mixed.where("NOT inside"), "group", coded, matching), _ONE_TASK_LINKS)
+    merged = connected_components(_links(mixed, mixed.where("NOT inside"), "group", coded, matching))
     return groups.union(merged).where("place != group").select("place")
 
 
