@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import altered, documents, least_connected, prose, split
-from tillhouse.llm import queries
+from tillhouse.llm import chosen_path, queries
 from tillhouse.llm.chosen_path import drop_near_duplicates, near_duplicate_groups, trees_for_recall
 from tillhouse.llm.jobs import read_table
 
@@ -50,6 +52,23 @@ def test_crowds_shared_templates_and_chains_are_connected_as_by_all_pairs(spark)
     assert sorted(found.collect()) == brute_force(texts, 5, 80)
 
 
+def test_a_document_that_stops_in_a_crowd_still_meets_the_rest_of_its_node(spark, monkeypatch):
+    def enter_one_node(roots, threshold, batches):
+        for batch in filter(len, batches):
+            yield pa.record_batch({"id": batch["id"], "node": [1] * len(batch)})
+
+    # With a single node, no other path can make up for a pair that is lost there.
+    monkeypatch.setattr(chosen_path, "_enter", enter_one_node)
+    common, texts = [f"w{number}" for number in range(200)], []
+    for member in range(200):
+        own = [f"own{member}x{number}" for number in range(27)]
+        # The second text has 193 of the first one's 227 words, and is far from the rest of the crowd.
+        texts += [" ".join(common + own), " ".join(random.Random(member).sample(common, 166) + own)]
+    texts = dict(enumerate(texts))
+    found = near_duplicate_groups(documents(spark, texts, odd=False), 1, 85, leaf_size=64)
+    assert sorted(found.collect()) == brute_force(texts, 1, 85)
+
+
 def test_the_sample_corpus_is_grouped_as_by_all_pairs(spark, test_data):
     folder = str(test_data / "sf0.01")
     texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())

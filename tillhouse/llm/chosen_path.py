@@ -36,7 +36,7 @@ from tillhouse.llm.arrays import (
     text_slices,
 )
 from tillhouse.llm.jobs import map_groups, one_row_per_id, stored
-from tillhouse.llm.linking import components, link_groups, links_within
+from tillhouse.llm.linking import components, link_groups, link_sides, links_within
 from tillhouse.operators.joins import join_skewed
 from tillhouse.scratch import Counted, materialize
 
@@ -80,7 +80,7 @@ def near_duplicate_groups(
     # Documents with the same set go through the join as one, however many they are.
     classes = materialize(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"))).frame
     signatures = signed.select("id", "payload").join(classes.select("id"), "id", "left_semi")
-    gathered = components(_grow_trees(signatures, min_percent / 100, recall, leaf_size, seed))
+    gathered = _gather(signatures, min_percent / 100, recall, leaf_size, seed)
 
     load = F.least(F.lit(1.0), F.greatest(F.lit(1 / _BLOCK_DOCUMENTS), F.col("n_shingles") / _BLOCK_SHINGLES))
     members = gathered.join(signed, "id").select(F.col("component").alias("group"), "id", load.alias("load"))
@@ -116,8 +116,40 @@ def trees_for_recall(threshold: float, recall: float) -> int:
     return 1 if together >= recall else math.ceil(math.log(1 - recall) / math.log(1 - together))
 
 
-def _grow_trees(signatures: DataFrame, threshold: float, recall: float, leaf_size: int, seed: int) -> Counted:
-    """A forest of ``id, root`` links over the plausible pairs of all trees.
+def _gather(signatures: DataFrame, threshold: float, recall: float, leaf_size: int, seed: int) -> DataFrame:
+    """``id, component``: the documents that plausible pairs connect.
+
+    A document that stops in a crowd is held against every member of its node that it is not yet connected with. So
+    stopping loses no pair that going on would have found, and the recall of the trees holds next to a crowd too.
+    """
+    links, crowded = _grow_trees(signatures, threshold, recall, leaf_size, seed)
+    gathered = components(links)
+    if crowded.isEmpty():
+        return gathered
+
+    labelled = crowded.join(gathered, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = materialize(labelled).frame
+    sizes = labelled.where("stopped").groupBy("node", "component").count()
+    main = sizes.groupBy("node").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    stopped, inside = F.col("stopped"), F.col("component") == F.col("main")
+    # All outside the node's main crowd meet the stopped, and the stopped among them also meet the rest of that crowd.
+    meetings = [(~inside, stopped), (~inside & stopped, inside & ~stopped)]
+    seats = [
+        F.when(side, F.struct(F.xxhash64("node", F.lit(number)).alias("group"), F.lit(is_row).alias("is_row")))
+        for number, sides in enumerate(meetings)
+        for side, is_row in zip(sides, (True, False))
+    ]
+    members = join_skewed(labelled, main, ["node"]).select("id", F.inline(F.array_compact(F.array(*seats))))
+    across = link_sides(materialize(members).frame, signatures, partial(_plausible, threshold), leaf_size)
+    if not across.rows:
+        return gathered
+    return components(Counted(across.frame.union(gathered), links.rows + across.rows))
+
+
+def _grow_trees(
+    signatures: DataFrame, threshold: float, recall: float, leaf_size: int, seed: int
+) -> tuple[Counted, DataFrame]:
+    """``id, root`` links over the plausible pairs of all trees, and ``node, id, stopped`` for the nodes with a crowd.
 
     A large node is cut into parts of leaf size. Its documents branch on, but for those in a crowd, which no depth
     would separate. Each tree cuts a crowd differently, so its parts are joined up by the others.
@@ -126,16 +158,24 @@ def _grow_trees(signatures: DataFrame, threshold: float, recall: float, leaf_siz
     roots = np.random.default_rng([seed, 1]).integers(2**64, size=trees, dtype=np.uint64)
     visits = materialize(signatures.mapInArrow(partial(_enter, roots, threshold), "id long, node long")).frame
     steps: list[Counted] = []
+    entered: list[DataFrame] = []
+    schema = "id long, root long, node long, stop long"
     while not steps or not visits.isEmpty():
         parts = visits.groupBy("node").count().where("count > 1")
         parts = parts.select("node", F.ceil(F.col("count") / leaf_size).alias("parts"))
         dealt = join_skewed(visits, parts, ["node"]).join(signatures, "id")
         dealt = dealt.withColumn("part", F.pmod(F.xxhash64("node", "id"), F.col("parts")))
-        visited = map_groups(dealt, ["node", "part"], partial(_visit, threshold), "id long, root long, node long")
+        visited = map_groups(dealt, ["node", "part"], partial(_visit, threshold), schema)
+        entered.append(visits)
         steps.append(materialize(visited))
         visits = steps[-1].frame.where("node IS NOT NULL").select("id", "node")
-    links = reduce(DataFrame.union, (step.frame for step in steps)).where("root IS NOT NULL")
-    return Counted(links, sum(step.rows for step in steps))
+    found = reduce(DataFrame.union, (step.frame for step in steps))
+    links = Counted(found.where("root IS NOT NULL"), sum(step.rows for step in steps))
+    stops = found.where("stop IS NOT NULL").selectExpr("stop AS node", "id", "true AS stopped")
+    if stops.isEmpty():
+        return links, stops
+    crowded = join_skewed(reduce(DataFrame.union, entered), stops.select("node").distinct(), ["node"])
+    return links, materialize(crowded.join(stops, ["node", "id"], "left").fillna({"stopped": False})).frame
 
 
 def _enter(roots: np.ndarray, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,16 +197,21 @@ def _descend(rows: np.ndarray, nodes: np.ndarray, tokens: np.ndarray, threshold:
 
 
 def _visit(threshold: float, batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-    """Rows with a ``root`` for the links found in these nodes, and rows with a ``node`` for the visits to come."""
+    """Rows with a ``root`` for the links found, a ``node`` for the visits to come, or the node of a ``stop``."""
     ids, payloads = batch["id"].to_numpy(), batch["payload"].to_pylist()
     roots, partners = links_within(payloads, bounds, partial(_plausible, threshold))
     linked = np.flatnonzero(ids != ids[roots])
-    going_on = np.flatnonzero((batch["parts"].to_numpy() > 1) & (partners < _CROWD))
+    is_split, in_crowd = batch["parts"].to_numpy() > 1, partners >= _CROWD
+    going_on, stopped = np.flatnonzero(is_split & ~in_crowd), np.flatnonzero(is_split & in_crowd)
     tokens = stack_bytes(payloads, np.uint16)
     rows, nodes = _descend(going_on, batch["node"].to_numpy()[going_on], tokens, threshold)
-    links = {"id": ids[linked], "root": ids[roots[linked]], "node": pa.nulls(len(linked), pa.int64())}
-    visits = {"id": ids[rows], "root": pa.nulls(len(rows), pa.int64()), "node": nodes}
-    return pa.concat_batches([pa.record_batch(links), pa.record_batch(visits)])
+
+    def report(chosen: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+        blank = dict.fromkeys(("root", "node", "stop"), pa.nulls(len(chosen), pa.int64()))
+        return pa.record_batch({"id": ids[chosen]} | blank | values)
+
+    stops = report(stopped, stop=batch["node"].to_numpy()[stopped])
+    return pa.concat_batches([report(linked, root=ids[roots[linked]]), report(rows, node=nodes), stops])
 
 
 def _plausible(threshold: float, payloads: list[bytes], rows: slice, columns: slice) -> np.ndarray:

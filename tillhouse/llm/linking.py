@@ -65,6 +65,21 @@ def link_groups(memberships: DataFrame, payloads: DataFrame, compare: Compare) -
     return Counted(links.union(across.frame), within.rows + across.rows)
 
 
+def link_sides(members: DataFrame, payloads: DataFrame, compare: Compare, block_size: int) -> Counted:
+    """``id, root`` links that connect what comparing each row of a group with each of its columns would connect.
+
+    ``members`` has ``group, id, is_row``, and lists twice a member that is both a row and a column.
+    """
+    sides = {"row_blocks": F.col("is_row"), "column_blocks": ~F.col("is_row")}
+    blocks = [F.ceil(F.count_if(side) / block_size).alias(name) for name, side in sides.items()]
+    shape = members.groupBy("group").agg(*blocks).where("row_blocks > 0 AND column_blocks > 0")
+    as_row = F.transform(_all_blocks("column_blocks"), lambda block: _seat(_own_block("row_blocks"), block, True))
+    as_column = F.transform(_all_blocks("row_blocks"), lambda block: _seat(block, _own_block("column_blocks"), False))
+    sized = join_skewed(members, shape, ["group"]).join(payloads, "id")
+    dealt = sized.select("group", "id", "payload", F.inline(F.when(F.col("is_row"), as_row).otherwise(as_column)))
+    return materialize(map_groups(dealt, TILE, partial(_link_tiles, compare), "id long, root long"))
+
+
 def tiles(members: DataFrame) -> DataFrame:
     """Deal ``group, id, load, open`` rows to tiles, in which each open member meets each of its group once.
 
