@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import altered, documents, least_connected, prose
+from tillhouse.llm import line_dedup
 from tillhouse.llm.line_dedup import LineMatching, dedup_lines, drop_repeated_lines, fingerprints
 
 
@@ -47,6 +48,19 @@ def brute_force(texts, matching):
     return {doc: "\n".join(lines[at] for at in lines if at[0] == doc and first[at] == at) for doc in texts}
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """For each pass, the number of pairs whose edit distance is computed."""
+    counts, spellings = [], line_dedup._spellings
+
+    def counting(coded, pairs):
+        counts.append(pairs.count())
+        return spellings(coded, pairs)
+
+    monkeypatch.setattr(line_dedup, "_spellings", counting)
+    return counts
+
+
 def test_fingerprints_are_the_majority_of_each_bit(spark):
     texts = [*(prose(count, count) for count in range(1, 40)), " ".join(map(str, range(30_000)))]
     found = fingerprints(documents(spark, dict(enumerate(texts)), odd=False)).orderBy("doc_id").collect()
@@ -167,3 +181,12 @@ def test_few_links_are_not_gathered_in_one_task(spark, monkeypatch):
 
     monkeypatch.setattr(type(table), "coalesce", coalesce)
     assert sorted(dedup_lines(table).select("doc_id", "n_removed").collect()) == [(1, 0), (2, 1)]
+
+
+def test_repetitive_lines_are_not_all_compared_with_each_other(spark, compared):
+    # Made-up spam: sentences that share only "of the", each said forty times, and runs of one word in many lengths.
+    sentences = [f"of the {' '.join(f'w{doc}x{number}' for number in range(8))} " * 40 for doc in range(100)]
+    runs = ["spam " * length for length in range(100, 300)]
+    found = dedup_lines(documents(spark, dict(enumerate([*sentences, *runs])), odd=False))
+    assert [row.n_removed for row in sorted(found.collect())] == [0] * 101 + [1] * 199
+    assert sum(compared) < 4 * len(runs)

@@ -6,7 +6,8 @@ linked if their edit similarity, counted in words, is high enough, and each conn
 
 Fingerprints find only the closest variants. All others are found by a prefix filter, which misses none: see Xiao, Wang
 and Lin, "Ed-Join" (2008). An edit spoils at most two of a line's *grams*, its pairs of adjacent words. So if each line
-is filed under its rarest grams, more of them than the allowed edits can spoil, any two similar lines share a bucket.
+is filed under its rarest grams, more of them than the allowed edits can spoil, any two similar lines share a bucket,
+and have its gram at nearly the same position.
 
 A line is known by ``place``, the document and line number of its first occurrence.
 """
@@ -32,6 +33,9 @@ _WORDS_PER_FINGERPRINT = 30_000
 # How common a gram is, is estimated from about so many lines and kept in tables of so many slots. Any order of the
 # grams finds all similar lines; a good one keeps the buckets small.
 _SAMPLE_LINES, _SLOTS = 40_000, 1 << 17
+# The lowest bits of a gram hold its position. The last value stands for any later one, and for a gram that repeats.
+_POSITION_BITS = 12
+_ANYWHERE = (1 << _POSITION_BITS) - 1
 # A line's sketch has a bit set for each of its words, in these longs.
 _SKETCH = [f"sketch{number}" for number in range(4)]
 
@@ -136,31 +140,51 @@ def _coded_lines(texts: DataFrame, lines: DataFrame, matching: LineMatching) ->
 
 
 def _gram_members(coded: Counted, matching: LineMatching) -> DataFrame:
-    """``bucket, place, words, needed``. Two similar lines share at least as many buckets as the lesser ``needed``.
+    """``bucket, place, words, position, needed``. Similar lines share as many buckets as the least ``needed`` in them.
 
-    A similar line, longer or shorter, lacks at most ``spoiled`` of a line's grams. The first n grams that the two have
-    in common are therefore among the first ``spoiled + n`` of each.
+    The edits that make a similar line, longer or shorter, touch at most ``spoiled`` of a line's grams, repeats counted.
+    The first n grams that they leave alone are therefore among the first ``spoiled + n`` of each. So a line that says
+    one sentence over and over is filed under the rarer grams of that sentence only.
     """
     # Where a third of the words may change, similar lines need not share any pair, and a gram is a single word.
     width = 2 if 3 * matching.min_percent > 200 else 1
-    sized = coded.frame.withColumn("words", F.size("codes"))
-    sized = sized.withColumn("spoiled", F.expr(f"int(words * {width * (100 - matching.min_percent)}L div 100)"))
-    ordered = F.sort_array(F.array_distinct("grams"))
-    prefix = F.slice(ordered, 1, F.expr("int(spoiled + 1 + least(words div 64, 3))"))
+    spoiled = F.expr(f"int(words * {width * (100 - matching.min_percent)}L div 100)")
+    needed = F.expr("int(1 + least(words div 64, 3))")
+
+    def bucket(gram: Column | str) -> Column:
+        return F.shiftright(gram, _POSITION_BITS)
+
+    def position(gram: str) -> Column:
+        return F.col(gram).bitwiseAND(_ANYWHERE).cast("int")
+
+    def repeats(step: int) -> Column:
+        return bucket(F.get("grams", F.col("number") + step)).eqNullSafe(bucket("gram"))
+
     # Exploding an array of one keeps Spark from computing its element again wherever it is used.
-    ranked = sized.select("place", "words", "spoiled", F.explode(F.array(_ranked_grams(coded, width))).alias("grams"))
-    cut = ranked.select("place", "words", "spoiled", F.explode(F.array(prefix)).alias("prefix"))
-    cut = cut.withColumn("needed", F.expr("greatest(size(prefix) - spoiled, 1)"))
-    filed = cut.select(F.explode("prefix").alias("bucket"), "place.*", "words", "needed")
-    same = F.expr(" AND ".join(f"own.{name} <=> other.{name}" for name in filed.columns))
-    is_partner = F.col("own.bucket").eqNullSafe(F.col("other.bucket")) & _lengths_fit(matching) & ~same
+    grams = F.explode(F.array(F.sort_array(_ranked_grams(coded, width))))
+    ranked = coded.frame.select("place", F.size("codes").alias("words"), grams.alias("grams"))
+    prefix = ranked.select("*", F.posexplode(F.slice("grams", 1, spoiled + needed)).alias("number", "gram"))
+    placed = F.when(repeats(1), F.col("gram").bitwiseOR(_ANYWHERE)).otherwise(F.col("gram"))
+    filed = prefix.where(~repeats(-1)).select(placed.alias("gram"), "place.*", "words")
+    is_partner = (
+        bucket("own.gram").eqNullSafe(bucket("other.gram"))
+        & _lengths_fit(position("own.gram"), position("other.gram"), matching)
+        & ~F.expr("own.doc_id <=> other.doc_id AND own.line_no <=> other.line_no")
+    )
     # Both sides use every column, so they share one shuffle.
     shared = filed.alias("own").join(filed.hint("merge").alias("other"), is_partner, "left_semi")
-    return shared.select("bucket", F.struct("doc_id", "line_no").alias("place"), "words", "needed")
+    return shared.select(
+        bucket("gram").alias("bucket"),
+        F.struct("doc_id", "line_no").alias("place"),
+        "words",
+        position("gram").alias("position"),
+        # The repeats of one gram may be all that two lines share.
+        F.when(position("gram") == _ANYWHERE, 1).otherwise(needed).alias("needed"),
+    )
 
 
 def _ranked_grams(coded: Counted, width: int) -> Column:
-    """The grams of ``codes`` as longs that sort the rarer first: an estimate of their frequency, then their hash."""
+    """The grams of ``codes`` as longs that sort the rarer first: their estimated frequency, hash and position."""
     codes = F.col("codes")
     starts = F.sequence(F.lit(0), F.size(codes) - width)
 
@@ -176,7 +200,8 @@ def _ranked_grams(coded: Counted, width: int) -> Column:
     def ranked(start: Column) -> Column:
         by_words = sum(of_word[code.bitwiseAND(_SLOTS - 1)] for code in gram(start))
         rank = of_gram[F.hash(*gram(start)).bitwiseAND(_SLOTS - 1)] * 128 + by_words
-        return F.shiftleft(rank.cast("long"), 48).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*gram(start)), 16))
+        hashed = F.shiftrightunsigned(F.xxhash64(*gram(start)), 16).bitwiseAND(~_ANYWHERE)
+        return F.shiftleft(rank.cast("long"), 48) + hashed + F.least(start, F.lit(_ANYWHERE))
 
     return F.transform(starts, ranked)
 
@@ -192,7 +217,7 @@ def _frequencies(hashes: DataFrame, commonest: int) -> Column:
 
 
 def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """``bucket, place, words, needed`` wherever a line shares a bucket with one of a close fingerprint.
+    """``bucket, place, words, position, needed`` wherever a line shares a bucket with one of a close fingerprint.
 
     The large join carries fingerprints alone, and stops at the first partner of each.
     """
@@ -203,7 +228,7 @@ def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
     close = filed.alias("own").join(filed.alias("other"), is_partner, "left_semi")
     equal = prints.where("count > 1").select("fingerprint", buckets[0])
     shared = join_skewed(lines.select("place", "fingerprint", "words"), close.union(equal).distinct(), ["fingerprint"])
-    return shared.select("bucket", "place", "words", F.lit(1).alias("needed"))
+    return shared.select("bucket", "place", "words", F.lit(_ANYWHERE).alias("position"), F.lit(1).alias("needed"))
 
 
 def _sketches(coded: DataFrame) -> DataFrame:
@@ -225,9 +250,9 @@ def _spellings(coded: DataFrame, pairs: DataFrame) -> DataFrame:
 def _later_variants(close: DataFrame, sharing: DataFrame, coded: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``place`` of every line that is connected with an earlier one.
 
-    Each line is first held against the earliest of its buckets, both of ``close`` fingerprints and of lines ``sharing``
-    a gram, which connects a large group of variants in linear time. After that only the lines outside the largest
-    group of a gram's bucket can add anything, and they meet all the others.
+    Each line is first held against the earliest of about its length in its buckets, both of ``close`` fingerprints and
+    of lines ``sharing`` a gram, which connects a large group of variants in linear time. After that only the lines
+    outside the largest group of a gram's bucket can add anything, and they meet all the others.
     """
     members = materialize(sharing).frame.withColumn("by_gram", F.lit(True))
     members = members.unionByName(materialize(close).frame.withColumn("by_gram", F.lit(False)))
@@ -236,8 +261,9 @@ def _later_variants(close: DataFrame, sharing: DataFrame, coded: DataFrame, matc
     members = materialize(members.alias("own").join(members.alias("other"), is_partner, "left_semi")).frame
     coded = materialize(coded.join(members.select("place").distinct(), "place", "left_semi")).frame
 
-    line = F.struct("place", "words", "needed", *_SKETCH)
-    earliest = members.groupBy("bucket").agg(F.min(line).alias("line")).select("bucket", "line.*")
+    line = F.struct("place", "words", "position", "needed", *_SKETCH)
+    length_class = F.floor(F.log("words") * 100 / max(100 - matching.min_percent, 1))
+    earliest = members.groupBy("bucket", length_class).agg(F.min(line).alias("line")).select("bucket", "line.*")
     links = _links(members.withColumn("inside", F.lit(True)), earliest, "place", coded, matching)
     groups = materialize(connected_components(links).toDF("place", "group")).frame
 
@@ -279,8 +305,11 @@ def _allowed(matching: LineMatching) -> Column:
     return F.expr(f"int(greatest(own.words, other.words) * {100 - matching.min_percent}L div 100)").alias("allowed")
 
 
-def _lengths_fit(matching: LineMatching) -> Column:
-    return F.abs(F.col("own.words") - F.col("other.words")) <= _allowed(matching)
+def _lengths_fit(own_position: Column, other_position: Column, matching: LineMatching) -> Column:
+    """Whether the allowed edits can even out the numbers of words before a shared gram, and also those after it."""
+    before = F.when(F.greatest(own_position, other_position) < _ANYWHERE, own_position - other_position).otherwise(0)
+    after = F.col("own.words") - F.col("other.words") - before
+    return F.abs(before) + F.abs(after) <= _allowed(matching)
 
 
 def _may_be_similar(matching: LineMatching) -> Column:
@@ -288,7 +317,8 @@ def _may_be_similar(matching: LineMatching) -> Column:
 
     Each bit that only one line has is a word to delete or replace, and what it lacks in length must be inserted.
     """
-    possible = F.col("own.bucket").eqNullSafe(F.col("other.bucket")) & _lengths_fit(matching)
+    possible = F.col("own.bucket").eqNullSafe(F.col("other.bucket"))
+    possible &= _lengths_fit(F.col("own.position"), F.col("other.position"), matching)
     for one, another in (("own", "other"), ("other", "own")):
         lost = " + ".join(f"bit_count({one}.{name} & ~{another}.{name})" for name in _SKETCH)
         possible &= F.expr(f"{lost} + greatest({another}.words - {one}.words, 0)") <= _allowed(matching)
