@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import altered, documents, least_connected, prose
 from tillhouse.llm import line_dedup
 from tillhouse.llm.line_dedup import LineMatching, dedup_lines, drop_repeated_lines, fingerprints
+from tillhouse.scratch import materialize
 
 
 def normal_words(line):
@@ -190,3 +191,16 @@ def test_repetitive_lines_are_not_all_compared_with_each_other(spark, compared):
     found = dedup_lines(documents(spark, dict(enumerate([*sentences, *runs])), odd=False))
     assert [row.n_removed for row in sorted(found.collect())] == [0] * 101 + [1] * 199
     assert sum(compared) < 4 * len(runs)
+
+
+def test_the_words_of_every_line_count_towards_the_order_of_grams(spark, capsys):
+    # Among 90,000 lines, the words 1 to 200 occur once and the words 1001 to 1200 twice.
+    code = "int(CASE WHEN id < 200 THEN id + 1 WHEN id < 600 THEN id % 200 + 1001 ELSE 0 END)"
+    coded = spark.range(90_000).selectExpr(f"{code} AS place", f"array({code}) AS codes")
+    ranked = line_dedup._ranked_grams(materialize(coded).frame, 1).selectExpr("place", "grams[0]").distinct()
+    grades = {code: gram >> 48 for code, gram in ranked.collect()}
+    once, twice = ({grades[code] for code in range(first, first + 200)} for first in (1, 1001))
+    assert max(once) < min(twice) == max(twice) < grades[0]
+    ranked.explain()
+    plan = capsys.readouterr().out
+    assert len(plan) < 50_000 and " AS table#" not in plan

@@ -14,7 +14,6 @@ A line is known by ``place``, the document and line number of its first occurren
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -24,17 +23,17 @@ from pyspark.sql import functions as F
 from tillhouse.llm.jobs import one_row_per_id, stored
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_skewed
-from tillhouse.scratch import Counted, materialize
+from tillhouse.scratch import materialize
 
 # The votes for four bits are summed in the 16-bit lanes of one long, which hold those of this many words. A line with
 # more distinct words has several fingerprints, each over a share of them.
 _LANES, _LOWER_TOP_BITS = 0x0001000100010001, 0x0000800080008000
 _WORDS_PER_FINGERPRINT = 30_000
-# How common a gram is, is estimated from about so many lines and kept in tables of so many slots. Any order of the
-# grams finds all similar lines; a good one keeps the buckets small.
-_SAMPLE_LINES, _SLOTS = 40_000, 1 << 17
+# The words and the grams of all lines are each counted in so many slots, by their hashes. Any order of the grams finds
+# all similar lines; a good one keeps the buckets small.
+_SLOTS = 1 << 17
 # The lowest bits of a gram hold its position. The last value stands for any later one, and for a gram that repeats.
-_POSITION_BITS = 12
+_POSITION_BITS, _GRAM_HASH_BITS = 12, 37
 _ANYWHERE = (1 << _POSITION_BITS) - 1
 # A line's sketch has a bit set for each of its words, in these longs.
 _SKETCH = [f"sketch{number}" for number in range(4)]
@@ -101,8 +100,8 @@ def repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()
 
     copied = lines.where("copies > 1").select("digest", "fingerprint", "place")
     copies = join_skewed(occurrences, copied, ["digest", "fingerprint"]).where(place != F.col("place"))
-    coded = materialize(_coded_lines(texts, lines, matching))
-    variants = _later_variants(_bucket_members(lines, matching), _gram_members(coded, matching), coded.frame, matching)
+    coded = materialize(_coded_lines(texts, lines, matching)).frame
+    variants = _later_variants(_bucket_members(lines, matching), _gram_members(coded, matching), coded, matching)
     removed = copies.select("doc_id", "line_no").union(variants.select("place.*"))
     return removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
@@ -139,7 +138,7 @@ def _coded_lines(texts: DataFrame, lines: DataFrame, matching: LineMatching) ->
     return chosen.select(F.struct("doc_id", "line_no").alias("place"), codes.alias("codes"))
 
 
-def _gram_members(coded: Counted, matching: LineMatching) -> DataFrame:
+def _gram_members(coded: DataFrame, matching: LineMatching) -> DataFrame:
     """``bucket, place, words, position, needed``. Similar lines share as many buckets as the least ``needed`` in them.
 
     The edits that make a similar line, longer or shorter, touch at most ``spoiled`` of a line's grams, repeats counted.
@@ -160,9 +159,7 @@ def _gram_members(coded: Counted, matching: LineMatching) -> DataFrame:
     def repeats(step: int) -> Column:
         return bucket(F.get("grams", F.col("number") + step)).eqNullSafe(bucket("gram"))
 
-    # Exploding an array of one keeps Spark from computing its element again wherever it is used.
-    grams = F.explode(F.array(F.sort_array(_ranked_grams(coded, width))))
-    ranked = coded.frame.select("place", F.size("codes").alias("words"), grams.alias("grams"))
+    ranked = _ranked_grams(coded, width)
     prefix = ranked.select("*", F.posexplode(F.slice("grams", 1, spoiled + needed)).alias("number", "gram"))
     placed = F.when(repeats(1), F.col("gram").bitwiseOR(_ANYWHERE)).otherwise(F.col("gram"))
     filed = prefix.where(~repeats(-1)).select(placed.alias("gram"), "place.*", "words")
@@ -183,37 +180,59 @@ def _gram_members(coded: Counted, matching: LineMatching) -> DataFrame:
     )
 
 
-def _ranked_grams(coded: Counted, width: int) -> Column:
-    """The grams of ``codes`` as longs that sort the rarer first: their estimated frequency, hash and position."""
-    codes = F.col("codes")
-    starts = F.sequence(F.lit(0), F.size(codes) - width)
+def _ranked_grams(coded: DataFrame, width: int) -> DataFrame:
+    """``place, words, grams``, the rarer grams first. Each is a long of its commonness, hash and position."""
+    count = F.size("codes") - (width - 1)
 
-    def gram(start: Column) -> list[Column]:
-        return [codes[start + step] for step in range(width)]
+    def unplaced(commonness: Column) -> Column:
+        def ranked(first: Column, last: Column) -> Column:
+            rank = commonness[_word_slot(first)] + commonness[_word_slot(last)] + commonness[_gram_slot(first, last)]
+            return rank * (1 << _GRAM_HASH_BITS) + _gram_hash(first, last)
 
-    sample = coded.frame.where(F.pmod(F.xxhash64("place"), F.lit(1 + coded.rows // _SAMPLE_LINES)) == 0)
-    sample = materialize(sample.select("codes")).frame
-    of_word = _frequencies(sample.select(F.explode(codes)), _SLOTS // 2)
-    grams = sample.select("codes", F.explode(starts).alias("start")).select(F.hash(*gram(F.col("start"))))
-    of_gram = _frequencies(grams, _SLOTS // 16)
+        return F.zip_with(F.slice("codes", 1, count), F.slice("codes", width, count), ranked)
 
-    def ranked(start: Column) -> Column:
-        by_words = sum(of_word[code.bitwiseAND(_SLOTS - 1)] for code in gram(start))
-        rank = of_gram[F.hash(*gram(start)).bitwiseAND(_SLOTS - 1)] * 128 + by_words
-        hashed = F.shiftrightunsigned(F.xxhash64(*gram(start)), 16).bitwiseAND(~_ANYWHERE)
-        return F.shiftleft(rank.cast("long"), 48) + hashed + F.least(start, F.lit(_ANYWHERE))
+    def placed(gram: Column, position: Column) -> Column:
+        # Spark sorts numbers much faster once it knows that none is null.
+        return F.coalesce(F.shiftleft(gram, _POSITION_BITS) + F.least(position, F.lit(_ANYWHERE)), F.lit(0))
 
-    return F.transform(starts, ranked)
+    # As a literal the table would be spelled out in every plan that Spark keeps. Its column is named only once and
+    # `coded` comes straight from files, so Spark looks the table up in place and does not copy it to each row.
+    tabled = coded.withColumn("table", F.array(materialize(_commonness(coded, width)).frame.scalar()))
+    grams = F.sort_array(F.transform(F.transform("table", unplaced)[0], placed))
+    return tabled.select("place", F.size("codes").alias("words"), grams.alias("grams"))
 
 
-def _frequencies(hashes: DataFrame, commonest: int) -> Column:
-    """A constant array that holds, in the slots of the commonest hashes, the logarithm of their count, and else 0."""
-    counts = hashes.toDF("hash").groupBy("hash").count().where("count > 1")
-    table = [0] * _SLOTS
-    for value, count in reversed(counts.orderBy(F.desc("count"), "hash").limit(commonest).collect()):
-        table[value % _SLOTS] = int(math.log2(count))
-    # As one string the table reaches the JVM in one call, and not in one for each slot.
-    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<int>")
+def _commonness(coded: DataFrame, width: int) -> DataFrame:
+    """One row with an array that grades the count of each slot by its logarithm.
+
+    A gram's own grade is 0 unless its slot stands out from the mean, and then outweighs the grades of its words.
+    """
+    words = coded.select("codes", F.posexplode("codes").alias("start", "first"))
+    first, last = F.col("first"), F.get("codes", F.col("start") + (width - 1))
+    slots = words.select(F.explode(F.array(_word_slot(first), _gram_slot(first, last))).alias("slot"))
+    every_slot = coded.sparkSession.range(2 * _SLOTS, numPartitions=1)
+    counts = slots.where("slot IS NOT NULL").union(every_slot).groupBy("slot").count()
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "count")))["count"]
+    table = counts.agg(in_order.alias("counts"), F.avg("count").alias("mean"))
+
+    def grade(count: Column, slot: Column) -> Column:
+        of_gram = 512 * F.floor(F.log2(F.greatest(count / F.col("mean"), F.lit(1))))
+        return F.when(slot < _SLOTS, 4 * F.log2(count)).otherwise(of_gram).cast("smallint")
+
+    return table.select(F.transform("counts", grade).alias("commonness"))
+
+
+def _word_slot(code: Column) -> Column:
+    return code.bitwiseAND(_SLOTS - 1)
+
+
+def _gram_slot(first: Column, last: Column) -> Column:
+    return _gram_hash(first, last).bitwiseAND(_SLOTS - 1) + _SLOTS
+
+
+def _gram_hash(first: Column, last: Column) -> Column:
+    """A signed number of ``_GRAM_HASH_BITS``. The codes are hashes already, and need no further mixing."""
+    return first.cast("long") * 31 + last
 
 
 def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
