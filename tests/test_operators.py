@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import bag, settings, values
 from tillhouse import ConstraintError
-from tillhouse.operators import screening, sequences
+from tillhouse.operators import id_sets, screening, sequences
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.constraints import Key, enforce_keys, key_faults
 from tillhouse.operators.dedup import keep_first
@@ -107,3 +107,13 @@ def test_running_aggregates_carry_over_from_stretch_to_stretch(spark):
         expected.append((place, sum(earlier), max(earlier, default=None)))
     with settings(spark, {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"}):
         assert values(sequences.over_earlier_rows(frame, ["key"], ["place"], running), "place", *running) == expected
+
+
+@pytest.mark.parametrize("broadcast_bitmaps", [0, id_sets.BROADCAST_BITMAPS])
+def test_rows_are_split_by_ids_of_any_size_and_sign(spark, monkeypatch, broadcast_bitmaps):
+    monkeypatch.setattr(id_sets, "BROADCAST_BITMAPS", broadcast_bitmaps)
+    numbers = [(number,) for number in (None, -(2**63), 2**63 - 1, 10**12, 2, *range(-1100, 1100))]
+    chosen = [*numbers[:3], *numbers[4::7]]
+    rows, ids = (spark.createDataFrame(part, "id long") for part in (numbers, chosen * 2))
+    among = Counter(row for row in numbers[1:] if row in chosen)
+    assert list(map(bag, id_sets.split_by_ids(rows, ids, "id"))) == [among, Counter(numbers) - among]

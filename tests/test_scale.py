@@ -10,13 +10,14 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pytest
 
 from tests.builders import bag, deliver, losing_executors, raw_row, settings, silver_line, store
 from tillhouse import StarTables, open_tables
-from tillhouse.plans import compaction, gold, history, medallion
+from tillhouse.plans import compaction, gold, history, medallion, silver, withdrawals
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.reports.dashboard import Slicers, sliced_visuals
 from tillhouse.reports.duplicates import repeated_sales
@@ -51,6 +52,7 @@ CLUSTER_IN_MINIATURE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
 }
+BULK = 2_000_000
 MEETING_HOT_KEYS = [
     "silver_full_refresh",
     "silver_incremental_merge",
@@ -146,6 +148,19 @@ def rows_read(task_metrics) -> Callable[[Callable[[], object]], int]:
     return lambda action: sum(map(sum, task_metrics("Input Metrics", "Records Read", action)))
 
 
+@pytest.fixture(scope="module")
+def bytes_shuffled(task_metrics) -> Callable[[Callable[[], object]], int]:
+    """How many bytes an action wrote to shuffles."""
+    return lambda action: sum(map(sum, task_metrics("Shuffle Write Metrics", "Shuffle Bytes Written", action)))
+
+
+def bulky_rows() -> list[dict]:
+    """500 sales whose made-up product names hold ``BULK`` random characters, and five of them once more."""
+    names = (Random(number).randbytes(BULK // 1000).hex() for number in range(500))
+    rows = [raw_row(number, product_name=name, product_id="P") for number, name in enumerate(names)]
+    return rows + rows[:5]
+
+
 def events(log: Path, start: int) -> Iterator[dict]:
     wanted = (b'{"Event":"SparkListenerJobStart"', b'{"Event":"SparkListenerTaskEnd"')
     with log.open("rb") as lines:
@@ -238,3 +253,9 @@ def test_plans_prune_and_stay_in_the_jvm(spark, data_dirs, capsys, name, expecte
     plan = capsys.readouterr().out
     assert expected in plan
     assert not [node for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin") if node in plan]
+
+
+def test_a_withdrawal_shuffles_only_the_rows_that_have_a_rival(run, bytes_shuffled):
+    store(run.warehouse, BRONZE, *bulky_rows(), raw_row(900, _load_id="faulty"))
+    assert bytes_shuffled(lambda: run.step("withdrawal", withdrawals.withdraw_load, "faulty")) < BULK / 4
+    assert run.warehouse.snapshot().count(SILVER) == 500

@@ -203,8 +203,9 @@ def _extend_facts(tx: Transaction, new: _NewFacts, star: Star, members: _Members
 def _realign_facts(tx: Transaction, lines: Counted, star: Star) -> int:
     """Leave exactly one fact for each dated line, with that line's values and the ``fact_sk`` that its row id has."""
     members = _members_for(tx, lines, star)
-    keyed = _dated(lines).join(tx.read(star.facts).select("row_id", "fact_sk"), "row_id")
-    facts = tx.replace(*_laid_out(tx, with_surrogate_keys(keyed, members), star))
+    # The lines meet the stored facts only once keys have taken the place of their texts.
+    keyed = with_surrogate_keys(_dated(lines), members).join(tx.read(star.facts).select("row_id", "fact_sk"), "row_id")
+    facts = tx.replace(*_laid_out(tx, keyed, star))
     require_balance("dated Silver rows", _dated(lines).count(), facts=facts.rows)
     enforce_keys(Key("fact row id", facts.frame, ["row_id"]), *_foreign_keys(facts.frame, members))
     return facts.rows

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import DEFAULT_RULES, SilverRules, accepted_rows, quarantined_rows, silver_columns
@@ -44,14 +44,16 @@ def rebuild(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     """Replace Silver and its quarantine with what all of Bronze gives, and account for every Bronze row."""
     bronze = standing_rows(tx)
     accepted = accepted_rows(bronze.frame, rules)
-    kept = lowest_id_per_sale(accepted, text_order=rules.text_order)
-    lines = kept.select(*silver_columns(tx.next_time(SILVER), rules))
-    stored, quarantined, expected = in_parallel(
-        tx.spark,
-        lambda: tx.replace(SILVER, lines),
-        lambda: tx.replace(QUARANTINE, quarantined_rows(bronze.frame, rules)).rows,
-        lambda: _replace_known_sales(tx, distinct_sales(accepted, rules.text_order)),
-    )
+    with cached(_ordered_sales(accepted, rules)) as sales:
+        kept = lowest_id_per_sale(accepted, text_order=rules.text_order, new_sales=sales)
+        lines = kept.select(*silver_columns(tx.next_time(SILVER), rules))
+        stored, quarantined, _, expected = in_parallel(
+            tx.spark,
+            lambda: tx.replace(SILVER, lines),
+            lambda: tx.replace(QUARANTINE, quarantined_rows(bronze.frame, rules)).rows,
+            lambda: tx.replace(KNOWN_SALES, sales),
+            dedup_counts(sales).first,
+        )
     duplicated = expected.surplus_rows + expected.id_clash_rows
     require_balance("Bronze rows", bronze.rows, silver=stored.rows, duplicated=duplicated, quarantined=quarantined)
     undated, _ = in_parallel(
@@ -99,10 +101,8 @@ def standing_rows(tables: Snapshot, after: int = 0) -> Counted:
     return Counted(standing, standing.count())
 
 
-def _replace_known_sales(tx: Transaction, sales: DataFrame) -> Row:
-    with cached(sales.sortWithinPartitions(*SALE_KEY)) as ordered:
-        tx.replace(KNOWN_SALES, ordered)
-        return dedup_counts(ordered).first()
+def _ordered_sales(accepted: DataFrame, rules: SilverRules) -> DataFrame:
+    return distinct_sales(accepted, rules.text_order).sortWithinPartitions(*SALE_KEY)
 
 
 def _insert(tx: Transaction, batch: Counted, choose: Choice, rules: SilverRules) -> Counts:
@@ -111,7 +111,8 @@ def _insert(tx: Transaction, batch: Counted, choose: Choice, rules: SilverRules)
         return _counts(tx, 0, 0, 0)
     if tx.mark(BRONZE_CONSUMED) and not tx.revision(KNOWN_SALES):
         # A warehouse from before there was such a table gets it once.
-        _replace_known_sales(tx, distinct_sales(accepted_rows(tx.read(BRONZE, until=tx.mark(BRONZE_CONSUMED)), rules)))
+        consumed = accepted_rows(tx.read(BRONZE, until=tx.mark(BRONZE_CONSUMED)), rules)
+        tx.replace(KNOWN_SALES, _ordered_sales(consumed, rules))
     inserted, quarantined = in_parallel(
         tx.spark,
         lambda: _insert_accepted(tx, Counted(accepted_rows(batch.frame, rules), batch.rows), choose, rules),
