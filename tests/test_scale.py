@@ -15,13 +15,14 @@ from random import Random
 import duckdb
 import pytest
 
-from tests.builders import bag, deliver, losing_executors, raw_row, settings, silver_line, store
+from tests.builders import bag, deliver, frame, losing_executors, raw_row, settings, silver_line, store
 from tillhouse import StarTables, open_tables
 from tillhouse.plans import compaction, gold, history, medallion, silver, withdrawals
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.reports.dashboard import Slicers, sliced_visuals
 from tillhouse.reports.duplicates import repeated_sales
 from tillhouse.schema import BRONZE, CORE_TABLES, SILVER
+from tillhouse.scratch import Counted
 
 # For each table, which columns get one and the same value in a third of its rows. Thirds with the same first
 # number do not overlap, and others are independent.
@@ -259,3 +260,9 @@ def test_a_withdrawal_shuffles_only_the_rows_that_have_a_rival(run, bytes_shuffl
     store(run.warehouse, BRONZE, *bulky_rows(), raw_row(900, _load_id="faulty"))
     assert bytes_shuffled(lambda: run.step("withdrawal", withdrawals.withdraw_load, "faulty")) < BULK / 4
     assert run.warehouse.snapshot().count(SILVER) == 500
+
+
+def test_a_streamed_batch_shuffles_only_the_rows_that_have_a_rival(run, spark, bytes_shuffled):
+    batch = Counted(frame(spark, BRONZE, bulky_rows()), 505)
+    assert bytes_shuffled(lambda: run.step("silver", silver.merge_streamed, batch)) < BULK / 4
+    assert run.warehouse.snapshot().count(SILVER) == 500

@@ -31,8 +31,8 @@ def load(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
     A row leaves the quarantine only once a later delivery of its id has been loaded.
     """
 
-    def choose(accepted: DataFrame, known: Known) -> DataFrame:
-        chosen = materialize(first_arrival_per_sale(accepted, known, "_ingested_at")).frame
+    def choose(accepted: DataFrame, known: Known, new_sales: DataFrame) -> DataFrame:
+        chosen = materialize(first_arrival_per_sale(accepted, known, "_ingested_at", new_sales)).frame
         loaded = chosen.select(*_DELIVERY)
         others = accepted.select(*_DELIVERY).exceptAll(loaded)
         tx.append(PASSED, loaded.withColumn("loaded", F.lit(True)).union(others.withColumn("loaded", F.lit(False))))

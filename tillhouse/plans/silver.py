@@ -13,16 +13,16 @@ from tillhouse.operators.constraints import Key, enforce_keys, require_balance
 from tillhouse.operators.dedup import (
     ID,
     Known,
+    batch_sales,
     dedup_counts,
     distinct_sales,
     first_arrival_per_sale,
     lowest_id_per_sale,
 )
-from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.screening import narrow_to_batch
 from tillhouse.plans.runs import Counts
 from tillhouse.schema import BRONZE, QUARANTINE, SALE_KEY, SILVER, Table
-from tillhouse.scratch import Counted, cached
+from tillhouse.scratch import Counted, cached, materialize
 from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Snapshot, Transaction
 
@@ -36,8 +36,8 @@ WITHDRAWN_LOADS = Table(
     "ops", "withdrawn_loads", {"_load_id": "string", "withdrawn_at": "timestamp_ntz", "withdrawn_by": "string"}
 )
 
-# Picks the rows to insert from a batch's accepted rows, given what was known before the batch.
-Choice = Callable[[DataFrame, Known], DataFrame]
+# Picks the rows to insert from a batch's accepted rows, given what was `Known` before it and its `new_sales`.
+Choice = Callable[..., DataFrame]
 
 
 def rebuild(tx: Transaction, rules: SilverRules = DEFAULT_RULES) -> Counts:
@@ -127,8 +127,9 @@ def _insert_accepted(tx: Transaction, batch: Counted, choose: Choice, rules: Sil
         lambda: narrow_to_batch(tx.counted(KNOWN_SALES), batch, SALE_KEY),
         lambda: narrow_to_batch(tx.counted(SILVER).select(F.col("row_id").alias(ID)), batch, [ID]),
     )
-    lines = choose(batch.frame, Known(sales, ids)).select(*silver_columns(tx.next_time(SILVER), rules))
-    new_sales = join_skewed(batch.frame.select(*SALE_KEY).distinct(), sales, SALE_KEY, "left_anti")
+    delivered = materialize(batch_sales(batch.frame, sales).sortWithinPartitions(*SALE_KEY)).frame
+    known, new_sales = Known(delivered.where("known").select(*SALE_KEY), ids), delivered.where("NOT known")
+    lines = choose(batch.frame, known, new_sales=new_sales).select(*silver_columns(tx.next_time(SILVER), rules))
     added, _ = in_parallel(
         tx.spark,
         lambda: tx.append(SILVER, lines),
