@@ -266,3 +266,13 @@ def test_a_streamed_batch_shuffles_only_the_rows_that_have_a_rival(run, spark, b
     batch = Counted(frame(spark, BRONZE, bulky_rows()), 505)
     assert bytes_shuffled(lambda: run.step("silver", silver.merge_streamed, batch)) < BULK / 4
     assert run.warehouse.snapshot().count(SILVER) == 500
+
+
+def test_compacting_and_counting_bronze_shuffles_its_rows_once(run, spark, bytes_shuffled):
+    # These two differ, but hash alike because the hash passes over nulls.
+    alike = raw_row(900, city="x", state=None), raw_row(900, city=None, state="x")
+    store(run.warehouse, BRONZE, *bulky_rows(), *alike)
+    days = []
+    total = bytes_shuffled(lambda: days.extend(QUERIES["bronze_compaction"](spark, run.warehouse.root).collect()))
+    assert total < 1.5 * BULK
+    assert [(day.row_count, day.distinct_rows, day.loads) for day in days] == [(507, 502, 1)]

@@ -59,7 +59,8 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     run = trial_run(spark, data_dir)
     # The trial starts as hourly loads leave Bronze: in far more files than it needs, whatever their size.
     files = _FILES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    append_rows(run, BRONZE, read(spark, data_dir, BRONZE).repartition(files))
+    rows = read(spark, data_dir, BRONZE)
+    append_rows(run, BRONZE, rows, rows_per_file=max(rows.count() // files, 1))
     run.step("compaction", compaction.compact_bronze)
     return loads.daily_volumes(compaction.read_bronze_by_day(run.warehouse.snapshot()))
 

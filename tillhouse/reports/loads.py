@@ -78,14 +78,21 @@ def load_audit(bronze: DataFrame) -> DataFrame:
 
 
 def daily_volumes(bronze: DataFrame) -> DataFrame:
-    """For each ``ingest_date`` of Bronze: its rows, different rows and loads, and its first and last load time."""
+    """For each ``ingest_date`` of Bronze: its rows, different rows and loads, and its first and last load time.
+
+    A row whose hash no other has differs from them all. Only the rest are shuffled, and compared in every column.
+    """
+    hashed = bronze.withColumn("_hash", F.xxhash64(*BRONZE.columns))
+    shared = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash")).frame
+    alike = join_skewed(hashed, shared, ["_hash"], "left_semi").groupBy("ingest_date", *BRONZE.columns).count()
+    repeats = alike.select("ingest_date", (F.col("count") - 1).alias("repeats"))
+    row_count = F.count_if(F.isnull("repeats"))
     return (
-        bronze.groupBy("ingest_date", *BRONZE.columns)
-        .count()
+        stack([bronze.select("ingest_date", "_load_id", "_ingested_at"), repeats])
         .groupBy("ingest_date")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
+            row_count.alias("row_count"),
+            (row_count - F.coalesce(F.sum("repeats"), F.lit(0))).alias("distinct_rows"),
             F.count_distinct("_load_id").alias("loads"),
             F.min("_ingested_at").alias("first_ingested_at"),
             F.max("_ingested_at").alias("last_ingested_at"),
