@@ -21,7 +21,7 @@ from tillhouse.plans import compaction, gold, history, medallion, silver, withdr
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.reports.dashboard import Slicers, sliced_visuals
 from tillhouse.reports.duplicates import repeated_sales
-from tillhouse.schema import BRONZE, CORE_TABLES, SILVER
+from tillhouse.schema import BRONZE, CORE_TABLES, FACTS, SILVER
 from tillhouse.scratch import Counted
 
 # For each table, which columns get one and the same value in a third of its rows. Thirds with the same first
@@ -276,3 +276,12 @@ def test_compacting_and_counting_bronze_shuffles_its_rows_once(run, spark, bytes
     total = bytes_shuffled(lambda: days.extend(QUERIES["bronze_compaction"](spark, run.warehouse.root).collect()))
     assert total < 1.5 * BULK
     assert [(day.row_count, day.distinct_rows, day.loads) for day in days] == [(507, 502, 1)]
+
+
+def test_new_facts_are_found_without_shuffling_the_lines_of_stored_ones(run, spark, bytes_shuffled):
+    lines = [silver_line(int(row["row_id"]), ship_mode=row["product_name"]) for row in bulky_rows()[:500]]
+    run.step("gold", gold.merge_lines, Counted(frame(spark, SILVER, lines[5:]), 495))
+    batch = Counted(frame(spark, SILVER, lines), 500)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bytes_shuffled(lambda: run.step("gold", gold.merge_lines, batch)) < BULK / 4
+    assert run.warehouse.snapshot().count(FACTS) == 500

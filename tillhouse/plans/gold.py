@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.constraints import Key, enforce_keys, require_balance
+from tillhouse.operators.id_sets import split_by_ids
 from tillhouse.operators.keys import new_keys
 from tillhouse.operators.members import new_members, with_surrogate_keys
 from tillhouse.operators.screening import narrow_to_batch
@@ -181,7 +182,9 @@ def _insert_facts(tx: Transaction, lines: Counted, star: Star, member_source: _M
 
 def _new_facts(tx: Transaction, lines: Counted, star: Star) -> _NewFacts:
     known_ids = narrow_to_batch(tx.counted(star.facts).select("row_id"), lines, ["row_id"])
-    fresh = _dated(lines).join(known_ids, "row_id", "left_anti")
+    fresh = _dated(lines)
+    if tx.count(star.facts):
+        _, fresh = split_by_ids(fresh, known_ids, "row_id")
     # Neighbouring ids stay together: the lines of one order share their keys, so the files come out smaller.
     keys = new_keys(fresh, ["row_id"], after=tx.highest(star.facts), together=F.shiftright("row_id", 8))
     return _NewFacts(fresh, keys, known_ids)
