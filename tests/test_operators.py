@@ -117,3 +117,9 @@ def test_rows_are_split_by_ids_of_any_size_and_sign(spark, monkeypatch, broadcas
     rows, ids = (spark.createDataFrame(part, "id long") for part in (numbers, chosen * 2))
     among = Counter(row for row in numbers[1:] if row in chosen)
     assert list(map(bag, id_sets.split_by_ids(rows, ids, "id"))) == [among, Counter(numbers) - among]
+
+
+def test_a_table_twice_the_size_of_a_batch_costs_no_pass_over_the_batch(spark):
+    stored = spark.range(200)
+    unreadable = spark.range(100).selectExpr("bigint(raise_error('the batch was read')) AS id")
+    assert bag(screening.narrow_to_batch(Counted(stored, 200), Counted(unreadable, 100), ["id"])) == bag(stored)

@@ -15,6 +15,8 @@ from tillhouse.scratch import Counted, materialize
 
 # The batch's keys are summarized in at most so many cells, which are merged into at most so many ranges.
 MAX_CELLS, MAX_RANGES = 4096, 64
+# Narrowing takes several passes over the batch, which pay off only for a table more than so many times its size.
+WORTH_NARROWING = 4
 
 
 class _KeyType(NamedTuple):
@@ -40,10 +42,10 @@ def narrow_to_batch(stored: Counted, batch: Counted, keys: Sequence[str]) -> Dat
 
     An hourly load should not read years of history to look up its keys. Ranges around the batch's values of the first
     key are pushed into the scan, where Parquet skips the files and pages that lie between them, so one late id opens
-    only its own page. A table no larger than the batch is returned whole. The result serves joins on these same keys,
-    and says nothing about any other column.
+    only its own page. A table not much larger than the batch is returned whole. The result serves joins on these same
+    keys, and says nothing about any other column.
     """
-    if stored.rows <= batch.rows:
+    if stored.rows <= WORTH_NARROWING * batch.rows:
         return stored.frame
     wanted = materialize(batch.frame.select(*keys).distinct()).frame
     nearby = stored.frame.where(within_ranges_of(wanted, keys[0]))
