@@ -285,3 +285,10 @@ def test_new_facts_are_found_without_shuffling_the_lines_of_stored_ones(run, spa
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert bytes_shuffled(lambda: run.step("gold", gold.merge_lines, batch)) < BULK / 4
     assert run.warehouse.snapshot().count(FACTS) == 500
+
+
+def test_a_merge_shuffles_only_the_rows_that_have_a_rival(run, bytes_shuffled):
+    store(run.warehouse, SILVER, silver_line(3), silver_line(7))
+    store(run.warehouse, BRONZE, *bulky_rows(), raw_row(900, order_id="O7", product_id="P"), raw_row(8, order_id="X"))
+    assert bytes_shuffled(lambda: run.step("silver", silver.merge)) < BULK / 4
+    assert bag(run.warehouse.read(SILVER).select("row_id")) == {(number,): 1 for number in range(500)}
