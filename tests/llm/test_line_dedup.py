@@ -204,3 +204,22 @@ def test_the_words_of_every_line_count_towards_the_order_of_grams(spark, capsys)
     ranked.explain()
     plan = capsys.readouterr().out
     assert len(plan) < 50_000 and " AS table#" not in plan
+
+
+def test_lines_that_share_a_passage_are_not_all_paired_and_lose_no_link(spark, compared, monkeypatch):
+    # Made-up boilerplate after 19 words of a line's own, of which 15 may differ. Only twins have the other four in
+    # common, and never two in a row, so they meet in the passage's buckets alone.
+    passage = [f"p{number}" for number in range(60)]
+    own = [[f"t{doc // 2}x{n}" if n % 5 == 1 else f"w{doc}x{n}" for n in range(19)] for doc in range(300)]
+    joined, links = [], line_dedup._links
+
+    def counting(left, right, meet, *arguments):
+        joined.append(left.alias("own").join(right.alias("other"), meet).count())
+        return links(left, right, meet, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_links", counting)
+    texts = {doc: " ".join([*start, *passage]) for doc, start in enumerate(own)}
+    found = dedup_lines(documents(spark, texts, odd=False))
+    assert [row.n_removed for row in sorted(found.collect())] == [0, 1] * 150
+    assert sum(compared) < 4 * len(texts)
+    assert sum(joined) < 30 * len(texts)

@@ -14,16 +14,18 @@ A line is known by ``place``, the document and line number of its first occurren
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.jobs import one_row_per_id, stored
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import join_skewed
-from tillhouse.scratch import materialize
+from tillhouse.scratch import Counted, materialize
 
 # The votes for four bits are summed in the 16-bit lanes of one long, which hold those of this many words. A line with
 # more distinct words has several fingerprints, each over a share of them.
@@ -35,8 +37,14 @@ _SLOTS = 1 << 17
 # The lowest bits of a gram hold its position. The last value stands for any later one, and for a gram that repeats.
 _POSITION_BITS, _GRAM_HASH_BITS = 12, 37
 _ANYWHERE = (1 << _POSITION_BITS) - 1
+# Longer lines share more grams by chance, and must share up to so many to be compared.
+_MOST_NEEDED = 4
 # A line's sketch has a bit set for each of its words, in these longs.
 _SKETCH = [f"sketch{number}" for number in range(4)]
+# Its tally is a finer sketch, with a bit for each repeat of a word too. Only lines that may have a partner get one.
+_TALLY = [f"tally{number}" for number in range(16)]
+# About so many lines of a crowded bucket take their turn in the first wave, and so many times more in each next one.
+_WAVE = 64
 
 
 @dataclass(frozen=True)
@@ -148,7 +156,7 @@ def _gram_members(coded: DataFrame, matching: LineMatching) -> DataFrame:
     # Where a third of the words may change, similar lines need not share any pair, and a gram is a single word.
     width = 2 if 3 * matching.min_percent > 200 else 1
     spoiled = F.expr(f"int(words * {width * (100 - matching.min_percent)}L div 100)")
-    needed = F.expr("int(1 + least(words div 64, 3))")
+    needed = _needed()
 
     def bucket(gram: Column | str) -> Column:
         return F.shiftright(gram, _POSITION_BITS)
@@ -180,6 +188,10 @@ def _gram_members(coded: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
+def _needed() -> Column:
+    return F.expr(f"int(least(1 + words div 64, {_MOST_NEEDED}))")
+
+
 def _ranked_grams(coded: DataFrame, width: int) -> DataFrame:
     """``place, words, grams``, the rarer grams first. Each is a long of its commonness, hash and position."""
     count = F.size("codes") - (width - 1)
@@ -253,11 +265,26 @@ def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
 def _sketches(coded: DataFrame) -> DataFrame:
     """``place`` and the ``_SKETCH`` of each line."""
     words = coded.selectExpr("place.*", "explode(codes) AS code")
-    bits = f"bit_or(if(pmod(shiftright(code, 6), {len(_SKETCH)}) = {{}}, shiftleft(1L, code & 63), 0L))".format
-    sketches = words.groupBy("doc_id", "line_no").agg(*(F.expr(bits(n)).alias(name) for n, name in enumerate(_SKETCH)))
+    sketches = words.groupBy("doc_id", "line_no").agg(*_bitmap(_SKETCH))
     return sketches.select(F.struct("doc_id", "line_no").alias("place"), *_SKETCH)
 
 
+def _tallies(coded: DataFrame) -> DataFrame:
+    """``place`` and the ``tally`` of each line, and how many of its words are ``hidden`` behind another's bit."""
+    words = coded.repartition("place").select("place", F.explode("codes").alias("word"))
+    repeats = words.groupBy("place", "word").count().selectExpr("*", "explode(sequence(1, count)) AS repeat")
+    hashed = repeats.select("place", F.hash("word", "repeat").alias("code"))
+    tallies = hashed.groupBy("place").agg(F.count("*").alias("words"), *_bitmap(_TALLY))
+    shown = " + ".join(f"bit_count({name})" for name in _TALLY)
+    return tallies.selectExpr("place", f"words - ({shown}) AS hidden", f"array({', '.join(_TALLY)}) AS tally")
+
+
+def _bitmap(names: list[str]) -> list[Column]:
+    """Aggregates that set one bit in these longs for each ``code``."""
+    bits = f"bit_or(if(pmod(shiftright(code, 6), {len(names)}) = {{}}, shiftleft(1L, code & 63), 0L))".format
+    return [F.expr(bits(number)).alias(name) for number, name in enumerate(names)]
+
+
 def _spellings(coded: DataFrame, pairs: DataFrame) -> DataFrame:
     """``place, spelling``: each line with one character, of 32,768, for each word, for ``levenshtein`` to compare."""
     wanted = pairs.select(F.explode(F.array("a.place", "b.place")).alias("place")).distinct()
@@ -270,8 +297,8 @@ def _later_variants(close: DataFrame, sharing: DataFrame, coded: DataFrame, matc
     """The ``place`` of every line that is connected with an earlier one.
 
     Each line is first held against the earliest of about its length in its buckets, both of ``close`` fingerprints and
-    of lines ``sharing`` a gram, which connects a large group of variants in linear time. After that only the lines
-    outside the largest group of a gram's bucket can add anything, and they meet all the others.
+    of lines ``sharing`` a gram, which connects most of a large group of variants in linear time. ``_merges`` finds
+    all that this leaves apart.
     """
     members = materialize(sharing).frame.withColumn("by_gram", F.lit(True))
     members = members.unionByName(materialize(close).frame.withColumn("by_gram", F.lit(False)))
@@ -283,41 +310,93 @@ def _later_variants(close: DataFrame, sharing: DataFrame, coded: DataFrame, matc
     line = F.struct("place", "words", "position", "needed", *_SKETCH)
     length_class = F.floor(F.log("words") * 100 / max(100 - matching.min_percent, 1))
     earliest = members.groupBy("bucket", length_class).agg(F.min(line).alias("line")).select("bucket", "line.*")
-    links = _links(members.withColumn("inside", F.lit(True)), earliest, "place", coded, matching)
-    groups = materialize(connected_components(links).toDF("place", "group")).frame
+    everyone = members.withColumn("inside", F.lit(True))
+    links = _links(everyone, earliest, _may_be_similar(matching), "place", coded, matching)
+    groups = materialize(connected_components(links.frame).toDF("place", "group")).frame
 
     grouped = members.where("by_gram").join(groups, "place", "left").withColumn("group", F.coalesce("group", "place"))
-    grouped = materialize(grouped).frame
-    sizes = grouped.groupBy("bucket", "group").count()
+    return stack([groups, *_merges(grouped, coded, matching)]).where("place != group").select("place")
+
+
+def _merges(members: DataFrame, coded: DataFrame, matching: LineMatching) -> Iterator[DataFrame]:
+    """For each wave of comparisons, the first ``place`` of each group that it connects, and its new ``group``.
+
+    The lines that are due in a wave meet all lines of other groups in their buckets, and then leave. Waves grow until
+    no line is left, so no link is missed. But a line that is similar to a fair share of a crowd joins it in an early
+    wave, and never meets the rest of it.
+    """
+    tallies, reach = materialize(_tallies(coded)).frame, _WAVE
+    meet = (F.col("own.trail") != F.col("other.trail")) & _may_be_similar(matching) & _tallies_fit(matching)
+    # Each bucket is cut in two, so that the join does not even step through pairs of which neither line is due.
+    now, later = 2 * F.col("bucket"), 2 * F.col("bucket") + 1
+    while True:
+        mixed = _mixed_buckets(materialize(members).frame).join(tallies, "place")
+        turn = F.pmod(F.xxhash64("place"), F.max("lines").over(Window.partitionBy("place")))
+        waiting = materialize(mixed.withColumns({"trail": _trail(), "due": turn < reach})).frame
+        own = waiting.withColumn("bucket", F.when(F.col("due"), now).otherwise(later))
+        outside = waiting.where("NOT inside")
+        other = outside.withColumn("bucket", now).union(outside.where("due").withColumn("bucket", later))
+        links = _links(own, other, meet, "group", coded, matching)
+        members = remaining = waiting.where("NOT due").select(*members.columns)
+        if links.rows:
+            merged = connected_components(links.frame)
+            yield merged.toDF("place", "group")
+            regrouped = join_skewed(remaining, merged.toDF("group", "merged"), ["group"], "left")
+            members = regrouped.withColumn("group", F.coalesce("merged", "group")).drop("merged")
+        if remaining.isEmpty():
+            return
+        reach *= _WAVE
+
+
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several groups, their number of ``lines``, and who is ``inside`` the largest."""
+    sizes = members.groupBy("bucket", "group").count()
     largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-    buckets = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups"))
-    mixed = join_skewed(grouped, buckets.where("groups > 1").drop("groups"), ["bucket"])
-    mixed = materialize(mixed.withColumn("inside", F.col("group") == F.col("largest")).drop("largest")).frame
-    merged = connected_components(_links(mixed, mixed.where("NOT inside"), "group", coded, matching))
-    return groups.union(merged).where("place != group").select("place")
+    buckets = sizes.groupBy("bucket").agg(largest, F.sum("count").alias("lines"), F.count("*").alias("groups"))
+    mixed = join_skewed(members, buckets.where("groups > 1").drop("groups"), ["bucket"])
+    return mixed.withColumn("inside", F.col("group") == F.col("largest")).drop("largest")
+
+
+def _trail() -> Column:
+    """A hash of the ``needed`` buckets that a line has before this one, and of how far their grams lie from this one.
+
+    Two lines with the same trail meet often enough in those buckets, and can skip this one. So a long passage that
+    they share brings them together only at its rarest grams. A line's first buckets get a trail that no other has.
+    """
+    earlier = Window.partitionBy("place").orderBy("bucket")
+    steps = [F.col("position") == _ANYWHERE]
+    for back in range(1, _MOST_NEEDED + 1):
+        bucket = F.coalesce(F.lag("bucket", back).over(earlier), F.xxhash64("place"))
+        offset = F.lag("position", back).over(earlier) - F.col("position")
+        steps.append(F.when(_needed() >= back, F.xxhash64(bucket, offset)))
+    return F.xxhash64(*steps)
 
 
-def _links(own: DataFrame, other: DataFrame, node: str, coded: DataFrame, matching: LineMatching) -> DataFrame:
-    """Pairs of different values of ``node`` that similar lines of one bucket connect. Each pair is verified once.
+def _links(
+    own: DataFrame, other: DataFrame, meet: Column, node: str, coded: DataFrame, matching: LineMatching
+) -> Counted:
+    """Pairs of different values of ``node`` that similar lines connect, of those that ``meet``. Each is verified once.
 
     The lines of ``own`` that are not ``inside`` must be in ``other`` too, and meet only the earlier ones there.
     """
     may_match = F.expr(f"own.{node} != other.{node} AND (own.inside OR own.place > other.place)")
     ends = [F.struct(F.col(f"{side}.place"), F.col(f"{side}.{node}").alias("node")) for side in ("own", "other")]
-    met = own.alias("own").join(other.alias("other"), _may_be_similar(matching) & may_match)
+    met = own.alias("own").join(other.alias("other"), meet & may_match)
     needed = F.least("own.needed", "other.needed").alias("needed")
     met = met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), _allowed(matching), needed)
     counted = met.groupBy("a", "b", "allowed").agg((F.count("*") >= F.min("needed")).alias("enough"))
-    pairs = materialize(counted.where("enough")).frame
+    pairs, candidates = materialize(counted.where("enough"))
+    nodes = "a.node AS one", "b.node AS another"
+    if not candidates:
+        return Counted(pairs.selectExpr(*nodes), 0)
     spellings = materialize(_spellings(coded, pairs)).frame
     for end in ("a", "b"):
         spelled = spellings.toDF(f"{end}_place", f"{end}_spelling")
         pairs = pairs.join(spelled, F.col(f"{end}.place") == F.col(f"{end}_place"))
     # Most variants differ in a few words, which a narrow band of the edit table proves much sooner.
     within = "levenshtein(a_spelling, b_spelling, {}) >= 0".format
-    return pairs.where(f"{within('least(allowed, 8)')} OR allowed > 8 AND {within('allowed')}").selectExpr(
-        "a.node AS one", "b.node AS another"
-    )
+    similar = pairs.where(f"{within('least(allowed, 8)')} OR allowed > 8 AND {within('allowed')}")
+    return Counted(similar.selectExpr(*nodes), candidates)
 
 
 def _allowed(matching: LineMatching) -> Column:
@@ -344,6 +423,13 @@ def _may_be_similar(matching: LineMatching) -> Column:
     return possible
 
 
+def _tallies_fit(matching: LineMatching) -> Column:
+    """Whether two lines may have enough words in common: one for each bit of both tallies, and any hidden in both."""
+    counts = F.zip_with("own.tally", "other.tally", lambda own, other: F.bit_count(own.bitwiseAND(other)))
+    common = F.aggregate(counts, F.lit(0), lambda total, count: total + count) + F.least("own.hidden", "other.hidden")
+    return F.greatest("own.words", "other.words") - common <= _allowed(matching)
+
+
 def _distance() -> Column:
     return F.bit_count(F.col("own.fingerprint").bitwiseXOR(F.col("other.fingerprint")))
 
