@@ -223,3 +223,14 @@ def test_lines_that_share_a_passage_are_not_all_paired_and_lose_no_link(spark, c
     assert [row.n_removed for row in sorted(found.collect())] == [0, 1] * 150
     assert sum(compared) < 4 * len(texts)
     assert sum(joined) < 30 * len(texts)
+
+
+def test_grams_are_counted_where_they_arise_and_joined_on_one_key(spark, capsys):
+    place = "named_struct('doc_id', id, 'line_no', 0) AS place"
+    coded = materialize(spark.range(10).selectExpr(place, "sequence(int(id), int(id) + 9) AS codes")).frame
+    line_dedup._commonness(coded, 2).explain()
+    before_union = capsys.readouterr().out.split("Union")[1]
+    assert before_union.count("partial_count") == 2
+    line_dedup._gram_members(coded, LineMatching()).explain()
+    sorts = [step for step in capsys.readouterr().out.splitlines() if "- Sort [" in step]
+    assert [step.count(" ASC ") for step in sorts] == [1, 1]

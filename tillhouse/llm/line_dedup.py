@@ -172,7 +172,7 @@ def _gram_members(coded: DataFrame, matching: LineMatching) -> DataFrame:
     placed = F.when(repeats(1), F.col("gram").bitwiseOR(_ANYWHERE)).otherwise(F.col("gram"))
     filed = prefix.where(~repeats(-1)).select(placed.alias("gram"), "place.*", "words")
     is_partner = (
-        bucket("own.gram").eqNullSafe(bucket("other.gram"))
+        _same_bucket(bucket("own.gram"), bucket("other.gram"))
         & _lengths_fit(position("own.gram"), position("other.gram"), matching)
         & ~F.expr("own.doc_id <=> other.doc_id AND own.line_no <=> other.line_no")
     )
@@ -199,7 +199,7 @@ def _ranked_grams(coded: DataFrame, width: int) -> DataFrame:
     def unplaced(commonness: Column) -> Column:
         def ranked(first: Column, last: Column) -> Column:
             rank = commonness[_word_slot(first)] + commonness[_word_slot(last)] + commonness[_gram_slot(first, last)]
-            return rank * (1 << _GRAM_HASH_BITS) + _gram_hash(first, last)
+            return F.shiftleft(rank.cast("long"), _GRAM_HASH_BITS) + _gram_hash(first, last)
 
         return F.zip_with(F.slice("codes", 1, count), F.slice("codes", width, count), ranked)
 
@@ -221,9 +221,12 @@ def _commonness(coded: DataFrame, width: int) -> DataFrame:
     """
     words = coded.select("codes", F.posexplode("codes").alias("start", "first"))
     first, last = F.col("first"), F.get("codes", F.col("start") + (width - 1))
-    slots = words.select(F.explode(F.array(_word_slot(first), _gram_slot(first, last))).alias("slot"))
-    every_slot = coded.sparkSession.range(2 * _SLOTS, numPartitions=1)
-    counts = slots.where("slot IS NOT NULL").union(every_slot).groupBy("slot").count()
+    # Each kind of slot is counted in the generated code that yields it, so no row is built for a word.
+    of_words = coded.select(F.explode("codes").alias("code")).groupBy(_word_slot(F.col("code")).alias("slot")).count()
+    of_grams = words.groupBy(_gram_slot(first, last).alias("slot")).count()
+    every_slot = coded.sparkSession.range(2 * _SLOTS, numPartitions=1).selectExpr("int(id) AS slot", "1L AS count")
+    slots = stack([of_words, of_grams, every_slot]).where("slot IS NOT NULL")
+    counts = slots.groupBy("slot").agg(F.sum("count").alias("count"))
     in_order = F.sort_array(F.collect_list(F.struct("slot", "count")))["count"]
     table = counts.agg(in_order.alias("counts"), F.avg("count").alias("mean"))
 
@@ -239,7 +242,7 @@ def _word_slot(code: Column) -> Column:
 
 
 def _gram_slot(first: Column, last: Column) -> Column:
-    return _gram_hash(first, last).bitwiseAND(_SLOTS - 1) + _SLOTS
+    return _word_slot(F.shiftright(first, 15).bitwiseXOR(last)).bitwiseOR(_SLOTS)
 
 
 def _gram_hash(first: Column, last: Column) -> Column:
@@ -262,11 +265,12 @@ def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return shared.select("bucket", "place", "words", F.lit(_ANYWHERE).alias("position"), F.lit(1).alias("needed"))
 
 
-def _sketches(coded: DataFrame) -> DataFrame:
-    """``place`` and the ``_SKETCH`` of each line."""
+def _with_sketches(members: DataFrame, coded: DataFrame) -> DataFrame:
+    """Add the ``_SKETCH`` of each line. The join is on plain numbers, which Spark sorts much faster than structs."""
     words = coded.selectExpr("place.*", "explode(codes) AS code")
     sketches = words.groupBy("doc_id", "line_no").agg(*_bitmap(_SKETCH))
-    return sketches.select(F.struct("doc_id", "line_no").alias("place"), *_SKETCH)
+    joined = members.select("place.*", "*").drop("place").join(sketches, ["doc_id", "line_no"])
+    return joined.withColumn("place", F.struct("doc_id", "line_no")).select(*members.columns, *_SKETCH)
 
 
 def _tallies(coded: DataFrame) -> DataFrame:
@@ -302,7 +306,7 @@ def _later_variants(close: DataFrame, sharing: DataFrame, coded: DataFrame, matc
     """
     members = materialize(sharing).frame.withColumn("by_gram", F.lit(True))
     members = members.unionByName(materialize(close).frame.withColumn("by_gram", F.lit(False)))
-    members = materialize(members.join(_sketches(coded), "place")).frame
+    members = materialize(_with_sketches(members, coded)).frame
     is_partner = _may_be_similar(matching) & (F.col("own.place") != F.col("other.place"))
     members = materialize(members.alias("own").join(members.alias("other"), is_partner, "left_semi")).frame
     coded = materialize(coded.join(members.select("place").distinct(), "place", "left_semi")).frame
@@ -399,6 +403,11 @@ def _links(
     return Counted(similar.selectExpr(*nodes), candidates)
 
 
+def _same_bucket(own: Column, other: Column) -> Column:
+    """Equality from which Spark infers no filter. Unlike a null-safe one it has a single key, which sorts by radix."""
+    return F.coalesce(own, F.lit(0)) == F.coalesce(other, F.lit(0))
+
+
 def _allowed(matching: LineMatching) -> Column:
     return F.expr(f"int(greatest(own.words, other.words) * {100 - matching.min_percent}L div 100)").alias("allowed")
 
@@ -415,7 +424,7 @@ def _may_be_similar(matching: LineMatching) -> Column:
 
     Each bit that only one line has is a word to delete or replace, and what it lacks in length must be inserted.
     """
-    possible = F.col("own.bucket").eqNullSafe(F.col("other.bucket"))
+    possible = _same_bucket(F.col("own.bucket"), F.col("other.bucket"))
     possible &= _lengths_fit(F.col("own.position"), F.col("other.position"), matching)
     for one, another in (("own", "other"), ("other", "own")):
         lost = " + ".join(f"bit_count({one}.{name} & ~{another}.{name})" for name in _SKETCH)
