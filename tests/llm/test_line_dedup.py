@@ -234,3 +234,17 @@ def test_grams_are_counted_where_they_arise_and_joined_on_one_key(spark, capsys)
     line_dedup._gram_members(coded, LineMatching()).explain()
     sorts = [step for step in capsys.readouterr().out.splitlines() if "- Sort [" in step]
     assert [step.count(" ASC ") for step in sorts] == [1, 1]
+
+
+def test_lines_that_the_first_pass_settles_get_no_tally(spark, monkeypatch):
+    tallied, tallies = [], line_dedup._tallies
+
+    def counting(coded):
+        tallied.append(coded.count())
+        return tallies(coded)
+
+    monkeypatch.setattr(line_dedup, "_tallies", counting)
+    texts = {doc: " ".join([*(f"w{doc // 2}x{number}" for number in range(19)), f"end{doc}"]) for doc in range(40)}
+    found = dedup_lines(documents(spark, texts, odd=False))
+    assert [row.n_removed for row in sorted(found.collect())] == [0, 1] * 20
+    assert sum(tallied) == 0

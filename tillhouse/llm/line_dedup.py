@@ -41,7 +41,7 @@ _ANYWHERE = (1 << _POSITION_BITS) - 1
 _MOST_NEEDED = 4
 # A line's sketch has a bit set for each of its words, in these longs.
 _SKETCH = [f"sketch{number}" for number in range(4)]
-# Its tally is a finer sketch, with a bit for each repeat of a word too. Only lines that may have a partner get one.
+# Its tally is a finer sketch, with a bit for each repeat of a word too. Only lines that may link groups get one.
 _TALLY = [f"tally{number}" for number in range(16)]
 # About so many lines of a crowded bucket take their turn in the first wave, and so many times more in each next one.
 _WAVE = 64
@@ -273,6 +273,11 @@ def _with_sketches(members: DataFrame, coded: DataFrame) -> DataFrame:
     return joined.withColumn("place", F.struct("doc_id", "line_no")).select(*members.columns, *_SKETCH)
 
 
+def _among(coded: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``coded`` lines that are ``members`` of a bucket, stored so that later steps read no others."""
+    return materialize(coded.join(members.select("place").distinct(), "place", "left_semi")).frame
+
+
 def _tallies(coded: DataFrame) -> DataFrame:
     """``place`` and the ``tally`` of each line, and how many of its words are ``hidden`` behind another's bit."""
     words = coded.repartition("place").select("place", F.explode("codes").alias("word"))
@@ -309,7 +314,7 @@ def _later_variants(close: DataFrame, sharing: DataFrame, coded: DataFrame, matc
     members = materialize(_with_sketches(members, coded)).frame
     is_partner = _may_be_similar(matching) & (F.col("own.place") != F.col("other.place"))
     members = materialize(members.alias("own").join(members.alias("other"), is_partner, "left_semi")).frame
-    coded = materialize(coded.join(members.select("place").distinct(), "place", "left_semi")).frame
+    coded = _among(coded, members)
 
     line = F.struct("place", "words", "position", "needed", *_SKETCH)
     length_class = F.floor(F.log("words") * 100 / max(100 - matching.min_percent, 1))
@@ -329,14 +334,17 @@ def _merges(members: DataFrame, coded: DataFrame, matching: LineMatching) -> Ite
     no line is left, so no link is missed. But a line that is similar to a fair share of a crowd joins it in an early
     wave, and never meets the rest of it.
     """
+    mixed, undecided = materialize(_mixed_buckets(materialize(members).frame))
+    if not undecided:
+        return
+    coded = _among(coded, mixed)
     tallies, reach = materialize(_tallies(coded)).frame, _WAVE
     meet = (F.col("own.trail") != F.col("other.trail")) & _may_be_similar(matching) & _tallies_fit(matching)
     # Each bucket is cut in two, so that the join does not even step through pairs of which neither line is due.
     now, later = 2 * F.col("bucket"), 2 * F.col("bucket") + 1
     while True:
-        mixed = _mixed_buckets(materialize(members).frame).join(tallies, "place")
         turn = F.pmod(F.xxhash64("place"), F.max("lines").over(Window.partitionBy("place")))
-        waiting = materialize(mixed.withColumns({"trail": _trail(), "due": turn < reach})).frame
+        waiting = materialize(mixed.join(tallies, "place").withColumns({"trail": _trail(), "due": turn < reach})).frame
         own = waiting.withColumn("bucket", F.when(F.col("due"), now).otherwise(later))
         outside = waiting.where("NOT inside")
         other = outside.withColumn("bucket", now).union(outside.where("due").withColumn("bucket", later))
@@ -349,7 +357,7 @@ def _merges(members: DataFrame, coded: DataFrame, matching: LineMatching) -> Ite
             members = regrouped.withColumn("group", F.coalesce("merged", "group")).drop("merged")
         if remaining.isEmpty():
             return
-        reach *= _WAVE
+        mixed, reach = _mixed_buckets(materialize(members).frame), reach * _WAVE
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
